@@ -1,0 +1,60 @@
+"""Keyed tables that are changed a few shards at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sliceload.sinks.target import Target, in_partitions, partition_counts
+
+SHARD = "shard"
+
+
+class Shards(Target):
+    partition_column = SHARD
+
+
+@dataclass(frozen=True)
+class ShardedTable:
+    """A table in which ``shard``, a function of a row's key, picks one of a few partitions.
+
+    A change rewrites only the shards of its keys. With a shard function that keeps recent keys
+    together, that is a small part of a large table.
+    """
+
+    table: Shards
+    shard: Column
+
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
+        rows = self.table.read()
+        return (rows if shards is None else rows.where(in_partitions(shards, SHARD))).drop(SHARD)
+
+    def shards_of(self, rows: DataFrame) -> list[int]:
+        return list(partition_counts(rows.withColumn(SHARD, self.shard), SHARD))
+
+    def append(self, rows: DataFrame) -> None:
+        self.table.append(self._placed(rows))
+
+    def replace(self, rows: DataFrame, shards: Collection[int]) -> None:
+        """Make the rows, which may derive from these shards, their new content."""
+        if shards:
+            self.table.swap_in(self.table.stage(self._placed(rows)), shards)
+
+    def keep_latest(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> list[int]:
+        """Keep, per key, the stored or new row with the greatest version; return the shards hit.
+
+        Repeating this changes nothing, so it is safe for a batch that was partly applied before.
+        """
+        shards = self.shards_of(rows)
+        rest = [name for name in rows.columns if name not in (*key, *version)]
+        latest = F.max(F.struct(*version, *rest)).alias("latest")
+        merged = self.read(shards).unionByName(rows).groupBy(*key).agg(latest)
+        self.replace(merged.select(*key, "latest.*"), shards)
+        return shards
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each shard few files and still splits a large one among tasks."""
+        return rows.withColumn(SHARD, self.shard).hint("rebalance", SHARD)

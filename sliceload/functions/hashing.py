@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from sliceload.functions.names import quoted
+from sliceload.functions.sql import quoted
 
 _EXACT_JSON = (
     "map('ignoreNullFields', 'false', 'timeZone', 'UTC', "

@@ -20,11 +20,6 @@ STANDARD_PARTITIONS = 32
 DEFAULT_LINK = "MAINLINE"
 
 
-def quoted(name: str) -> str:
-    """A column name as it must be written in Spark SQL, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def qualified_name(owner: str, table: str) -> Column:
     """``OWNER.TABLE`` from two columns."""
     return F.concat(owner, F.lit("."), table)
@@ -33,8 +28,3 @@ def qualified_name(owner: str, table: str) -> Column:
 def link_name(link: str) -> Column:
     """The link that a run used, in its standard spelling."""
     return F.coalesce(F.upper(link), F.lit(DEFAULT_LINK))
-
-
-def counter_name(source: str, link: str, counter: str) -> Column:
-    """``SOURCE@LINK:COUNTER``, the name under which runs count their slices."""
-    return F.concat(source, F.lit("@"), link, F.lit(f":{counter}"))

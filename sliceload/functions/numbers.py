@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sliceload.functions.sql import sql_text
+
 LONG_MAX = 2**63 - 1
 
 # A counter is readable while it has at most this many digits.
 COUNTER_DIGITS = 18
 
 
-def parse_integer(text: Column, digits: int = COUNTER_DIGITS) -> Column:
-    """The value of an optional sign and 1 to ``digits`` digits between spaces, else null."""
-    return F.when(text.rlike(rf"\A *[+-]?[0-9]{{1,{digits}}} *\z"), text.try_cast("bigint"))
+def integer_sql(text: str, digits: int = COUNTER_DIGITS) -> str:
+    """SQL for the value of an optional sign and 1 to ``digits`` digits amid spaces, else null."""
+    pattern = sql_text(rf"\A *[+-]?[0-9]{{1,{digits}}} *\z")
+    return f"IF({text} RLIKE {pattern}, try_cast({text} AS BIGINT), NULL)"
 
 
 def floor_div(value: str, width: int) -> Column:

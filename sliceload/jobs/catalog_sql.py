@@ -54,7 +54,8 @@ WITH RECURSIVE {_ROUTES},
 reach AS (
     SELECT source, target FROM routes
     UNION SELECT r.source, e.target FROM reach r JOIN routes e ON e.source = r.target),
-stuck AS (SELECT target FROM reach WHERE source IN (SELECT source FROM reach WHERE source = target)),
+stuck AS (
+    SELECT target FROM reach WHERE source IN (SELECT source FROM reach WHERE source = target)),
 nodes AS (SELECT source AS name FROM routes UNION SELECT target FROM routes),
 depths AS (
     SELECT name, 0 AS depth FROM nodes WHERE name NOT IN (FROM stuck)

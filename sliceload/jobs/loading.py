@@ -82,8 +82,8 @@ def _standing_copy_and_new_rows(spark: SparkSession, data_dir: str) -> tuple[Tar
     """The standing copy, and the billable readings as its rows, in three slices of storage."""
     target = standing_copy(Workspace.fresh(spark, "load"), data_dir)
     source = readings_source(spark, data_dir)
-    transfer = Transfer(source, target, BILLABLE)
-    return target, transfer.checked_rows(transfer.sliced(storage_split(spark, data_dir)(source, 3)))
+    plan = storage_split(spark, data_dir)(source, 3)
+    return target, Transfer(source, target, BILLABLE).target_rows(plan)
 
 
 def slice_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def _with_both_ends(routes: DataFrame, tables: DataFrame, fact: str) -> DataFram
 
 def _column_pairs(routes: DataFrame, columns: DataFrame) -> DataFrame:
     """Per route and copied column of either end: ``in_source``, ``in_target`` and both types."""
-    ends = routes.selectExpr(*ROUTE, "stack(2, source_table, true, target_table, false) AS (table, is_source)")
+    ends = routes.selectExpr(
+        *ROUTE, "stack(2, source_table, true, target_table, false) AS (table, is_source)"
+    )
     return (
         grid_join(ends, _named_columns(columns).where("copied"), ["table"])
         .groupBy(*ROUTE, "column_name")
@@ -68,12 +70,12 @@ def schema_drift(runs: DataFrame, columns: DataFrame) -> DataFrame:
     source has, is silently left behind. A RETYPED one is converted.
     """
     listed = _named_columns(columns).selectExpr("table", "true AS listed").distinct()
-    routes = _with_both_ends(_routes(runs), listed, "listed").where("source_listed AND target_listed")
+    routes = _with_both_ends(_routes(runs), listed, "listed")
     drift = """
         CASE WHEN NOT in_source THEN 'MISSING' WHEN NOT in_target THEN 'DROPPED'
              WHEN NOT source_type <=> target_type THEN 'RETYPED' END AS drift"""
     return (
-        _column_pairs(materialize(routes), columns)
+        _column_pairs(materialize(routes.where("source_listed AND target_listed")), columns)
         .selectExpr(*ROUTE, "column_name", drift, "source_type", "target_type")
         .where("isnotnull(drift)")
     )
@@ -94,7 +96,8 @@ def validate_requests(runs: DataFrame, objects: DataFrame, columns: DataFrame) -
         .groupBy(*ROUTE)
         .agg(F.bool_and("in_source").alias("fillable"))
     )
-    findings = _with_both_ends(routes, tables.distinct(), "exists").join(fillable, list(ROUTE), "left")
+    located = _with_both_ends(routes, tables.distinct(), "exists")
+    findings = located.join(fillable, list(ROUTE), "left")
     two_pieces = r"\A[^.]+\.[^.]+\z"
     well_named = F.col("source_table").rlike(two_pieces) & F.col("target_table").rlike(two_pieces)
     verdict = f"""
@@ -107,5 +110,6 @@ def validate_requests(runs: DataFrame, objects: DataFrame, columns: DataFrame) -
              WHEN NOT fillable THEN 'MISSING_COLUMN'
              WHEN max_slices > {STANDARD_PARTITIONS} THEN 'NEEDS_PARTITIONS'
              ELSE 'OK' END AS verdict"""
-    requests = standard_names(runs).select("run_id", *ROUTE, "max_slices", well_named.alias("well_named"))
-    return spread_join(requests, findings, ROUTE, "left").selectExpr("run_id", verdict)
+    requests = standard_names(runs).select("run_id", *ROUTE, "max_slices")
+    checked = spread_join(requests, findings, ROUTE, "left").withColumn("well_named", well_named)
+    return checked.selectExpr("run_id", verdict)

@@ -12,9 +12,11 @@ from sliceload.storage import materialize
 # The code that the database puts into its error messages.
 _ERROR_CODE = "[Dd][Bb]-[0-9]{5}"
 
-# The parts of a message that change from one occurrence to the next: quoted values, words with a
-# digit, and upper-case identifiers.
-_VARIABLE = r"""«[^»\n]*»|"[^"\n]*"|(?<!\w)'[^'\n]*'(?!\w)|(?<![\w$#])(?:[\w$#]*\d[\w$#]*|\p{Lu}[\p{Lu}_$#]+(?!\p{L}))"""
+# The parts of a message that change from one occurrence to the next.
+_QUOTED_VALUE = r"""«[^«»\n]*»|"[^"\n]*"|(?<!\w)'[^'\n]*'(?!\w)"""
+_WORD_WITH_DIGIT = r"(?<![\w$#])[\w$#]*\d[\w$#]*"
+_IDENTIFIER = r"(?<![\p{L}_$#])\p{Lu}[\p{Lu}_$#]++(?!\p{L})"
+_VARIABLE = "|".join((_QUOTED_VALUE, _WORD_WITH_DIGIT, _IDENTIFIER))
 _WILDCARD = "*"
 
 NO_TEXT = "(no text)"
@@ -93,14 +95,12 @@ def _families(templates: DataFrame) -> DataFrame:
     remains when any one word is left out. Neighbours meet under such a hash, and each keeps only
     the most frequent template filed there, so no pairs are formed.
     """
+    word_hashes = "transform(split(template, ' '), (word, place) -> xxhash64(word, place))"
+    slots = "IF(size(hashes) < 4, array(whole), transform(hashes, one -> whole ^ one))"
     filed = materialize(
-        templates.withColumn("hashes", F.expr("transform(split(template, ' '), (w, i) -> xxhash64(w, i))"))
+        templates.withColumn("hashes", F.expr(word_hashes))
         .withColumn("whole", F.expr("aggregate(hashes, 0L, (all, one) -> all ^ one)"))
-        .selectExpr(
-            "xxhash64(template) AS template_id",
-            "n_lines",
-            "explode(IF(size(hashes) < 4, array(whole), transform(hashes, one -> whole ^ one))) AS slot",
-        )
+        .selectExpr("xxhash64(template) AS template_id", "n_lines", f"explode({slots}) AS slot")
     )
     leaders = filed.groupBy("slot").agg(F.expr("max(struct(n_lines, template_id)) AS leader"))
     membership = materialize(

@@ -21,7 +21,7 @@ def refresh_waves(runs: DataFrame) -> DataFrame:
     A table on or behind a circle of copies is ``blocked`` and has no wave.
     """
     edges = routes(runs)
-    feeding = edges.groupBy(F.col("target").alias("node")).agg(F.count_distinct("source").alias("n"))
+    feeding = edges.groupBy("target").agg(F.count_distinct("source")).toDF("node", "n")
     return (
         longest_paths(edges)
         .join(feeding, "node", "left")

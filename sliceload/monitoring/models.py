@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceload.functions.names import STANDARD_PARTITIONS
+from sliceload.functions.sql import sql_text
 from sliceload.monitoring.runs import SLICE, standard_names
 from sliceload.monitoring.timings import successful_attempts
 from sliceload.operators.ordered import ordered, running_sum
@@ -44,7 +45,7 @@ _MAX_LINKS = 32
 _WEIGHT_DECIMALS = 4
 
 # Keeps the exponential of a score positive and finite.
-_MAX_SCORE = 30.0
+_MAX_SCORE = 30
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,8 @@ class LinearModel:
         return cls(dict(sorted(spark.read.parquet(folder).select("feature", "weight").collect())))
 
     def _score(self) -> Column:
-        score = sum(_feature(name) * weight for name, weight in self.weights.items())
-        return F.greatest(F.least(score, F.lit(_MAX_SCORE)), F.lit(-_MAX_SCORE))
+        terms = (f"{weight!r}D * {_feature_sql(name)}" for name, weight in self.weights.items())
+        return F.expr(f"greatest(least({' + '.join(terms)}, {_MAX_SCORE}), -{_MAX_SCORE})")
 
     def seconds(self) -> Column:
         """The prediction of a duration model for rows of ``described_slices``."""
@@ -72,10 +73,10 @@ class LinearModel:
         return 1 / (1 + F.exp(-self._score()))
 
 
-def _feature(name: str) -> Column:
+def _feature_sql(name: str) -> str:
     if name.startswith(_LINK):
-        return (F.col("db_link") == name.removeprefix(_LINK)).cast("double")
-    return F.lit(1.0) if name == _INTERCEPT else F.expr(f"DOUBLE({_FEATURES[name]})")
+        return f"DOUBLE(db_link = {sql_text(name.removeprefix(_LINK))})"
+    return "1D" if name == _INTERCEPT else f"DOUBLE({_FEATURES[name]})"
 
 
 def described_slices(slices: DataFrame, runs: DataFrame) -> DataFrame:
@@ -87,8 +88,9 @@ def described_slices(slices: DataFrame, runs: DataFrame) -> DataFrame:
 
 def with_durations(described: DataFrame, events: DataFrame) -> DataFrame:
     """One row per successful attempt that took time; ``label`` is the logarithm of its seconds."""
-    timed = successful_attempts(events).where("micros > 0").selectExpr(*SLICE, "ln(seconds) AS label")
-    return spread_join(materialize(timed), described, SLICE)
+    timed = successful_attempts(events).where("micros > 0")
+    labelled = materialize(timed.selectExpr(*SLICE, "ln(seconds) AS label"))
+    return spread_join(labelled, described, SLICE)
 
 
 def with_failures(described: DataFrame, events: DataFrame) -> DataFrame:
@@ -99,9 +101,9 @@ def with_failures(described: DataFrame, events: DataFrame) -> DataFrame:
 
 def fit_duration_model(history: DataFrame) -> LinearModel:
     """Least squares on the logarithm of the time, so that every feature acts as a factor."""
-    n, mean, spread = history.selectExpr("count(*)", "avg(label)", "max(label) - min(label)").first()
-    if not n or not spread:
-        return LinearModel({_INTERCEPT: round(mean or 0.0, _WEIGHT_DECIMALS)})
+    n, least, most = history.selectExpr("count(*)", "min(label)", "max(label)").first()
+    if least == most:
+        return LinearModel({_INTERCEPT: least or 0.0})
     return _fit(LinearRegression(solver="normal", regParam=1 / n, standardization=False), history)
 
 
@@ -116,8 +118,8 @@ def fit_failure_model(history: DataFrame) -> LinearModel:
 def _fit(estimator: LinearRegression | LogisticRegression, history: DataFrame) -> LinearModel:
     links = history.groupBy("db_link").count().orderBy(F.desc("count"), "db_link").limit(_MAX_LINKS)
     names = [*_FEATURES, *(_LINK + row.db_link for row in links.collect())]
-    features = array_to_vector(F.array(*map(_feature, names))).alias("features")
-    fitted = estimator.fit(history.select("label", features))
+    features = array_to_vector(F.expr(f"array({', '.join(map(_feature_sql, names))})"))
+    fitted = estimator.fit(history.select("label", features.alias("features")))
     weights = zip([_INTERCEPT, *names], [fitted.intercept, *fitted.coefficients], strict=True)
     return LinearModel({name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in weights})
 

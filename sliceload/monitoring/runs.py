@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.functions.names import PART_NUM, counter_name, link_name, qualified_name
-from sliceload.functions.numbers import parse_integer
-from sliceload.operators.extents import BOUNDS, table_extents
+from sliceload.functions.names import PART_NUM, link_name, qualified_name
+from sliceload.functions.numbers import integer_sql
+from sliceload.operators.extents import BOUNDS, TABLE, table_extents
 from sliceload.operators.intervals import extent_coverage
 from sliceload.operators.merges import key_lookup
 from sliceload.operators.ordered import max_before, ordered, running_sum
@@ -23,7 +23,6 @@ from sliceload.storage import materialize
 
 RUN_ORDER = ("started_at", "run_id")
 SLICE = ("run_id", PART_NUM)
-COUNTERS = ("COMPLETED", "ERROR")
 
 
 def standard_names(runs: DataFrame) -> DataFrame:
@@ -47,13 +46,13 @@ def latest_ranges(runs: DataFrame, slices: DataFrame) -> DataFrame:
 
 
 def counter_names(runs: DataFrame) -> DataFrame:
-    """For each run with a source, one row per counter: ``counter`` and its ``name`` in the store."""
-    counters = [
-        F.struct(F.lit(c).alias("counter"), counter_name("source_table", "db_link", c).alias("name"))
-        for c in COUNTERS
-    ]
-    named = standard_names(runs).where("isnotnull(source_table)")
-    return named.select("*", F.inline(F.array(*counters)))
+    """For each run with a source, one row per ``counter``, with its ``name`` in the store."""
+    return (
+        standard_names(runs)
+        .where("isnotnull(source_table)")
+        .selectExpr("*", "explode(array('COMPLETED', 'ERROR')) AS counter")
+        .selectExpr("*", "concat(source_table, '@', db_link, ':', counter) AS name")
+    )
 
 
 def _expected(slices: DataFrame) -> DataFrame:
@@ -95,14 +94,11 @@ def counter_status(runs: DataFrame, slices: DataFrame, store: DataFrame) -> Data
     """Judge the latest run of each source and link by its counters in the key/value table."""
     run = ["source_table", "db_link", "run_id"]
     latest = materialize(latest_runs(runs, run[:2]).join(_expected(slices), "run_id", "left"))
-    completed = parse_integer(F.col("completed_text"))
-    status = (
-        F.when(F.expr("error_text <> '0'"), "FAILED")
-        .when(F.expr("isnull(completed_text)"), "RUNNING")
-        .when(completed.isNull(), "UNREADABLE")
-        .when(completed >= F.col("expected"), "COMPLETED")
-        .otherwise("RUNNING")
-    )
+    completed = integer_sql("completed_text")
+    status = f"""
+        CASE WHEN error_text <> '0' THEN 'FAILED' WHEN isnull(completed_text) THEN 'RUNNING'
+             WHEN isnull({completed}) THEN 'UNREADABLE'
+             WHEN {completed} >= expected THEN 'COMPLETED' ELSE 'RUNNING' END"""
     return (
         key_lookup(counter_names(latest), store)
         .groupBy(*run, F.expr("coalesce(expected, 0) AS expected"))
@@ -110,7 +106,7 @@ def counter_status(runs: DataFrame, slices: DataFrame, store: DataFrame) -> Data
             F.expr("max(IF(counter = 'COMPLETED', value, NULL)) AS completed_text"),
             F.expr("max(IF(counter = 'ERROR', value, NULL)) AS error_text"),
         )
-        .withColumn("status", status)
+        .withColumn("status", F.expr(status))
     )
 
 
@@ -213,12 +209,13 @@ def run_collisions(runs: DataFrame, events: DataFrame) -> DataFrame:
     """
     rivals = ["source_table", "db_link"]
     last_events = events.groupBy("run_id").agg(F.max("logged_at").alias("last_event"))
+    start_and_end = "stack(2, started_at, false, ended_at, true) AS (moment, ends)"
     moments = materialize(
         standard_names(runs)
         .where("isnotnull(source_table)")
         .join(last_events, "run_id", "left")
         .withColumn("ended_at", F.greatest("started_at", "last_event"))
-        .selectExpr(*rivals, "run_id", "ended_at", "stack(2, started_at, false, ended_at, true) AS (moment, ends)")
+        .selectExpr(*rivals, "run_id", "ended_at", start_and_end)
     )
     return (
         ordered(moments, ["moment", "ends", "run_id"], rivals)
@@ -232,7 +229,7 @@ def plan_coverage(runs: DataFrame, slices: DataFrame, extents: DataFrame) -> Dat
     """Per source, how many of today's extents the ranges of its latest run miss or cover twice."""
     ranges = materialize(latest_ranges(runs, slices))
     sources = ranges.select("source_table", "run_id").distinct()
-    named = table_extents(extents).withColumn("source_table", qualified_name("owner", "segment_name"))
+    named = table_extents(extents).withColumn("source_table", qualified_name(*TABLE))
     tallies = (
         extent_coverage(named, ranges, ["source_table"])
         .groupBy("source_table")
@@ -246,7 +243,9 @@ def plan_coverage(runs: DataFrame, slices: DataFrame, extents: DataFrame) -> Dat
     return sources.join(tallies, "source_table", "left").fillna(0, tallies.columns[1:])
 
 
-def with_links(rows: DataFrame, runs: DataFrame, events: DataFrame, how: str = "inner") -> DataFrame:
+def with_links(
+    rows: DataFrame, runs: DataFrame, events: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Add the ``db_link`` of their run to rows that derive from ``events``."""
     links = standard_names(runs).select("run_id", "db_link")
     return spread_join(rows, links, ["run_id"], how, measure_skew(events, ["run_id"]))

@@ -24,7 +24,8 @@ def attempts(events: DataFrame) -> DataFrame:
         ordered(of_slices.distinct(), EVENT_ORDER, SLICE, sample_from=of_slices)
         .add(previous=max_before("struct(logged_at, event_id, status)"))
         .rows.where("status IN ('SUCCESS', 'ERROR') AND previous.status = 'STARTED'")
-        .selectExpr(*SLICE, "event_id", "status", "previous.logged_at AS began_at", "logged_at AS ended_at")
+        .select(*SLICE, "event_id", "status", "previous.logged_at", "logged_at")
+        .toDF(*SLICE, "event_id", "status", "began_at", "ended_at")
         .withColumn("micros", micros_between("began_at", "ended_at"))
     )
 
@@ -69,9 +70,9 @@ def duration_quantiles(events: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("db_link")
         .agg(
             F.count("*").alias("n_attempts"),
-            F.percentile_approx("seconds", [0.5, 0.9, 0.99]).alias("found"),
+            F.percentile_approx("seconds", [0.5, 0.9, 0.99]).alias("q"),
         )
-        .selectExpr("db_link", "n_attempts", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+        .selectExpr("db_link", "n_attempts", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 
 

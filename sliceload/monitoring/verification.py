@@ -18,7 +18,9 @@ def session_verdicts(log: DataFrame) -> DataFrame:
         F.regexp_extract("message", _TRIAL_LINE, group).try_cast("bigint") for group in (1, 2)
     )
     mismatch = "IF(surplus <> 0, line_id, NULL)"
-    verdict = "CASE WHEN isnotnull(mismatch_line) THEN 'MISMATCH' WHEN n_other > 0 THEN 'UNCLEAR' ELSE 'PASSED' END"
+    verdict = """
+        CASE WHEN isnotnull(mismatch_line) THEN 'MISMATCH' WHEN n_other > 0 THEN 'UNCLEAR'
+             ELSE 'PASSED' END"""
     return (
         log.select("session_id", "line_id", (target_rows - source_rows).alias("surplus"))
         .distinct()

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.functions.names import quoted
 from sliceload.functions.numbers import bucket_of
+from sliceload.functions.sql import quoted
 from sliceload.operators.buckets import check_slice_count, weighted_buckets
 from sliceload.operators.ordered import group_max, group_sum, ordered, running_sum
 from sliceload.storage import materialize
@@ -35,6 +35,7 @@ def advise_slice_count(
     buckets for the options' common multiple, so the units are ordered and summed only once.
     """
     finest = math.lcm(*options)
+    plan = "struct(n AS advised_n, INT(count(*)) AS n_slices, max(weight) AS heaviest)"
     per_option = (
         weighted_buckets(units, order_by, weight, finest, by)
         .groupBy(*by, "grp")
@@ -43,12 +44,9 @@ def advise_slice_count(
         .groupBy(*by, "n", F.expr(f"grp div ({finest} div n)"))
         .agg(F.sum("weight").alias("weight"))
         .groupBy(*by, "n")
-        .agg(
-            F.expr("sum(weight) AS total"),
-            F.expr("struct(n AS advised_n, INT(count(*)) AS n_slices, max(weight) AS heaviest) AS plan"),
-        )
+        .agg(F.expr("sum(weight) AS total"), F.expr(f"{plan} AS plan"))
     )
-    fast_enough = f"100 * plan.heaviest <= {100 + tolerance_percent} * element_at(plans, -1).heaviest"
+    fast_enough = f"100 * plan.heaviest <= {100 + tolerance_percent} * array_max(plans).heaviest"
     return (
         per_option.groupBy(*by, "total")
         .agg(F.sort_array(F.collect_list("plan")).alias("plans"))

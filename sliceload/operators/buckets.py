@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sliceload.errors import BadSlices
-from sliceload.functions.names import PART_NUM, quoted
+from sliceload.functions.names import PART_NUM
 from sliceload.functions.numbers import bucket_of
+from sliceload.functions.sql import quoted
 from sliceload.operators.ordered import group_sum, ordered, running_sum
 
 DEFAULT_SLICES = 16

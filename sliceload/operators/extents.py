@@ -30,7 +30,8 @@ def segment_extents(extents: DataFrame, table: str) -> DataFrame:
 
 def table_extents(extents: DataFrame) -> DataFrame:
     """The extents that can hold table rows. An index may bear the name of its table."""
-    return extents.where("blocks > 0 AND segment_type <> 'INDEX'").select(*TABLE, *ADDRESS, "blocks")
+    holding_rows = extents.where("blocks > 0 AND segment_type <> 'INDEX'")
+    return holding_rows.select(*TABLE, *ADDRESS, "blocks")
 
 
 def address_ranges(

@@ -35,10 +35,8 @@ _OPEN, _POINT, _CLOSE = 0, 1, 2
 
 def _ends(ranges: DataFrame) -> DataFrame:
     """Two rows on the axis for every range that is not empty."""
-    return ranges.where(f"{_LO} <= {_HI}").selectExpr(
-        "*",
-        f"stack(2, lo_file, lo_block, {_OPEN}, hi_file, hi_block, {_CLOSE}) AS ({', '.join(_AXIS)})",
-    )
+    both = f"stack(2, lo_file, lo_block, {_OPEN}, hi_file, hi_block, {_CLOSE})"
+    return ranges.where(f"{_LO} <= {_HI}").selectExpr("*", f"{both} AS ({', '.join(_AXIS)})")
 
 
 def assign_ranges(
@@ -148,19 +146,23 @@ def extent_coverage(extents: DataFrame, ranges: DataFrame, by: Sequence[str]) ->
 
     Among the ranges that start at or before an extent, only the two that reach farthest matter.
     """
-    axis = ranges.selectExpr(
-        *by, "lo_file AS file_no", "lo_block AS block_no", f"{_OPEN} AS _turn", PART_NUM, f"{_HI} AS last"
-    ).unionByName(
-        extents.selectExpr(
-            *by,
-            "file_no",
-            "block_id AS block_no",
-            f"{_POINT} AS _turn",
-            "struct(file_no, block_id + (blocks - 1) AS block_no) AS last",
-            "blocks",
-        ),
-        allowMissingColumns=True,
+    openings = ranges.selectExpr(
+        *by,
+        "lo_file AS file_no",
+        "lo_block AS block_no",
+        f"{_OPEN} AS _turn",
+        f"{_HI} AS last",
+        PART_NUM,
+    )
+    lookups = extents.selectExpr(
+        *by,
+        "file_no",
+        "block_id AS block_no",
+        f"{_POINT} AS _turn",
+        "struct(file_no, block_id + (blocks - 1) AS block_no) AS last",
+        "blocks",
     )
+    axis = openings.unionByName(lookups, allowMissingColumns=True)
     is_range = f"_turn = {_OPEN}"
     runner_up = f"IF({is_range} AND isnotnull(farthest), least(last, farthest), NULL)"
     swept = (

@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.functions.names import quoted
-from sliceload.functions.numbers import parse_integer
-from sliceload.operators.skew import Skew, spread_join
+from sliceload.functions.numbers import integer_sql
+from sliceload.functions.sql import quoted
+from sliceload.operators.skew import spread_join
 
 FOLDED = "_folded_key"
 
@@ -28,17 +28,17 @@ def folded(rows: DataFrame, key: str = "name") -> DataFrame:
 def key_summary(table: DataFrame, key: str = "name", value: str = "value") -> DataFrame:
     """Per stored key: its ``n_stored`` rows, their value if there is just one, the largest number
     among them, and whether any holds text that is not a number."""
-    text = F.col(quoted(value))
-    number = parse_integer(text.cast("string"))
+    text = quoted(value)
+    number = integer_sql(f"STRING({text})")
     return (
         folded(table, key)
         .where(f"isnotnull({FOLDED})")
         .groupBy(FOLDED)
         .agg(
-            F.count("*").alias("n_stored"),
-            F.when(F.count("*") == 1, F.first(text)).alias("only_value"),
-            F.max(number).alias("largest_number"),
-            (F.count(text) > F.count(number)).alias("holds_text"),
+            F.expr("count(*) AS n_stored"),
+            F.expr(f"IF(count(*) = 1, first({text}), NULL) AS only_value"),
+            F.expr(f"max({number}) AS largest_number"),
+            F.expr(f"count({text}) > count({number}) AS holds_text"),
         )
     )
 
@@ -56,17 +56,13 @@ def _with_inserts(rows: DataFrame, table: DataFrame, inserts: DataFrame, key: st
 
 
 def key_lookup(
-    requests: DataFrame,
-    table: DataFrame,
-    key: str = "name",
-    value: str = "value",
-    skew: Skew | None = None,
+    requests: DataFrame, table: DataFrame, key: str = "name", value: str = "value"
 ) -> DataFrame:
     """Add each request's value and ``outcome``. It is null unless FOUND: MISSING or AMBIGUOUS."""
     stored = key_summary(table, key, value).select(FOLDED, "n_stored", "only_value")
-    outcome = "CASE WHEN n_stored = 1 THEN 'FOUND' WHEN n_stored > 1 THEN 'AMBIGUOUS' ELSE 'MISSING' END"
+    outcome = "IF(isnull(n_stored), 'MISSING', IF(n_stored = 1, 'FOUND', 'AMBIGUOUS'))"
     return (
-        spread_join(folded(requests, key), stored, [FOLDED], "left", skew)
+        spread_join(folded(requests, key), stored, [FOLDED], "left")
         .withColumns({value: F.col("only_value"), "outcome": F.expr(outcome)})
         .drop(*stored.columns)
     )
@@ -121,9 +117,8 @@ def merge_accumulate(
         .join(key_summary(table, key, value).select(FOLDED, "holds_text"), FOLDED, "left")
     )
     accepted = changes.where("NOT holds_text").selectExpr(FOLDED, "n_events AS _added")
-    stored = F.col(quoted(value))
-    raised = (parse_integer(stored) + F.col("_added")).cast("string")
-    updated = with_changes(table, accepted, key).withColumn(value, F.coalesce(raised, stored))
+    raised = F.expr(f"coalesce(STRING({integer_sql(quoted(value))} + _added), {quoted(value)})")
+    updated = with_changes(table, accepted, key).withColumn(value, raised)
     absent = changes.where("isnull(holds_text)").selectExpr(
         FOLDED, f"STRING(n_events) AS {quoted(value)}"
     )

@@ -18,7 +18,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.functions.names import quoted
+from sliceload.functions.sql import quoted
 from sliceload.operators.search import Cut, as_text, locate
 from sliceload.operators.skew import Skew, key_hash_sql, lane_sql, measure_skew
 

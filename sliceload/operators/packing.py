@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from sliceload.functions.names import PART_NUM, quoted
+from sliceload.functions.names import PART_NUM
+from sliceload.functions.sql import quoted
 from sliceload.operators.ordered import ZONE, ordered
 
 # The task functions travel with the job, so executors need not have the package installed.
@@ -50,8 +51,8 @@ def pack_by_capacity(
     rows = numbered(zones.zoned)
     if zones.skew.lanes:
         hot = numbered(zones.zoned.where(zones.skew.is_hot("_group")))
-        starts = _zone_starts(hot.select("_key", ZONE, "_position", quoted(weight)), weight, capacity)
-        rows = rows.join(F.broadcast(starts), ["_key", ZONE], "left").fillna(0, ["_slices", "_room"])
+        starts = F.broadcast(_zone_starts(hot, weight, capacity))
+        rows = rows.join(starts, ["_key", ZONE], "left").fillna(0, ["_slices", "_room"])
     else:
         rows = rows.withColumns({"_slices": F.lit(0), "_room": F.lit(0)})
 
@@ -63,11 +64,11 @@ def pack_by_capacity(
 
 
 def _zone_starts(hot: DataFrame, weight: str, capacity: int) -> DataFrame:
-    """One row per zone of a hot group, so at most a few per lane: the slices before it, and the
-    room left in the last of them."""
+    """Per zone, the slices before it and the room left in the last. A few rows per lane at most."""
     zone = hot.select("_key", ZONE).schema.toDDL()
     return (
-        hot.groupBy("_key", ZONE)
+        hot.select("_key", ZONE, "_position", quoted(weight))
+        .groupBy("_key", ZONE)
         .applyInArrow(lambda units: _summarize(units, weight, capacity), f"{zone}, {_SUMMARY}")
         .groupBy("_key")
         .applyInArrow(_chain, f"{zone}, {_START}")
@@ -99,7 +100,8 @@ def _chain(summaries: pa.Table) -> pa.Table:
     """Follow one group's summaries from zone to zone."""
     summaries = summaries.sort_by(ZONE)
     slices, rooms = [0], [0]
-    for needs, opened, room in zip(*summaries.select(["needs", "opened", "room"]).columns, strict=True):
+    zones = zip(summaries["needs"], summaries["opened"], summaries["room"], strict=True)
+    for needs, opened, room in zones:
         taken = max(int(np.searchsorted(needs.values.to_numpy(), rooms[-1], side="right")) - 1, 0)
         new_slices = opened[taken].as_py()
         slices.append(slices[-1] + new_slices)
@@ -115,7 +117,8 @@ def _number_slices(
     slices = room = 0
     for batch in batches:
         numbers = []
-        columns = (batch[name].to_numpy().tolist() for name in ("_position", "_slices", "_room", weight))
+        needed = batch.select(["_position", "_slices", "_room", weight])
+        columns = (column.to_numpy().tolist() for column in needed.columns)
         for position, slices_before, room_before, size in zip(*columns, strict=True):
             if position == 1:
                 slices, room = slices_before, room_before

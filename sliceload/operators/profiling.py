@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.functions.names import quoted
 from sliceload.functions.numbers import floor_div
+from sliceload.functions.sql import quoted
 from sliceload.operators.buckets import check_slice_count
 from sliceload.operators.search import as_text
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sliceload.functions.hashing import content_hash_sql
-from sliceload.functions.names import PART_NUM, quoted
+from sliceload.functions.names import PART_NUM
+from sliceload.functions.sql import quoted
 
 # Key sketches keep 2^16 hashes: half a megabyte, for a standard error of 0.4%.
 SKETCH_BITS = 16

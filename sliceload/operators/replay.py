@@ -8,10 +8,10 @@ reset. None of them needs a name's calls in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.functions.numbers import COUNTER_DIGITS, parse_integer
+from sliceload.functions.numbers import COUNTER_DIGITS, integer_sql
 from sliceload.operators.merges import FOLDED, folded, key_summary, with_changes
 from sliceload.operators.ordered import ordered, running_max, running_sum
 from sliceload.operators.skew import measure_skew, spread_join
@@ -23,20 +23,18 @@ _IS_ANCHOR = "call_type IN ('SET', 'RESET')"
 _WAS_SET = "anchor.call_type <=> 'SET'"
 
 
-def _counted_up(text: str, largest: str | None = None) -> Column:
-    """The value after ``n_adds`` ADDs.
+def _counted_up(text: str, largest: str | None = None) -> str:
+    """SQL for a value after ``n_adds`` ADDs.
 
     Counting stops when the name's largest number gains a digit too many to be read as a number.
     """
-    number = parse_integer(F.col(text))
-    headroom = 10**COUNTER_DIGITS - (F.col(largest) if largest else number)
-    raised = (number + F.least("n_adds", headroom)).cast("string")
-    return F.coalesce(F.when(F.col("n_adds") > 0, raised), text)
+    number = integer_sql(text)
+    raised = f"{number} + least(n_adds, {10**COUNTER_DIGITS} - {largest or number})"
+    return f"coalesce(IF(n_adds > 0, STRING({raised}), NULL), {text})"
 
 
-def _value_without_stored_rows() -> Column:
-    """The value of a name that the log itself created."""
-    return F.when(F.expr(_WAS_SET), _counted_up("anchor.value")).otherwise(F.expr("STRING(n_adds)"))
+# The value of a name whose stored rows are gone or overwritten, or that never had any.
+_VALUE_FROM_LOG = f"IF({_WAS_SET}, {_counted_up('anchor.value')}, STRING(n_adds))"
 
 
 def replay_calls(store: DataFrame, calls: DataFrame) -> DataFrame:
@@ -63,21 +61,18 @@ def replay_calls(store: DataFrame, calls: DataFrame) -> DataFrame:
         .fillna({"n_adds": 0, "was_reset": False})
     )
 
-    stored_value = (
-        F.when(F.expr(_WAS_SET), _counted_up("anchor.value"))
-        .when(F.expr("NOT holds_text"), _counted_up("value", "largest_number"))
-        .otherwise(F.col("value"))
-    )
-    surviving = with_changes(store, effects).where("was_reset IS NOT TRUE")
-    created = effects.where(f"(was_reset OR isnull(n_stored)) AND ({_WAS_SET} OR n_adds > 0)")
-    return (
-        surviving.withColumn("value", stored_value)
+    value = f"""
+        CASE WHEN {_WAS_SET} THEN {_VALUE_FROM_LOG}
+             WHEN NOT holds_text THEN {_counted_up("value", "largest_number")} ELSE value END"""
+    surviving = (
+        with_changes(store, effects)
+        .where("was_reset IS NOT TRUE")
+        .withColumn("value", F.expr(value))
         .select(*store.columns)
-        .unionByName(
-            created.select(F.col(FOLDED).alias("name"), _value_without_stored_rows().alias("value")),
-            allowMissingColumns=True,
-        )
     )
+    created = effects.where(f"(was_reset OR isnull(n_stored)) AND ({_WAS_SET} OR n_adds > 0)")
+    created = created.selectExpr(f"{FOLDED} AS name", f"{_VALUE_FROM_LOG} AS value")
+    return surviving.unionByName(created, allowMissingColumns=True)
 
 
 def reads_as_of(store: DataFrame, calls: DataFrame) -> DataFrame:
@@ -87,8 +82,8 @@ def reads_as_of(store: DataFrame, calls: DataFrame) -> DataFrame:
     anchor = f"IF({_IS_ANCHOR}, struct(called_at, call_id, call_type, value, adds), NULL)"
     swept = (
         ordered(log, CALL_ORDER, [FOLDED])
-        .add(adds=running_sum("INT(call_type = 'ADD')"), was_reset=running_max("call_type = 'RESET'"))
-        .add(anchor=running_max(anchor))
+        .add(adds=running_sum("INT(call_type = 'ADD')"))
+        .add(anchor=running_max(anchor), was_reset=running_max("call_type = 'RESET'"))
     )
     reads = swept.rows.where("call_type = 'GET'")
     seen = spread_join(reads, key_summary(store), [FOLDED], "left", swept.skew).selectExpr(
@@ -98,11 +93,9 @@ def reads_as_of(store: DataFrame, calls: DataFrame) -> DataFrame:
         "adds - coalesce(anchor.adds, 0) AS n_adds",
         "IF(was_reset, 0, coalesce(n_stored, 0)) AS n_surviving",
     )
-    value = F.when(F.expr("n_surviving = 1 AND isnull(anchor)"), _counted_up("only_value"))
-    return seen.withColumn(
-        "n_matches", F.expr(f"greatest(n_surviving, INT({_WAS_SET} OR n_adds > 0))")
-    ).select(
-        "call_id",
-        "n_matches",
-        F.when(F.col("n_matches") == 1, value.otherwise(_value_without_stored_rows())).alias("value"),
-    )
+    n_matches = f"greatest(n_surviving, INT({_WAS_SET} OR n_adds > 0))"
+    value = f"""
+        CASE WHEN {n_matches} <> 1 THEN NULL
+             WHEN n_surviving = 1 AND isnull(anchor) THEN {_counted_up("only_value")}
+             ELSE {_VALUE_FROM_LOG} END"""
+    return seen.selectExpr("call_id", f"{n_matches} AS n_matches", f"{value} AS value")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.functions.names import quoted
+from sliceload.functions.sql import quoted
 
 # A key's values as Spark casts them to text, which survives Python, JSON and time zones.
 Cut = tuple[str | None, ...]
@@ -36,9 +36,8 @@ def locate(
         for i, name in enumerate(key)
     )
     types = [field.dataType.simpleString() for field in rows.select(*map(quoted, key)).schema]
-    found = rows.withColumns(
-        {"_cuts": _cut_array(cuts, types), "_key": F.expr(f"named_struct({fields})"), "_at": F.lit(0)}
-    )
+    found = rows.selectExpr("*", f"named_struct({fields}) AS _key", "0 AS _at")
+    found = found.withColumn("_cuts", _cut_array(cuts, types))
 
     def advance(at: str, step: int | str) -> str:
         return f"{at} + IF(get(_cuts, {at} + {step} - 1) <= _key, {step}, 0)"

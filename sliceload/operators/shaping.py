@@ -16,9 +16,9 @@ from sliceload.functions.names import (
     DEFAULT_PART,
     PART_NUM,
     STANDARD_PARTITIONS,
-    quoted,
 )
-from sliceload.functions.numbers import parse_integer
+from sliceload.functions.numbers import integer_sql
+from sliceload.functions.sql import quoted, sql_text, sql_type
 from sliceload.operators.ordered import ZONE, ordered
 
 # The most digits with which text always fits each integer type.
@@ -64,7 +64,8 @@ class Projection:
     """How the columns of a source fill those of a target. Building it checks that they can.
 
     A value *misfits* if it cannot be converted to its column's type, is too long for it, or is
-    null where a value is required. Nothing is ever cut short to fit.
+    null where a value is required. Nothing is ever cut short to fit. The expressions are kept as
+    SQL, which reaches the JVM in one call even for hundreds of columns.
     """
 
     def __init__(self, source: DataFrame, target: StructType, columns: Sequence[str] | None = None):
@@ -72,13 +73,13 @@ class Projection:
         names = [name for name in names if name.lower() != PART_NUM]
         if not names:
             raise BadColumns("there is no column to copy")
-        self._target = target
-        self._values: dict[str, Column] = {}
-        self._misfits: dict[str, Column] = {}
         origins = find_fields(source.schema, names, "source")
+        self.source_columns = [origin.name for origin in origins]
+        self._target = target
+        self._values: dict[str, str] = {}
+        self._misfits: dict[str, str] = {}
         for origin, field in zip(origins, find_fields(target, names, "target"), strict=True):
             self._add(origin, field)
-        self.source_columns = [origin.name for origin in origins]
 
         required = [f.name for f in target if not f.nullable and f.name.lower() != PART_NUM]
         if unfilled := [name for name in required if name not in self._values]:
@@ -89,58 +90,64 @@ class Projection:
             raise BadColumns("a source column cannot be converted to its target type") from error
 
     def _add(self, origin: StructField, field: StructField) -> None:
-        original = F.col(quoted(origin.name))
-        value = _convert(original, origin.dataType, field)
-        self._values[field.name] = value
+        original = quoted(origin.name)
+        value = self._values[field.name] = _converted_sql(original, origin.dataType, field)
         if not field.nullable:
-            self._misfits[field.name.upper()] = value.isNull()
-        elif value is not original:
-            self._misfits[field.name.upper()] = value.isNull() & original.isNotNull()
+            self._misfits[field.name.upper()] = f"isnull({value})"
+        elif value != original:
+            self._misfits[field.name.upper()] = f"isnull({value}) AND isnotnull({original})"
 
     @property
     def can_misfit(self) -> bool:
         return bool(self._misfits)
 
     @property
-    def misfits(self) -> Column:
+    def misfits_sql(self) -> str:
         """A source row's misfit columns, upper-case and alphabetical; null if the row fits."""
-        names = (F.when(self._misfits[name], name) for name in sorted(self._misfits))
-        return F.nullif(F.concat_ws(",", *names), F.lit(""))
+        tests = sorted(self._misfits.items())
+        names = "".join(f", IF({test}, {sql_text(name)}, NULL)" for name, test in tests)
+        return f"nullif(concat_ws(','{names}), '')"
 
-    def converted(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        """Only the copied columns, in the target's types, with null for each misfit."""
-        return rows.select(*(value.alias(name) for name, value in self._values.items()), *extra)
+    def converted(self, rows: DataFrame) -> DataFrame:
+        """The copied columns in the target's types, with null for each misfit, and ``misfits``."""
+        values = (f"{value} AS {quoted(name)}" for name, value in self._values.items())
+        return rows.selectExpr(*values, f"{self.misfits_sql} AS misfits")
 
     def target_rows(self, rows: DataFrame) -> DataFrame:
-        """Whole target rows from source rows that have a ``part_num``. Other columns are null."""
+        """Whole target rows from source rows that have a ``part_num``. Other columns are null.
+
+        A misfit fails the job that reads them, so that it can never be stored as null.
+        """
+        part_num = PART_NUM
+        if self.can_misfit:
+            complaint = f"concat('a row does not fit the target in ', {self.misfits_sql})"
+            any_misfit = " OR ".join(self._misfits.values())
+            part_num = f"IF({any_misfit}, raise_error({complaint}), {PART_NUM})"
 
-        def value_of(field: StructField) -> Column:
+        def value_of(field: StructField) -> str:
             if field.name.lower() == PART_NUM:
-                return F.col(PART_NUM)
-            if field.name in self._values:
-                return self._values[field.name]
-            return F.lit(None).cast(field.dataType)
+                return part_num
+            return self._values.get(field.name) or f"CAST(NULL AS {sql_type(field.dataType)})"
 
-        return rows.select(*(value_of(field).alias(field.name) for field in self._target))
+        return rows.selectExpr(*(f"{value_of(f)} AS {quoted(f.name)}" for f in self._target))
 
 
-def _convert(value: Column, kind: DataType, field: StructField) -> Column:
-    """The value as the field stores it, or null. A value that always fits is returned as it is."""
-    wanted = field.dataType.simpleString()
+def _converted_sql(value: str, kind: DataType, field: StructField) -> str:
+    """The value as the field stores it, or null. One that always fits is returned as it is."""
+    wanted = sql_type(field.dataType)
     if isinstance(kind, StringType) and wanted in _INTEGER_DIGITS:
-        return parse_integer(value, _INTEGER_DIGITS[wanted]).cast(wanted)
-    if kind.simpleString() != wanted:
-        value = value.try_cast(field.dataType)
+        return f"CAST({integer_sql(value, _INTEGER_DIGITS[wanted])} AS {wanted})"
+    if sql_type(kind) != wanted:
+        value = f"try_cast({value} AS {wanted})"
     declared = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get(_DECLARED_TEXT_TYPE, ""))
-    return F.when(F.length(value) <= int(declared[1]), value) if declared else value
+    return f"IF(length({value}) <= {declared[1]}, {value}, NULL)" if declared else value
 
 
 def project_to_target(
     rows: DataFrame, target: StructType, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """The copied columns in the target's types, and ``misfits``, those that it cannot hold."""
-    projection = Projection(rows, target, columns)
-    return projection.converted(rows, projection.misfits.alias("misfits"))
+    return Projection(rows, target, columns).converted(rows)
 
 
 def list_partition(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from sliceload.functions.names import quoted
+from sliceload.functions.sql import quoted
 
 # Groups up to this size are never split, since more tasks would cost more than they save.
 MIN_LANE_ROWS_SETTING = "spark.sliceload.minLaneRows"

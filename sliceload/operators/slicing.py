@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.functions.names import DEFAULT_PART, PART_NUM, quoted
+from sliceload.functions.names import DEFAULT_PART, PART_NUM
+from sliceload.functions.sql import quoted
 from sliceload.operators.search import Cut, locate
 
 

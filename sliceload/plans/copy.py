@@ -52,6 +52,10 @@ class Transfer:
         """The wanted source rows of all slices, or of some, each with its ``part_num``."""
         return plan.assign(row_filter(self.source.scan(plan, part_nums), self.predicate))
 
+    def target_rows(self, plan: SlicePlan, part_nums: Collection[int] | None = None) -> DataFrame:
+        """The same rows as the target stores them."""
+        return self.projection.target_rows(self.sliced(plan, part_nums))
+
     def misfit_slices(self, sliced: DataFrame) -> list[SliceOutcome]:
         """The slices with a row that the target cannot hold.
 
@@ -60,7 +64,7 @@ class Transfer:
         if not self.projection.can_misfit:
             return []
         found = (
-            sliced.select(PART_NUM, self.projection.misfits.alias("misfits"))
+            sliced.selectExpr(PART_NUM, f"{self.projection.misfits_sql} AS misfits")
             .groupBy(PART_NUM)
             .agg(F.count("*"), F.count("misfits").alias("bad_rows"), F.min("misfits"))
             .where("bad_rows > 0")
@@ -75,15 +79,6 @@ class Transfer:
             for part_num, n_rows, bad_rows, example in found.collect()
         ]
 
-    def checked_rows(self, sliced: DataFrame) -> DataFrame:
-        """Target rows for a load that is all or nothing: a misfit fails the write."""
-        if self.projection.can_misfit:
-            misfits = self.projection.misfits
-            complaint = F.raise_error(F.concat(F.lit("a row does not fit the target in "), misfits))
-            checked = F.when(misfits.isNull(), F.col(PART_NUM)).otherwise(complaint)
-            sliced = sliced.withColumn(PART_NUM, checked)
-        return self.projection.target_rows(sliced)
-
 
 @dataclass(frozen=True)
 class CopyResult:
@@ -137,7 +132,7 @@ def copy_table(
         failed = transfer.misfit_slices(sliced)
         refused = {outcome.part_num for outcome in failed}
         sound = sliced.where(~in_partitions(refused)) if refused else sliced
-        rows = transfer.checked_rows(sound)
+        rows = transfer.projection.target_rows(sound)
         if mode is Mode.INSERT:
             target.full_refresh(rows)
         elif not failed:
@@ -178,14 +173,15 @@ def load_slice(
     predicate: str | None = None,
     columns: Sequence[str] | None = None,
 ) -> CopyResult:
-    """Load the wanted rows with a key from ``lo`` to ``hi`` into one partition, whole or not at all.
+    """Load the wanted rows with a key from ``lo`` to ``hi`` into one partition, all or none.
 
     Insert mode appends, so a second call doubles the rows. Exchange mode replaces the partition
     and can be repeated. Other partitions are neither read nor written.
     """
     mode = Mode(mode)
     transfer = Transfer(source, target, predicate, columns)
-    rows = transfer.checked_rows(tag_slice(range_scan(transfer.wanted, key, lo, hi), part_num))
+    sliced = tag_slice(range_scan(transfer.wanted, key, lo, hi), part_num)
+    rows = transfer.projection.target_rows(sliced)
 
     def stored_rows() -> int:
         return target.read().where(in_partitions([part_num])).count()
@@ -238,5 +234,6 @@ def copy_tables(
     with ThreadPoolExecutor(side_by_side) as pool:
         planning = [pool.submit(in_session(planned), copy) for copy in copies]
         plans = [task.result() for task in planning]
-        copying = [pool.submit(in_session(copied), *pair) for pair in zip(copies, plans, strict=True)]
+        pairs = zip(copies, plans, strict=True)
+        copying = [pool.submit(in_session(copied), copy, plan) for copy, plan in pairs]
         return [task.result() for task in copying]

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sliceload.errors import StageMismatch
-from sliceload.functions.names import DEFAULT_PART, PART_NUM, quoted
+from sliceload.functions.names import DEFAULT_PART, PART_NUM
+from sliceload.functions.sql import quoted
 from sliceload.operators.buckets import check_slice_count, running_weight
 from sliceload.operators.reconcile import compare_fingerprints
 from sliceload.operators.shaping import copied_columns, tag_slice
@@ -60,7 +61,7 @@ def repair_slices(
     its ``outcome`` (KEPT or RELOADED) and ``old_rows``, its size beforehand.
     """
     transfer = Transfer(source, target, predicate)
-    expected = transfer.checked_rows(transfer.sliced(plan))
+    expected = transfer.target_rows(plan)
     run = audit.run(source.name, target.name)
     with run.recording_errors():
         compared = materialize(
@@ -69,7 +70,7 @@ def repair_slices(
         damaged = list(partition_counts(compared.where("NOT content_matches")))
         if damaged:
             numbered = [part_num for part_num in damaged if part_num is not None]
-            stage = target.stage(transfer.checked_rows(transfer.sliced(plan, numbered)))
+            stage = target.stage(transfer.target_rows(plan, numbered))
             _publish_once(run, target, stage, damaged)
     return compared.selectExpr(
         PART_NUM, "IF(content_matches, 'KEPT', 'RELOADED') AS outcome", "target_rows AS old_rows"
@@ -111,9 +112,10 @@ def reload_window(
 
         def reloaded() -> DataFrame:
             recent = since(window["cutoff"])
-            kept = target.read().where(in_partitions(window["part_nums"]) & (time.isNull() | ~recent))
-            fresh = transfer.checked_rows(tag_slice(transfer.wanted.where(recent), part_num))
-            return kept.unionByName(fresh)
+            touched = target.read().where(in_partitions(window["part_nums"]))
+            fresh = tag_slice(transfer.wanted.where(recent), part_num)
+            kept = touched.where(time.isNull() | ~recent)
+            return kept.unionByName(transfer.projection.target_rows(fresh))
 
         _publish_once(run, target, _staged_once(run, target, reloaded), window["part_nums"])
 
@@ -141,16 +143,16 @@ def sync_by_key(
         versions = transfer.wanted.where(f"isnotnull({quoted(key)})").groupBy(quoted(key))
         whole_row = F.struct(*map(quoted, transfer.projection.source_columns))
         newest = versions.agg(F.max_by(whole_row, F.struct(*map(quoted, newest_by))).alias("_row"))
-        current = transfer.checked_rows(tag_slice(newest.select("_row.*"), DEFAULT_PART))
+        current = transfer.projection.target_rows(tag_slice(newest.select("_row.*"), DEFAULT_PART))
         return _merged(target.read(), current, key, copied_columns(target.schema))
 
     with run.recording_errors():
         stage = _staged_once(run, target, merged, "outcome")
         if run.recall("changes") is None:
             counts = dict(stage.rows.groupBy("outcome").count().collect())
-            kept, updated = counts.get("KEPT", 0), counts.get("UPDATED", 0)
+            kept, updated, inserted = (counts.get(k, 0) for k in ("KEPT", "UPDATED", "INSERTED"))
             deleted = target.read().count() - kept - updated
-            run.note("changes", inserted=counts.get("INSERTED", 0), updated=updated, deleted=deleted)
+            run.note("changes", inserted=inserted, updated=updated, deleted=deleted)
         _publish_once(run, target, stage)
     return stage.rows
 
@@ -196,8 +198,8 @@ def compact(target: Target, rows_per_file: int, *, audit: AuditLog) -> DataFrame
         )
         if expected := dict(untidy.select(PART_NUM, "total").collect()):
             chosen = in_partitions(expected)
-            stage = target.stage(_refiled(target.read().where(chosen), files.where(chosen), rows_per_file),
-                                 rows_per_file=rows_per_file)
+            rows = _refiled(target.read().where(chosen), files.where(chosen), rows_per_file)
+            stage = target.stage(rows, rows_per_file=rows_per_file)
             if partition_counts(stage.rows) != expected:
                 raise StageMismatch(f"{target.name} changed while it was being compacted")
             _publish_once(run, target, stage, list(expected))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.functions.names import PART_NUM, quoted
+from sliceload.functions.names import PART_NUM
+from sliceload.functions.sql import quoted
 from sliceload.operators.shaping import Projection
 from sliceload.operators.slicing import SlicePlan
 from sliceload.sinks.table import COMPRESSION
@@ -23,7 +24,7 @@ def load_fitting_rows(
     ``misfits``, the columns at fault. A row with a value in the column ``defect`` never fits.
     """
     projection = Projection(rows, target.schema)
-    misfits = projection.misfits
+    misfits = F.expr(projection.misfits_sql)
     kept = [*projection.source_columns, PART_NUM]
     if defect:
         misfits = F.when(F.col(quoted(defect)).isNull(), misfits).otherwise(defect.upper())

@@ -79,7 +79,7 @@ class RestartableCopy:
     def write(self, part_nums: Collection[int]) -> list[SliceOutcome]:
         """Stage these slices in one pass over their part of the source, and swap them in."""
         target = self.transfer.target
-        stage = target.stage(self.transfer.checked_rows(self.transfer.sliced(self.plan, part_nums)))
+        stage = target.stage(self.transfer.target_rows(self.plan, part_nums))
         target.swap_in(stage, part_nums)
         return loaded_slices(self.plan, part_nums, partition_counts(stage.rows))
 

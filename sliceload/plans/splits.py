@@ -7,14 +7,16 @@ A split turns a source and a slice count into a plan. Most describe the source a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, IntegralType, StringType
 
 from sliceload.functions.hashing import content_hash_sql
-from sliceload.functions.names import PART_NUM, quoted
-from sliceload.operators.buckets import plan_ranges
+from sliceload.functions.numbers import bucket_of
+from sliceload.functions.sql import quoted
+from sliceload.operators.buckets import running_weight
 from sliceload.operators.extents import ADDRESS, TABLE, segment_extents
 from sliceload.operators.search import as_text
 from sliceload.operators.shaping import find_fields
@@ -35,8 +37,9 @@ def by_extents(extents: DataFrame, address: Sequence[str] = ("file_no", "block_n
 
     def plan(source: Source, n: int) -> RangePlan:
         find_fields(source.rows.schema, address, "source")
-        units = segment_extents(extents, source.name).select(*TABLE, *ADDRESS, "blocks")
-        return _cut(units.toDF(*TABLE, *address, UNIT_WEIGHT), address, n, TABLE)
+        units = segment_extents(extents.where("blocks > 0"), source.name)
+        units = units.select(*TABLE, *ADDRESS, "blocks").toDF(*TABLE, *address, UNIT_WEIGHT)
+        return _cut(running_weight(units, address, UNIT_WEIGHT, TABLE), address, n)
 
     return plan
 
@@ -61,7 +64,8 @@ def by_column(column: str) -> Split:
 
     def plan(source: Source, n: int) -> SlicePlan:
         (field,) = find_fields(source.rows.schema, [column], "source")
-        for kind, split in {IntegralType: by_blocks, DatetimeType: by_days, StringType: by_prefix}.items():
+        suited = {IntegralType: by_blocks, DatetimeType: by_days, StringType: by_prefix}
+        for kind, split in suited.items():
             if isinstance(field.dataType, kind):
                 return split(column)(source, n)
         return _by_units(column, "{0}")(source, n)
@@ -77,7 +81,8 @@ def by_values(*key: str) -> Split:
         if source.name not in profiles:
             find_fields(source.rows.schema, key, "source")
             keyed = source.rows.where(f"isnotnull({quoted(key[0])})").groupBy(*map(quoted, key))
-            profiles[source.name] = _stored(source, keyed.agg(F.count("*").alias(UNIT_WEIGHT)))
+            units = keyed.agg(F.count("*").alias(UNIT_WEIGHT))
+            profiles[source.name] = materialize(_weighed(source, units, key))
         return _cut(profiles[source.name], key, n)
 
     return plan
@@ -99,7 +104,8 @@ def by_skewed_key(column: str, time_column: str, heavy: list[str] | None = None)
             .groupBy(quoted(column), F.when(hot, day).alias("_hot_day"))
             .agg(F.min(day).alias(time_column), F.count("*").alias(UNIT_WEIGHT))
         )
-        return _cut(_stored(source, units), [column, time_column], n)
+        key = [column, time_column]
+        return _cut(_weighed(source, units, key), key, n)
 
     return plan
 
@@ -144,24 +150,30 @@ def as_planned(plan: SlicePlan) -> Split:
 
 def _by_units(column: str, unit_start: str) -> Split:
     def plan(source: Source, n: int) -> RangePlan:
-        return _cut(_stored(source, source.units(column, unit_start)), [column], n)
+        return _cut(_weighed(source, source.units(column, unit_start), [column]), [column], n)
 
     return plan
 
 
-def _stored(source: Source, units: DataFrame) -> DataFrame:
-    """Keep the profile, so that cutting it does not scan the source again."""
-    return materialize(units.withColumn("_source", F.lit(source.name)))
+def _weighed(source: Source, units: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The units with their running weight. They are stored first, to scan the source only once."""
+    stored = materialize(units.withColumn("_source", F.lit(source.name)))
+    return running_weight(stored, key, UNIT_WEIGHT, ["_source"])
 
 
-def _cut(units: DataFrame, key: Sequence[str], n: int, table: Sequence[str] = ("_source",)) -> RangePlan:
-    """Apply the bucket rule to the units of one table. Without units there is one empty slice."""
-    start = F.struct(*map(quoted, key))
-    ranges = plan_ranges(units, key, start, start, UNIT_WEIGHT, min(n, MAX_SLICES), table)
-    starts = F.struct(*(F.col("lo")[name].cast("string") for name in key))
-    slices = sorted(ranges.select(PART_NUM, "weight", starts.alias("start")).collect())
+def _cut(units: DataFrame, key: Sequence[str], n: int) -> RangePlan:
+    """Apply the bucket rule to one table's distinct units, which have their running weight.
+
+    A slice starts at each unit whose bucket differs from that of the unit before. Only those are
+    collected. Without units there is one empty slice.
+    """
+    n = min(n, MAX_SLICES)
+    before = f"cum - {UNIT_WEIGHT}"
+    opens = F.expr(f"{before} = 0") | (bucket_of(before, "total", n) < bucket_of("cum", "total", n))
+    starts = sorted(units.where(opens).select(F.expr(before), "total", *as_text(key)).collect())
+    marks = [*(start[0] for start in starts), starts[0].total] if starts else [0, 0]
     return RangePlan(
         key=tuple(key),
-        cuts=tuple(tuple(row.start) for row in slices[1:]),
-        weights=tuple(row.weight for row in slices) or (0,),
+        cuts=tuple(tuple(start[2:]) for start in starts[1:]),
+        weights=tuple(end - start for start, end in pairwise(marks)),
     )

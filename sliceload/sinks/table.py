@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from sliceload.errors import BadColumns, BadTarget
-from sliceload.functions.names import quoted
+from sliceload.functions.sql import quoted, sql_text
 from sliceload.storage import Files, unique_token
 
 COMPRESSION = "zstd"
@@ -26,11 +26,6 @@ _REQUIRED_PROPERTY = "sliceload.required."
 _STAGES = ".stages/"
 
 
-def sql_text(text: str) -> str:
-    """A string constant for a DDL statement."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class StoredTable:
     """An existing Parquet table. Always read it by name: its folders change."""
 
@@ -94,18 +89,21 @@ class StoredTable:
             del self.schema
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        writer = self._aligned(rows).write.option("partitionOverwriteMode", "static")
-        writer.option("compression", COMPRESSION).insertInto(self._sql_name, overwrite)
+        self._aligned(rows).write.insertInto(self._sql_name, overwrite)
         # In a stream the rows belong to another session, which refreshes only its own cache.
         self.spark.catalog.refreshTable(self._sql_name)
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
 
-    def _location(self, partition: str = "") -> str:
+    def _details(self, partition: str = "") -> dict[str, str]:
+        """What the catalog knows of the table, or of a partition, whose entries come first."""
         described = self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name} {partition}").collect()
-        details = next(i for i, row in enumerate(described) if row[0].startswith("# Detailed"))
-        return next(row[1] for row in described[details:] if row[0] == "Location")
+        first = next(i for i, row in enumerate(described) if row[0].startswith("# Detailed"))
+        return {row[0]: row[1] for row in reversed(described[first:])}
+
+    def _location(self, partition: str = "") -> str:
+        return self._details(partition)["Location"]
 
     @cached_property
     def _home(self) -> str:
@@ -126,7 +124,7 @@ class StoredTable:
 
     def _aligned(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The rows in the table's column order. Files of other types would make it unreadable."""
-        aligned = rows.select(*map(quoted, (*self.schema.names, *extra)))
+        aligned = rows.selectExpr(*map(quoted, (*self.schema.names, *extra)))
         for field, (_, kind) in zip(self.schema, aligned.dtypes, strict=False):
             if kind != field.dataType.simpleString():
                 raise BadColumns(f"{self.name} holds {field.simpleString()}, not {kind}")

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from sliceload.errors import BadTarget
 from sliceload.functions.names import PART_NUM
-from sliceload.sinks.table import COMPRESSION, StoredTable, sql_text
+from sliceload.functions.sql import sql_text
+from sliceload.sinks.table import COMPRESSION, StoredTable
 from sliceload.storage import Files
 
 Part = int | None
@@ -65,6 +66,11 @@ class Target(StoredTable):
 
     def full_refresh(self, rows: DataFrame) -> None:
         """Empty the table and insert the rows. No old row survives, even if the insert fails."""
+        rows = self._aligned(rows)
+        session_mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        if "dynamic" in f"{session_mode} {self._details().get('Storage Properties')}".lower():
+            # A dynamic overwrite would spare the partitions that get no new rows.
+            self.clear()
         self._insert(rows, overwrite=True)
 
     def stage(self, rows: DataFrame, *extra: str, rows_per_file: int | None = None) -> Stage:

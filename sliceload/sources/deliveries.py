@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceload.errors import BadSource
-from sliceload.functions.names import quoted
+from sliceload.functions.sql import quoted
 from sliceload.sources.links import Source
 from sliceload.storage import Files
 

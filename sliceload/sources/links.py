@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceload.errors import BadSource
-from sliceload.functions.names import quoted
+from sliceload.functions.sql import quoted
 from sliceload.operators.shaping import find_fields
 from sliceload.operators.slicing import SlicePlan
 from sliceload.sources.tables import read_table

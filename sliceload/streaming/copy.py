@@ -35,7 +35,7 @@ class ContinuousCopy(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         transfer = Transfer(Source(self.run.source, stream), self.target, self.predicate)
-        return transfer.checked_rows(transfer.sliced(self.plan))
+        return transfer.target_rows(self.plan)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         receipt = self.workspace.path(f"checkpoint/receipts/{batch_id}.json")

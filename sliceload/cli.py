@@ -1,4 +1,4 @@
-"""The command line: ``python -m sliceload {copy, load-slice, verify, job, jobs}``."""
+"""The command line: ``python -m sliceload COMMAND``."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sliceload.errors import CopyFailed, RequestRejected
+from sliceload.errors import CopyFailed, RequestRejected, UnknownRun
 from sliceload.jobs import (
     catalog,
     copying,
@@ -26,12 +26,13 @@ from sliceload.jobs import (
 from sliceload.operators.buckets import DEFAULT_SLICES
 from sliceload.plans import splits
 from sliceload.plans.copy import CopyResult, Mode, copy_table, load_slice
+from sliceload.plans.restart import RestartableCopy
 from sliceload.plans.verify import verify_copy
 from sliceload.session import build_session
 from sliceload.sinks.audit import AuditLog
 from sliceload.sinks.target import Target
 from sliceload.sources.jdbc import JdbcLink
-from sliceload.sources.links import CatalogLink
+from sliceload.sources.links import CatalogLink, Link
 
 _JOB_MODULES = (
     copying,
@@ -77,7 +78,6 @@ def _parser() -> argparse.ArgumentParser:
     transfer.add_argument("target", help="a catalog table partitioned by part_num")
     transfer.add_argument("--audit", required=True, help="the folder of the audit log")
     transfer.add_argument("--jdbc", type=Path, help="a JSON file with 'url' and more JDBC options")
-    transfer.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INSERT)
     transfer.add_argument("--filter", help="a Spark SQL predicate on the source's columns")
     transfer.add_argument("--columns", nargs="+", help="default: the columns of the target")
 
@@ -85,6 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--slices", type=int, default=DEFAULT_SLICES, help="the most slices to cut")
     whole.add_argument("--key", help="the column to cut on; default: a hash of each row")
 
+    mode = argparse.ArgumentParser(add_help=False)
+    mode.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INSERT)
+
     parser = argparse.ArgumentParser("sliceload")
     commands = parser.add_subparsers(required=True)
 
@@ -93,10 +96,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    command("copy", _copy, whole)
-    command("verify", _verify, whole).add_argument("--trials", type=int, default=10)
+    command("copy", _copy, whole, mode).add_argument(
+        "--rebalance", action="store_true", help="shuffle the rows to get few, large files"
+    )
+    command("restartable-copy", _restartable_copy, whole).add_argument("--run-id", required=True)
+    command("verify", _verify, whole, mode).add_argument("--trials", type=int, default=10)
 
-    one = command("load-slice", _load_slice, transfer)
+    one = command("load-slice", _load_slice, transfer, mode)
     one.add_argument("--part-num", type=int, required=True)
     one.add_argument("--key", nargs="+", required=True, help="the columns of the range")
     one.add_argument("--lo", nargs="+", required=True, help="the first key of the range")
@@ -111,18 +117,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _link(options: argparse.Namespace) -> Link:
+    if not options.jdbc:
+        return CatalogLink(build_session())
+    connection = json.loads(options.jdbc.read_text())
+    return JdbcLink(build_session(), connection.pop("url"), connection)
+
+
 def _request(options: argparse.Namespace) -> dict[str, Any]:
     """The arguments that all loads share."""
     spark = build_session()
-    link = CatalogLink(spark)
-    if options.jdbc:
-        connection = json.loads(options.jdbc.read_text())
-        link = JdbcLink(spark, connection.pop("url"), connection)
     return {
-        "source": link.open(options.source),
+        "source": _link(options).open(options.source),
         "target": Target(spark, options.target),
         "audit": AuditLog(spark, options.audit),
-        "mode": options.mode,
         "predicate": options.filter,
         "columns": options.columns,
     }
@@ -140,18 +148,33 @@ def _reported(result: CopyResult) -> int:
 
 def _copy(options: argparse.Namespace) -> int:
     """Replace a target's content by a copy of the source."""
-    return _reported(copy_table(**_request(options), **_slicing(options)))
+    request = _request(options) | _slicing(options)
+    return _reported(copy_table(**request, mode=options.mode, rebalance=options.rebalance))
+
+
+def _restartable_copy(options: argparse.Namespace) -> int:
+    """Copy in recorded steps; with a run id that was used before, finish that run."""
+    request = _request(options) | _slicing(options)
+    try:
+        copy = RestartableCopy.resume(_link(options), request["audit"], options.run_id)
+    except UnknownRun:
+        copy = RestartableCopy.start(**request, run_id=options.run_id)
+    waiting = copy.unfinished()
+    copy.finish()
+    print(f"run {options.run_id}: finished, {len(waiting)} slices loaded by this attempt")
+    return OK
 
 
 def _load_slice(options: argparse.Namespace) -> int:
     """Load one key range into one partition."""
-    bounds = {"key": options.key, "lo": options.lo, "hi": options.hi}
-    return _reported(load_slice(part_num=options.part_num, **bounds, **_request(options)))
+    request = _request(options) | {"key": options.key, "lo": options.lo, "hi": options.hi}
+    return _reported(load_slice(**request, part_num=options.part_num, mode=options.mode))
 
 
 def _verify(options: argparse.Namespace) -> int:
     """Repeat a copy and compare the row counts each time."""
-    trials = verify_copy(trials=options.trials, **_request(options), **_slicing(options)).collect()
+    request = _request(options) | _slicing(options)
+    trials = verify_copy(**request, trials=options.trials, mode=options.mode).collect()
     for trial in trials:
         print(trial.message)
     return OK if all(trial.matches for trial in trials) else FAILED

@@ -31,5 +31,9 @@ class CopyFailed(RuntimeError):
     """Some slices of a run could not be loaded."""
 
 
+class UnknownRun(LookupError):
+    """The audit log holds no restartable run of that id."""
+
+
 class StageMismatch(RuntimeError):
     """A stage does not hold the rows that it should, so it was not swapped in."""

@@ -29,6 +29,12 @@ def refresh_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.refresh_waves(read_table(spark, data_dir, "copy_runs"))
 
 
+def refresh_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how soon each table can be ready when its slowest chain of copies sets the pace."""
+    tables = read_tables(spark, data_dir, "copy_runs", "run_slices", "load_audit")
+    return lineage.refresh_times(*tables)
+
+
 def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every table downstream of a failed copy, with the nearest failure."""
     return lineage.failure_impact(*read_tables(spark, data_dir, "copy_runs", "load_audit"))

@@ -1,5 +1,7 @@
 """The results of the catalog jobs, stated in DuckDB SQL."""
 
+from sliceload.jobs.history_sql import GOOD_RUNS
+
 _ROUTES = """
     routes AS (
         SELECT DISTINCT upper(source_table) AS source, upper(target_table) AS target
@@ -49,24 +51,39 @@ FULL JOIN (SELECT * FROM listed JOIN copied ON name = target) t USING (source, t
 WHERE s.name IS NULL OR t.name IS NULL OR s.data_type IS DISTINCT FROM t.data_type
 """
 
+# Every path length to each table that no circle blocks, over edges with a length.
+_DEPTHS = """
+    reach AS (
+        SELECT source, target FROM edges
+        UNION SELECT r.source, e.target FROM reach r JOIN edges e ON e.source = r.target),
+    stuck AS (
+        SELECT target FROM reach WHERE source IN (SELECT source FROM reach WHERE source = target)),
+    nodes AS (SELECT source AS name FROM edges UNION SELECT target FROM edges),
+    depths AS (
+        SELECT name, 0::BIGINT AS depth FROM nodes WHERE name NOT IN (FROM stuck)
+        UNION
+        SELECT target, depth + length FROM depths JOIN edges ON source = name
+        WHERE target NOT IN (FROM stuck))"""
+
 REFRESH_ORDER = f"""
-WITH RECURSIVE {_ROUTES},
-reach AS (
-    SELECT source, target FROM routes
-    UNION SELECT r.source, e.target FROM reach r JOIN routes e ON e.source = r.target),
-stuck AS (
-    SELECT target FROM reach WHERE source IN (SELECT source FROM reach WHERE source = target)),
-nodes AS (SELECT source AS name FROM routes UNION SELECT target FROM routes),
-depths AS (
-    SELECT name, 0 AS depth FROM nodes WHERE name NOT IN (FROM stuck)
-    UNION
-    SELECT target, depth + 1 FROM depths JOIN routes ON source = name
-    WHERE target NOT IN (FROM stuck))
-SELECT name AS table_name, max(depth) AS wave, max(depth) IS NULL AS blocked,
+WITH RECURSIVE {_ROUTES}, edges AS (SELECT *, 1 AS length FROM routes), {_DEPTHS}
+SELECT name AS table_name, max(depth)::INT AS wave, max(depth) IS NULL AS blocked,
        (SELECT count(*) FROM routes WHERE target = name) AS n_sources
 FROM nodes LEFT JOIN depths USING (name) GROUP BY name
 """
 
+REFRESH_CRITICAL_PATH = f"""
+WITH RECURSIVE {GOOD_RUNS},
+edges AS (
+    SELECT source_table AS source, target_table AS target,
+           greatest(last(epoch_us(loaded_at) - epoch_us(started_at) ORDER BY started_at, run_id)
+                        FILTER (loaded_at IS NOT NULL), 0) // 1000000 AS length
+    FROM runs LEFT JOIN good USING (run_id)
+    WHERE source_table IS NOT NULL AND target_table IS NOT NULL GROUP BY 1, 2), {_DEPTHS}
+SELECT name AS table_name, max(depth) AS ready_after_seconds
+FROM nodes LEFT JOIN depths USING (name) GROUP BY name
+"""
+
 FAILURE_IMPACT = f"""
 WITH RECURSIVE {_ROUTES},
 broken AS (

@@ -57,6 +57,12 @@ def table_copy_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_report(rows, "min(meter_code) AS min_code", "max(meter_code) AS max_code")
 
 
+def table_copy_by_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the readings in 16 id ranges that are estimated in one pass; report each partition."""
+    rows = _copied(readings_source(spark, data_dir), 16, splits.by_quantiles("reading_id"))
+    return partition_report(rows, "min(reading_id) AS min_key", "max(reading_id) AS max_key")
+
+
 def table_copy_hot_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the readings in 32 slices by account, cutting oversized accounts between their days."""
     source = readings_source(spark, data_dir)

@@ -42,6 +42,11 @@ def slice_stragglers(spark: SparkSession, data_dir: str) -> DataFrame:
     return timings.stragglers(*read_tables(spark, data_dir, "load_audit", "run_slices"))
 
 
+def run_speed_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the speed-up that each run got from its slices with the one that its plan implied."""
+    return timings.parallel_efficiency(*read_tables(spark, data_dir, "load_audit", "run_slices"))
+
+
 def slice_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and worst slice load times per link, as a basis for timeouts."""
     return timings.duration_quantiles(*read_tables(spark, data_dir, "load_audit", "copy_runs"))
@@ -57,6 +62,11 @@ def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.error_summary(*read_tables(spark, data_dir, "load_audit", "copy_runs"))
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per error code how often a failed slice was retried, and how often that helped."""
+    return failures.retry_outcomes(read_table(spark, data_dir, "load_audit"))
+
+
 def error_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group error messages, with or without a code, by their wording; one row per likely cause."""
     return failures.cause_summary(failures.error_causes(read_table(spark, data_dir, "load_audit")))

@@ -17,7 +17,7 @@ ATTEMPTS = f"""{EVENTS_AND_RUNS},
         WINDOW slice AS (PARTITION BY run_id, part_num ORDER BY logged_at, event_id)
         QUALIFY status IN ('SUCCESS', 'ERROR') AND lag(status) OVER slice = 'STARTED')"""
 
-_GOOD_RUNS = f"""{EVENTS_AND_RUNS},
+GOOD_RUNS = f"""{EVENTS_AND_RUNS},
     successes AS (SELECT * FROM audit WHERE status = 'SUCCESS'),
     good AS (
         SELECT run_id, max(logged_at) AS loaded_at, coalesce(sum(n_rows), 0)::BIGINT AS n_rows
@@ -62,7 +62,7 @@ WHERE reason IS NOT NULL
 """
 
 TARGET_FRESHNESS = f"""
-WITH {_GOOD_RUNS},
+WITH {GOOD_RUNS},
 aged AS (
     SELECT target_table, run_id, loaded_at, loaded_at IS NOT NULL AS is_good,
            row_number() OVER (PARTITION BY target_table ORDER BY started_at DESC, run_id DESC) - 1
@@ -76,7 +76,7 @@ FROM aged GROUP BY 1
 """
 
 ROW_COUNT_DRIFT = f"""
-WITH {_GOOD_RUNS}
+WITH {GOOD_RUNS}
 SELECT *, CASE WHEN previous_rows IS NULL THEN 'FIRST' WHEN 2 * n_rows < previous_rows THEN 'SHRANK'
                WHEN n_rows > 2 * previous_rows THEN 'GREW' ELSE 'STEADY' END AS drift
 FROM (SELECT run_id, n_rows,
@@ -120,11 +120,33 @@ SELECT db_link, moment::DATE AS load_day, count(*) AS n_attempts,
 FROM counted WHERE change = 1 GROUP BY 1, 2
 """
 
+RUN_SPEED_UP = f"""
+WITH {ATTEMPTS}
+SELECT run_id, count(*) AS n_attempts, max(micros) / 1e6 AS longest_seconds,
+       sum(micros) / nullif(max(micros), 0) AS speed_up,
+       (SELECT sum(planned_blocks) / nullif(max(planned_blocks), 0)
+        FROM run_slices s WHERE s.run_id = a.run_id) AS planned_speed_up
+FROM attempts a WHERE status = 'SUCCESS' GROUP BY run_id
+"""
+
+_ERROR_CODE = "nullif(upper(regexp_extract(error_text, '[Dd][Bb]-[0-9]{5}')), '') AS error_code"
+
 ERROR_SUMMARY = f"""
 WITH {EVENTS_AND_RUNS}
-SELECT db_link, nullif(upper(regexp_extract(error_text, '[Dd][Bb]-[0-9]{{5}}')), '') AS error_code,
-       count(*) AS n_errors, count(DISTINCT run_id) AS n_runs, min(logged_at) AS first_at,
-       max(logged_at) AS last_at
+SELECT db_link, {_ERROR_CODE}, count(*) AS n_errors, count(DISTINCT run_id) AS n_runs,
+       min(logged_at) AS first_at, max(logged_at) AS last_at
 FROM audit LEFT JOIN runs USING (run_id) WHERE status = 'ERROR'
 GROUP BY 1, 2
 """
+
+RETRY_OUTCOMES = f"""
+SELECT error_code, count(DISTINCT slice) AS n_slices,
+       count(DISTINCT slice) FILTER (later.status IN ('STARTED', 'SUCCESS')) AS n_retried,
+       count(DISTINCT slice) FILTER (later.status = 'SUCCESS') AS n_recovered
+FROM (SELECT *, {_ERROR_CODE}, [run_id, part_num] AS slice
+      FROM load_audit WHERE status = 'ERROR' AND part_num IS NOT NULL) e
+LEFT JOIN load_audit later
+  ON later.run_id = e.run_id AND later.part_num = e.part_num
+ AND (later.logged_at, later.event_id) > (e.logged_at, e.event_id)
+GROUP BY 1
+"""

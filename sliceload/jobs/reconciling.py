@@ -37,6 +37,12 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.differing_rows(source, target, copied_columns(target.schema))
 
 
+def reconcile_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the differing rows, moving only those in hash buckets whose digests differ."""
+    source, target = _sides(spark, data_dir)
+    return reconcile.drill_down(source, target, copied_columns(target.schema))
+
+
 def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per partition and column the values that differ between rows with the same id."""
     source, target = _sides(spark, data_dir)

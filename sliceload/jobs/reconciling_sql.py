@@ -22,6 +22,8 @@ SELECT *, CASE WHEN target_rows = 0 THEN 'MISSING' WHEN source_rows = 0 THEN 'EX
 FROM ({CONTENT_COUNTS}) WHERE source_rows <> target_rows
 """
 
+RECONCILE_DRILL_DOWN = RECONCILE_ROWS
+
 # The daily comparison without its digests, whose text depends on Spark's hash function.
 DAILY_CONTENT_MATCHES = f"""
 SELECT read_at::DATE AS read_day, sum(source_rows)::BIGINT AS source_rows,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.monitoring.runs import with_links
+from sliceload.monitoring.runs import SLICE, with_links
 from sliceload.operators.skew import spread_join
 from sliceload.storage import materialize
 
@@ -48,6 +48,31 @@ def error_summary(events: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def retry_outcomes(events: DataFrame) -> DataFrame:
+    """Per error code, the slices that hit it, and how many of them were retried and recovered.
+
+    That tells passing faults, which deserve an automatic retry, from lasting ones.
+    """
+    of_slices = events.where("isnotnull(part_num)")
+    moment = "struct(logged_at, event_id)"
+    first_errors = (
+        _errors(of_slices).groupBy(*SLICE, "error_code").agg(F.expr(f"min({moment}) AS failed"))
+    )
+    last_events = of_slices.groupBy(*SLICE).agg(
+        F.expr(f"max(IF(status = 'STARTED', {moment}, NULL)) AS started"),
+        F.expr(f"max(IF(status = 'SUCCESS', {moment}, NULL)) AS succeeded"),
+    )
+    return (
+        first_errors.join(last_events, list(SLICE))
+        .groupBy("error_code")
+        .agg(
+            F.expr("count(*) AS n_slices"),
+            F.expr("count_if(greatest(started, succeeded) > failed) AS n_retried"),
+            F.expr("count_if(succeeded > failed) AS n_recovered"),
+        )
+    )
+
+
 def _occurrences() -> list[Column]:
     return [
         F.count("*").alias("n_errors"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.monitoring.runs import latest_runs, standard_names
+from sliceload.functions.times import MICROS_PER_SECOND, micros_between
+from sliceload.monitoring.runs import good_runs, latest_runs, standard_names
 from sliceload.operators.graph import longest_paths, nearest_seeds
 
 
@@ -27,13 +28,33 @@ def refresh_waves(runs: DataFrame) -> DataFrame:
         .join(feeding, "node", "left")
         .selectExpr(
             "node AS table_name",
-            "depth AS wave",
+            "INT(depth) AS wave",
             "isnull(depth) AS blocked",
             "coalesce(n, 0) AS n_sources",
         )
     )
 
 
+def refresh_times(runs: DataFrame, slices: DataFrame, events: DataFrame) -> DataFrame:
+    """Per table, the seconds until it is ready if every copy starts as soon as its source is.
+
+    A copy is taken to last as long as the latest good run on its route, and no time without one.
+    The greatest value is the shortest window in which all can be refreshed. Blocked tables get
+    null.
+    """
+    seconds = f"greatest(micros, 0) div {MICROS_PER_SECOND}"
+    if_good = "IF(isnull(micros), NULL, struct(started_at, run_id))"
+    edges = (
+        standard_names(runs)
+        .join(good_runs(slices, events), "run_id", "left")
+        .withColumn("micros", micros_between("started_at", "loaded_at"))
+        .groupBy(F.expr("source_table AS source"), F.expr("target_table AS target"))
+        .agg(F.expr(f"coalesce(max_by({seconds}, {if_good}), 0) AS length"))
+        .dropna()
+    )
+    return longest_paths(edges).toDF("table_name", "ready_after_seconds")
+
+
 def failure_impact(runs: DataFrame, events: DataFrame) -> DataFrame:
     """The targets whose latest copy failed and all tables downstream, with the nearest failure."""
     failed = events.where("status = 'ERROR'").select("run_id").distinct()

@@ -63,6 +63,24 @@ def stragglers(events: DataFrame, slices: DataFrame, factor: int = 3) -> DataFra
     )
 
 
+def parallel_efficiency(events: DataFrame, slices: DataFrame) -> DataFrame:
+    """Per run with timed slices, how much its slicing sped it up, and how much the plan promised.
+
+    A run lasts as long as its slowest slice, so the speed-up is the sum of its slice times over
+    the longest. A gap to the planned figure means that blocks were a poor measure of the work.
+    """
+    timed = successful_attempts(events).groupBy("run_id")
+    measured = timed.agg(
+        F.expr("count(*) AS n_attempts"),
+        F.expr("max(seconds) AS longest_seconds"),
+        F.expr("try_divide(sum(micros), max(micros)) AS speed_up"),
+    )
+    planned = slices.groupBy("run_id").agg(
+        F.expr("try_divide(sum(planned_blocks), max(planned_blocks)) AS planned_speed_up")
+    )
+    return measured.join(planned, "run_id", "left")
+
+
 def duration_quantiles(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Per link, estimates of the median, 90th and 99th percentile of slice load times."""
     return (
@@ -70,7 +88,7 @@ def duration_quantiles(events: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("db_link")
         .agg(
             F.count("*").alias("n_attempts"),
-            F.percentile_approx("seconds", [0.5, 0.9, 0.99]).alias("q"),
+            F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy=1_000).alias("q"),
         )
         .selectExpr("db_link", "n_attempts", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )

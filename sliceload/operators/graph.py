@@ -24,27 +24,29 @@ _ENDLESS = 2**60
 def longest_paths(edges: DataFrame) -> DataFrame:
     """Per ``node``, its ``depth``: the length of the longest path to it.
 
-    The depth is null for nodes on a cycle or behind one. They are the ones that still have
-    incoming edges when no more can be used up. Lengths are negated, so that the least is best.
+    Edges count 1 each, unless they have a whole ``length``. The depth is null for nodes on a
+    cycle or behind one. They are the ones that still have incoming edges when no more can be used
+    up. Lengths are negated, so that the least is best.
     """
     nodes = edges.selectExpr("explode(array(source, target)) AS node")
-    state = _relax(edges, -1, nodes, going_on="used_up")
-    depth = F.expr("IF(count(source) = 0, INT(-min(length)), NULL) AS depth")
+    length = "length" if "length" in edges.columns else "1"
+    state = _relax(edges, f"-{length}", nodes, going_on="used_up")
+    depth = F.expr("IF(count(source) = 0, -min(length), NULL) AS depth")
     return state.groupBy(F.col("target").alias("node")).agg(depth)
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per ``node`` that is a seed or lies behind one: the fewest ``hops`` from a seed, and the
     least ``origin`` among the seeds at that distance."""
-    state = _relax(edges.where("source <> target"), 1, seeds, going_on="improved")
+    state = _relax(edges.where("source <> target"), "1", seeds, going_on="improved")
     labels = state.where("isnull(source)")
     return labels.selectExpr("target AS node", "INT(length) AS hops", "origin")
 
 
-def _relax(edges: DataFrame, length: int, starts: DataFrame, going_on: str) -> DataFrame:
+def _relax(edges: DataFrame, length: str, starts: DataFrame, going_on: str) -> DataFrame:
     """Label the starts with 0 and run passes until no row is ``going_on``."""
     labels = starts.selectExpr("node AS target", "0L AS length", "node AS origin")
-    steps = edges.selectExpr("source", "target", f"{length}L AS length")
+    steps = edges.selectExpr("source", "target", f"BIGINT({length}) AS length")
     state = materialize(steps.unionByName(labels, allowMissingColumns=True).distinct())
     while True:
         state = materialize(_next_pass(state))

@@ -12,8 +12,8 @@ from sliceload.functions.sql import quoted
 from sliceload.operators.buckets import check_slice_count
 from sliceload.operators.search import as_text
 
-# Distinct counts keep 2^16 registers, for a standard error of 0.4%.
-_REGISTER_BITS = 16
+# Distinct counts keep 2^14 registers: 8 kilobytes, for a standard error of 0.8%.
+_REGISTER_BITS = 14
 
 
 def extent_profile(rows: DataFrame, key: str, width: int, **weights: Column) -> DataFrame:
@@ -30,7 +30,7 @@ def extent_profile(rows: DataFrame, key: str, width: int, **weights: Column) ->
     )
 
 
-def approximate_cuts(rows: DataFrame, key: str, n: int, accuracy: int = 10_000) -> DataFrame:
+def approximate_cuts(rows: DataFrame, key: str, n: int, accuracy: int = 2_000) -> DataFrame:
     """The ``n - 1`` keys that end slices of about equal row count, from one pass and no sort.
 
     A cut is off by at most ``1 / accuracy`` of the rows. Rows without a key do not count.

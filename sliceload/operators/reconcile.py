@@ -18,6 +18,12 @@ from sliceload.functions.sql import quoted
 # Key sketches keep 2^16 hashes: half a megabyte, for a standard error of 0.4%.
 SKETCH_BITS = 16
 
+# Sketches are merged in this many lanes first, so that no task gets one from every input split.
+_MERGE_LANES = 256
+
+# Drilling down compares this many hash buckets, which also bounds the list of damaged ones.
+_DIGEST_BUCKETS = 4_096
+
 
 def _stacked(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
     """These columns of both sides, with ``in_source`` telling them apart."""
@@ -81,6 +87,21 @@ def differing_rows(source: DataFrame, target: DataFrame, columns: Sequence[str])
     return counts.where("source_rows <> target_rows").withColumn("finding", F.expr(finding))
 
 
+def drill_down(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same as ``differing_rows``, for large tables with little or no damage.
+
+    A first scan compares digests per hash bucket, and only the rows of buckets that differ are
+    shuffled. A faithful copy costs one scan of each side, and no row is moved.
+    """
+    fields = source.select(*map(quoted, columns)).schema
+    bucket = f"pmod({content_hash_sql(fields)}, {_DIGEST_BUCKETS})"
+    sides = [side.withColumn("_bucket", F.expr(bucket)) for side in (source, target)]
+    compared = compare_fingerprints(*sides, ["_bucket"], columns).where("NOT content_matches")
+    damaged = ", ".join(str(number) for (number,) in compared.select("_bucket").collect())
+    suspect = f"_bucket IN ({damaged})" if damaged else "false"
+    return differing_rows(*(side.where(suspect) for side in sides), columns)
+
+
 def differing_columns(
     source: DataFrame, target: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
@@ -120,8 +141,14 @@ def differing_columns(
 
 def key_sketches(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     """Per group, a theta sketch of its distinct keys, small enough to ship to the other side."""
-    keyed = rows.where(f"isnotnull({quoted(key)})").groupBy(*by)
-    return keyed.agg(F.theta_sketch_agg(quoted(key), SKETCH_BITS).alias("sketch"))
+    return (
+        rows.where(f"isnotnull({quoted(key)})")
+        .selectExpr(*by, quoted(key), f"spark_partition_id() % {_MERGE_LANES} AS _lane")
+        .groupBy(*by, "_lane")
+        .agg(F.theta_sketch_agg(quoted(key), SKETCH_BITS).alias("sketch"))
+        .groupBy(*by)
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+    )
 
 
 def compare_key_sketches(source: DataFrame, target: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.functions.sql import quoted
+from sliceload.functions.sql import quoted, sql_type
 
 # A key's values as Spark casts them to text, which survives Python, JSON and time zones.
 Cut = tuple[str | None, ...]
@@ -31,13 +31,11 @@ def locate(
     Keys compare field by field with nulls last. ``on_cut`` names a further column that tells
     whether the key equals a cut.
     """
-    fields = ", ".join(
-        f"'null{i}', isnull({quoted(name)}), 'value{i}', {quoted(name)}"
-        for i, name in enumerate(key)
-    )
-    types = [field.dataType.simpleString() for field in rows.select(*map(quoted, key)).schema]
-    found = rows.selectExpr("*", f"named_struct({fields}) AS _key", "0 AS _at")
-    found = found.withColumn("_cuts", _cut_array(cuts, types))
+    columns = [quoted(name) for name in key]
+    types = [sql_type(field.dataType) for field in rows.selectExpr(*columns).schema]
+    fields = ", ".join(f"isnull({column}), {column}" for column in columns)
+    whole_key = f"CAST(struct({fields}) AS {_key_type(types)}) AS _key"
+    found = rows.selectExpr("*", whole_key, "0 AS _at").withColumn("_cuts", _cut_array(cuts, types))
 
     def advance(at: str, step: int | str) -> str:
         return f"{at} + IF(get(_cuts, {at} + {step} - 1) <= _key, {step}, 0)"
@@ -54,17 +52,18 @@ def locate(
     return found.withColumn(rank, F.col("_at")).drop("_cuts", "_key", "_at")
 
 
-def _cut_array(cuts: Sequence[Cut], types: Sequence[str]) -> Column:
-    """The cuts as one expression that the optimizer folds into a single array literal."""
+def _key_type(types: Sequence[str]) -> str:
+    """Structs compare with nulls first, so each value is preceded by its null flag."""
+    fields = ", ".join(f"null{i}: boolean, value{i}: {kind}" for i, kind in enumerate(types))
+    return f"struct<{fields}>"
 
-    def array_of(kinds: Sequence[str]) -> str:
-        fields = ", ".join(f"null{i}: boolean, value{i}: {kind}" for i, kind in enumerate(kinds))
-        return f"array<struct<{fields}>>"
 
+def _cut_array(cuts: Sequence[Cut], types: Sequence[str]) -> Column:
+    """The cuts as one expression that the optimizer folds into a single array literal."""
     records = [
         {f"null{i}": value is None for i, value in enumerate(cut)}
         | {f"value{i}": value for i, value in enumerate(cut)}
         for cut in cuts
     ]
-    texts = F.from_json(F.lit(json.dumps(records)), array_of(["string"] * len(types)))
-    return texts.cast(array_of(types))
+    texts = F.from_json(F.lit(json.dumps(records)), f"array<{_key_type(['string'] * len(types))}>")
+    return texts.cast(f"array<{_key_type(types)}>")

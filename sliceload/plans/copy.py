@@ -109,13 +109,17 @@ def copy_table(
     mode: Mode | str = Mode.INSERT,
     predicate: str | None = None,
     columns: Sequence[str] | None = None,
+    rebalance: bool = False,
     raise_on_failure: bool = True,
 ) -> CopyResult:
     """Replace the target's content by the wanted source rows, in at most ``n_slices`` slices.
 
     The request is checked and planned before the target is touched. The copied columns are the
     target's, unless ``columns`` lists them. Without a ``split``, rows are sliced by their hash.
-    All slices are written by one Spark job, without a shuffle.
+
+    All slices are written by one Spark job, without a shuffle. If the source is not stored in
+    the order of the split key, every task then writes a file for every slice; ``rebalance`` pays
+    for a shuffle to get few, large files instead.
 
     A slice with a row that does not fit the target loads nothing. In insert mode the other slices
     still commit; in exchange mode the target stays as it was.
@@ -133,6 +137,8 @@ def copy_table(
         refused = {outcome.part_num for outcome in failed}
         sound = sliced.where(~in_partitions(refused)) if refused else sliced
         rows = transfer.projection.target_rows(sound)
+        if rebalance:
+            rows = rows.hint("rebalance", PART_NUM)
         if mode is Mode.INSERT:
             target.full_refresh(rows)
         elif not failed:

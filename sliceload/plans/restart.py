@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
+from sliceload.errors import UnknownRun
 from sliceload.functions.names import DEFAULT_PART, PART_NUM
 from sliceload.operators.buckets import check_slice_count
 from sliceload.operators.slicing import SlicePlan, plan_from_record, plan_to_record
@@ -65,7 +66,7 @@ class RestartableCopy:
         """Rebuild a run from the audit log alone."""
         request = audit.recall(run_id, "request")
         if request is None:
-            raise LookupError(f"the audit log knows no restartable run {run_id}")
+            raise UnknownRun(f"the audit log knows no restartable run {run_id}")
         source, target = link.open(request["source"]), Target(audit.spark, request["target"])
         transfer = Transfer(source, target, request["predicate"], request["columns"])
         run = audit.run(source.name, target.name, run_id)

@@ -18,6 +18,7 @@ from sliceload.functions.numbers import bucket_of
 from sliceload.functions.sql import quoted
 from sliceload.operators.buckets import running_weight
 from sliceload.operators.extents import ADDRESS, TABLE, segment_extents
+from sliceload.operators.profiling import approximate_cuts
 from sliceload.operators.search import as_text
 from sliceload.operators.shaping import find_fields
 from sliceload.operators.slicing import ComputedPlan, RangePlan, SlicePlan
@@ -59,6 +60,26 @@ def by_prefix(column: str, length: int = 3) -> Split:
     return _by_units(column, f"SUBSTRING({{0}}, 1, {length})")
 
 
+def by_quantiles(column: str) -> Split:
+    """Cut a number or time column at estimated quantiles.
+
+    This is the cheapest plan for a very large table with many distinct keys, since no profile is
+    shuffled or stored. The cuts may differ a little from run to run.
+    """
+
+    def plan(source: Source, n: int) -> RangePlan:
+        find_fields(source.rows.schema, [column], "source")
+        n = min(n, MAX_SLICES)
+        estimated = approximate_cuts(source.rows, column, n, accuracy=max(2_000, 20 * n))
+        cuts = sorted(estimated.select("cut_no", "n_rows", *as_text(["cut_key"])).collect())
+        total = cuts[0].n_rows if cuts else source.rows.select(F.count(quoted(column))).first()[0]
+        starts = {(cut.cut_key,): total * cut.cut_no // n for cut in reversed(cuts)}
+        marks = [0, *reversed(starts.values()), total]
+        return RangePlan((column,), tuple(reversed(starts)), _gaps(marks))
+
+    return plan
+
+
 def by_column(column: str) -> Split:
     """Cut on a column in the way that suits its type."""
 
@@ -172,8 +193,8 @@ def _cut(units: DataFrame, key: Sequence[str], n: int) -> RangePlan:
     opens = F.expr(f"{before} = 0") | (bucket_of(before, "total", n) < bucket_of("cum", "total", n))
     starts = sorted(units.where(opens).select(F.expr(before), "total", *as_text(key)).collect())
     marks = [*(start[0] for start in starts), starts[0].total] if starts else [0, 0]
-    return RangePlan(
-        key=tuple(key),
-        cuts=tuple(tuple(start[2:]) for start in starts[1:]),
-        weights=tuple(end - start for start, end in pairwise(marks)),
-    )
+    return RangePlan(tuple(key), tuple(tuple(start[2:]) for start in starts[1:]), _gaps(marks))
+
+
+def _gaps(marks: Sequence[int]) -> tuple[int, ...]:
+    return tuple(end - start for start, end in pairwise(marks))

@@ -33,7 +33,7 @@ class ShardedTable:
         return (rows if shards is None else rows.where(in_partitions(shards, SHARD))).drop(SHARD)
 
     def shards_of(self, rows: DataFrame) -> list[int]:
-        return list(partition_counts(rows.withColumn(SHARD, self.shard), SHARD))
+        return list(partition_counts(self._placed(rows), SHARD))
 
     def append(self, rows: DataFrame) -> None:
         self.table.append(self._placed(rows))
@@ -56,5 +56,4 @@ class ShardedTable:
         return shards
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives each shard few files and still splits a large one among tasks."""
-        return rows.withColumn(SHARD, self.shard).hint("rebalance", SHARD)
+        return rows.withColumn(SHARD, self.shard)

@@ -140,6 +140,11 @@ class PublishedTable(StoredTable):
         self._aligned(rows).write.parquet(folder, compression=COMPRESSION)
         self._alter(f"SET LOCATION {sql_text(folder)}")
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier contents and of failed writes. The library never deletes them."""
+        live = self._location()
+        return [folder for folder in self._stage_folders() if folder != live]
+
 
 def _sql_name(name: str) -> str:
     return ".".join(map(quoted, name.split(".")))

@@ -29,6 +29,13 @@ def test_copy_and_then_reload_one_slice(run, target, capsys):
     assert bag(target.read()) == bag([(5, 1), (6, 1), (128, 2), (192, 2)])
 
 
+def test_repeating_a_restartable_copy_loads_nothing_more(run, target, capsys):
+    for loaded in (3, 0):
+        assert run("restartable-copy", "--run-id", "night", "--slices", "2") == 0
+        assert f"finished, {loaded} slices loaded" in capsys.readouterr().out
+        assert bag(target.read().select("id")) == bag(zip(range(256)))
+
+
 def test_verify_prints_each_trial(run, capsys):
     assert run("verify", "--trials", "2", "--slices", "2") == 0
     assert capsys.readouterr().out.splitlines()[-1] == "Test#:02 -> Source:256 Target:256"

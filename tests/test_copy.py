@@ -63,6 +63,13 @@ def test_the_copy_is_one_pruned_scan_without_shuffle_or_join(source, target):
     assert not any(step in plan for step in ("Exchange", "Join", "Python"))
 
 
+@pytest.mark.parametrize(("rebalance", "n_files"), [(False, 12), (True, 3)])
+def test_rebalancing_trades_a_shuffle_for_fewer_files(spark, workspace, rebalance, n_files):
+    source, target = Source("S.T", spark.range(400, numPartitions=4)), workspace.target("id bigint")
+    assert copy_table(source, target, 3, audit=workspace.audit, rebalance=rebalance).n_rows == 400
+    assert len(target.read().inputFiles()) == n_files
+
+
 @pytest.mark.parametrize(
     ("change", "error"),
     [

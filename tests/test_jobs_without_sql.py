@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import pairwise
 from statistics import fmean, median
 
 import pytest
@@ -113,6 +114,16 @@ def test_approximate_cuts_are_near_their_ranks(spark, estimated_dir):
         assert_near_quantile(ids, cut_key, cut_no / 16, 0.002)
 
 
+def test_a_copy_by_quantiles_is_whole_ordered_and_as_even_as_its_keys_allow(spark, estimated_dir):
+    ids = Counter(key for (key,) in query(estimated_dir, "SELECT reading_id FROM meter_readings"))
+    partitions = sorted(copying.table_copy_by_quantiles(spark, estimated_dir).collect())
+    assert sum(row.n_rows for row in partitions) == ids.total()
+    del ids[None]
+    slices = [row for row in partitions if row.part_num > 0]
+    assert all(low.max_key < high.min_key for low, high in pairwise(slices))
+    assert all(row.n_rows <= ids.total() * (1 / 16 + 0.002) + max(ids.values()) for row in slices)
+
+
 def test_key_profile_is_near_the_true_counts(spark, estimated_dir):
     profile = planning.split_key_profile(spark, estimated_dir).collect()
     assert len(profile) == 5

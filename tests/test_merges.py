@@ -88,3 +88,4 @@ def test_a_failed_publish_keeps_the_old_content(workspace, store):
     table.publish(table.read().where("name = 'alpha'"))
     assert bag(table.read()) == bag(STORED[:1])
     assert bag(earlier_reader) == bag(STORED)
+    assert len(table.unused_folders()) == 2

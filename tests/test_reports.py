@@ -8,7 +8,7 @@ import pytest
 from sliceload.monitoring import failures, models
 from sliceload.operators import reconcile
 from sliceload.sources.tables import SCHEMAS
-from tests.support import frame
+from tests.support import bag, frame, plan_text
 
 
 def test_digests_notice_what_counts_and_simple_hashes_miss(spark):
@@ -34,6 +34,15 @@ def test_digests_notice_what_counts_and_simple_hashes_miss(spark):
     }
 
 
+def test_drilling_down_finds_one_changed_row_and_skips_a_faithful_copy(spark):
+    source = spark.range(50_000).selectExpr("id", "STRING(id) AS text")
+    changed = source.selectExpr("id", "nullif(text, '777') AS text")
+    assert bag(reconcile.drill_down(source, changed, source.columns)) == bag(
+        [(777, "777", 1, 0, "MISSING"), (777, None, 0, 1, "EXTRA")]
+    )
+    assert "Exchange" not in plan_text(reconcile.drill_down(source, source, source.columns))
+
+
 def test_sketches_stay_small_and_close_with_many_keys(spark):
     sides = [spark.range(n, n + 900_000).selectExpr("1 AS day", "id") for n in (0, 100_000)]
     sketches = [reconcile.key_sketches(side, ["day"], "id") for side in sides]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sliceload import AuditLog, CatalogLink, DeliveryLink, RestartableCopy, splits
-from sliceload.errors import BadSource
+from sliceload.errors import BadSource, UnknownRun
 from sliceload.storage import Files
 from tests.support import bag, frame
 
@@ -41,7 +41,7 @@ def test_a_restart_loads_only_what_was_not_recorded(spark, workspace):
 
     with pytest.raises(ValueError, match="already started"):
         RestartableCopy.start(link.open(workspace.prefix), target, 4, BY_ID, **options)
-    with pytest.raises(LookupError):
+    with pytest.raises(UnknownRun):
         RestartableCopy.resume(link, workspace.audit, "unknown")
 
 

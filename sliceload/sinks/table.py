@@ -35,7 +35,7 @@ class StoredTable:
         self.spark = spark
         self.name = name
         self._sql_name = _sql_name(name)
-        if not spark.catalog.tableExists(self._sql_name):
+        if "" in name.split(".") or not spark.catalog.tableExists(self._sql_name):
             raise BadTarget(f"unknown table {name!r}")
 
     @classmethod

@@ -78,7 +78,7 @@ def counters_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the latest run of each source and link by the counters in the store."""
+    """Tell the state of each source's latest run from the counters in the store."""
     tables = read_tables(spark, data_dir, "copy_runs", "run_slices", "param_store")
     return history.counter_status(*tables)
 

@@ -1,4 +1,4 @@
-"""Jobs that cut tables into slices, or judge the cuts, without copying anything."""
+"""Jobs that cut tables into slices, or assess the cuts, without copying anything."""
 
 from __future__ import annotations
 

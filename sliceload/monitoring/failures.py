@@ -144,10 +144,9 @@ def _families(templates: DataFrame) -> DataFrame:
 
 
 def cause_summary(causes: DataFrame) -> DataFrame:
-    """One row per cause from ``error_causes``, with its most frequent code and its reach."""
+    """One row per cause from ``error_causes``, with its reach and its usual code, if any."""
     usual_codes = (
-        causes.where("isnotnull(error_code)")
-        .groupBy("cause", "error_code")
+        causes.groupBy("cause", "error_code")
         .count()
         .groupBy("cause")
         .agg(F.expr("min_by(error_code, struct(-`count`, error_code)) AS usual_code"))

@@ -91,7 +91,7 @@ def run_status(runs: DataFrame, slices: DataFrame, events: DataFrame) -> DataFra
 
 
 def counter_status(runs: DataFrame, slices: DataFrame, store: DataFrame) -> DataFrame:
-    """Judge the latest run of each source and link by its counters in the key/value table."""
+    """The state of the latest run of each source and link, as its stored counters show it."""
     run = ["source_table", "db_link", "run_id"]
     latest = materialize(latest_runs(runs, run[:2]).join(_expected(slices), "run_id", "left"))
     completed = integer_sql("completed_text")

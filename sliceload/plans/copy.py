@@ -11,10 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.errors import CopyFailed
+from sliceload.errors import BadTarget, CopyFailed
 from sliceload.functions.names import PART_NUM
 from sliceload.operators.buckets import DEFAULT_SLICES, check_slice_count
-from sliceload.operators.shaping import Projection, row_filter, tag_slice
+from sliceload.operators.shaping import Projection, find_fields, row_filter, tag_slice
 from sliceload.operators.slicing import SlicePlan, plan_to_record, range_scan
 from sliceload.plans.splits import Split, as_planned, by_hash
 from sliceload.sinks.audit import ERROR, AuditLog, Run, SliceOutcome
@@ -42,6 +42,8 @@ class Transfer:
         predicate: str | None = None,
         columns: Sequence[str] | None = None,
     ):
+        if source.rows.sameSemantics(target.read()):
+            raise BadTarget(f"{target.name} cannot be copied onto itself")
         self.source = source
         self.target = target
         self.predicate = predicate
@@ -134,20 +136,13 @@ def copy_table(
     run.note("plan", plan=plan_to_record(plan), mode=mode, predicate=predicate)
     with run.recording_errors():
         failed = transfer.misfit_slices(sliced)
-        refused = {outcome.part_num for outcome in failed}
-        sound = sliced.where(~in_partitions(refused)) if refused else sliced
-        rows = transfer.projection.target_rows(sound)
-        if rebalance:
-            rows = rows.hint("rebalance", PART_NUM)
-        if mode is Mode.INSERT:
-            target.full_refresh(rows)
-        elif not failed:
-            target.replace_all(target.stage(rows))
-
         loaded = []
         if mode is Mode.INSERT or not failed:
+            refused = {outcome.part_num for outcome in failed}
+            rows = transfer.projection.target_rows(sliced.where(~in_partitions(refused)))
+            _replace_content(target, rows.hint("rebalance", PART_NUM) if rebalance else rows, mode)
             counts = partition_counts(target.read())
-            loaded = loaded_slices(plan, (plan.planned.keys() | counts.keys()) - refused, counts)
+            loaded = loaded_slices(plan, {*plan.planned, *counts} - refused, counts)
 
     result = CopyResult(run, sorted(loaded + failed, key=lambda outcome: outcome.part_num))
     run.record(result.outcomes)
@@ -157,6 +152,13 @@ def copy_table(
     return result
 
 
+def _replace_content(target: Target, rows: DataFrame, mode: Mode) -> None:
+    if mode is Mode.INSERT:
+        target.full_refresh(rows)
+    else:
+        target.replace_all(target.stage(rows))
+
+
 def loaded_slices(plan: SlicePlan, part_nums: Collection[int], counts: dict) -> list[SliceOutcome]:
     """The audit entries of slices that succeeded, including those that found no rows."""
     planned = plan.planned
@@ -186,6 +188,7 @@ def load_slice(
     """
     mode = Mode(mode)
     transfer = Transfer(source, target, predicate, columns)
+    find_fields(source.rows.schema, key, "source")
     sliced = tag_slice(range_scan(transfer.wanted, key, lo, hi), part_num)
     rows = transfer.projection.target_rows(sliced)
 

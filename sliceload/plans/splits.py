@@ -19,7 +19,7 @@ from sliceload.functions.sql import quoted
 from sliceload.operators.buckets import running_weight
 from sliceload.operators.extents import ADDRESS, TABLE, segment_extents
 from sliceload.operators.profiling import approximate_cuts
-from sliceload.operators.search import as_text
+from sliceload.operators.search import Cut, as_text
 from sliceload.operators.shaping import find_fields
 from sliceload.operators.slicing import ComputedPlan, RangePlan, SlicePlan
 from sliceload.sources.links import UNIT_WEIGHT, Source
@@ -39,8 +39,9 @@ def by_extents(extents: DataFrame, address: Sequence[str] = ("file_no", "block_n
     def plan(source: Source, n: int) -> RangePlan:
         find_fields(source.rows.schema, address, "source")
         units = segment_extents(extents.where("blocks > 0"), source.name)
-        units = units.select(*TABLE, *ADDRESS, "blocks").toDF(*TABLE, *address, UNIT_WEIGHT)
-        return _cut(running_weight(units, address, UNIT_WEIGHT, TABLE), address, n)
+        order = _unit_key(address)
+        units = units.select(*TABLE, *ADDRESS, "blocks").toDF(*TABLE, *order, UNIT_WEIGHT)
+        return _cut(running_weight(units, order, UNIT_WEIGHT, TABLE), address, n)
 
     return plan
 
@@ -73,9 +74,10 @@ def by_quantiles(column: str) -> Split:
         estimated = approximate_cuts(source.rows, column, n, accuracy=max(2_000, 20 * n))
         cuts = sorted(estimated.select("cut_no", "n_rows", *as_text(["cut_key"])).collect())
         total = cuts[0].n_rows if cuts else source.rows.select(F.count(quoted(column))).first()[0]
-        starts = {(cut.cut_key,): total * cut.cut_no // n for cut in reversed(cuts)}
-        marks = [0, *reversed(starts.values()), total]
-        return RangePlan((column,), tuple(reversed(starts)), _gaps(marks))
+        rows_before: dict[Cut, int] = {}
+        for cut in cuts:
+            rows_before.setdefault((cut.cut_key,), total * cut.cut_no // n)
+        return RangePlan((column,), tuple(rows_before), _gaps([0, *rows_before.values(), total]))
 
     return plan
 
@@ -176,10 +178,16 @@ def _by_units(column: str, unit_start: str) -> Split:
     return plan
 
 
+def _unit_key(key: Sequence[str]) -> list[str]:
+    """Names for the key's columns that cannot clash with those added to the units."""
+    return [f"_key{i}" for i in range(len(key))]
+
+
 def _weighed(source: Source, units: DataFrame, key: Sequence[str]) -> DataFrame:
     """The units with their running weight. They are stored first, to scan the source only once."""
-    stored = materialize(units.withColumn("_source", F.lit(source.name)))
-    return running_weight(stored, key, UNIT_WEIGHT, ["_source"])
+    units = units.select(F.lit(source.name), *map(quoted, key), UNIT_WEIGHT)
+    stored = materialize(units.toDF("source", *_unit_key(key), UNIT_WEIGHT))
+    return running_weight(stored, _unit_key(key), UNIT_WEIGHT, ["source"])
 
 
 def _cut(units: DataFrame, key: Sequence[str], n: int) -> RangePlan:
@@ -191,7 +199,8 @@ def _cut(units: DataFrame, key: Sequence[str], n: int) -> RangePlan:
     n = min(n, MAX_SLICES)
     before = f"cum - {UNIT_WEIGHT}"
     opens = F.expr(f"{before} = 0") | (bucket_of(before, "total", n) < bucket_of("cum", "total", n))
-    starts = sorted(units.where(opens).select(F.expr(before), "total", *as_text(key)).collect())
+    first_units = units.where(opens).select(F.expr(before), "total", *as_text(_unit_key(key)))
+    starts = sorted(first_units.collect())
     marks = [*(start[0] for start in starts), starts[0].total] if starts else [0, 0]
     return RangePlan(tuple(key), tuple(tuple(start[2:]) for start in starts[1:]), _gaps(marks))
 

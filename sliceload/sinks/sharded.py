@@ -14,7 +14,7 @@ SHARD = "shard"
 
 
 class Shards(Target):
-    partition_column = SHARD
+    partitioning = f"{SHARD} int"
 
 
 @dataclass(frozen=True)

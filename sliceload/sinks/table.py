@@ -8,6 +8,7 @@ as cheap on an object store as on HDFS, and queries that are already running fin
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import dropwhile, takewhile
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,33 +30,55 @@ _STAGES = ".stages/"
 class StoredTable:
     """An existing Parquet table. Always read it by name: its folders change."""
 
-    partition_column: str | None = None
+    # The partition column as "name type", or nothing for a table without partitions.
+    partitioning = ""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
         self._sql_name = _sql_name(name)
-        if "" in name.split(".") or not spark.catalog.tableExists(self._sql_name):
+        if not spark.catalog.tableExists(self._sql_name):
             raise BadTarget(f"unknown table {name!r}")
+        partitioning, details = self._describe()
+        if details.get("Provider", "").lower() != "parquet" or partitioning != self.partitioning:
+            wanted = f"partitioned by {self.partitioning}" if self.partitioning else "unpartitioned"
+            raise BadTarget(f"{name} must be a Parquet table, {wanted}")
+
+        # The table's first location, wherever it points now.
+        location = details["Location"].rstrip("/")
+        home, stages, token = location.rpartition(_STAGES)
+        self._home = home if stages and "/" not in token else location
+        self._files = Files(spark, self._home)
 
     @classmethod
     def create(
         cls, spark: SparkSession, name: str, schema: StructType | str, location: str
     ) -> Self:
-        """Open the table, first creating it as an external one if it does not exist."""
+        """Open the table, first creating it as an external one if the catalog lacks it.
+
+        The location of a new table must be unused. Data that is there belongs to something else,
+        or to a table whose catalog entry was lost, and carrying on as if it were empty is wrong.
+        """
+        if spark.catalog.tableExists(_sql_name(name)):
+            return cls(spark, name)
+        files = Files(spark, location)
+        location = files.qualified(location)
+        if files.names(location) or files.names(location + _STAGES):
+            raise BadTarget(f"{location} is in use, but not by a table named {name}")
+
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         required = ", ".join(
             f"{sql_text(_REQUIRED_PROPERTY + field.name)} = 'true'"
             for field in schema
             if not field.nullable
         )
+        files.make_folder(location)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_sql_name(name)} ({schema.toNullable().toDDL()}) "
+            f"CREATE TABLE {_sql_name(name)} ({schema.toNullable().toDDL()}) "
             f"USING parquet OPTIONS (compression '{COMPRESSION}') LOCATION {sql_text(location)} "
-            + (f"PARTITIONED BY ({cls.partition_column}) " if cls.partition_column else "")
+            + (f"PARTITIONED BY ({cls.partitioning.split()[0]}) " if cls.partitioning else "")
             + (f"TBLPROPERTIES ({required})" if required else "")
         )
-        Files(spark, location).make_folder(location)
         return cls(spark, name)
 
     def read(self) -> DataFrame:
@@ -96,25 +119,20 @@ class StoredTable:
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
 
-    def _details(self, partition: str = "") -> dict[str, str]:
-        """What the catalog knows of the table, or of a partition, whose entries come first."""
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name} {partition}").collect()
-        first = next(i for i, row in enumerate(described) if row[0].startswith("# Detailed"))
-        return {row[0]: row[1] for row in reversed(described[first:])}
+    def _describe(self, partition: str = "") -> tuple[str, dict[str, str]]:
+        """The partition columns as DDL, and the catalog's details of the table or a partition."""
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name} {partition}").collect()
 
-    def _location(self, partition: str = "") -> str:
-        return self._details(partition)["Location"]
+        def section(heading: str) -> list[tuple[str, str]]:
+            rest = dropwhile(lambda row: not row.col_name.startswith(heading), rows)
+            return [row[:2] for row in takewhile(lambda row: row.col_name, rest)][1:]
 
-    @cached_property
-    def _home(self) -> str:
-        """The table's first location, wherever it points now."""
-        location = self._location().rstrip("/")
-        home, stages, token = location.rpartition(_STAGES)
-        return home if stages and "/" not in token else location
+        partitioning = ", ".join(f"{name.lower()} {kind}" for name, kind in section("# col_name"))
+        return partitioning, dict(section("# Detailed"))
 
-    @cached_property
-    def _files(self) -> Files:
-        return Files(self.spark, self._home)
+    def _location(self, partition: str = "") -> str:
+        _, details = self._describe(partition)
+        return details["Location"]
 
     def _fresh_stage_folder(self) -> str:
         return self._home + _STAGES + unique_token()
@@ -147,4 +165,6 @@ class PublishedTable(StoredTable):
 
 
 def _sql_name(name: str) -> str:
+    if "" in name.split("."):
+        raise BadTarget(f"{name!r} is not a table name")
     return ".".join(map(quoted, name.split(".")))

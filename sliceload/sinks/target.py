@@ -6,11 +6,10 @@ import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sliceload.errors import BadTarget
 from sliceload.functions.names import PART_NUM
 from sliceload.functions.sql import sql_text
 from sliceload.sinks.table import COMPRESSION, StoredTable
@@ -51,27 +50,25 @@ class Target(StoredTable):
     written by as many tasks as read it.
     """
 
-    partition_column = PART_NUM
+    partitioning = f"{PART_NUM} int"
 
-    def __init__(self, spark: SparkSession, name: str):
-        super().__init__(spark, name)
-        described = spark.sql(f"DESCRIBE {self._sql_name}").collect()
-        partitioning = [(row.col_name.lower(), row.data_type) for row in described[-2:]]
-        if partitioning != [("# col_name", "data_type"), (self.partition_column, "int")]:
-            raise BadTarget(f"{name} is not partitioned by one integer {self.partition_column}")
+    @property
+    def partition_column(self) -> str:
+        return self.partitioning.split()[0]
 
     def partitions(self) -> set[Part]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect()
         return {_parsed_part(name) for (name,) in listed}
 
     def full_refresh(self, rows: DataFrame) -> None:
-        """Empty the table and insert the rows. No old row survives, even if the insert fails."""
-        rows = self._aligned(rows)
+        """Empty the table and insert the rows. If the insert fails, the old rows may be gone."""
+        _, details = self._describe()
         session_mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        if "dynamic" in f"{session_mode} {self._details().get('Storage Properties')}".lower():
+        if "dynamic" in f"{session_mode} {details.get('Storage Properties')}".lower():
             # A dynamic overwrite would spare the partitions that get no new rows.
-            self.clear()
-        self._insert(rows, overwrite=True)
+            self.replace_all(self.stage(rows))
+        else:
+            self._insert(rows, overwrite=True)
 
     def stage(self, rows: DataFrame, *extra: str, rows_per_file: int | None = None) -> Stage:
         """Write rows out of sight. ``extra`` columns are readable from the stage only."""
@@ -170,7 +167,7 @@ class Target(StoredTable):
 class ListPartitionedTable(StoredTable):
     """A table partitioned by the ``part_name`` that ``list_partition`` gives."""
 
-    partition_column = "part_name"
+    partitioning = "part_name string"
 
 
 def _parsed_part(folder_name: str) -> Part:

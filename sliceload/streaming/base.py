@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sliceload.sinks.sharded import SHARD, ShardedTable, Shards
+from sliceload.storage import Files
 from sliceload.workspace import Workspace
 
 DEFAULT_SHARDS = 64
@@ -35,8 +36,7 @@ def file_stream(
 class StreamJob(ABC):
     """Keeps tables of a workspace current from a stream.
 
-    A job built on the same workspace, with the same number of shards, carries on where the last
-    one stopped.
+    A workspace serves one job. Built on it again, that job carries on where it stopped.
     """
 
     output_mode = "append"
@@ -44,6 +44,12 @@ class StreamJob(ABC):
     def __init__(self, workspace: Workspace, n_shards: int = DEFAULT_SHARDS):
         self.workspace = workspace
         self.n_shards = n_shards
+        files, marker = Files(workspace.spark, workspace.folder), workspace.path("stream.txt")
+        layout = f"{type(self).__name__} with {n_shards} shards"
+        if not files.exists(marker):
+            files.write_text(marker, layout)
+        elif (owner := files.read_text(marker)) != layout:
+            raise ValueError(f"{workspace.folder} belongs to a {owner}, not to a {layout}")
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class ContinuousCopy(StreamJob):
         plan: SlicePlan,
         predicate: str | None = None,
     ):
-        super().__init__(workspace)
+        super().__init__(workspace, n_shards=0)
         self.target = target
         self.plan = plan
         self.predicate = predicate

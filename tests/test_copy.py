@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from sliceload import (
+    CatalogLink,
     Mode,
     Source,
     TableCopy,
@@ -16,7 +17,7 @@ from sliceload import (
     splits,
     verify_copy,
 )
-from sliceload.errors import BadColumns, BadFilter, BadSlices, CopyFailed
+from sliceload.errors import BadColumns, BadFilter, BadSlices, BadTarget, CopyFailed
 from sliceload.plans.copy import Transfer
 from sliceload.storage import materialize
 from tests.support import bag, failing, frame, plan_text
@@ -86,6 +87,13 @@ def test_a_wrong_request_does_not_touch_the_target(workspace, source, target, ch
     assert bag(target.read()) == bag(OLD)
 
 
+def test_a_table_is_not_copied_onto_itself(spark, workspace, target):
+    itself = CatalogLink(spark).open(f"DEFAULT.{target.name.upper()}")
+    with pytest.raises(BadTarget):
+        copy_table(itself, target, audit=workspace.audit)
+    assert bag(target.read()) == bag(OLD)
+
+
 def test_failed_staging_leaves_the_target_intact_and_is_audited(workspace, source, target):
     broken = Source(source.name, failing(source.rows, "qty", "id = 8"))
     with pytest.raises(Exception, match="made to fail"):
@@ -107,9 +115,9 @@ def test_a_slice_with_a_misfit_fails_whole(spark, workspace, mode, rows):
     assert bag(failed.select("part_num", "n_rows", "refused_rows")) == bag([(1, 0, 2)])
 
 
-@pytest.mark.parametrize("key", ["a b", "d.e", "at", "price", "ratio", None])
+@pytest.mark.parametrize("key", ["a b", "d.e", "at", "total", "ratio", None])
 def test_any_column_can_be_the_key_and_all_types_pass_through(spark, workspace, key):
-    schema = """`a b` string, `d.e` date, at timestamp, price decimal(6,2), ratio double,
+    schema = """`a b` string, `d.e` date, at timestamp, total decimal(6,2), ratio double,
                 blob binary, nested map<string, struct<`x y`: array<int>>>"""
     opaque = (b"\xff", {"k": {"x y": [1, None]}, "none": None})
     data = [

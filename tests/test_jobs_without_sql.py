@@ -173,7 +173,7 @@ def test_error_causes_recover_the_codes_that_they_never_saw(spark, samples):
            FROM load_audit WHERE status = 'ERROR' AND error_text NOT LIKE 'worker%' GROUP BY 1""",
     )
     causes = {row.cause: row for row in history.error_cause_clusters(spark, folder).collect()}
-    assert causes.pop("worker * left without a reason").n_uncoded > 0
+    assert causes.pop("worker * left without a reason").usual_code is None
     assert causes.pop("(no text)").usual_code is None
     assert bag((row.usual_code, row.n_errors) for row in causes.values()) == bag(codes)
 

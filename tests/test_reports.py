@@ -58,7 +58,7 @@ def test_errors_are_grouped_by_wording_with_or_without_a_code(spark):
         "DB-10001: link NORTH went silent after 15 ms": silence,
         "db-10001: link SOUTH_2 went silent after 7 ms\nat step one": silence,
         "link 'far away' went silent after 9 ms": silence,
-        "link east went silent after 3 ms": silence,
+        "link east went silent after 3 ms (DB-10001)": silence,
         "told by the night shift\nlink WEST went silent after 1 ms": silence,
         "DB-10001: no room in area POOL_3": "no room in area *",
         "DB-20002": failures.NO_TEXT,
@@ -68,7 +68,7 @@ def test_errors_are_grouped_by_wording_with_or_without_a_code(spark):
     causes = failures.error_causes(frame(spark, rows * 2, SCHEMAS["load_audit"]))
     assert [row.cause for row in sorted(causes.collect())] == list(expected.values())
     top = failures.cause_summary(causes).orderBy("n_errors", ascending=False).first()
-    assert (top.n_errors, top.n_uncoded, top.n_wordings, top.usual_code) == (5, 3, 2, "DB-10001")
+    assert (top.n_errors, top.n_uncoded, top.n_wordings, top.usual_code) == (5, 2, 2, "DB-10001")
 
 
 def test_a_stored_model_scores_like_the_original_and_reports_its_ranking(spark, workspace):

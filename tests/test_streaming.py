@@ -55,6 +55,12 @@ def runs(spark):
     return frame(spark, rows, schema)
 
 
+def test_a_workspace_is_not_reopened_with_another_layout(workspace, runs):
+    SourceCounters(workspace, runs, n_shards=4)
+    with pytest.raises(ValueError, match="SourceCounters with 4 shards"):
+        SourceCounters(workspace, runs, n_shards=8)
+
+
 def test_rows_are_copied_and_audited_exactly_once(workspace):
     def build():
         plan = RangePlan(("id",), (("5",),), (1, 1))

@@ -84,13 +84,28 @@ def test_rows_of_another_type_are_refused_before_they_are_written(spark, target)
         target.stage(frame(spark, [("1", 1)], "id string, part_num int"))
 
 
-def test_only_tables_partitioned_by_part_num_are_targets(spark, workspace):
-    spark.sql(f"CREATE TABLE {workspace.prefix} ({SCHEMA}) USING parquet")
-    for name in (workspace.prefix, "no_such_table"):
+@pytest.mark.parametrize(
+    "definition",
+    [
+        f"({SCHEMA}) USING parquet",
+        f"({SCHEMA}) USING orc PARTITIONED BY (part_num)",
+        f"(x int, {SCHEMA}) USING parquet PARTITIONED BY (id, part_num)",
+        "(id bigint, part_num string) USING parquet PARTITIONED BY (part_num)",
+    ],
+)
+def test_only_parquet_tables_partitioned_by_part_num_are_targets(spark, workspace, definition):
+    spark.sql(f"CREATE TABLE {workspace.prefix} {definition}")
+    for name in (workspace.prefix, "no_such_table", "default."):
         with pytest.raises(BadTarget):
             Target(spark, name)
 
 
+def test_a_new_table_is_not_put_on_top_of_data_that_the_catalog_lost(spark, workspace, target):
+    spark.sql(f"DROP TABLE {target.name}")
+    with pytest.raises(BadTarget, match="is in use"):
+        workspace.target(SCHEMA)
+
+
 def test_any_table_of_the_right_shape_can_be_a_target(spark, workspace):
     spark.sql(
         f"CREATE TABLE {workspace.prefix} (ID bigint, PART_NUM int) USING parquet "

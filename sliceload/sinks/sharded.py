@@ -1,4 +1,4 @@
-"""Keyed tables that are changed a few shards at a time."""
+"""Keyed tables of which a change reads and rewrites only a small part."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.sinks.target import Target, in_partitions, partition_counts
+from sliceload.sinks.target import Target, in_partitions
 
 SHARD = "shard"
 
@@ -17,43 +17,60 @@ class Shards(Target):
     partitioning = f"{SHARD} int"
 
 
+@dataclass(frozen=True)
+class Region:
+    """The rows of some shards for which ``span``, a condition that scans can push down, holds."""
+
+    shards: Collection[int]
+    span: Column
+
+
 @dataclass(frozen=True)
 class ShardedTable:
     """A table in which ``shard``, a function of a row's key, picks one of a few partitions.
 
-    A change rewrites only the shards of its keys. With a shard function that keeps recent keys
-    together, that is a small part of a large table.
+    If changes cluster in one column that is never null, such as a time or a rising id, naming it
+    narrows every region to the span of values that a change touches.
     """
 
     table: Shards
     shard: Column
-
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
+    clustered_by: str | None = None
+
+    def region_of(self, rows: DataFrame) -> Region:
+        """The part of the table in which these rows belong."""
+        shards = F.collect_set(self.shard)
+        if self.clustered_by is None:
+            return Region(rows.select(shards).first()[0], F.lit(True))
+        column = F.col(self.clustered_by)
+        ends = (end(column).cast("string") for end in (F.min, F.max))
+        found, least, greatest = rows.select(shards, *ends).first()
+        return Region(found, column.between(least, greatest))
+
+    def read(self, region: Region | None = None) -> DataFrame:
         rows = self.table.read()
-        return (rows if shards is None else rows.where(in_partitions(shards, SHARD))).drop(SHARD)
-
-    def shards_of(self, rows: DataFrame) -> list[int]:
-        return list(partition_counts(self._placed(rows), SHARD))
+        if region is not None:
+            rows = rows.where(in_partitions(region.shards, SHARD) & region.span)
+        return rows.drop(SHARD)
 
     def append(self, rows: DataFrame) -> None:
-        self.table.append(self._placed(rows))
+        self.table.append(rows.withColumn(SHARD, self.shard))
 
-    def replace(self, rows: DataFrame, shards: Collection[int]) -> None:
-        """Make the rows, which may derive from these shards, their new content."""
-        if shards:
-            self.table.swap_in(self.table.stage(self._placed(rows)), shards)
+    def replace(self, rows: DataFrame, region: Region) -> None:
+        """Make the rows, which may derive from the region, its new content."""
+        if region.shards:
+            rest = self.read(Region(region.shards, ~region.span))
+            content = rest.unionByName(rows.select(*rest.columns)).withColumn(SHARD, self.shard)
+            self.table.swap_in(self.table.stage(content), region.shards)
 
-    def keep_latest(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> list[int]:
-        """Keep, per key, the stored or new row with the greatest version; return the shards hit.
+    def keep_latest(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> Region:
+        """Keep, per key, the stored or new row with the greatest version; return the region hit.
 
         Repeating this changes nothing, so it is safe for a batch that was partly applied before.
         """
-        shards = self.shards_of(rows)
+        region = self.region_of(rows)
         rest = [name for name in rows.columns if name not in (*key, *version)]
         latest = F.max(F.struct(*version, *rest)).alias("latest")
-        merged = self.read(shards).unionByName(rows).groupBy(*key).agg(latest)
-        self.replace(merged.select(*key, "latest.*"), shards)
-        return shards
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SHARD, self.shard)
+        merged = self.read(region).unionByName(rows).groupBy(*key).agg(latest)
+        self.replace(merged.select(*key, "latest.*"), region)
+        return region

@@ -1,13 +1,16 @@
 """What all streaming jobs share.
 
 Spark runs a batch again if it stops before the batch is committed. Every job therefore applies a
-batch in a way that can be repeated, even after it was half applied. No job sets a watermark:
-events arrive days late, and each must still count.
+batch in a way that can be repeated, even after it was half applied. No job sets a watermark, since
+an event must count however late it is. What has to be remembered for that lies in tables, of
+which a batch reads only the region that it touches.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +23,7 @@ from sliceload.storage import Files
 from sliceload.workspace import Workspace
 
 DEFAULT_SHARDS = 64
-
-# Run ids rise with time, so runs that are active together mostly share a shard.
-BY_RUN = "run_id div 4096"
+_RUNS_PER_SHARD = 4_096
 
 
 def file_stream(
@@ -33,14 +34,22 @@ def file_stream(
     return reader.parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows that the block reads several times. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 class StreamJob(ABC):
     """Keeps tables of a workspace current from a stream.
 
     A workspace serves one job. Built on it again, that job carries on where it stopped.
     """
 
-    output_mode = "append"
-
     def __init__(self, workspace: Workspace, n_shards: int = DEFAULT_SHARDS):
         self.workspace = workspace
         self.n_shards = n_shards
@@ -67,9 +76,8 @@ class StreamJob(ABC):
         """Start the query, with the arguments of Spark's ``trigger`` if any are given."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.workspace.path("checkpoint"))
-            .foreachBatch(self._handle)
+            .writeStream.option("checkpointLocation", self.workspace.path("checkpoint"))
+            .foreachBatch(self.apply)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -77,15 +85,20 @@ class StreamJob(ABC):
         """Process all that has arrived, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Cache the batch, since merging reads it several times."""
-        batch.persist()
-        try:
-            self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def _by_run(self, name: str, schema: str) -> ShardedTable:
+        """Run ids rise with time, so runs that are active together mostly share a shard."""
+        return self._sharded(name, schema, f"run_id div {_RUNS_PER_SHARD}", "run_id")
+
+    def _by_hour(self, name: str, schema: str) -> ShardedTable:
+        """Events come up to a week late, so a batch mostly touches two shards."""
+        return self._sharded(name, schema, "unix_date(DATE(hour_start)) div 7", "hour_start")
+
+    def _by_name(self, name: str, schema: str) -> ShardedTable:
+        """Names do not cluster, so a batch with many of them rewrites the whole table."""
+        return self._sharded(name, schema, "xxhash64(upper(name))")
 
-    def _sharded(self, name: str, schema: str, locality: str) -> ShardedTable:
-        """A table whose rows share a shard if they agree in the integer expression ``locality``."""
+    def _sharded(
+        self, name: str, schema: str, locality: str, clustered_by: str | None = None
+    ) -> ShardedTable:
         table = self.workspace.table(Shards, name, f"{schema}, {SHARD} int")
-        return ShardedTable(table, F.expr(f"INT(pmod({locality}, {self.n_shards}))"))
+        return ShardedTable(table, F.expr(f"INT(pmod({locality}, {self.n_shards}))"), clustered_by)

@@ -53,7 +53,3 @@ class ContinuousCopy(StreamJob):
         if self._last_audited is not None:
             return batch_id <= self._last_audited
         return not self.run.slices().where(f"batch_id = {batch_id}").isEmpty()
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        """The batch is read just once, so it is not cached."""
-        self.apply(batch, batch_id)

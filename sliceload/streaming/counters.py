@@ -1,8 +1,9 @@
 """Live counts of slice events: per source's current run, and per link and hour.
 
-Spark's state store drops repeated events and keeps the running counts. Each batch emits the new
-totals of the groups that it touched, and totals only grow, so storing the greatest is repeatable.
-The state holds every event id; on a large site, use the RocksDB state store.
+An event may come again at any later time, so every event id must be remembered. The ids are kept
+in an append-only table rather than in streaming state, where they would burden the executors for
+ever. Copies of an event fall into the same region of that table. A batch therefore recounts just
+its own region, which also makes a repeated batch harmless.
 """
 
 from __future__ import annotations
@@ -11,79 +12,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceload.functions.times import hour_start
-from sliceload.monitoring.runs import RUN_ORDER, counter_names, standard_names
-from sliceload.operators.skew import spread_join
-from sliceload.streaming.base import DEFAULT_SHARDS, StreamJob
+from sliceload.monitoring.runs import RUN_ORDER, counter_names, with_links
+from sliceload.streaming.base import DEFAULT_SHARDS, StreamJob, cached
 from sliceload.workspace import Workspace
 
-_COUNTERS = "name string, started_at timestamp_ntz, run_id bigint, n_events bigint"
-_TALLIES = "hour_start timestamp_ntz, n_loaded bigint, n_failed bigint, n_rows bigint"
-_BY_MONTH = "12 * year(hour_start) + month(hour_start)"
-
-
-def _tallies(events: DataFrame, *group: str) -> DataFrame:
-    """Successes, errors and loaded rows per group, counting each event once."""
-    return (
-        events.where("isnotnull(part_num)")
-        .select("event_id", *group, "status", "n_rows")
-        .dropDuplicates(["event_id"])
-        .groupBy(*group)
-        .agg(
-            F.expr("count_if(status = 'SUCCESS') AS n_loaded"),
-            F.expr("count_if(status = 'ERROR') AS n_failed"),
-            F.expr("coalesce(sum(IF(status = 'SUCCESS', n_rows, 0)), 0) AS n_rows"),
-        )
-    )
+_EVENT = "event_id bigint, run_id bigint, status string"
 
 
 class SourceCounters(StreamJob):
     """Keeps the COMPLETED and ERROR counters of each source and link, for its newest run."""
 
-    output_mode = "update"
-
     def __init__(self, workspace: Workspace, runs: DataFrame, n_shards: int = DEFAULT_SHARDS):
         super().__init__(workspace, n_shards)
         self.runs = runs
-        self.counters = self._sharded("source_counters", _COUNTERS, "xxhash64(name)")
+        self.events = self._by_run("counted_events", _EVENT)
+        self.counters = self._by_name(
+            "counters", "name string, started_at timestamp_ntz, run_id bigint, n_events bigint"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _tallies(stream, "run_id")
+        return stream.where("isnotnull(part_num)").select("event_id", "run_id", "status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counted = counter_names(self.runs.join(batch, "run_id")).selectExpr(
+        region = self.events.region_of(batch)
+        self.events.append(batch)
+        tallies = (
+            self.events.read(region)
+            .distinct()
+            .groupBy("run_id")
+            .agg(
+                F.expr("count_if(status = 'SUCCESS') AS n_loaded"),
+                F.expr("count_if(status = 'ERROR') AS n_failed"),
+            )
+        )
+        counted = counter_names(tallies.join(self.runs.where(region.span), "run_id")).selectExpr(
             "name", *RUN_ORDER, "IF(counter = 'ERROR', n_failed, n_loaded) AS n_events"
         )
-        self.counters.keep_latest(counted, ["name"], [*RUN_ORDER, "n_events"])
+        with cached(counted):
+            self.counters.keep_latest(counted, ["name"], [*RUN_ORDER, "n_events"])
 
     def read(self) -> DataFrame:
         return self.counters.read().selectExpr("name", "STRING(n_events) AS value", "run_id")
 
 
 class LinkThroughput(StreamJob):
-    """Keeps the slices loaded and failed and the rows loaded per link and clock hour.
-
-    Events are counted per run and hour before they meet the runs, so that a very large run is no
-    hot join key. The hours that a batch touches are then summed up again from those counts.
-    """
-
-    output_mode = "update"
+    """Keeps the slices loaded and failed and the rows loaded per link and clock hour."""
 
     def __init__(self, workspace: Workspace, runs: DataFrame, n_shards: int = DEFAULT_SHARDS):
         super().__init__(workspace, n_shards)
-        self.links = standard_names(runs).select("run_id", "db_link")
-        self.per_run = self._sharded("run_hours", f"run_id bigint, {_TALLIES}", _BY_MONTH)
-        self.per_link = self._sharded("link_hours", f"db_link string, {_TALLIES}", _BY_MONTH)
+        self.runs = runs
+        self.events = self._by_hour("endings", f"{_EVENT}, n_rows bigint, hour_start timestamp_ntz")
+        self.hours = self._by_hour(
+            "link_hours",
+            """db_link string, hour_start timestamp_ntz, n_loaded bigint, n_failed bigint,
+               n_rows bigint""",
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        endings = stream.where("status IN ('SUCCESS', 'ERROR')")
-        hourly = endings.withColumn("hour_start", hour_start("logged_at"))
-        return _tallies(hourly, "run_id", "hour_start")
+        return stream.where("isnotnull(part_num) AND status IN ('SUCCESS', 'ERROR')").select(
+            "event_id", "run_id", "status", "n_rows", hour_start("logged_at").alias("hour_start")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        shards = self.per_run.keep_latest(batch, ["run_id", "hour_start"], ["n_loaded", "n_failed"])
-        sums = (F.sum(name).alias(name) for name in ("n_loaded", "n_failed", "n_rows"))
-        linked = spread_join(self.per_run.read(shards), self.links, ["run_id"], "left")
-        self.per_link.replace(linked.groupBy("db_link", "hour_start").agg(*sums), shards)
+        region = self.events.region_of(batch)
+        self.events.append(batch)
+        events = self.events.read(region)
+        hours = (
+            with_links(events.distinct(), self.runs, events, "left")
+            .groupBy("db_link", "hour_start")
+            .agg(
+                F.expr("count_if(status = 'SUCCESS') AS n_loaded"),
+                F.expr("count_if(status = 'ERROR') AS n_failed"),
+                F.expr("coalesce(sum(IF(status = 'SUCCESS', n_rows, 0)), 0) AS n_rows"),
+            )
+        )
+        self.hours.replace(hours, region)
 
     def read(self) -> DataFrame:
-        return self.per_link.read()
+        return self.hours.read()

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceload.operators.merges import delete_by_key, merge_upsert
+from sliceload.sinks.sharded import Region
 from sliceload.streaming.base import DEFAULT_SHARDS, StreamJob
 from sliceload.workspace import Workspace
 
 _CALL = "struct<called_at: timestamp_ntz, call_id: bigint, value: string>"
-_BY_NAME = "xxhash64(upper(name))"
 
 
 class ParamMerge(StreamJob):
@@ -22,12 +22,10 @@ class ParamMerge(StreamJob):
 
     def __init__(self, workspace: Workspace, initial: DataFrame, n_shards: int = DEFAULT_SHARDS):
         super().__init__(workspace, n_shards)
-        self.store = self._sharded("params", initial.schema.toNullable().toDDL(), _BY_NAME)
-        self.latest = self._sharded(
-            "param_calls", f"name string, last_set {_CALL}, last_reset {_CALL}", _BY_NAME
-        )
+        self.store = self._by_name("params", initial.schema.toNullable().toDDL())
+        self.latest = self._by_name("calls", f"name string, last_set {_CALL}, last_reset {_CALL}")
         if not self.store.table.partitions():
-            self.store.replace(initial, range(n_shards))
+            self.store.replace(initial, Region(range(n_shards), F.lit(True)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         call = "struct(called_at, call_id, value)"
@@ -38,16 +36,16 @@ class ParamMerge(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        shards = self.latest.shards_of(batch)
-        calls = self.latest.read(shards).unionByName(batch).groupBy("name")
+        region = self.latest.region_of(batch)
+        calls = self.latest.read(region).unionByName(batch).groupBy("name")
         newest = (F.max(name).alias(name) for name in ("last_set", "last_reset"))
-        self.latest.replace(calls.agg(*newest), shards)
+        self.latest.replace(calls.agg(*newest), region)
 
-        latest = self.latest.read(shards)
-        remaining = delete_by_key(self.store.read(shards), latest.where("isnotnull(last_reset)"))
+        latest = self.latest.read(region)
+        remaining = delete_by_key(self.store.read(region), latest.where("isnotnull(last_reset)"))
         in_force = latest.where("last_set = greatest(last_set, last_reset)")
         merged = merge_upsert(remaining, in_force.select("name", "last_set.value"))
-        self.store.replace(merged, shards)
+        self.store.replace(merged, region)
 
     def read(self) -> DataFrame:
         return self.store.read()

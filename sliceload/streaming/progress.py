@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sliceload.monitoring.runs import SLICE
 from sliceload.monitoring.timings import EVENT_ORDER
-from sliceload.streaming.base import BY_RUN, DEFAULT_SHARDS, StreamJob
+from sliceload.streaming.base import DEFAULT_SHARDS, StreamJob
 from sliceload.workspace import Workspace
 
 _STATES = """
@@ -28,17 +28,18 @@ class RunProgress(StreamJob):
     def __init__(self, workspace: Workspace, slices: DataFrame, n_shards: int = DEFAULT_SHARDS):
         super().__init__(workspace, n_shards)
         self.planned = slices.select(*SLICE)
-        self.states = self._sharded("slice_states", _STATES, BY_RUN)
-        self.progress = self._sharded("run_progress", _PROGRESS, BY_RUN)
+        self.states = self._by_run("slice_states", _STATES)
+        self.progress = self._by_run("run_progress", _PROGRESS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("isnotnull(part_num)").select(*SLICE, *EVENT_ORDER, "status", "n_rows")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        shards = self.states.keep_latest(batch, SLICE, EVENT_ORDER)
+        region = self.states.keep_latest(batch, SLICE, EVENT_ORDER)
+        planned = self.planned.where(region.span & self.states.shard.isin(*region.shards))
         progress = (
-            self.states.read(shards)
-            .join(self.planned.where(self.states.shard.isin(shards)), list(SLICE), "full")
+            self.states.read(region)
+            .join(planned, list(SLICE), "full")
             .groupBy("run_id")
             .agg(
                 F.expr("count(status) AS n_heard"),
@@ -49,7 +50,7 @@ class RunProgress(StreamJob):
                 F.expr("coalesce(sum(IF(status = 'SUCCESS', n_rows, 0)), 0) AS n_rows"),
             )
         )
-        self.progress.replace(progress.where("n_heard > 0"), shards)
+        self.progress.replace(progress.where("n_heard > 0"), region)
 
     def read(self) -> DataFrame:
         return self.progress.read()

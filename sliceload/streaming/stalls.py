@@ -10,7 +10,7 @@ from sliceload.functions.times import MICROS_PER_SECOND, epoch_micros
 from sliceload.monitoring.runs import SLICE
 from sliceload.operators.skew import spread_join
 from sliceload.sinks.table import PublishedTable
-from sliceload.streaming.base import BY_RUN, DEFAULT_SHARDS, StreamJob
+from sliceload.streaming.base import DEFAULT_SHARDS, StreamJob
 from sliceload.workspace import Workspace
 
 _ANSWER = "run_id bigint, part_num int, logged_at timestamp_ntz"
@@ -27,7 +27,7 @@ class StalledSlices(StreamJob):
     def __init__(self, workspace: Workspace, minutes: int = 30, n_shards: int = DEFAULT_SHARDS):
         super().__init__(workspace, n_shards)
         self.minutes = minutes
-        self.answers = self._sharded("slice_answers", _ANSWER, BY_RUN)
+        self.answers = self._by_run("slice_answers", _ANSWER)
         self.clock = workspace.table(PublishedTable, "event_clock", "logged_at timestamp_ntz")
         self.unanswered = workspace.table(
             PublishedTable,
@@ -44,7 +44,7 @@ class StalledSlices(StreamJob):
 
         events = batch.where("isnotnull(part_num)")
         answers = events.where("status IN ('SUCCESS', 'ERROR')").select(*SLICE, "logged_at")
-        self.answers.append(answers.distinct())
+        self.answers.append(answers)
 
         starts = (
             self.unanswered.read()
@@ -53,7 +53,7 @@ class StalledSlices(StreamJob):
             .distinct()
             .withColumn("deadline", F.expr(f"logged_at + INTERVAL {self.minutes} MINUTES"))
         )
-        waiting = self._without_answer(starts, self.answers.read(self.answers.shards_of(events)))
+        waiting = self._without_answer(starts, self.answers.read(self.answers.region_of(events)))
         overdue = F.col("deadline") < self.clock.read().scalar()
         self.unanswered.publish(waiting.withColumn("overdue", overdue))
 

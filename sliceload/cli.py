@@ -23,6 +23,8 @@ from sliceload.jobs import (
     reconciling,
     upkeep,
 )
+from sliceload.monitoring.own_history import history_of
+from sliceload.monitoring.runs import run_status
 from sliceload.operators.buckets import DEFAULT_SLICES
 from sliceload.plans import splits
 from sliceload.plans.copy import CopyResult, Mode, copy_table, load_slice
@@ -108,6 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("--lo", nargs="+", required=True, help="the first key of the range")
     one.add_argument("--hi", nargs="+", required=True, help="the last key of the range")
 
+    command("status", _status).add_argument("audit", help="the folder of the audit log")
+
     job = command("job", _job)
     job.add_argument("name", choices=ready_made_jobs(), metavar="name")
     job.add_argument("data_dir", help="the folder of the standard tables")
@@ -180,6 +184,15 @@ def _verify(options: argparse.Namespace) -> int:
     return OK if all(trial.matches for trial in trials) else FAILED
 
 
+def _status(options: argparse.Namespace) -> int:
+    """Show the state of the latest copies in an audit log."""
+    runs, slices, events = history_of(AuditLog(build_session(), options.audit))
+    started = runs.select("run_id", "started_at", "source_table", "target_table")
+    states = started.join(run_status(runs, slices, events), "run_id")
+    states.orderBy("started_at", ascending=False).show(truncate=False)
+    return OK
+
+
 def _job(options: argparse.Namespace) -> int:
     """Run a ready-made job over a folder of the standard tables."""
     result = ready_made_jobs()[options.name](build_session(), options.data_dir)

@@ -202,7 +202,8 @@ def copy_jobs_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def open_target(name: str, fields: list[StructField]) -> Target:
         if name not in targets:
-            targets[name] = workspace.target(StructType(fields), f"target_{len(targets)}")
+            local_name = f"{len(targets)}_{name.replace('.', '_'):.64}"
+            targets[name] = workspace.target(StructType(fields), local_name)
         targets[name].add_columns(fields)
         return targets[name]
 

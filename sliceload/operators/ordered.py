@@ -146,8 +146,10 @@ def ordered(
     """Prepare rows for running aggregates per ``by`` group, ascending with nulls last.
 
     The key columns are sampled at once, from ``sample_from`` if that is cheaper to read than the
-    rows. Where many rows tie on one key, they form a zone of their own. They all get the same
-    result, so that zone needs no window and is dealt over many tasks.
+    rows. Hot groups are read again for their zones' totals, so the rows must be deterministic.
+
+    Where many rows tie on one key, they form a zone of their own. They all get the same result,
+    so that zone needs no window and is dealt over many tasks.
     """
     group = F.expr(key_hash_sql(by))
     sampled = rows if sample_from is None else sample_from

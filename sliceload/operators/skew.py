@@ -21,7 +21,7 @@ MIN_LANE_ROWS_SETTING = "spark.sliceload.minLaneRows"
 DEFAULT_MIN_LANE_ROWS = 5_000
 
 # Bounds the number of hot keys, and so all that is collected or broadcast to handle them.
-MAX_LANES = 8_192
+MAX_LANES = 16_384
 
 _LANES_PER_TASK = 4
 _SAMPLES_PER_LANE = 32

@@ -6,6 +6,7 @@ from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from sliceload.operators.buckets import DEFAULT_SLICES, check_slice_count
 from sliceload.operators.shaping import Projection, find_fields, row_filter, tag_slice
 from sliceload.operators.slicing import SlicePlan, plan_to_record, range_scan
 from sliceload.plans.splits import Split, as_planned, by_hash
-from sliceload.sinks.audit import ERROR, AuditLog, Run, SliceOutcome
+from sliceload.sinks.audit import ERROR, REQUEST, AuditLog, Run, SliceOutcome
 from sliceload.sinks.target import Target, in_partitions, partition_counts
 from sliceload.sources.links import Source
 
@@ -58,6 +59,18 @@ class Transfer:
         """The same rows as the target stores them."""
         return self.projection.target_rows(self.sliced(plan, part_nums))
 
+    def described(self, plan: SlicePlan, mode: Mode) -> dict[str, Any]:
+        """The request and its plan, for the audit log."""
+        return {
+            "source": self.source.name,
+            "target": self.target.name,
+            "predicate": self.predicate,
+            "columns": self.projection.source_columns,
+            "mode": mode,
+            "plan": plan_to_record(plan),
+            "planned": plan.planned,
+        }
+
     def misfit_slices(self, sliced: DataFrame) -> list[SliceOutcome]:
         """The slices with a row that the target cannot hold.
 
@@ -133,7 +146,7 @@ def copy_table(
     sliced = transfer.sliced(plan)
 
     run = audit.run(source.name, target.name)
-    run.note("plan", plan=plan_to_record(plan), mode=mode, predicate=predicate)
+    run.note(REQUEST, **transfer.described(plan, mode))
     with run.recording_errors():
         failed = transfer.misfit_slices(sliced)
         loaded = []

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from sliceload.errors import UnknownRun
+from sliceload.errors import RequestRejected, UnknownRun
 from sliceload.functions.names import DEFAULT_PART, PART_NUM
 from sliceload.operators.buckets import check_slice_count
-from sliceload.operators.slicing import SlicePlan, plan_from_record, plan_to_record
-from sliceload.plans.copy import Transfer, loaded_slices
+from sliceload.operators.slicing import SlicePlan, plan_from_record
+from sliceload.plans.copy import Mode, Transfer, loaded_slices
 from sliceload.plans.splits import Split
-from sliceload.sinks.audit import SUCCESS, AuditLog, Run, SliceOutcome
+from sliceload.sinks.audit import REQUEST, SUCCESS, AuditLog, Run, SliceOutcome
 from sliceload.sinks.target import Target, partition_counts
 from sliceload.sources.links import Link, Source
 
@@ -45,27 +45,21 @@ class RestartableCopy:
     ) -> RestartableCopy:
         """Check the request, empty the target and store the plan. Nothing is loaded yet."""
         run = audit.run(source.name, target.name, run_id)
-        if run.recall("request") is not None:
-            raise ValueError(f"run {run.run_id} was already started; resume it instead")
+        if run.recall(REQUEST) is not None:
+            raise RequestRejected(f"run {run.run_id} was already started")
         transfer = Transfer(source, target, predicate, columns)
         plan = split(source, check_slice_count(n_slices))
+        # Building the scan shows whether the source can be read in such slices at all.
         transfer.sliced(plan)
         target.clear()
-        run.note(
-            "request",
-            source=source.name,
-            target=target.name,
-            predicate=predicate,
-            columns=transfer.projection.source_columns,
-            plan=plan_to_record(plan),
-        )
+        run.note(REQUEST, **transfer.described(plan, Mode.EXCHANGE), restartable=True)
         return cls(run, transfer, plan)
 
     @classmethod
     def resume(cls, link: Link, audit: AuditLog, run_id: str) -> RestartableCopy:
         """Rebuild a run from the audit log alone."""
-        request = audit.recall(run_id, "request")
-        if request is None:
+        request = audit.recall(run_id, REQUEST) or {}
+        if not request.get("restartable"):
             raise UnknownRun(f"the audit log knows no restartable run {run_id}")
         source, target = link.open(request["source"]), Target(audit.spark, request["target"])
         transfer = Transfer(source, target, request["predicate"], request["columns"])

@@ -17,6 +17,9 @@ from sliceload.storage import Files, small_table, unique_token
 SUCCESS = "SUCCESS"
 ERROR = "ERROR"
 
+# The note in which a whole-table copy says what it was asked to do and how it planned that.
+REQUEST = "request"
+
 _SLICE_SCHEMA = """
     source_table string, target_table string, part_num int, status string, n_rows bigint,
     planned_weight bigint, refused_rows bigint, error_text string, attempt int, batch_id bigint,

@@ -30,11 +30,6 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_root(spark)}/sliceload/{label}-{unique_token()}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
@@ -42,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size of the rows. The folder is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
+    folder = f"{shared_root(spark)}/sliceload/scratch_{unique_token()}"
     rows.write.parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)

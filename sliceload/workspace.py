@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 from typing import TypeVar
@@ -15,6 +16,8 @@ from sliceload.sinks.table import StoredTable
 from sliceload.sinks.target import Target
 from sliceload.storage import shared_root, unique_token
 
+logger = logging.getLogger(__name__)
+
 Table = TypeVar("Table", bound=StoredTable)
 
 
@@ -33,7 +36,9 @@ class Workspace:
     def fresh(cls, spark: SparkSession, label: str) -> Workspace:
         """An empty workspace under the shared folder."""
         prefix = f"{label}_{unique_token()}"
-        return cls(spark, f"{shared_root(spark)}/sliceload/{prefix}", prefix)
+        folder = f"{shared_root(spark)}/sliceload/{prefix}"
+        logger.info("tables %s_* and their audit log are in %s", prefix, folder)
+        return cls(spark, folder, prefix)
 
     @cached_property
     def audit(self) -> AuditLog:

@@ -36,6 +36,14 @@ def test_repeating_a_restartable_copy_loads_nothing_more(run, target, capsys):
         assert bag(target.read().select("id")) == bag(zip(range(256)))
 
 
+def test_status_lists_the_runs_of_an_audit_log(workspace, run, capsys):
+    assert main(["status", workspace.audit.folder]) == 0
+    assert "COMPLETED" not in capsys.readouterr().out
+    run("copy", "--slices", "2")
+    assert main(["status", workspace.audit.folder]) == 0
+    assert "COMPLETED" in capsys.readouterr().out
+
+
 def test_verify_prints_each_trial(run, capsys):
     assert run("verify", "--trials", "2", "--slices", "2") == 0
     assert capsys.readouterr().out.splitlines()[-1] == "Test#:02 -> Source:256 Target:256"

@@ -1,10 +1,14 @@
 """Cutting weighted units into slices."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from sliceload import Source, splits
 from sliceload.errors import BadSlices
 from sliceload.functions.numbers import bucket_of
 from sliceload.operators.balance import best_balance
@@ -51,6 +55,22 @@ def test_bucket_rule_is_exact_up_to_the_largest_weights(spark, n):
     assert bag(found) == bag((cum, t, (cum - Fraction(1, 100)) * n // t) for cum, t in cases)
 
 
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.none() | st.integers(-40, 40), max_size=200), st.integers(1, 40))
+def test_slices_cover_the_rows_in_order_and_are_nearly_even(spark, keys, n):
+    rows = frame(spark, zip(keys), "key int")
+    plan = splits.by_blocks("key", 3)(Source("S.T", rows), n)
+    assert plan == splits.by_blocks("key", 3)(Source("S.T", rows.repartition(5)), n)
+    assert len(plan.planned) <= n
+
+    assigned = bag(plan.assign(rows))
+    assert assigned.pop((None, 0), 0) == keys.count(None)
+    numbers = [part_num for _, part_num in sorted(assigned.elements())]
+    assert numbers == [number for number, weight in plan.planned.items() for _ in range(weight)]
+    heaviest_unit = max(Counter(key // 3 for key in keys if key is not None).values(), default=1)
+    assert max(plan.weights) < len(numbers) / n + heaviest_unit
+
+
 def weighted_groups(spark):
     dice = random.Random(5)
     groups = {

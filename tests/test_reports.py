@@ -5,7 +5,9 @@ from datetime import datetime
 
 import pytest
 
-from sliceload.monitoring import failures, models
+from sliceload import Source, copy_table
+from sliceload.monitoring import failures, models, runs
+from sliceload.monitoring.own_history import history_of
 from sliceload.operators import reconcile
 from sliceload.sources.tables import SCHEMAS
 from tests.support import bag, frame, plan_text
@@ -71,6 +73,25 @@ def test_errors_are_grouped_by_wording_with_or_without_a_code(spark):
     assert (top.n_errors, top.n_uncoded, top.n_wordings, top.usual_code) == (5, 2, 2, "DB-10001")
 
 
+def test_the_reports_read_the_audit_log_of_real_copies(spark, workspace):
+    target = workspace.target("n int")
+
+    def copied(*values):
+        source = Source("S.T", frame(spark, zip(values), "n string"))
+        result = copy_table(source, target, 1, audit=workspace.audit, raise_on_failure=False)
+        return result.run.run_id
+
+    full, short, broken = copied("1", "2", "3"), copied("1"), copied("x")
+    history = history_of(workspace.audit)
+    assert bag(runs.run_status(*history).select("run_id", "n_rows", "status")) == bag(
+        [(full, 3, "COMPLETED"), (short, 1, "COMPLETED"), (broken, 0, "FAILED")]
+    )
+    assert (short, 1, 3, "SHRANK") in bag(runs.row_count_drift(*history))
+    freshness = runs.target_freshness(*history).first()
+    assert (freshness.usable, freshness.last_good_run) == (False, short)
+    assert failures.error_summary(history.events, history.runs).first().n_errors == 1
+
+
 def test_a_stored_model_scores_like_the_original_and_reports_its_ranking(spark, workspace):
     model = models.LinearModel({"intercept": -1.0, "link:O'K": 2.5e-1})
     model.save(spark, workspace.folder)

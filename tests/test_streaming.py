@@ -61,6 +61,14 @@ def test_a_workspace_is_not_reopened_with_another_layout(workspace, runs):
         SourceCounters(workspace, runs, n_shards=8)
 
 
+@pytest.mark.parametrize("kind", [RunProgress, SourceCounters, LinkThroughput, StalledSlices])
+def test_a_batch_without_slice_events_changes_nothing(spark, workspace, runs, kind):
+    static = [] if kind is StalledSlices else [runs.selectExpr("*", "1 AS part_num")]
+    job = kind(workspace, *static)
+    job.apply(job.prepare(frame(spark, [event(1, 1, None, "ERROR", 0)], EVENTS)), 0)
+    assert job.read().isEmpty()
+
+
 def test_rows_are_copied_and_audited_exactly_once(workspace):
     def build():
         plan = RangePlan(("id",), (("5",),), (1, 1))

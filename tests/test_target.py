@@ -4,11 +4,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from sliceload import Target
 from sliceload.errors import BadColumns, BadTarget
+from sliceload.sinks.sharded import ShardedTable, Shards
 from sliceload.storage import Files
-from tests.support import bag, configured, frame
+from tests.support import bag, configured, frame, plan_text
 
 SCHEMA = "id bigint, part_num int"
 OLD = [(1, 1), (2, 2), (3, None), (4, -1)]
@@ -79,6 +81,18 @@ def test_append_once_survives_a_stop_between_two_files(spark, workspace, target,
         assert bag(target.read()) == bag([*OLD, (10, 1), (11, 7)])
 
 
+def test_a_sharded_change_keeps_what_lies_outside_its_region(spark, workspace):
+    schema = "id bigint, version int"
+    shards = workspace.table(Shards, "keyed", f"{schema}, shard int")
+    table = ShardedTable(shards, F.expr("INT(id % 2)"), clustered_by="id")
+    table.append(frame(spark, [(i, 5) for i in range(8)], schema))
+    region = table.keep_latest(frame(spark, [(2, 9), (4, 1)], schema), ["id"], ["version"])
+    assert bag(table.read(region)) == bag([(2, 9), (4, 5)])
+    assert "GreaterThanOrEqual(id,2)" in plan_text(table.read(region))
+    assert bag(table.read()) == bag((i, 9 if i == 2 else 5) for i in range(8))
+    assert len(shards.unused_folders()) == 1
+
+
 def test_rows_of_another_type_are_refused_before_they_are_written(spark, target):
     with pytest.raises(BadColumns):
         target.stage(frame(spark, [("1", 1)], "id string, part_num int"))

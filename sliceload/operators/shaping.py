@@ -21,8 +21,9 @@ from sliceload.functions.numbers import integer_sql
 from sliceload.functions.sql import quoted, sql_text, sql_type
 from sliceload.operators.ordered import ZONE, ordered
 
-# The most digits with which text always fits each integer type.
-_INTEGER_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "bigint": 18}
+# The most digits that text may have to load into each integer type. An int column counts as a
+# number of nine digits; the other types take their whole range.
+_INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 9, "bigint": 19}
 
 # The field metadata in which Spark keeps the declared length of CHAR and VARCHAR columns.
 _DECLARED_TEXT_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
@@ -136,7 +137,7 @@ def _converted_sql(value: str, kind: DataType, field: StructField) -> str:
     """The value as the field stores it, or null. One that always fits is returned as it is."""
     wanted = sql_type(field.dataType)
     if isinstance(kind, StringType) and wanted in _INTEGER_DIGITS:
-        return f"CAST({integer_sql(value, _INTEGER_DIGITS[wanted])} AS {wanted})"
+        return f"try_cast({integer_sql(value, _INTEGER_DIGITS[wanted])} AS {wanted})"
     if sql_type(kind) != wanted:
         value = f"try_cast({value} AS {wanted})"
     declared = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get(_DECLARED_TEXT_TYPE, ""))

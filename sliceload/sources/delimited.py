@@ -1,8 +1,8 @@
 """Comma-separated extracts that carry any text unchanged.
 
-Every file starts with a header and ends its records with a line feed. Text is quoted, with
-quotes doubled. Null is an empty field without quotes, so it differs from empty text and from the
-word NULL. Records may span lines, so each file is read by one task: deliver many files.
+Every file starts with a header and ends its records with a line feed. Text is quoted where
+needed, with quotes doubled. Null is an empty field without quotes, so it differs from empty text
+and from the word NULL. Records may span lines, so each file is read by one task: deliver many.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sliceload.errors import BadColumns
 from sliceload.operators.search import as_text
 from sliceload.storage import unique_token
 
@@ -21,6 +22,7 @@ BROKEN_RECORD = "broken_record"
 _FORMAT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -29,6 +31,8 @@ _FORMAT = {
 
 def write_extract(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
     """Write rows to a new folder of text files."""
+    if len(rows.columns) < 2:
+        raise BadColumns("a null in a single column would be a blank line, which readers skip")
     writer = rows.select(*as_text(rows.columns)).write
     writer.options(**_FORMAT, maxRecordsPerFile=rows_per_file).csv(folder)
 

@@ -29,7 +29,7 @@ OTHER_SCHEMAS = {
 TEXTS = [
     *(None, "", " ", "NULL", "null", "\\N", "\\", 'say "hi"', '"', '""', "a,b", " padded "),
     *("two\nlines", "crlf\r\nend", "\r", "\n", "#note", "tab\t", "ends in \\", "Ö水😀", "\ufeffx"),
-    *("x" * 200, "😀" * 200, "x" * 200 + " "),
+    *('"\0', "x" * 200, "😀" * 200, "x" * 200 + " "),
 ]
 TIMES = [
     None,

@@ -48,6 +48,12 @@ def test_columns_are_matched_by_name_and_bookkeeping_ones_are_not_copied(rows):
     assert bag(fitted) == bag([(1, None, "TAG"), (2, None, None), (None, 12, "ID")])
 
 
+def test_text_fills_the_whole_range_of_a_bigint(spark):
+    texts = frame(spark, zip(map(str, [-(2**63), 2**63 - 1, 2**63])), "n string")
+    fitted = project_to_target(texts, StructType.fromDDL("n bigint"))
+    assert bag(fitted) == bag([(-(2**63), None), (2**63 - 1, None), (None, "N")])
+
+
 @pytest.mark.parametrize(
     ("target", "columns"),
     [

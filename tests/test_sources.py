@@ -81,6 +81,8 @@ def test_any_text_survives_an_extract(spark, workspace):
     write_extract(rows, workspace.folder, rows_per_file=100)
     records = read_extract(spark, workspace.folder, ["a", "b"])
     assert bag(records) == bag((*row, None) for row in rows.collect())
+    with pytest.raises(BadColumns):
+        write_extract(rows.select("a"), workspace.path("single"))
 
 
 def test_unreadable_records_are_set_aside_and_a_wrong_header_stops_the_load(workspace, tmp_path):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceload.functions.names import BOOKKEEPING_COLUMNS, STANDARD_PARTITIONS, qualified_name
+from sliceload.functions.sql import sql_text
 from sliceload.monitoring.runs import standard_names
 from sliceload.operators.shaping import ordered_listagg
 from sliceload.operators.skew import grid_join, measure_skew, spread_join
@@ -32,35 +33,14 @@ def _named_columns(columns: DataFrame) -> DataFrame:
     )
 
 
-def _with_both_ends(routes: DataFrame, tables: DataFrame, fact: str) -> DataFrame:
-    """Add ``source_<fact>`` and ``target_<fact>`` from a table with one row per ``table``."""
-    joined = routes
+def _described_routes(runs: DataFrame, tables: DataFrame) -> DataFrame:
+    """The distinct routes, with the ``facts`` of their two tables as ``source`` and ``target``."""
+    routes = described = materialize(standard_names(runs).select(*ROUTE).dropna().distinct())
     for end in ("source", "target"):
-        name = f"{end}_table"
-        facts = tables.selectExpr(f"table AS {name}", f"{fact} AS {end}_{fact}")
-        joined = spread_join(joined, facts, [name], "left", measure_skew(routes, [name]))
-    return joined
-
-
-def _column_pairs(routes: DataFrame, columns: DataFrame) -> DataFrame:
-    """Per route and copied column of either end: ``in_source``, ``in_target`` and both types."""
-    ends = routes.selectExpr(
-        *ROUTE, "stack(2, source_table, true, target_table, false) AS (table, is_source)"
-    )
-    return (
-        grid_join(ends, _named_columns(columns).where("copied"), ["table"])
-        .groupBy(*ROUTE, "column_name")
-        .agg(
-            F.expr("bool_or(is_source) AS in_source"),
-            F.expr("bool_or(NOT is_source) AS in_target"),
-            F.expr("max(IF(is_source, data_type, NULL)) AS source_type"),
-            F.expr("max(IF(is_source, NULL, data_type)) AS target_type"),
-        )
-    )
-
-
-def _routes(runs: DataFrame) -> DataFrame:
-    return materialize(standard_names(runs).select(*ROUTE).dropna().distinct())
+        name = [f"{end}_table"]
+        facts = tables.select("table", "facts").toDF(*name, end)
+        described = spread_join(described, facts, name, "left", measure_skew(routes, name))
+    return materialize(described)
 
 
 def schema_drift(runs: DataFrame, columns: DataFrame) -> DataFrame:
@@ -69,13 +49,25 @@ def schema_drift(runs: DataFrame, columns: DataFrame) -> DataFrame:
     A MISSING column, which only the target has, breaks the copy. A DROPPED one, which only the
     source has, is silently left behind. A RETYPED one is converted.
     """
-    listed = _named_columns(columns).selectExpr("table", "true AS listed").distinct()
-    routes = _with_both_ends(_routes(runs), listed, "listed")
+    columns = _named_columns(columns)
+    both_ends = "stack(2, source_table, true, target_table, false) AS (table, is_source)"
+    ends = (
+        _described_routes(runs, columns.selectExpr("table", "true AS facts").distinct())
+        .where("source AND target")
+        .selectExpr(*ROUTE, both_ends)
+    )
     drift = """
         CASE WHEN NOT in_source THEN 'MISSING' WHEN NOT in_target THEN 'DROPPED'
              WHEN NOT source_type <=> target_type THEN 'RETYPED' END AS drift"""
     return (
-        _column_pairs(materialize(routes.where("source_listed AND target_listed")), columns)
+        grid_join(ends, columns.where("copied"), ["table"])
+        .groupBy(*ROUTE, "column_name")
+        .agg(
+            F.expr("bool_or(is_source) AS in_source"),
+            F.expr("bool_or(NOT is_source) AS in_target"),
+            F.expr("max(IF(is_source, data_type, NULL)) AS source_type"),
+            F.expr("max(IF(is_source, NULL, data_type)) AS target_type"),
+        )
         .selectExpr(*ROUTE, "column_name", drift, "source_type", "target_type")
         .where("isnotnull(drift)")
     )
@@ -86,30 +78,40 @@ def validate_requests(runs: DataFrame, objects: DataFrame, columns: DataFrame) -
 
     The catalog is consulted once per route, however many requests take it.
     """
-    routes = _routes(runs)
-    tables = objects.where("object_type = 'TABLE'").select(
-        qualified_name("owner", "object_name").alias("table"), F.lit(True).alias("exists")
-    )
-    fillable = (
-        _column_pairs(routes, columns)
-        .where("in_target")
-        .groupBy(*ROUTE)
-        .agg(F.bool_and("in_source").alias("fillable"))
+    copied = _named_columns(columns).where("copied").select("table", "column_name")
+    tables = (
+        objects.where("object_type = 'TABLE'")
+        .select(qualified_name("owner", "object_name").alias("table"), "object_id")
+        .unionByName(copied, allowMissingColumns=True)
+        .groupBy("table")
+        .agg(F.expr("struct(count(object_id) > 0 AS known, count(column_name) AS width) AS facts"))
     )
-    located = _with_both_ends(routes, tables.distinct(), "exists")
-    findings = located.join(fillable, list(ROUTE), "left")
-    two_pieces = r"\A[^.]+\.[^.]+\z"
-    well_named = F.col("source_table").rlike(two_pieces) & F.col("target_table").rlike(two_pieces)
+    routes = _described_routes(runs, tables)
+    findings = routes.join(_unfillable(routes, copied), list(ROUTE), "left")
+
+    two_pieces = sql_text(r"\A[^.]+\.[^.]+\z")
+    well_named = " AND ".join(f"{name} RLIKE {two_pieces}" for name in ROUTE)
     verdict = f"""
-        CASE WHEN well_named IS NOT TRUE THEN 'BAD_NAME'
-             WHEN isnull(source_exists) THEN 'NO_SOURCE'
-             WHEN isnull(target_exists) THEN 'NO_TARGET'
+        CASE WHEN ({well_named}) IS NOT TRUE THEN 'BAD_NAME'
+             WHEN source.known IS NOT TRUE THEN 'NO_SOURCE'
+             WHEN target.known IS NOT TRUE THEN 'NO_TARGET'
              WHEN source_table = target_table THEN 'SAME_TABLE'
              WHEN (max_slices >= 1) IS NOT TRUE THEN 'BAD_SLICES'
-             WHEN isnull(fillable) THEN 'NO_COLUMNS'
-             WHEN NOT fillable THEN 'MISSING_COLUMN'
+             WHEN target.width = 0 THEN 'NO_COLUMNS'
+             WHEN target.width > source.width OR unfillable THEN 'MISSING_COLUMN'
              WHEN max_slices > {STANDARD_PARTITIONS} THEN 'NEEDS_PARTITIONS'
              ELSE 'OK' END AS verdict"""
     requests = standard_names(runs).select("run_id", *ROUTE, "max_slices")
-    checked = spread_join(requests, findings, ROUTE, "left").withColumn("well_named", well_named)
-    return checked.selectExpr("run_id", verdict)
+    return spread_join(requests, findings, ROUTE, "left").selectExpr("run_id", verdict)
+
+
+def _unfillable(routes: DataFrame, copied: DataFrame) -> DataFrame:
+    """The routes whose source lacks a column of a target that is no wider than itself.
+
+    A wider target needs no search, so the work per route is bounded by its narrower table.
+    """
+    in_doubt = routes.where("target.width <= source.width").select(*ROUTE)
+    needed = grid_join(in_doubt, copied.toDF("target_table", "column_name"), ["target_table"])
+    offered = copied.toDF("source_table", "column_name")
+    lacking = needed.join(offered, offered.columns, "left_anti")
+    return lacking.selectExpr(*ROUTE, "true AS unfillable").distinct()

@@ -3,7 +3,8 @@
 Where a slice ends depends on every unit before it. But all that a zone of neighbouring units needs
 to know of its past is the room left in the open slice. So each zone of a hot group first works out
 its outcome for every such room. One short pass over those summaries then gives each zone its true
-start, and all zones number their units side by side.
+start, and all zones number their units side by side. A summary has as many entries as one slice
+can hold units, so this suits capacities of up to some thousands of units.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import StrEnum
@@ -243,7 +243,6 @@ def copy_tables(
     Several copies run at once, so that small tables use the cores that large ones leave idle.
     """
     check_slice_count(n_slices)
-    in_session = inheritable_thread_target(audit.spark)
 
     def planned(copy: TableCopy) -> SlicePlan:
         Transfer(copy.source, copy.target)
@@ -253,9 +252,13 @@ def copy_tables(
         split = as_planned(plan)
         return copy_table(copy.source, copy.target, n_slices, split, audit=audit, mode=mode)
 
-    with ThreadPoolExecutor(side_by_side) as pool:
-        planning = [pool.submit(in_session(planned), copy) for copy in copies]
-        plans = [task.result() for task in planning]
-        pairs = zip(copies, plans, strict=True)
-        copying = [pool.submit(in_session(copied), copy, plan) for copy, plan in pairs]
-        return [task.result() for task in copying]
+    def for_each_table(step: Callable, *arguments: Sequence) -> list:
+        with ThreadPoolExecutor(side_by_side) as pool:
+            # Wrapping copies the caller's job group, and each task needs a copy of its own.
+            tasks = [
+                pool.submit(inheritable_thread_target(audit.spark)(step), *each)
+                for each in zip(*arguments, strict=True)
+            ]
+        return [task.result() for task in tasks]
+
+    return for_each_table(copied, copies, for_each_table(planned, copies))

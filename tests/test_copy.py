@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 
@@ -157,6 +158,23 @@ def test_a_set_of_tables_is_checked_whole_before_any_is_copied(workspace, source
     assert bag(target.read()) == bag(OLD)
 
 
+def test_copies_that_run_side_by_side_do_not_share_job_properties(spark, workspace, source):
+    context, both_set, seen = spark.sparkContext, Barrier(2, timeout=60), {}
+
+    def split(named, n):
+        context.setLocalProperty("copying", named.name)
+        both_set.wait()
+        seen[named.name] = context.getLocalProperty("copying")
+        return BY_ID(named, n)
+
+    copies = [
+        TableCopy(Source(name, source.rows), workspace.target("id bigint", name), split)
+        for name in ("a", "b")
+    ]
+    assert [result.n_rows for result in copy_tables(copies, audit=workspace.audit)] == [8, 8]
+    assert seen == {"a": "a", "b": "b"}
+
+
 def test_verification_stops_at_the_first_mismatch_without_raising(spark, workspace, source, target):
     class LosesRowsTheSecondTime(Target):
         filters = iter(["true", "id <> 5"])

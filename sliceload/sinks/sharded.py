@@ -56,6 +56,11 @@ class ShardedTable:
     def append(self, rows: DataFrame) -> None:
         self.table.append(rows.withColumn(SHARD, self.shard))
 
+    def tidy(self, shards: Collection[int]) -> None:
+        """Rewrite these shards without repeated rows, which also merges their small files."""
+        whole = Region(shards, F.lit(True))
+        self.replace(self.read(whole).distinct(), whole)
+
     def replace(self, rows: DataFrame, region: Region) -> None:
         """Make the rows, which may derive from the region, its new content."""
         if region.shards:

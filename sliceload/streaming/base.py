@@ -24,6 +24,7 @@ from sliceload.workspace import Workspace
 
 DEFAULT_SHARDS = 64
 _RUNS_PER_SHARD = 4_096
+_BATCHES_BETWEEN_TIDYING = 100
 
 
 def file_stream(
@@ -85,6 +86,15 @@ class StreamJob(ABC):
         """Process all that has arrived, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    @staticmethod
+    def _remember(log: ShardedTable, events: DataFrame, batch_id: int) -> Region:
+        """Append events to a log in which repeats do no harm, and return the region they hit."""
+        region = log.region_of(events)
+        log.append(events)
+        if (batch_id + 1) % _BATCHES_BETWEEN_TIDYING == 0:
+            log.tidy(region.shards)
+        return region
+
     def _by_run(self, name: str, schema: str) -> ShardedTable:
         """Run ids rise with time, so runs that are active together mostly share a shard."""
         return self._sharded(name, schema, f"run_id div {_RUNS_PER_SHARD}", "run_id")

@@ -1,9 +1,9 @@
 """Live counts of slice events: per source's current run, and per link and hour.
 
 An event may come again at any later time, so every event id must be remembered. The ids are kept
-in an append-only table rather than in streaming state, where they would burden the executors for
-ever. Copies of an event fall into the same region of that table. A batch therefore recounts just
-its own region, which also makes a repeated batch harmless.
+in a table rather than in streaming state, where they would burden the executors for ever. Copies
+of an event fall into the same region of that table. A batch therefore recounts just its own
+region, which also makes a repeated batch harmless.
 """
 
 from __future__ import annotations
@@ -34,8 +34,7 @@ class SourceCounters(StreamJob):
         return stream.where("isnotnull(part_num)").select("event_id", "run_id", "status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        region = self.events.region_of(batch)
-        self.events.append(batch)
+        region = self._remember(self.events, batch, batch_id)
         tallies = (
             self.events.read(region)
             .distinct()
@@ -74,8 +73,7 @@ class LinkThroughput(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        region = self.events.region_of(batch)
-        self.events.append(batch)
+        region = self._remember(self.events, batch, batch_id)
         events = self.events.read(region)
         hours = (
             with_links(events.distinct(), self.runs, events, "left")

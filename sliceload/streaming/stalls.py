@@ -13,7 +13,7 @@ from sliceload.sinks.table import PublishedTable
 from sliceload.streaming.base import DEFAULT_SHARDS, StreamJob
 from sliceload.workspace import Workspace
 
-_ANSWER = "run_id bigint, part_num int, logged_at timestamp_ntz"
+_MOMENT = "run_id bigint, part_num int, logged_at timestamp_ntz"
 _START = ("event_id", *SLICE, "logged_at")
 
 
@@ -27,12 +27,12 @@ class StalledSlices(StreamJob):
     def __init__(self, workspace: Workspace, minutes: int = 30, n_shards: int = DEFAULT_SHARDS):
         super().__init__(workspace, n_shards)
         self.minutes = minutes
-        self.answers = self._by_run("slice_answers", _ANSWER)
+        self.events = self._by_run("slice_events", f"{_MOMENT}, status string")
         self.clock = workspace.table(PublishedTable, "event_clock", "logged_at timestamp_ntz")
         self.unanswered = workspace.table(
             PublishedTable,
             "unanswered_starts",
-            f"event_id bigint, {_ANSWER}, deadline timestamp_ntz, overdue boolean",
+            f"event_id bigint, {_MOMENT}, deadline timestamp_ntz, overdue boolean",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -43,9 +43,8 @@ class StalledSlices(StreamJob):
         self.clock.publish(times.agg(F.max("logged_at").alias("logged_at")))
 
         events = batch.where("isnotnull(part_num)")
-        answers = events.where("status IN ('SUCCESS', 'ERROR')").select(*SLICE, "logged_at")
-        self.answers.append(answers)
-
+        region = self._remember(self.events, events, batch_id)
+        answers = self.events.read(region).where("status IN ('SUCCESS', 'ERROR')")
         starts = (
             self.unanswered.read()
             .select(*_START)
@@ -53,7 +52,7 @@ class StalledSlices(StreamJob):
             .distinct()
             .withColumn("deadline", F.expr(f"logged_at + INTERVAL {self.minutes} MINUTES"))
         )
-        waiting = self._without_answer(starts, self.answers.read(self.answers.region_of(events)))
+        waiting = self._without_answer(starts, answers)
         overdue = F.col("deadline") < self.clock.read().scalar()
         self.unanswered.publish(waiting.withColumn("overdue", overdue))
 

@@ -69,6 +69,15 @@ def test_a_batch_without_slice_events_changes_nothing(spark, workspace, runs, ki
     assert job.read().isEmpty()
 
 
+def test_the_event_log_is_tidied_now_and_then(spark, workspace, runs):
+    job = LinkThroughput(workspace, runs)
+    batch = job.prepare(frame(spark, [event(1, 1, 1, "SUCCESS", 0, 10)] * 3, EVENTS))
+    for batch_id in (98, 99):
+        job.apply(batch, batch_id)
+    assert job.events.read().count() == len(job.events.read().inputFiles()) == 1
+    assert bag(job.read()) == bag([("MAINLINE", at(0), 1, 0, 10)])
+
+
 def test_rows_are_copied_and_audited_exactly_once(workspace):
     def build():
         plan = RangePlan(("id",), (("5",),), (1, 1))

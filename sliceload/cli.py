@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     whole = argparse.ArgumentParser(add_help=False, parents=[transfer])
     whole.add_argument("--slices", type=int, default=DEFAULT_SLICES, help="the most slices to cut")
     whole.add_argument("--key", help="the column to cut on; default: a hash of each row")
+    whole.add_argument("--quantiles", action="store_true", help="estimate the cuts in one pass")
 
     mode = argparse.ArgumentParser(add_help=False)
     mode.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INSERT)
@@ -141,7 +142,8 @@ def _request(options: argparse.Namespace) -> dict[str, Any]:
 
 
 def _slicing(options: argparse.Namespace) -> dict[str, Any]:
-    split = splits.by_column(options.key) if options.key else splits.by_hash()
+    on_key = splits.by_quantiles if options.quantiles else splits.by_column
+    split = on_key(options.key) if options.key else splits.by_hash()
     return {"n_slices": options.slices, "split": split}
 
 

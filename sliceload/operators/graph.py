@@ -55,7 +55,10 @@ def _relax(edges: DataFrame, length: str, starts: DataFrame, going_on: str) -> D
 
 
 def _next_pass(state: DataFrame) -> DataFrame:
-    """The next state. It flags the labels that ``improved`` and those that ``used_up`` an edge."""
+    """The next state. It flags the labels that ``improved`` and those that ``used_up`` an edge.
+
+    Every offered label is flagged as improved, and loses to an equal old one because of that.
+    """
 
     def extended(length: str) -> str:
         return f"greatest(least(length + {length}, {_ENDLESS}), -{_ENDLESS})"
@@ -69,17 +72,20 @@ def _next_pass(state: DataFrame) -> DataFrame:
         )
         .withColumnRenamed("target", "source")
     )
-    offer_and_edge = f"""
-        stack(2,
-            isnotnull(label), NULL, {extended("label.length")}, label.origin,
-            n_incoming > 0, IF(n_incoming = 1, incoming.source, source),
-                IF(n_incoming = 1, {extended("incoming.length")}, length), NULL
-        ) AS (is_real, source, length, origin)"""
+    offered_label = f"""
+        CASE WHEN isnotnull(label) THEN
+            struct(NULL AS source, {extended("label.length")} AS length, label.origin) END"""
+    remaining_edge = f"""
+        CASE WHEN n_incoming > 1 THEN struct(source, length, NULL AS origin)
+             WHEN n_incoming = 1 THEN
+                struct(incoming.source, {extended("incoming.length")} AS length, NULL AS origin)
+        END"""
     derived = (
         spread_join(state.where("isnotnull(source)"), nodes, ["source"])
-        .selectExpr("target", offer_and_edge, "true AS improved", "n_incoming = 0 AS used_up")
-        .where("is_real")
-        .drop("is_real")
+        .withColumn("new", F.expr(f"explode(array({offered_label}, {remaining_edge}))"))
+        .where("isnotnull(new)")
+        .selectExpr("target", "new.*", "n_incoming = 0 AS used_up")
+        .withColumn("improved", F.isnull("source"))
     )
     labels = state.where("isnull(source)").selectExpr(
         "target", "source", "length", "origin", "false AS improved", "false AS used_up"
@@ -88,7 +94,7 @@ def _next_pass(state: DataFrame) -> DataFrame:
         derived.unionByName(labels)
         .groupBy("source", "target")
         .agg(
-            F.expr("min(struct(length, origin, improved AND isnull(source) AS improved)) AS best"),
+            F.expr("min(struct(length, origin, improved)) AS best"),
             F.expr("bool_or(used_up) AS used_up"),
         )
         .select("source", "target", "best.*", "used_up")

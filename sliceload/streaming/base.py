@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sliceload.sinks.sharded import SHARD, ShardedTable, Shards
+from sliceload.sinks.sharded import SHARD, Region, ShardedTable, Shards
 from sliceload.storage import Files
 from sliceload.workspace import Workspace
 
@@ -51,15 +51,8 @@ class StreamJob(ABC):
     A workspace serves one job. Built on it again, that job carries on where it stopped.
     """
 
-    def __init__(self, workspace: Workspace, n_shards: int = DEFAULT_SHARDS):
+    def __init__(self, workspace: Workspace):
         self.workspace = workspace
-        self.n_shards = n_shards
-        files, marker = Files(workspace.spark, workspace.folder), workspace.path("stream.txt")
-        layout = f"{type(self).__name__} with {n_shards} shards"
-        if not files.exists(marker):
-            files.write_text(marker, layout)
-        elif (owner := files.read_text(marker)) != layout:
-            raise ValueError(f"{workspace.folder} belongs to a {owner}, not to a {layout}")
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -86,6 +79,20 @@ class StreamJob(ABC):
         """Process all that has arrived, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+
+class ShardedStreamJob(StreamJob):
+    """A job that merges batches into sharded tables. The shard count is fixed by its first run."""
+
+    def __init__(self, workspace: Workspace, n_shards: int):
+        super().__init__(workspace)
+        self.n_shards = n_shards
+        files, marker = Files(workspace.spark, workspace.folder), workspace.path("layout.txt")
+        layout = f"{type(self).__name__} with {n_shards} shards"
+        if not files.exists(marker):
+            files.write_text(marker, layout)
+        elif (owner := files.read_text(marker)) != layout:
+            raise ValueError(f"{workspace.folder} belongs to a {owner}, not to a {layout}")
+
     @staticmethod
     def _remember(log: ShardedTable, events: DataFrame, batch_id: int) -> Region:
         """Append events to a log in which repeats do no harm, and return the region they hit."""

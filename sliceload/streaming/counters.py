@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from sliceload.functions.times import hour_start
 from sliceload.monitoring.runs import RUN_ORDER, counter_names, with_links
-from sliceload.streaming.base import DEFAULT_SHARDS, StreamJob, cached
+from sliceload.streaming.base import DEFAULT_SHARDS, ShardedStreamJob, cached
 from sliceload.workspace import Workspace
 
 _EVENT = "event_id bigint, run_id bigint, status string"
 
 
-class SourceCounters(StreamJob):
+class SourceCounters(ShardedStreamJob):
     """Keeps the COMPLETED and ERROR counters of each source and link, for its newest run."""
 
     def __init__(self, workspace: Workspace, runs: DataFrame, n_shards: int = DEFAULT_SHARDS):
@@ -54,7 +54,7 @@ class SourceCounters(StreamJob):
         return self.counters.read().selectExpr("name", "STRING(n_events) AS value", "run_id")
 
 
-class LinkThroughput(StreamJob):
+class LinkThroughput(ShardedStreamJob):
     """Keeps the slices loaded and failed and the rows loaded per link and clock hour."""
 
     def __init__(self, workspace: Workspace, runs: DataFrame, n_shards: int = DEFAULT_SHARDS):

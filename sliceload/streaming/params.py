@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from sliceload.operators.merges import delete_by_key, merge_upsert
 from sliceload.sinks.sharded import Region
-from sliceload.streaming.base import DEFAULT_SHARDS, StreamJob
+from sliceload.streaming.base import DEFAULT_SHARDS, ShardedStreamJob
 from sliceload.workspace import Workspace
 
 _CALL = "struct<called_at: timestamp_ntz, call_id: bigint, value: string>"
 
 
-class ParamMerge(StreamJob):
+class ParamMerge(ShardedStreamJob):
     """Applies SET and RESET calls as if in order of time, however they arrive.
 
     Beside the store lie each name's latest SET and latest RESET. They decide the name's rows, and

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sliceload.monitoring.runs import SLICE
 from sliceload.monitoring.timings import EVENT_ORDER
-from sliceload.streaming.base import DEFAULT_SHARDS, StreamJob
+from sliceload.streaming.base import DEFAULT_SHARDS, ShardedStreamJob
 from sliceload.workspace import Workspace
 
 _STATES = """
@@ -18,7 +18,7 @@ _PROGRESS = """
     n_rows bigint"""
 
 
-class RunProgress(StreamJob):
+class RunProgress(ShardedStreamJob):
     """Counts each run's waiting, loading, loaded and failed slices from its audit events.
 
     A slice is in the state of its latest event, so only that one is kept per slice, and repeated

@@ -10,14 +10,14 @@ from sliceload.functions.times import MICROS_PER_SECOND, epoch_micros
 from sliceload.monitoring.runs import SLICE
 from sliceload.operators.skew import spread_join
 from sliceload.sinks.table import PublishedTable
-from sliceload.streaming.base import DEFAULT_SHARDS, StreamJob
+from sliceload.streaming.base import DEFAULT_SHARDS, ShardedStreamJob
 from sliceload.workspace import Workspace
 
 _MOMENT = "run_id bigint, part_num int, logged_at timestamp_ntz"
 _START = ("event_id", *SLICE, "logged_at")
 
 
-class StalledSlices(StreamJob):
+class StalledSlices(ShardedStreamJob):
     """Keeps the STARTED events that no SUCCESS or ERROR of their slice answered in time.
 
     Only event time counts. A start is overdue once any event was logged after its deadline, and

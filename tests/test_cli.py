@@ -45,7 +45,7 @@ def test_status_lists_the_runs_of_an_audit_log(workspace, run, capsys):
 
 
 def test_verify_prints_each_trial(run, capsys):
-    assert run("verify", "--trials", "2", "--slices", "2") == 0
+    assert run("verify", "--trials", "2", "--slices", "2", "--key", "id", "--quantiles") == 0
     assert capsys.readouterr().out.splitlines()[-1] == "Test#:02 -> Source:256 Target:256"
 
 

@@ -47,7 +47,10 @@ def by_extents(extents: DataFrame, address: Sequence[str] = ("file_no", "block_n
 
 
 def by_blocks(column: str, width: int = 64) -> Split:
-    """Cut an integer column between blocks of ``width`` consecutive values."""
+    """Cut an integer column between blocks of ``width`` consecutive values.
+
+    A database sends its count of every block over one connection, so choose wide blocks there.
+    """
     return _by_units(column, f"{{0}} - MOD(MOD({{0}}, {width}) + {width}, {width})")
 
 

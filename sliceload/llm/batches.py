@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Any
 
 import numpy as np
@@ -21,6 +21,8 @@ Columns = Mapping[str, Any]
 # Arrays derived from this much text stay in the processor's caches.
 CHUNK_BYTES = 1 << 20
 
+_PYTHON_ROWS = 256
+
 
 def id_of(column: str) -> Column:
     return F.col(quoted(column)).cast("long")
@@ -85,6 +87,28 @@ def map_texts(
     return map_batches(rows, lambda batches: map(function, text_chunks(batches)), schema)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as tuples, of which only a few at a time are held as Python objects."""
+    for batch in batches:
+        for start in range(0, len(batch), _PYTHON_ROWS):
+            some = batch[start : start + _PYTHON_ROWS]
+            yield from zip(*(column.to_pylist() for column in some.columns), strict=True)
+
+
+def map_rows(
+    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Like ``map_batches``, for a task that yields its output as tuples."""
+    names = StructType.fromDDL(schema).names
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        output = iter(task(batches))
+        while some := list(islice(output, _PYTHON_ROWS)):
+            yield dict(zip(names, zip(*some, strict=True), strict=True))
+
+    return map_batches(rows, in_batches, schema)
+
+
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Where each run of rows with equal keys begins."""
     begins = np.arange(len(batch)) == 0

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sliceload.llm.decontamination import benchmark_overlaps
+from sliceload.llm.html_text import extract_text
 from sliceload.llm.jaccard_join import jaccard_classes
+from sliceload.llm.licenses import scan_licenses
 from sliceload.llm.mixing import mix_sources
+from sliceload.llm.personal_data import find_personal_data
+from sliceload.llm.quality import assess_quality
+from sliceload.llm.shards import new_folder
+from sliceload.llm.token_records import read_token_records, write_token_records
+from sliceload.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from sliceload.sources.tables import read_table, read_tables
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+
+_COUNTED_KINDS = ("email", "ip", "card", "phone")
+
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at five-word shingles and similarity 0.8."""
@@ -20,6 +36,82 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_overlaps(*read_tables(spark, data_dir, "documents", "benchmark"))
 
 
+def held_out() -> Column:
+    """The fifth of all documents whose labels are kept back to measure a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model fitted to the labelled documents of a folder that are not held out."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    return fit_toxicity(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "worst_window_score",
+        "n_windows",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's title and visible text, with its layout."""
+    return extract_text(read_table(spark, data_dir, "pages"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from its language, and whether it is kept."""
+    return assess_quality(read_table(spark, data_dir, "documents"))
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, with the coverage and span of every match."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumn("licenses", F.array_sort(F.array_distinct("matches.license")))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the four commonest kinds, and all spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in _COUNTED_KINDS),
+        F.sha2(listed(of_kinds(*_COUNTED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def stored_token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write documents as token records in a new shared folder, and sum up what is read back.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    spark = docs.sparkSession
+    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    folder = new_folder(spark, "tokens")
+    write_token_records(docs, folder, tokenizer_file, END_ID)
+    digest = F.crc32("token_ids").alias("ids_crc32")
+    return read_token_records(spark, folder).select("doc_id", "start", "n_tokens", digest)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the binary token files written for it."""
+    return stored_token_digests(read_table(spark, data_dir, "documents"))

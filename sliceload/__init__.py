@@ -1,6 +1,8 @@
 """Copy large tables in balanced slices, keep the copies right, and report on the loads."""
 
+from sliceload.operators.slicing import NO_KEY
 from sliceload.plans import splits
+from sliceload.plans.cleanup import clean_up
 from sliceload.plans.copy import Mode, TableCopy, copy_table, copy_tables, load_slice
 from sliceload.plans.restart import RestartableCopy
 from sliceload.plans.verify import verify_copy
@@ -8,15 +10,18 @@ from sliceload.session import build_session
 from sliceload.sinks.audit import AuditLog
 from sliceload.sinks.table import PublishedTable
 from sliceload.sinks.target import Target
+from sliceload.sources.database_sql import Dialect
 from sliceload.sources.deliveries import DeliveryLink
 from sliceload.sources.jdbc import JdbcLink
 from sliceload.sources.links import CatalogLink, FolderLink, Source
 from sliceload.workspace import Workspace
 
 __all__ = [
+    "NO_KEY",
     "AuditLog",
     "CatalogLink",
     "DeliveryLink",
+    "Dialect",
     "FolderLink",
     "JdbcLink",
     "Mode",
@@ -27,6 +32,7 @@ __all__ = [
     "Target",
     "Workspace",
     "build_session",
+    "clean_up",
     "copy_table",
     "copy_tables",
     "load_slice",

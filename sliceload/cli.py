@@ -27,12 +27,14 @@ from sliceload.monitoring.own_history import history_of
 from sliceload.monitoring.runs import run_status
 from sliceload.operators.buckets import DEFAULT_SLICES
 from sliceload.plans import splits
+from sliceload.plans.cleanup import clean_up
 from sliceload.plans.copy import CopyResult, Mode, copy_table, load_slice
 from sliceload.plans.restart import RestartableCopy
 from sliceload.plans.verify import verify_copy
 from sliceload.session import build_session
 from sliceload.sinks.audit import AuditLog
 from sliceload.sinks.target import Target
+from sliceload.sources.database_sql import Dialect
 from sliceload.sources.jdbc import JdbcLink
 from sliceload.sources.links import CatalogLink, Link
 
@@ -69,6 +71,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except RequestRejected as error:
         print(f"{error.code}: {error}")
         return REFUSED
+    except UnknownRun as error:
+        print(f"UNKNOWN_RUN: {error}")
+        return REFUSED
     except CopyFailed as error:
         print(f"FAILED: {error}")
         return FAILED
@@ -81,6 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     transfer.add_argument("--audit", required=True, help="the folder of the audit log")
     transfer.add_argument("--jdbc", type=Path, help="a JSON file with 'url' and more JDBC options")
     transfer.add_argument("--filter", help="a Spark SQL predicate on the source's columns")
+    transfer.add_argument("--source-filter", help="a predicate in the source's own SQL dialect")
+    transfer.add_argument("--sessions", type=int, default=JdbcLink.sessions, help="with --jdbc")
     transfer.add_argument("--columns", nargs="+", help="default: the columns of the target")
 
     whole = argparse.ArgumentParser(add_help=False, parents=[transfer])
@@ -99,19 +106,28 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    command("copy", _copy, whole, mode).add_argument(
-        "--rebalance", action="store_true", help="shuffle the rows to get few, large files"
+    copy = command("copy", _copy, whole, mode)
+    copy.add_argument(
+        "--rebalance",
+        action=argparse.BooleanOptionalAction,
+        help="shuffle the rows to get few, large files; default: for text and hash splits",
     )
+    copy.add_argument("--run-id", help="name the run, or finish one that stopped between swaps")
     command("restartable-copy", _restartable_copy, whole).add_argument("--run-id", required=True)
     command("verify", _verify, whole, mode).add_argument("--trials", type=int, default=10)
 
     one = command("load-slice", _load_slice, transfer, mode)
     one.add_argument("--part-num", type=int, required=True)
-    one.add_argument("--key", nargs="+", required=True, help="the columns of the range")
-    one.add_argument("--lo", nargs="+", required=True, help="the first key of the range")
-    one.add_argument("--hi", nargs="+", required=True, help="the last key of the range")
+    one.add_argument("--run-id", help="count the slice towards this run, and take its bounds")
+    one.add_argument("--key", nargs="+", default=(), help="the columns of the range")
+    one.add_argument("--lo", nargs="+", help="the first key of the range; default: open")
+    one.add_argument("--hi", nargs="+", help="the last key of the range; default: open")
+
+    status = command("status", _status)
+    status.add_argument("audit", help="the folder of the audit log")
+    status.add_argument("--latest", type=int, help="list only so many runs; default: all")
 
-    command("status", _status).add_argument("audit", help="the folder of the audit log")
+    command("folders", _folders).add_argument("target", help="a table partitioned by part_num")
 
     job = command("job", _job)
     job.add_argument("name", choices=ready_made_jobs(), metavar="name")
@@ -126,14 +142,15 @@ def _link(options: argparse.Namespace) -> Link:
     if not options.jdbc:
         return CatalogLink(build_session())
     connection = json.loads(options.jdbc.read_text())
-    return JdbcLink(build_session(), connection.pop("url"), connection)
+    url, dialect = connection.pop("url"), Dialect(**connection.pop("dialect", {}))
+    return JdbcLink(build_session(), url, connection, dialect, options.sessions)
 
 
 def _request(options: argparse.Namespace) -> dict[str, Any]:
     """The arguments that all loads share."""
     spark = build_session()
     return {
-        "source": _link(options).open(options.source),
+        "source": _link(options).open(options.source).where(options.source_filter),
         "target": Target(spark, options.target),
         "audit": AuditLog(spark, options.audit),
         "predicate": options.filter,
@@ -154,7 +171,7 @@ def _reported(result: CopyResult) -> int:
 
 def _copy(options: argparse.Namespace) -> int:
     """Replace a target's content by a copy of the source."""
-    request = _request(options) | _slicing(options)
+    request = _request(options) | _slicing(options) | {"run_id": options.run_id}
     return _reported(copy_table(**request, mode=options.mode, rebalance=options.rebalance))
 
 
@@ -173,8 +190,9 @@ def _restartable_copy(options: argparse.Namespace) -> int:
 
 def _load_slice(options: argparse.Namespace) -> int:
     """Load one key range into one partition."""
-    request = _request(options) | {"key": options.key, "lo": options.lo, "hi": options.hi}
-    return _reported(load_slice(**request, part_num=options.part_num, mode=options.mode))
+    given = ("part_num", "key", "lo", "hi", "mode", "run_id")
+    request = _request(options) | {name: getattr(options, name) for name in given}
+    return _reported(load_slice(**request))
 
 
 def _verify(options: argparse.Namespace) -> int:
@@ -187,11 +205,21 @@ def _verify(options: argparse.Namespace) -> int:
 
 
 def _status(options: argparse.Namespace) -> int:
-    """Show the state of the latest copies in an audit log."""
+    """List the copies in an audit log with their state, newest first."""
     runs, slices, events = history_of(AuditLog(build_session(), options.audit))
     started = runs.select("run_id", "started_at", "source_table", "target_table")
     states = started.join(run_status(runs, slices, events), "run_id")
-    states.orderBy("started_at", ascending=False).show(truncate=False)
+    states = states.orderBy("started_at", ascending=False)
+    print(*states.columns, sep="\t")
+    for row in (states.limit(options.latest) if options.latest else states).toLocalIterator():
+        print(*row, sep="\t")
+    return OK
+
+
+def _folders(options: argparse.Namespace) -> int:
+    """List a target's folders as live, kept, pending or removable."""
+    for folder, state in sorted(clean_up(Target(build_session(), options.target)).items()):
+        print(state, folder, sep="\t")
     return OK
 
 

@@ -32,7 +32,7 @@ class CopyFailed(RuntimeError):
 
 
 class UnknownRun(LookupError):
-    """The audit log holds no restartable run of that id."""
+    """The audit log holds no run of that id that can be continued."""
 
 
 class StageMismatch(RuntimeError):

@@ -13,9 +13,12 @@ LONG_MAX = 2**63 - 1
 COUNTER_DIGITS = 18
 
 
-def integer_sql(text: str, digits: int = COUNTER_DIGITS) -> str:
-    """SQL for the value of an optional sign and 1 to ``digits`` digits amid spaces, else null."""
-    pattern = sql_text(rf"\A *[+-]?[0-9]{{1,{digits}}} *\z")
+def integer_sql(text: str, digits: int | None = COUNTER_DIGITS) -> str:
+    """SQL for the value of an optional sign and 1 to ``digits`` digits amid spaces, else null.
+
+    Without a limit on the digits, any value that fits 64 bits is read.
+    """
+    pattern = sql_text(rf"\A *[+-]?[0-9]{{1,{digits or ''}}} *\z")
     return f"IF({text} RLIKE {pattern}, try_cast({text} AS BIGINT), NULL)"
 
 

@@ -12,6 +12,7 @@ from sliceload.functions.names import PART_NUM
 from sliceload.jobs.readings import (
     BILLABLE,
     BLOCK_ADDRESS,
+    DIAL_DIGITS,
     before_and_after,
     partition_report,
     readings_link,
@@ -140,6 +141,7 @@ def copy_failed_slices(spark: SparkSession, data_dir: str) -> DataFrame:
         12,
         splits.as_planned(splits.month_plan("read_at")),
         audit=workspace.audit,
+        text_digits=DIAL_DIGITS,
         raise_on_failure=False,
     )
     return (
@@ -150,6 +152,30 @@ def copy_failed_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def copy_isolate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the readings whose dial is over 5; an unreadable dial fails only its own slice."""
+    workspace = Workspace.fresh(spark, "copy")
+    source = readings_source(spark, data_dir)
+    target, plan = workspace.target(source.rows.schema), storage_split(spark, data_dir)(source, 16)
+    unreadable = "IF(isnull(dial_text), NULL, raise_error('unreadable dial: ' || dial_text))"
+    result = copy_table(
+        source,
+        target,
+        16,
+        splits.as_planned(plan),
+        audit=workspace.audit,
+        predicate=f"coalesce(try_cast(dial_text AS BIGINT), {unreadable}) > 5",
+        raise_on_failure=False,
+    )
+    return (
+        result.run.slices()
+        .drop("n_rows")
+        .join(plan.assign(source.rows).select(PART_NUM).distinct(), PART_NUM)
+        .join(partition_report(target.read()), PART_NUM, "left")
+        .selectExpr(PART_NUM, "status", "coalesce(n_rows, 0) AS n_rows", "error_text")
+    )
+
+
 def slice_load_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append two address ranges to their partitions of the standing copy, as a repair by hand."""
     workspace = Workspace.fresh(spark, "copy")

@@ -118,3 +118,14 @@ SCHEMA_COPY = "UNION ALL".join(
     """
     for table, key in _SALES_KEYS.items()
 )
+
+# For copy_isolate_errors, without error_text, whose wording is Spark's.
+SLICES_BY_READABLE_DIALS = rf"""
+SELECT part_num, IF(bool_or(raises), 'ERROR', 'SUCCESS') AS status,
+       IF(bool_or(raises), 0, count(*) FILTER (dial > 5)) AS n_rows
+FROM (SELECT part_num,
+             TRY_CAST(regexp_extract(dial_text, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS dial,
+             dial_text IS NOT NULL AND dial IS NULL AS raises
+      FROM {readings_by_extent(16)})
+GROUP BY 1
+"""

@@ -35,8 +35,8 @@ _NARROW_TARGET = """
 
 
 def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open the readings by their qualified name over a link and read their plain columns."""
-    return readings_source(spark, data_dir).rows.drop("flags", "device")
+    """Open the readings by their qualified name over a link and read them whole."""
+    return readings_source(spark, data_dir).rows
 
 
 def row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def _quarters(readings: DataFrame) -> list[Row]:
 
 def range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all readings as four separate scans, each pruned to one inclusive address range."""
-    readings = readings_source(spark, data_dir).rows.select(*ROW_ADDRESS, "reading_id")
+    readings = readings_source(spark, data_dir).rows
     scans = (
         shaping.tag_slice(slicing.range_scan(readings, BLOCK_ADDRESS, lo, hi), part_num)
         for part_num, lo, hi in _quarters(readings)

@@ -4,7 +4,7 @@ from sliceload.jobs.readings_sql import BILLABLE, CHARGE_FIGURES, billable_copy,
 
 _QUARTERED = sliced_by_unit("meter_readings", "[file_no, block_no]", 4)
 
-SOURCE_SCAN = "SELECT * EXCLUDE (flags, device) FROM meter_readings"
+SOURCE_SCAN = "SELECT * FROM meter_readings"
 
 ROW_FILTER = f"""
 SELECT file_no, block_no, slot_no, reading_id, charge FROM meter_readings WHERE {BILLABLE}
@@ -12,7 +12,7 @@ SELECT file_no, block_no, slot_no, reading_id, charge FROM meter_readings WHERE
 
 TAG_SLICE = "SELECT *, 1 AS part_num FROM customer"
 
-RANGE_SCAN = f"SELECT file_no, block_no, slot_no, reading_id, part_num FROM {_QUARTERED}"
+RANGE_SCAN = f"SELECT * FROM {_QUARTERED}"
 
 SLICE_LOAD = f"SELECT part_num, {CHARGE_FIGURES} FROM {_QUARTERED} WHERE {BILLABLE} GROUP BY 1"
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sliceload.functions.names import DEFAULT_PART
 from sliceload.sinks.audit import REQUEST, AuditLog
 
 _REQUEST = """
-    source string, target string, predicate string, mode string, planned map<string, bigint>"""
+    source string, target string, predicate string, mode string, planned map<string, bigint>,
+    restartable boolean, plan struct<cuts: array<array<string>>, has_default: boolean>"""
 
 
 class History(NamedTuple):
@@ -18,11 +21,15 @@ class History(NamedTuple):
     events: DataFrame
 
 
-def history_of(audit: AuditLog) -> History:
+def history_of(audit: AuditLog, superseded: bool = False) -> History:
     """The whole-table copies of an audit log, as in ``run_status(*history_of(audit))``.
 
-    All slices of a copy load in one Spark job, so there are no STARTED events to time them by,
-    and their bounds need not be addresses. Reports on states, counts, errors and lineage apply.
+    Each slice has just its latest outcome, so one that was loaded again counts once and a repaired
+    run is complete. Ask for the ``superseded`` outcomes too to study errors and retries.
+
+    A slice runs from ``first_key`` up to ``next_key``, both as text and null at an open end. Where
+    the key is a pair of integers, it also has the inclusive bounds of an address range. All slices
+    of a copy load in one Spark job, so there are no STARTED events to time them by.
     """
     requests = (
         audit.notes()
@@ -38,7 +45,44 @@ def history_of(audit: AuditLog) -> History:
         "request.mode = 'exchange' AS use_exchange",
         "request.predicate AS filter_text",
     )
-    slices = requests.selectExpr("run_id", "explode(request.planned)").selectExpr(
-        "run_id", "INT(key) AS part_num", "value AS planned_blocks"
+    events = audit.slices().selectExpr("xxhash64(*) AS event_id", "*")
+    slices = _numbered_slices(requests).unionByName(
+        _default_slices(requests, events), allowMissingColumns=True
+    )
+    return History(runs, slices, events if superseded else _in_force(events))
+
+
+def _numbered_slices(requests: DataFrame) -> DataFrame:
+    def number(key: str, field: int) -> str:
+        return f"IF(size({key}) = 2, try_cast(get({key}, {field}) AS BIGINT), NULL)"
+
+    planned = requests.selectExpr("run_id", "request.plan.cuts", "explode(request.planned)")
+    return planned.selectExpr(
+        "run_id",
+        "INT(key) AS part_num",
+        "value AS planned_blocks",
+        "get(cuts, INT(key) - 2) AS first_key",
+        "get(cuts, INT(key) - 1) AS next_key",
+    ).selectExpr(
+        "*",
+        f"{number('first_key', 0)} AS lo_file",
+        f"{number('first_key', 1)} AS lo_block",
+        f"{number('next_key', 0)} AS hi_file",
+        f"try_subtract({number('next_key', 1)}, 1) AS hi_block",
     )
-    return History(runs, slices, audit.slices().selectExpr("xxhash64(*) AS event_id", "*"))
+
+
+def _default_slices(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """The default partition is a slice of the runs that must load it as a step, or that did."""
+    due = requests.where("request.restartable AND request.plan.has_default IS NOT FALSE")
+    loaded = events.where(f"part_num = {DEFAULT_PART}")
+    run_ids = due.select("run_id").union(loaded.select("run_id")).distinct()
+    return run_ids.withColumn("part_num", F.lit(DEFAULT_PART))
+
+
+def _in_force(events: DataFrame) -> DataFrame:
+    """Each slice's latest outcome, and a run's own error unless the run went on afterwards."""
+    last = F.max_by(F.struct(*events.columns), F.struct("logged_at", "event_id")).alias("last")
+    of_slices = events.where("isnotnull(part_num)").groupBy("run_id", "part_num").agg(last)
+    of_runs = events.groupBy("run_id").agg(last).where("isnull(last.part_num)")
+    return of_slices.select("last.*").union(of_runs.select("last.*"))

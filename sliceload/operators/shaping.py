@@ -8,7 +8,14 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from sliceload.errors import BadColumns, BadFilter
 from sliceload.functions.names import (
@@ -21,10 +28,6 @@ from sliceload.functions.numbers import integer_sql
 from sliceload.functions.sql import quoted, sql_text, sql_type
 from sliceload.operators.ordered import ZONE, ordered
 
-# The most digits that text may have to load into each integer type. An int column counts as a
-# number of nine digits; the other types take their whole range.
-_INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 9, "bigint": 19}
-
 # The field metadata in which Spark keeps the declared length of CHAR and VARCHAR columns.
 _DECLARED_TEXT_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
@@ -65,11 +68,18 @@ class Projection:
     """How the columns of a source fill those of a target. Building it checks that they can.
 
     A value *misfits* if it cannot be converted to its column's type, is too long for it, or is
-    null where a value is required. Nothing is ever cut short to fit. The expressions are kept as
-    SQL, which reaches the JVM in one call even for hundreds of columns.
+    null where a value is required. Nothing is cut short to fit: numbers are rounded, halves away
+    from zero. Text fills the whole range of an integer column, unless ``text_digits`` limits its
+    digits. The expressions are kept as SQL, so that all reach the JVM in one call.
     """
 
-    def __init__(self, source: DataFrame, target: StructType, columns: Sequence[str] | None = None):
+    def __init__(
+        self,
+        source: DataFrame,
+        target: StructType,
+        columns: Sequence[str] | None = None,
+        text_digits: int | None = None,
+    ):
         names = copied_columns(target) if columns is None else columns
         names = [name for name in names if name.lower() != PART_NUM]
         if not names:
@@ -80,7 +90,7 @@ class Projection:
         self._values: dict[str, str] = {}
         self._misfits: dict[str, str] = {}
         for origin, field in zip(origins, find_fields(target, names, "target"), strict=True):
-            self._add(origin, field)
+            self._add(origin, field, text_digits)
 
         required = [f.name for f in target if not f.nullable and f.name.lower() != PART_NUM]
         if unfilled := [name for name in required if name not in self._values]:
@@ -90,9 +100,10 @@ class Projection:
         except AnalysisException as error:
             raise BadColumns("a source column cannot be converted to its target type") from error
 
-    def _add(self, origin: StructField, field: StructField) -> None:
+    def _add(self, origin: StructField, field: StructField, text_digits: int | None) -> None:
         original = quoted(origin.name)
-        value = self._values[field.name] = _converted_sql(original, origin.dataType, field)
+        value = _converted_sql(original, origin.dataType, field, text_digits)
+        self._values[field.name] = value
         if not field.nullable:
             self._misfits[field.name.upper()] = f"isnull({value})"
         elif value != original:
@@ -133,11 +144,13 @@ class Projection:
         return rows.selectExpr(*(f"{value_of(f)} AS {quoted(f.name)}" for f in self._target))
 
 
-def _converted_sql(value: str, kind: DataType, field: StructField) -> str:
+def _converted_sql(value: str, kind: DataType, field: StructField, text_digits: int | None) -> str:
     """The value as the field stores it, or null. One that always fits is returned as it is."""
     wanted = sql_type(field.dataType)
-    if isinstance(kind, StringType) and wanted in _INTEGER_DIGITS:
-        return f"try_cast({integer_sql(value, _INTEGER_DIGITS[wanted])} AS {wanted})"
+    if isinstance(field.dataType, IntegralType) and isinstance(kind, StringType):
+        value = integer_sql(value, text_digits)
+    if isinstance(field.dataType, IntegralType) and isinstance(kind, FractionalType):
+        value = f"round({value})"
     if sql_type(kind) != wanted:
         value = f"try_cast({value} AS {wanted})"
     declared = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get(_DECLARED_TEXT_TYPE, ""))

@@ -13,27 +13,38 @@ from sliceload.functions.names import DEFAULT_PART, PART_NUM
 from sliceload.functions.sql import quoted
 from sliceload.operators.search import Cut, locate
 
+# As both bounds of a range, this stands for the rows without a key.
+NO_KEY = (None,)
+
 
 @dataclass(frozen=True)
 class RangePlan:
     """Slices of neighbouring keys; slice ``i + 2`` starts at ``cuts[i]``.
 
     Each slice runs up to the next and both ends are open, so rows that arrive after planning
-    still have a place. Rows whose first key column is null go to the default partition.
+    still have a place. Rows whose first key column is null go to the default partition if the plan
+    ``has_default``, and else to the last slice. A plan is ``scattered`` if the source is not
+    stored in its order, so that every part of the source holds rows of most slices.
     """
 
     key: tuple[str, ...]
     cuts: tuple[Cut, ...]
     weights: tuple[int, ...]
+    has_default: bool = True
+    scattered: bool = False
 
     @property
     def planned(self) -> dict[int, int | None]:
         """The planned weight of every numbered slice."""
         return dict(enumerate(self.weights, start=1))
 
+    @property
+    def keyless_part(self) -> int:
+        return DEFAULT_PART if self.has_default else len(self.weights)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``part_num`` within the scan, with no join and no shuffle."""
-        slice_of = F.expr(f"IF(isnull({quoted(self.key[0])}), {DEFAULT_PART}, _rank + 1)")
+        slice_of = F.expr(f"IF(isnull({quoted(self.key[0])}), {self.keyless_part}, _rank + 1)")
         located = locate(rows, self.key, self.cuts, "_rank")
         return located.withColumn(PART_NUM, slice_of).drop("_rank")
 
@@ -41,7 +52,7 @@ class RangePlan:
         """The rows of some slices, through plain comparisons that reach the scan."""
         key = _KeyColumns(rows, self.key)
         leading = F.col(quoted(self.key[0]))
-        wanted = [leading.isNull()] if DEFAULT_PART in part_nums else []
+        wanted = [leading.isNull()] if self.keyless_part in part_nums else []
         for first, last in _stretches(set(part_nums) & self.planned.keys()):
             within = leading.isNotNull()
             if first > 1:
@@ -54,10 +65,16 @@ class RangePlan:
 
 @dataclass(frozen=True)
 class ComputedPlan:
-    """Slices 0 to ``n`` given by a SQL expression, such as a hash or a month number."""
+    """Slices 1 to ``n``, and 0 if it ``has_default``, given by a hash, a month number or the like.
+
+    The expression is Spark SQL, or the source database's own if the plan is ``native``.
+    """
 
     expression: str
     n: int
+    has_default: bool = True
+    scattered: bool = False
+    native: bool = False
 
     @property
     def planned(self) -> dict[int, int | None]:
@@ -73,6 +90,11 @@ class ComputedPlan:
 SlicePlan = RangePlan | ComputedPlan
 
 
+def partitions_of(plan: SlicePlan) -> list[int]:
+    """Every partition to which the plan can send a row."""
+    return [DEFAULT_PART] * plan.has_default + list(plan.planned)
+
+
 def plan_to_record(plan: SlicePlan) -> dict[str, Any]:
     """The plan in a form that can be stored as JSON."""
     return asdict(plan)
@@ -80,17 +102,34 @@ def plan_to_record(plan: SlicePlan) -> dict[str, Any]:
 
 def plan_from_record(record: dict[str, Any]) -> SlicePlan:
     if "expression" in record:
-        return ComputedPlan(record["expression"], record["n"])
-    cuts = tuple(map(tuple, record["cuts"]))
-    return RangePlan(tuple(record["key"]), cuts, tuple(record["weights"]))
-
-
-def range_scan(rows: DataFrame, key: Sequence[str], lo: Sequence, hi: Sequence) -> DataFrame:
-    """The rows whose key lies from ``lo`` to ``hi`` inclusive, comparing field by field."""
-    if None in (*lo, *hi):
+        return ComputedPlan(**record)
+    lists = {"key": record["key"], "cuts": map(tuple, record["cuts"]), "weights": record["weights"]}
+    return RangePlan(**record | {name: tuple(values) for name, values in lists.items()})
+
+
+def range_scan(
+    rows: DataFrame,
+    key: Sequence[str],
+    lo: Sequence | None,
+    hi: Sequence | None,
+    inclusive: bool = True,
+) -> DataFrame:
+    """The rows whose key lies from ``lo`` to ``hi``, comparing field by field.
+
+    A bound of None leaves that end open. Rows whose first key column is null lie in no such range:
+    they are chosen by ``NO_KEY`` for both bounds.
+    """
+    columns, leading = _KeyColumns(rows, key), F.col(quoted(key[0]))
+    if lo is NO_KEY and hi is NO_KEY:
+        return rows.where(leading.isNull())
+    if None in (*(lo or ()), *(hi or ())):
         raise ValueError("the bounds of a range cannot be null")
-    columns = _KeyColumns(rows, key)
-    return rows.where(columns.after(lo, inclusive=True) & columns.before(hi, inclusive=True))
+    within = leading.isNotNull()
+    if lo is not None:
+        within &= columns.after(lo, inclusive)
+    if hi is not None:
+        within &= columns.before(hi, inclusive)
+    return rows.where(within)
 
 
 class _KeyColumns:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField
 
 from sliceload.errors import BadTarget, CopyFailed, RequestRejected
 from sliceload.operators.buckets import check_slice_count
-from sliceload.operators.shaping import find_fields, row_filter
+from sliceload.operators.shaping import find_fields
 from sliceload.plans.copy import Mode, copy_table
 from sliceload.plans.splits import Split
 from sliceload.sinks.audit import AuditLog
@@ -72,7 +72,7 @@ class ConfiguredCopies:
         check_slice_count(job.max_slices)
         listed = self.default_columns if job.column_list is None else job.column_list.split(",")
         fields = find_fields(source.rows.schema, (name.strip(" ") for name in listed), "source")
-        row_filter(source.rows, job.filter_text)
+        source.check_filter(job.filter_text)
 
         result = copy_table(
             source,

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sliceload.errors import BadTarget, CopyFailed
+from sliceload.errors import BadSlices, BadTarget, CopyFailed, RequestRejected, UnknownRun
 from sliceload.functions.names import PART_NUM
 from sliceload.operators.buckets import DEFAULT_SLICES, check_slice_count
 from sliceload.operators.shaping import Projection, find_fields, row_filter, tag_slice
-from sliceload.operators.slicing import SlicePlan, plan_to_record, range_scan
+from sliceload.operators.slicing import (
+    SlicePlan,
+    partitions_of,
+    plan_from_record,
+    plan_to_record,
+    range_scan,
+)
 from sliceload.plans.splits import Split, as_planned, by_hash
+from sliceload.plans.staging import staged_once
 from sliceload.sinks.audit import ERROR, REQUEST, AuditLog, Run, SliceOutcome
 from sliceload.sinks.target import Target, in_partitions, partition_counts
 from sliceload.sources.links import Source
@@ -42,23 +51,49 @@ class Transfer:
         target: Target,
         predicate: str | None = None,
         columns: Sequence[str] | None = None,
+        text_digits: int | None = None,
     ):
-        if source.rows.sameSemantics(target.read()):
-            raise BadTarget(f"{target.name} cannot be copied onto itself")
+        self.wanted = row_filter(source.rows, predicate)
+        if target.is_read_by(self.wanted):
+            raise BadTarget(f"{target.name} cannot be loaded from rows that depend on it")
         self.source = source
         self.target = target
         self.predicate = predicate
-        self.projection = Projection(source.rows, target.schema, columns)
-        self.wanted = row_filter(source.rows, predicate)
+        self.projection = Projection(source.rows, target.schema, columns, text_digits)
+        self._text_digits = text_digits
+
+    @classmethod
+    def as_requested(cls, source: Source, target: Target, request: dict[str, Any]) -> Transfer:
+        """The transfer that a run stored, given its tables."""
+        given = {"source": source.name, "target": target.name}
+        if any(name.upper() != request[side].upper() for side, name in given.items()):
+            raise RequestRejected(f"the run copies {request['source']} to {request['target']}")
+        for native_filter in request.get("native_filters", ()):
+            if native_filter not in source.native_filters:
+                source = source.where(native_filter)
+        settings = (request.get(name) for name in ("predicate", "columns", "text_digits"))
+        return cls(source, target, *settings)
 
     def sliced(self, plan: SlicePlan, part_nums: Collection[int] | None = None) -> DataFrame:
         """The wanted source rows of all slices, or of some, each with its ``part_num``."""
-        return plan.assign(row_filter(self.source.scan(plan, part_nums), self.predicate))
+        return self.source.sliced(plan, part_nums, self.predicate)
 
     def target_rows(self, plan: SlicePlan, part_nums: Collection[int] | None = None) -> DataFrame:
         """The same rows as the target stores them."""
         return self.projection.target_rows(self.sliced(plan, part_nums))
 
+    def arranged(
+        self, rows: DataFrame, plan: SlicePlan, rebalance: bool | None = None
+    ) -> DataFrame:
+        """The rows as they are best written.
+
+        Where every task holds rows of every slice, it would write a file for each. Such rows are
+        shuffled by slice first, and large slices split again, so that files follow the data's size.
+        """
+        if rebalance is None:
+            rebalance = not self.source.reads_slices_apart(plan)
+        return rows.hint("rebalance", PART_NUM) if rebalance else rows
+
     def described(self, plan: SlicePlan, mode: Mode) -> dict[str, Any]:
         """The request and its plan, for the audit log."""
         return {
@@ -66,6 +101,8 @@ class Transfer:
             "target": self.target.name,
             "predicate": self.predicate,
             "columns": self.projection.source_columns,
+            "native_filters": self.source.native_filters,
+            "text_digits": self._text_digits,
             "mode": mode,
             "plan": plan_to_record(plan),
             "planned": plan.planned,
@@ -124,38 +161,56 @@ def copy_table(
     mode: Mode | str = Mode.INSERT,
     predicate: str | None = None,
     columns: Sequence[str] | None = None,
-    rebalance: bool = False,
+    text_digits: int | None = None,
+    rebalance: bool | None = None,
     raise_on_failure: bool = True,
+    run_id: str | None = None,
 ) -> CopyResult:
     """Replace the target's content by the wanted source rows, in at most ``n_slices`` slices.
 
     The request is checked and planned before the target is touched. The copied columns are the
     target's, unless ``columns`` lists them. Without a ``split``, rows are sliced by their hash.
 
-    All slices are written by one Spark job, without a shuffle. If the source is not stored in
-    the order of the split key, every task then writes a file for every slice; ``rebalance`` pays
-    for a shuffle to get few, large files instead.
+    All slices are written by one Spark job. It has no shuffle unless the plan is scattered over
+    the source, which ``rebalance`` can overrule either way.
 
-    A slice with a row that does not fit the target loads nothing. In insert mode the other slices
-    still commit; in exchange mode the target stays as it was.
+    In insert mode, a slice that fails for any reason loads nothing and is audited under its own
+    number, while the others commit. In exchange mode any failure leaves the target as it was, and
+    a run that stopped between swaps is finished from its stage when called with its ``run_id``.
     """
     mode = Mode(mode)
     check_slice_count(n_slices)
-    transfer = Transfer(source, target, predicate, columns)
-    plan = (split or by_hash(*transfer.projection.source_columns))(source, n_slices)
+    run = audit.run(source.name, target.name, run_id)
+    if run.recall("counters") is not None:
+        raise RequestRejected(f"run {run.run_id} has already ended")
+    if request := run.recall(REQUEST):
+        transfer = Transfer.as_requested(source, target, request)
+        plan, mode = plan_from_record(request["plan"]), Mode(request["mode"])
+    else:
+        transfer = Transfer(source, target, predicate, columns, text_digits)
+        plan = (split or by_hash(*transfer.projection.source_columns))(source, n_slices)
     sliced = transfer.sliced(plan)
+    if not request:
+        run.note(REQUEST, **transfer.described(plan, mode))
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        return transfer.arranged(transfer.projection.target_rows(some), plan, rebalance)
 
-    run = audit.run(source.name, target.name)
-    run.note(REQUEST, **transfer.described(plan, mode))
     with run.recording_errors():
-        failed = transfer.misfit_slices(sliced)
+        failed = [] if run.recall("stage") else transfer.misfit_slices(sliced)
+        if mode is Mode.INSERT:
+            misfit = {outcome.part_num for outcome in failed}
+            if _error_of(target.full_refresh, rows_of(sliced.where(~in_partitions(misfit)))):
+                target.clear()
+                rest = [n for n in partitions_of(plan) if n not in misfit]
+                failed += _insert_apart(target, lambda ns: rows_of(transfer.sliced(plan, ns)), rest)
+        elif not failed:
+            target.replace_all(staged_once(run, target, lambda: rows_of(sliced)))
         loaded = []
         if mode is Mode.INSERT or not failed:
-            refused = {outcome.part_num for outcome in failed}
-            rows = transfer.projection.target_rows(sliced.where(~in_partitions(refused)))
-            _replace_content(target, rows.hint("rebalance", PART_NUM) if rebalance else rows, mode)
             counts = partition_counts(target.read())
-            loaded = loaded_slices(plan, {*plan.planned, *counts} - refused, counts)
+            sound = {*plan.planned, *counts} - {outcome.part_num for outcome in failed}
+            loaded = loaded_slices(plan, sound, counts)
 
     result = CopyResult(run, sorted(loaded + failed, key=lambda outcome: outcome.part_num))
     run.record(result.outcomes)
@@ -165,11 +220,31 @@ def copy_table(
     return result
 
 
-def _replace_content(target: Target, rows: DataFrame, mode: Mode) -> None:
-    if mode is Mode.INSERT:
-        target.full_refresh(rows)
-    else:
-        target.replace_all(target.stage(rows))
+def _error_of(write: Callable[[DataFrame], None], rows: DataFrame) -> str | None:
+    """Write the rows, and return the error's text if Spark fails. A cancellation is passed on."""
+    try:
+        write(rows)
+    except (PySparkException, Py4JJavaError) as error:
+        if "SPARK_JOB_CANCELLED" in str(error):
+            raise
+        return str(error)
+    return None
+
+
+def _insert_apart(
+    target: Target, rows_of: Callable[[list[int]], DataFrame], part_nums: list[int]
+) -> Iterator[SliceOutcome]:
+    """Insert slices that failed together in ever smaller groups, and yield those that still fail.
+
+    Halving takes a few jobs per bad slice, however many good ones there are.
+    """
+    middle = len(part_nums) // 2
+    for half in filter(None, (part_nums[:middle], part_nums[middle:])):
+        error_text = _error_of(target.append, rows_of(half))
+        if error_text and len(half) > 1:
+            yield from _insert_apart(target, rows_of, half)
+        elif error_text:
+            yield SliceOutcome(half[0], ERROR, error_text=error_text)
 
 
 def loaded_slices(plan: SlicePlan, part_nums: Collection[int], counts: dict) -> list[SliceOutcome]:
@@ -185,30 +260,48 @@ def load_slice(
     source: Source,
     target: Target,
     part_num: int,
-    key: Sequence[str],
-    lo: Sequence,
-    hi: Sequence,
+    key: Sequence[str] = (),
+    lo: Sequence | None = None,
+    hi: Sequence | None = None,
     *,
     audit: AuditLog,
+    inclusive: bool = True,
     mode: Mode | str = Mode.INSERT,
     predicate: str | None = None,
     columns: Sequence[str] | None = None,
+    run_id: str | None = None,
 ) -> CopyResult:
-    """Load the wanted rows with a key from ``lo`` to ``hi`` into one partition, all or none.
+    """Load the wanted rows of one ``range_scan`` into one partition, all or none.
 
     Insert mode appends, so a second call doubles the rows. Exchange mode replaces the partition
     and can be repeated. Other partitions are neither read nor written.
+
+    With the ``run_id`` of a copy, the load counts towards that run. It then takes the run's filter
+    and columns, and its bounds too unless a key is given, and it always replaces the partition.
     """
-    mode = Mode(mode)
-    transfer = Transfer(source, target, predicate, columns)
-    find_fields(source.rows.schema, key, "source")
-    sliced = tag_slice(range_scan(transfer.wanted, key, lo, hi), part_num)
+    run = audit.run(source.name, target.name, run_id)
+    if run_id is None:
+        transfer, plan, mode = Transfer(source, target, predicate, columns), None, Mode(mode)
+    elif request := run.recall(REQUEST):
+        transfer = Transfer.as_requested(source, target, request)
+        plan, mode = plan_from_record(request["plan"]), Mode.EXCHANGE
+        if part_num not in partitions_of(plan):
+            raise BadSlices(f"run {run_id} has no slice {part_num}")
+    else:
+        raise UnknownRun(f"the audit log knows no run {run_id}")
+
+    if key:
+        find_fields(source.rows.schema, key, "source")
+        sliced = tag_slice(range_scan(transfer.wanted, key, lo, hi, inclusive), part_num)
+    elif plan:
+        sliced = transfer.sliced(plan, [part_num])
+    else:
+        raise BadSlices("a slice needs a key range, or the id of the run that planned it")
     rows = transfer.projection.target_rows(sliced)
 
     def stored_rows() -> int:
         return target.read().where(in_partitions([part_num])).count()
 
-    run = audit.run(source.name, target.name)
     with run.recording_errors(part_num):
         if mode is Mode.INSERT:
             kept = stored_rows()

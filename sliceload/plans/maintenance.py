@@ -7,21 +7,24 @@ a ``run_id``: run again with the same id, they finish from the stage that they a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sliceload.errors import StageMismatch
+from sliceload.functions.hashing import content_hash_sql
 from sliceload.functions.names import DEFAULT_PART, PART_NUM
 from sliceload.functions.sql import quoted
 from sliceload.operators.buckets import check_slice_count, running_weight
 from sliceload.operators.reconcile import compare_fingerprints
-from sliceload.operators.shaping import copied_columns, tag_slice
+from sliceload.operators.shaping import copied_columns, find_fields, tag_slice
 from sliceload.operators.skew import spread_join
 from sliceload.operators.slicing import SlicePlan
 from sliceload.plans.copy import Transfer
 from sliceload.plans.splits import Split
+from sliceload.plans.staging import staged_once
 from sliceload.sinks.audit import AuditLog, Run, SliceOutcome
 from sliceload.sinks.target import Part, Stage, Target, in_partitions, partition_counts
 from sliceload.sources.links import Source
@@ -43,7 +46,7 @@ def reslice(
         return split(Source(target.name, rows), n_slices).assign(rows)
 
     with run.recording_errors():
-        stage = _staged_once(run, target, resliced)
+        stage = staged_once(run, target, resliced)
         _publish_once(run, target, stage)
 
 
@@ -117,7 +120,7 @@ def reload_window(
             kept = touched.where(time.isNull() | ~recent)
             return kept.unionByName(transfer.projection.target_rows(fresh))
 
-        _publish_once(run, target, _staged_once(run, target, reloaded), window["part_nums"])
+        _publish_once(run, target, staged_once(run, target, reloaded), window["part_nums"])
 
 
 def sync_by_key(
@@ -133,41 +136,86 @@ def sync_by_key(
     """Update, insert and delete target rows until they agree with the source, key by key.
 
     Of several source rows with one key, the greatest by ``newest_by`` counts. Rows without a key
-    are neither matched nor deleted, and new keys go to the default partition. Returns the new
-    content with each row's ``outcome``: KEPT, UPDATED or INSERTED.
+    are neither matched nor deleted, and new keys go to the default partition. Only partitions with
+    a change are rewritten. Returns the new content with each row's ``outcome``: KEPT, UPDATED or
+    INSERTED.
     """
     transfer = Transfer(source, target, predicate)
     run = audit.run(source.name, target.name, run_id)
 
-    def merged() -> DataFrame:
-        versions = transfer.wanted.where(f"isnotnull({quoted(key)})").groupBy(quoted(key))
-        whole_row = F.struct(*map(quoted, transfer.projection.source_columns))
-        newest = versions.agg(F.max_by(whole_row, F.struct(*map(quoted, newest_by))).alias("_row"))
-        current = transfer.projection.target_rows(tag_slice(newest.select("_row.*"), DEFAULT_PART))
-        return _merged(target.read(), current, key, copied_columns(target.schema))
+    def rewritten() -> DataFrame:
+        changes = materialize(_changes(transfer, key, newest_by))
+        touched = list(partition_counts(changes))
+        run.note(f"touched-{_notes_named(run, 'touched')}", part_nums=touched)
+        return _changed(target, touched, changes, key)
 
     with run.recording_errors():
-        stage = _staged_once(run, target, merged, "outcome")
+        stage = staged_once(run, target, rewritten, "outcome")
+        touched = run.recall(f"touched-{_notes_named(run, 'touched') - 1}")["part_nums"]
         if run.recall("changes") is None:
             counts = dict(stage.rows.groupBy("outcome").count().collect())
             kept, updated, inserted = (counts.get(k, 0) for k in ("KEPT", "UPDATED", "INSERTED"))
-            deleted = target.read().count() - kept - updated
+            deleted = target.read().where(in_partitions(touched)).count() - kept - updated
             run.note("changes", inserted=inserted, updated=updated, deleted=deleted)
-        _publish_once(run, target, stage)
-    return stage.rows
+        _publish_once(run, target, stage, touched)
+    untouched = target.read().where(~in_partitions(touched).eqNullSafe(True))
+    return untouched.withColumn("outcome", F.lit("KEPT")).unionByName(stage.rows)
+
+
+def _notes_named(run: Run, prefix: str) -> int:
+    """How many attempts have left a numbered note. The source may change between them."""
+    return next(n for n in count() if run.recall(f"{prefix}-{n}") is None)
+
 
+def _changes(transfer: Transfer, key: str, newest_by: Sequence[str]) -> DataFrame:
+    """Per ``_key`` and partition that must change, the ``_new`` row; null if the key is gone.
 
-def _merged(old: DataFrame, current: DataFrame, key: str, copied: Sequence[str]) -> DataFrame:
-    """``old`` brought in line with ``current``, which has the same columns and unique keys."""
+    Of the target only digests are shuffled, one row per key and partition, so no key is hot.
+    """
+    target, column = transfer.target, F.col(quoted(key))
+    digest = content_hash_sql(find_fields(target.schema, copied_columns(target.schema), "target"))
+    whole_row = F.struct(*map(quoted, transfer.projection.source_columns))
+    versions = transfer.wanted.where(column.isNotNull()).groupBy(column)
+    newest = versions.agg(F.max_by(whole_row, F.struct(*map(quoted, newest_by))).alias("_row"))
+    current = transfer.projection.target_rows(tag_slice(newest.select("_row.*"), DEFAULT_PART))
+    stored = (
+        target.read()
+        .where(column.isNotNull())
+        .select(column.alias("_key"), PART_NUM, F.expr(digest).alias("digest"))
+        .groupBy("_key", PART_NUM)
+        .agg(F.min("digest").alias("least"), F.max("digest").alias("greatest"))
+    )
+    return (
+        current.selectExpr(f"{quoted(key)} AS _key", "struct(*) AS _new", f"{digest} AS digest")
+        .join(stored, "_key", "full")
+        .where("NOT (digest <=> least AND digest <=> greatest)")
+        .withColumn("_is_insert", F.isnull("least"))
+        .withColumn(PART_NUM, F.expr(f"IF(_is_insert, {DEFAULT_PART}, {PART_NUM})"))
+        .select("_key", PART_NUM, "_new", "_is_insert")
+    )
+
+
+def _changed(target: Target, touched: Sequence[Part], changes: DataFrame, key: str) -> DataFrame:
+    """The rows of the touched partitions after the changes, with their outcome."""
+    copied = copied_columns(target.schema)
+    old = target.read().where(in_partitions(touched))
+    place = F.struct(F.col(quoted(key)).alias("_key"), F.col(PART_NUM).alias(PART_NUM))
+    edits = changes.where("NOT _is_insert").selectExpr(
+        f"struct(_key, {PART_NUM}) AS _place", "_new", "isnull(_new) AS _is_gone"
+    )
+    matched = spread_join(old.withColumn("_place", place), edits, ["_place"], "left")
     values = F.struct(*map(quoted, copied))
-    matched = spread_join(old, current.select(quoted(key), values.alias("_new")), [key], "left")
-    new = F.coalesce("_new", values)
-    surviving = matched.where(f"isnull({quoted(key)}) OR isnotnull(_new)").select(
-        *(new[name].alias(name) if name in copied else quoted(name) for name in old.columns),
-        F.when(new == values, "KEPT").otherwise("UPDATED").alias("outcome"),
+    offered = F.struct(*(F.col("_new")[name].alias(name) for name in copied))
+    surviving = (
+        matched.where("_is_gone IS NOT TRUE")
+        .withColumn("_new", F.when(F.isnull("_new"), values).otherwise(offered))
+        .select(
+            *(F.col("_new")[c].alias(c) if c in copied else quoted(c) for c in old.columns),
+            F.when(F.col("_new") == values, "KEPT").otherwise("UPDATED").alias("outcome"),
+        )
     )
-    absent = current.join(old.select(quoted(key)).distinct(), key, "left_anti")
-    return surviving.unionByName(absent.withColumn("outcome", F.lit("INSERTED")))
+    inserted = changes.where("_is_insert").select("_new.*", F.lit("INSERTED").alias("outcome"))
+    return surviving.unionByName(inserted).hint("rebalance", PART_NUM)
 
 
 def file_sizes(rows: DataFrame) -> DataFrame:
@@ -218,15 +266,6 @@ def _refiled(rows: DataFrame, files: DataFrame, rows_per_file: int) -> DataFrame
     return placed.repartition(PART_NUM, F.expr(f"(_offset + _index) div {rows_per_file}"))
 
 
-def _staged_once(run: Run, target: Target, build: Callable[[], DataFrame], *extra: str) -> Stage:
-    """The run's stage, written now unless an earlier attempt completed it."""
-    if (staged := run.recall("stage")) is not None:
-        return target.open_stage(staged["root"], staged["schema"])
-    stage = target.stage(build(), *extra)
-    run.note("stage", root=stage.root, schema=stage.rows.schema.toDDL())
-    return stage
-
-
 def _publish_once(
     run: Run, target: Target, stage: Stage, part_nums: Sequence[Part] | None = None
 ) -> None:

@@ -16,14 +16,18 @@ from sliceload.storage import materialize
 
 
 def load_fitting_rows(
-    rows: DataFrame, target: Target, quarantine: str, defect: str | None = None
+    rows: DataFrame,
+    target: Target,
+    quarantine: str,
+    defect: str | None = None,
+    text_digits: int | None = None,
 ) -> DataFrame:
     """Append the fitting rows, which carry a ``part_num``, and return the stored quarantine.
 
     The quarantine is a new folder. It holds the other rows with their original values, and
     ``misfits``, the columns at fault. A row with a value in the column ``defect`` never fits.
     """
-    projection = Projection(rows, target.schema)
+    projection = Projection(rows, target.schema, text_digits=text_digits)
     misfits = F.expr(projection.misfits_sql)
     kept = [*projection.source_columns, PART_NUM]
     if defect:
@@ -36,7 +40,12 @@ def load_fitting_rows(
 
 
 def load_extract(
-    folder: str, columns: list[str], target: Target, plan: SlicePlan, quarantine: str
+    folder: str,
+    columns: list[str],
+    target: Target,
+    plan: SlicePlan,
+    quarantine: str,
+    text_digits: int | None = None,
 ) -> DataFrame:
     """Load text files that have these columns, and return the stored quarantine.
 
@@ -44,4 +53,4 @@ def load_extract(
     outputs, and a wrong header stops the load before either is written.
     """
     records = materialize(read_extract(target.spark, folder, columns))
-    return load_fitting_rows(plan.assign(records), target, quarantine, defect=BROKEN_RECORD)
+    return load_fitting_rows(plan.assign(records), target, quarantine, BROKEN_RECORD, text_digits)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
+from pyspark.sql import DataFrame
+
 from sliceload.errors import RequestRejected, UnknownRun
-from sliceload.functions.names import DEFAULT_PART, PART_NUM
+from sliceload.functions.names import PART_NUM
 from sliceload.operators.buckets import check_slice_count
-from sliceload.operators.slicing import SlicePlan, plan_from_record
+from sliceload.operators.slicing import SlicePlan, partitions_of, plan_from_record
 from sliceload.plans.copy import Mode, Transfer, loaded_slices
 from sliceload.plans.splits import Split
+from sliceload.plans.staging import staged_once
 from sliceload.sinks.audit import REQUEST, SUCCESS, AuditLog, Run, SliceOutcome
-from sliceload.sinks.target import Target, partition_counts
+from sliceload.sinks.target import Stage, Target, in_partitions, partition_counts
 from sliceload.sources.links import Link, Source
 
 
@@ -62,32 +65,43 @@ class RestartableCopy:
         if not request.get("restartable"):
             raise UnknownRun(f"the audit log knows no restartable run {run_id}")
         source, target = link.open(request["source"]), Target(audit.spark, request["target"])
-        transfer = Transfer(source, target, request["predicate"], request["columns"])
+        transfer = Transfer.as_requested(source, target, request)
         run = audit.run(source.name, target.name, run_id)
         return cls(run, transfer, plan_from_record(request["plan"]))
 
     def unfinished(self) -> list[int]:
-        """The slices, the default partition among them, that no attempt has recorded."""
+        """The slices, and the default partition if any, that no attempt has recorded."""
         recorded = self.run.slices().where(f"status = '{SUCCESS}'").select(PART_NUM).collect()
-        return sorted({DEFAULT_PART, *self.plan.planned} - {row.part_num for row in recorded})
+        return sorted({*partitions_of(self.plan)} - {row.part_num for row in recorded})
 
-    def write(self, part_nums: Collection[int]) -> list[SliceOutcome]:
-        """Stage these slices in one pass over their part of the source, and swap them in."""
+    def write(self, part_nums: Collection[int], stage: Stage | None = None) -> list[SliceOutcome]:
+        """Swap these slices in, from the given stage or from one pass over their source rows."""
         target = self.transfer.target
-        stage = target.stage(self.transfer.target_rows(self.plan, part_nums))
+        stage = stage or target.stage(self._rows(part_nums))
         target.swap_in(stage, part_nums)
-        return loaded_slices(self.plan, part_nums, partition_counts(stage.rows))
+        counts = partition_counts(stage.rows.where(in_partitions(part_nums)))
+        return loaded_slices(self.plan, part_nums, counts)
 
-    def load(self, part_nums: Collection[int]) -> None:
+    def load(self, part_nums: Collection[int], stage: Stage | None = None) -> None:
         """Write these slices and record them as finished."""
         if self.run.recall(f"attempt-{self.attempt}") is None:
             self.run.note(f"attempt-{self.attempt}")
         with self.run.recording_errors(attempt=self.attempt):
-            outcomes = self.write(part_nums)
+            outcomes = self.write(part_nums, stage)
         self.run.record(outcomes, self.attempt)
 
     def finish(self, slices_per_step: int = 16) -> None:
-        """Load all unfinished slices. A failure loses the work of one step at most."""
-        waiting = self.unfinished()
+        """Load all unfinished slices. A failure loses the work of one step at most.
+
+        Slices that cannot be read apart would cost a full scan per step. They are staged together
+        in a first step, and all later steps and attempts only swap.
+        """
+        waiting, stage = self.unfinished(), None
+        if waiting and not self.transfer.source.reads_slices_apart(self.plan):
+            with self.run.recording_errors(attempt=self.attempt):
+                stage = staged_once(self.run, self.transfer.target, lambda: self._rows(waiting))
         for first in range(0, len(waiting), slices_per_step):
-            self.load(waiting[first : first + slices_per_step])
+            self.load(waiting[first : first + slices_per_step], stage)
+
+    def _rows(self, part_nums: Collection[int]) -> DataFrame:
+        return self.transfer.arranged(self.transfer.target_rows(self.plan, part_nums), self.plan)

@@ -7,13 +7,13 @@ A split turns a source and a slice count into a plan. Most describe the source a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, IntegralType, StringType
 
-from sliceload.functions.hashing import content_hash_sql
 from sliceload.functions.numbers import bucket_of
 from sliceload.functions.sql import quoted
 from sliceload.operators.buckets import running_weight
@@ -27,9 +27,6 @@ from sliceload.storage import materialize
 
 Split = Callable[[Source, int], SlicePlan]
 
-# No plan has more slices than this, which bounds the plan, its audit rows and its partitions.
-MAX_SLICES = 10_000
-
 _DAY = "CAST({0} AS DATE)"
 
 
@@ -41,7 +38,8 @@ def by_extents(extents: DataFrame, address: Sequence[str] = ("file_no", "block_n
         units = segment_extents(extents.where("blocks > 0"), source.name)
         order = _unit_key(address)
         units = units.select(*TABLE, *ADDRESS, "blocks").toDF(*TABLE, *order, UNIT_WEIGHT)
-        return _cut(running_weight(units, order, UNIT_WEIGHT, TABLE), address, n)
+        weighed = running_weight(units, order, UNIT_WEIGHT, TABLE)
+        return replace(_cut(weighed, address, n), has_default=False)
 
     return plan
 
@@ -61,7 +59,7 @@ def by_days(column: str) -> Split:
 
 def by_prefix(column: str, length: int = 3) -> Split:
     """Cut a text column between the values of its first ``length`` code points."""
-    return _by_units(column, f"SUBSTRING({{0}}, 1, {length})")
+    return scattered(_by_units(column, f"SUBSTRING({{0}}, 1, {length})"))
 
 
 def by_quantiles(column: str) -> Split:
@@ -73,7 +71,6 @@ def by_quantiles(column: str) -> Split:
 
     def plan(source: Source, n: int) -> RangePlan:
         find_fields(source.rows.schema, [column], "source")
-        n = min(n, MAX_SLICES)
         estimated = approximate_cuts(source.rows, column, n, accuracy=max(2_000, 20 * n))
         cuts = sorted(estimated.select("cut_no", "n_rows", *as_text(["cut_key"])).collect())
         total = cuts[0].n_rows if cuts else source.rows.select(F.count(quoted(column))).first()[0]
@@ -133,12 +130,11 @@ def by_skewed_key(column: str, time_column: str, heavy: list[str] | None = None)
         key = [column, time_column]
         return _cut(_weighed(source, units, key), key, n)
 
-    return plan
+    return scattered(plan)
 
 
 def heavy_keys(rows: DataFrame, column: str, n: int) -> list[str]:
     """As text, the fewer than ``n`` keys that each hold over ``1/n`` of the rows with a key."""
-    n = min(n, MAX_SLICES)
     counts = rows.where(f"isnotnull({quoted(column)})").groupBy(quoted(column)).count()
     largest = (
         counts.toDF("key", "n")
@@ -158,8 +154,7 @@ def by_hash(*columns: str) -> Split:
 
     def plan(source: Source, n: int) -> ComputedPlan:
         fields = find_fields(source.rows.schema, columns or source.rows.columns, "source")
-        n = min(n, MAX_SLICES)
-        return ComputedPlan(f"pmod({content_hash_sql(fields)}, {n}) + 1", n)
+        return source.hash_plan(fields, n)
 
     return plan
 
@@ -169,6 +164,14 @@ def month_plan(column: str) -> ComputedPlan:
     return ComputedPlan(f"coalesce(month({quoted(column)}), 0)", 12)
 
 
+def scattered(split: Split) -> Split:
+    """Declare that the source is not stored in the order of the split's key.
+
+    That is assumed of text, skewed keys and hashes. Ids, times and addresses usually rise.
+    """
+    return lambda source, n: replace(split(source, n), scattered=True)
+
+
 def as_planned(plan: SlicePlan) -> Split:
     """Reuse a plan that already exists."""
     return lambda source, n: plan
@@ -199,7 +202,6 @@ def _cut(units: DataFrame, key: Sequence[str], n: int) -> RangePlan:
     A slice starts at each unit whose bucket differs from that of the unit before. Only those are
     collected. Without units there is one empty slice.
     """
-    n = min(n, MAX_SLICES)
     before = f"cum - {UNIT_WEIGHT}"
     opens = F.expr(f"{before} = 0") | (bucket_of(before, "total", n) < bucket_of("cum", "total", n))
     first_units = units.where(opens).select(F.expr(before), "total", *as_text(_unit_key(key)))

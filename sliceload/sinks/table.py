@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from functools import cached_property
 from itertools import dropwhile, takewhile
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from sliceload.errors import BadColumns, BadTarget
 from sliceload.functions.sql import quoted, sql_text
-from sliceload.storage import Files, unique_token
+from sliceload.sinks.stages import StageFolders
+from sliceload.storage import Files
 
 COMPRESSION = "zstd"
 
@@ -28,7 +29,7 @@ _STAGES = ".stages/"
 
 
 class StoredTable:
-    """An existing Parquet table. Always read it by name: its folders change."""
+    """An existing external Parquet table. Always read it by name: its folders change."""
 
     # The partition column as "name type", or nothing for a table without partitions.
     partitioning = ""
@@ -43,12 +44,15 @@ class StoredTable:
         if details.get("Provider", "").lower() != "parquet" or partitioning != self.partitioning:
             wanted = f"partitioned by {self.partitioning}" if self.partitioning else "unpartitioned"
             raise BadTarget(f"{name} must be a Parquet table, {wanted}")
+        if details.get("Type") != "EXTERNAL":
+            raise BadTarget(f"{name} is managed, so dropping a partition would delete its files")
 
         # The table's first location, wherever it points now.
         location = details["Location"].rstrip("/")
         home, stages, token = location.rpartition(_STAGES)
         self._home = home if stages and "/" not in token else location
         self._files = Files(spark, self._home)
+        self.stages = StageFolders(self._files, self._home + _STAGES)
 
     @classmethod
     def create(
@@ -84,6 +88,16 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self.spark.table(self._sql_name)
 
+    def is_read_by(self, rows: DataFrame) -> bool:
+        """Whether the rows depend on this table, through any view or subquery, by name or path."""
+        plan = rows._jdf.queryExecution().analyzed()
+        return any(
+            f"{path}/".startswith((f"{self._home}/", self.stages.folder))
+            for query in (plan, *scala_items(plan.subqueriesAll()))
+            for leaf in scala_items(query.collectLeaves())
+            for path in _scanned_paths(leaf)
+        )
+
     @cached_property
     def schema(self) -> StructType:
         """The table's columns; required ones are not nullable."""
@@ -112,9 +126,11 @@ class StoredTable:
             del self.schema
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        self._aligned(rows).write.insertInto(self._sql_name, overwrite)
-        # In a stream the rows belong to another session, which refreshes only its own cache.
-        self.spark.catalog.refreshTable(self._sql_name)
+        try:
+            self._aligned(rows).write.insertInto(self._sql_name, overwrite)
+        finally:
+            # Spark refreshes neither after a failure nor, in a stream, in the caller's session.
+            self.spark.catalog.refreshTable(self._sql_name)
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
@@ -134,12 +150,6 @@ class StoredTable:
         _, details = self._describe(partition)
         return details["Location"]
 
-    def _fresh_stage_folder(self) -> str:
-        return self._home + _STAGES + unique_token()
-
-    def _stage_folders(self) -> list[str]:
-        return [self._home + _STAGES + name for name in self._files.names(self._home + _STAGES)]
-
     def _aligned(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The rows in the table's column order. Files of other types would make it unreadable."""
         aligned = rows.selectExpr(*map(quoted, (*self.schema.names, *extra)))
@@ -154,14 +164,33 @@ class PublishedTable(StoredTable):
 
     def publish(self, rows: DataFrame) -> None:
         """Make the rows, which may derive from the table, its content. On failure it is kept."""
-        folder = self._fresh_stage_folder()
+        folder = self.stages.new()
         self._aligned(rows).write.parquet(folder, compression=COMPRESSION)
         self._alter(f"SET LOCATION {sql_text(folder)}")
 
+    def publish_once(self, rows: DataFrame) -> None:
+        """Publish the rows, unless anything was ever published."""
+        if self._location().rstrip("/") == self._home:
+            self.publish(rows)
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier contents and of failed writes. The library never deletes them."""
         live = self._location()
-        return [folder for folder in self._stage_folders() if folder != live]
+        return [folder for folder in self.stages.all() if folder != live]
+
+
+def scala_items(sequence: Any) -> list[Any]:
+    indexed = sequence.toIndexedSeq()
+    return [indexed.apply(i) for i in range(indexed.size())]
+
+
+def _scanned_paths(leaf: Any) -> list[str]:
+    """The folders or files that a leaf of an analysed plan names, if it reads files at all."""
+    if leaf.nodeName() != "LogicalRelation":
+        return []
+    if leaf.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return []
+    return [path.toString() for path in scala_items(leaf.relation().location().rootPaths())]
 
 
 def _sql_name(name: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from sliceload.functions.names import PART_NUM
 from sliceload.functions.sql import sql_text
-from sliceload.sinks.table import COMPRESSION, StoredTable
+from sliceload.sinks.table import COMPRESSION, StoredTable, scala_items
 from sliceload.storage import Files
 
 Part = int | None
@@ -60,6 +60,16 @@ class Target(StoredTable):
         listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect()
         return {_parsed_part(name) for (name,) in listed}
 
+    def locations(self) -> dict[Part, str]:
+        """The folder of every partition, from one call to the catalog."""
+        state = self.spark._jsparkSession.sessionState()
+        table = state.sqlParser().parseTableIdentifier(self._sql_name)
+        listed = state.catalog().listPartitions(table, self.spark._jvm.scala.Option.empty())
+        return {
+            _part_of(entry.spec().head()._2()): self._files.qualified(entry.location())
+            for entry in scala_items(listed)
+        }
+
     def full_refresh(self, rows: DataFrame) -> None:
         """Empty the table and insert the rows. If the insert fails, the old rows may be gone."""
         _, details = self._describe()
@@ -72,12 +82,20 @@ class Target(StoredTable):
 
     def stage(self, rows: DataFrame, *extra: str, rows_per_file: int | None = None) -> Stage:
         """Write rows out of sight. ``extra`` columns are readable from the stage only."""
-        root, column = self._fresh_stage_folder(), self.partition_column
+        root, column = self.stages.new(), self.partition_column
         aligned = self._aligned(rows, *extra).withColumnRenamed(self.schema.names[-1], column)
         limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         aligned.write.options(**limits).parquet(root, partitionBy=column, compression=COMPRESSION)
         return self.open_stage(root, aligned.schema)
 
+    def stage_partition(self, rows: DataFrame, part: int) -> Stage:
+        """Stage rows that lack the partition column as one partition, keeping their order."""
+        root, column = self.stages.new(), self.partition_column
+        aligned = self._aligned(rows.withColumn(column, F.lit(part)))
+        aligned.drop(column).write.parquet(f"{root}/{column}={part}", compression=COMPRESSION)
+        self._files.write_text(f"{root}/_SUCCESS", "")
+        return self.open_stage(root, aligned.schema)
+
     def open_stage(self, root: str, schema: StructType | str) -> Stage:
         """A stage that was written earlier."""
         folders = {_parsed_part(name): f"{root}/{name}" for name in self._files.names(root)}
@@ -86,7 +104,7 @@ class Target(StoredTable):
     def swap_in(self, stage: Stage, parts: Collection[Part]) -> None:
         """Replace these partitions by the stage's rows for them, if any, each in one step."""
         folders = {p: stage.folders.get(p) or self._empty_folder(stage, p) for p in parts}
-        for part in folders.keys() & self.partitions():
+        for part in self._retire(folders):
             self._alter(f"{self._spec(part)} SET LOCATION {sql_text(folders.pop(part))}")
         if folders:
             new = (f"{self._spec(part)} LOCATION {sql_text(at)}" for part, at in folders.items())
@@ -94,7 +112,7 @@ class Target(StoredTable):
 
     def exchange(self, stage: Stage, part: Part) -> Stage:
         """Swap one partition in and return a stage of what it held, which undoes the swap."""
-        root = self._fresh_stage_folder()
+        root = self.stages.new()
         if part in self.partitions():
             folder = self._location(self._spec(part))
             rows = self.spark.read.schema(self.schema[:-1]).parquet(folder)
@@ -112,13 +130,17 @@ class Target(StoredTable):
         partition would find its old files in place and bring them back.
         """
         self.swap_in(stage, stage.folders)
-        if unused := self.partitions() - stage.folders.keys():
-            self._alter(f"DROP {', '.join(map(self._spec, unused))}")
+        self.drop(self.partitions() - stage.folders.keys())
         self._alter(f"SET LOCATION {sql_text(stage.root)}")
 
+    def drop(self, parts: Collection[Part]) -> None:
+        """Take these partitions out of the table. Their files stay."""
+        if parts and (present := self._retire(parts)):
+            self._alter(f"DROP {', '.join(map(self._spec, present))}")
+
     def clear(self) -> None:
         """Drop all partitions."""
-        root = self._fresh_stage_folder()
+        root = self.stages.new()
         self._files.make_folder(root)
         self.replace_all(Stage(self.read().where("false"), root, {}))
 
@@ -148,13 +170,19 @@ class Target(StoredTable):
     def unused_folders(self) -> list[str]:
         """Partition folders that the table does not point to: replaced data and unused stages.
 
-        The library never deletes them, since running queries and rollbacks may still need them.
+        No load deletes them, since running queries and rollbacks may still need them.
         """
-        live = {self._location(self._spec(part)) for part in self.partitions()}
-        roots = [self._home, *self._stage_folders()]
+        live = set(self.locations().values())
+        roots = [self._home, *self.stages.all()]
         found = (f"{root}/{name}" for root in roots for name in self._files.names(root))
         return [folder for folder in found if folder not in live]
 
+    def _retire(self, parts: Collection[Part]) -> list[Part]:
+        """Record that these partitions are about to lose their content; return those that exist."""
+        outgoing = {part: folder for part, folder in self.locations().items() if part in parts}
+        self.stages.record_replaced(outgoing)
+        return list(outgoing)
+
     def _spec(self, part: Part) -> str:
         return f"PARTITION ({self.partition_column} = {'NULL' if part is None else int(part)})"
 
@@ -171,5 +199,8 @@ class ListPartitionedTable(StoredTable):
 
 
 def _parsed_part(folder_name: str) -> Part:
-    value = folder_name.partition("=")[2]
-    return None if value == _NULL_PARTITION else int(value)
+    return _part_of(folder_name.partition("=")[2])
+
+
+def _part_of(value: str | None) -> Part:
+    return None if value in (None, _NULL_PARTITION) else int(value)

@@ -3,22 +3,33 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass, replace
+from typing import Protocol, Self
 
+from pyspark import errors
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from sliceload.errors import BadSource
+from sliceload.errors import BadFilter, BadSource
+from sliceload.functions.hashing import content_hash_sql
 from sliceload.functions.sql import quoted
-from sliceload.operators.shaping import find_fields
-from sliceload.operators.slicing import SlicePlan
+from sliceload.operators.shaping import find_fields, row_filter
+from sliceload.operators.slicing import ComputedPlan, SlicePlan
 from sliceload.sources.tables import read_table
 
 UNIT_WEIGHT = "_weight"
 
+_EVALUATION_ERRORS = (
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.DateTimeException,
+    errors.IllegalArgumentException,
+    errors.SparkRuntimeException,
+    errors.SparkUpgradeException,
+)
 _QUALIFIED_NAME = re.compile(r"[A-Za-z0-9_]+\.[A-Za-z0-9_]+")
 
 
@@ -29,10 +40,12 @@ def is_qualified_name(name: str | None) -> bool:
 
 @dataclass(frozen=True)
 class Source:
-    """A named table to copy from."""
+    """A named table to copy from, and the filters that ``where`` has applied to it."""
 
     name: str
     rows: DataFrame
+    _: KW_ONLY
+    native_filters: tuple[str, ...] = ()
 
     def units(self, column: str, unit_start: str) -> DataFrame:
         """Count the rows per unit of a column, reading only that column.
@@ -44,9 +57,44 @@ class Source:
         present = self.rows.where(f"isnotnull({quoted(column)})")
         return present.groupBy(start).agg(F.count("*").alias(UNIT_WEIGHT))
 
-    def scan(self, plan: SlicePlan, part_nums: Collection[int] | None = None) -> DataFrame:
-        """The rows of all slices, or of some. Files split by size, so one scan serves them all."""
-        return self.rows if part_nums is None else plan.restrict(self.rows, part_nums)
+    def hash_plan(self, fields: Sequence[StructField], n: int) -> ComputedPlan:
+        """A plan that deals the rows into ``n`` slices by a hash of these fields."""
+        slice_of = f"pmod({content_hash_sql(fields)}, {n}) + 1"
+        return ComputedPlan(slice_of, n, has_default=False, scattered=True)
+
+    def sliced(
+        self, plan: SlicePlan, part_nums: Collection[int] | None, predicate: str | None
+    ) -> DataFrame:
+        """The rows of all slices, or of some, that satisfy the predicate, with their ``part_num``.
+
+        Files split by size, so one scan serves all slices.
+        """
+        rows = self.rows if part_nums is None else plan.restrict(self.rows, part_nums)
+        return plan.assign(row_filter(rows, predicate))
+
+    def reads_slices_apart(self, plan: SlicePlan) -> bool:
+        """Whether a task gets the rows of few slices, so that a slice is cheap to read alone."""
+        return not plan.scattered
+
+    def where(self, native_filter: str | None) -> Source:
+        """The rows chosen by a filter in the source's own dialect, which here is Spark SQL."""
+        return replace(self, rows=row_filter(self.rows, native_filter))._noting(native_filter)
+
+    def count(self, predicate: str | None = None) -> int:
+        """The rows that satisfy a predicate, counted apart from any slices."""
+        return row_filter(self.rows, predicate).count()
+
+    def check_filter(self, predicate: str | None) -> None:
+        """Evaluate a predicate on all rows, reading only its columns; refuse it if it raises."""
+        try:
+            if (predicate or "").strip():
+                self.count(predicate)
+        except _EVALUATION_ERRORS as error:
+            raise BadFilter(f"{predicate!r} cannot be evaluated: {error}") from error
+
+    def _noting(self, native_filter: str | None) -> Self:
+        added = (native_filter,) if (native_filter or "").strip() else ()
+        return replace(self, native_filters=(*self.native_filters, *added))
 
 
 class Link(Protocol):

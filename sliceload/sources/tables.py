@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_READING = """
+    reading_id bigint, account_id bigint, meter_code string, read_at timestamp_ntz,
+    channel string, quantity bigint, charge decimal(12,2), dial_text string, note string,
+    flags array<string>, device struct<model: string, firmware: int>"""
+_ADDRESS = "file_no bigint, block_no bigint, slot_no int"
+
 SCHEMAS = {
-    "meter_readings": """
-        reading_id bigint, account_id bigint, meter_code string, read_at timestamp_ntz,
-        channel string, quantity bigint, charge decimal(12,2), dial_text string, note string,
-        flags array<string>, device struct<model: string, firmware: int>,
-        file_no bigint, block_no bigint, slot_no int""",
+    "meter_readings": f"{_READING}, {_ADDRESS}",
+    "reading_changes": f"""
+        change_id bigint, commit_no bigint, committed_at timestamp_ntz, change_type string,
+        {_ADDRESS}, {_READING}""",
     "readings_copy": """
         charge decimal(12,2), reading_id bigint, row_id string, note string, account_id bigint,
         read_at timestamp_ntz, quantity bigint, part_num int""",
@@ -33,6 +38,8 @@ SCHEMAS = {
     "load_audit": """
         event_id bigint, run_id bigint, part_num int, status string, logged_at timestamp_ntz,
         n_rows bigint, error_text string""",
+    "error_reports": """
+        report_id bigint, run_id bigint, reported_at timestamp_ntz, error_text string""",
     "verify_log": "line_id bigint, session_id bigint, log_name string, message string",
     "param_store": "name string, value string, description string",
     "param_calls": """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The folders that this process named and made. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 def unique_token() -> str:
     """Text that is safe in table names and paths and is never handed out twice."""
@@ -71,6 +75,20 @@ class Files:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def modified_at(self, path: str) -> datetime:
+        millis = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
+    def new_name(self, prefix: str) -> str:
+        """A path that nothing has used, and that this process may therefore remove again."""
+        _OWN_FOLDERS.add(path := prefix + unique_token())
+        return path
+
+    def remove_own(self, folder: str) -> bool:
+        """Remove a folder if its parent is a ``new_name`` of this process, and tell if it did."""
+        own = folder.rpartition("/")[0] in _OWN_FOLDERS
+        return own and self._system.delete(self._path(folder), True)
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

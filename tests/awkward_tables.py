@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from sliceload.sources.tables import SCHEMAS, table_path
 
 OTHER_SCHEMAS = {
-    "customer": "c_custkey bigint, c_mktsegment string",
-    "orders": "o_orderkey bigint, o_totalprice double",
+    "customer": "c_custkey bigint, c_mktsegment string, c_nationkey int",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
     "lineitem": "l_orderkey bigint, l_quantity double, l_returnflag string",
     "part": "p_partkey bigint, p_name string",
     "supplier": "s_suppkey bigint, s_name string",
@@ -110,6 +110,19 @@ def _damaged_copy(dice, readings):
     return rows
 
 
+def _changes(dice, readings):
+    addresses = [row[-3:] for row in readings[:40]] + [(99, block, 0) for block in range(20)]
+    kinds = ["INSERT", "UPDATE", "DELETE", "delete"]
+    return dice.repeating(
+        [
+            (change_id, dice.choice([None, -1, 1, 2, 2**40]), None, dice.choice(kinds))
+            + dice.skewed(addresses)
+            + dice.choice(readings)[:-3]
+            for change_id in range(200)
+        ]
+    )
+
+
 def _catalog(dice):
     kinds = [(None, "TABLE"), ("P1", "TABLE PARTITION"), ("P2", "TABLE PARTITION"), (None, "INDEX")]
     extents = [
@@ -231,8 +244,11 @@ def _all_rows(dice):
         **_catalog(dice),
         **_history(dice),
         **_params(dice),
-        "customer": [(key, dice.choice([None, "HOUSEHOLD", "household"])) for key in keys[:30]],
-        "orders": [(key, None) for key in keys],
+        "customer": [
+            (key, dice.choice([None, "HOUSEHOLD", "household"]), key % 9 or None)
+            for key in keys[:30]
+        ],
+        "orders": [(key, key % 240 or None, TIMES[key % len(TIMES)]) for key in keys],
         "lineitem": [
             (dice.skewed(keys), dice.choice([None, 45.0, 46.0, float("nan")]), dice.choice("Rr"))
             for _ in range(300)
@@ -243,6 +259,7 @@ def _all_rows(dice):
             (key, dice.skewed(["en", "EN", None]), dice.choice([None, 0, -1, 1, 50, 9000]))
             for key in keys
         ],
+        "reading_changes": _changes(dice, readings),
     }
 
 

@@ -65,6 +65,18 @@ def failing(rows, column, condition):
     return rows.withColumn(column, F.expr(value))
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them are ever read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 @contextmanager
 def configured(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

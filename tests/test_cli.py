@@ -30,7 +30,7 @@ def test_copy_and_then_reload_one_slice(run, target, capsys):
 
 
 def test_repeating_a_restartable_copy_loads_nothing_more(run, target, capsys):
-    for loaded in (3, 0):
+    for loaded in (2, 0):
         assert run("restartable-copy", "--run-id", "night", "--slices", "2") == 0
         assert f"finished, {loaded} slices loaded" in capsys.readouterr().out
         assert bag(target.read().select("id")) == bag(zip(range(256)))
@@ -44,6 +44,26 @@ def test_status_lists_the_runs_of_an_audit_log(workspace, run, capsys):
     assert "COMPLETED" in capsys.readouterr().out
 
 
+def test_status_lists_every_run_unless_told_otherwise(workspace, capsys):
+    for _ in range(25):
+        workspace.audit.run("S.T", "T.T").note("request", planned={1: 5})
+    for options, listed in (([], 25), (["--latest", "3"], 3)):
+        assert main(["status", workspace.audit.folder, *options]) == 0
+        assert capsys.readouterr().out.count("RUNNING") == listed
+
+
+def test_a_slice_is_reloaded_with_the_bounds_and_filter_of_its_run(run, target, capsys):
+    named = ["--run-id", "night"]
+    run("copy", *named, "--slices", "2", "--key", "id", "--source-filter", "id % 99 = 0")
+    target.drop([1])
+    assert run("load-slice", *named, "--part-num", "1") == 0
+    assert bag(target.read()) == bag([(0, 1), (99, 2), (198, 2)])
+    assert run("load-slice", "--run-id", "other", "--part-num", "1") == 2
+    assert main(["folders", target.name]) == 0
+    states = [line.split()[0] for line in capsys.readouterr().out.splitlines()[-3:]]
+    assert sorted(states) == ["KEPT", "LIVE", "LIVE"]
+
+
 def test_verify_prints_each_trial(run, capsys):
     assert run("verify", "--trials", "2", "--slices", "2", "--key", "id", "--quantiles") == 0
     assert capsys.readouterr().out.splitlines()[-1] == "Test#:02 -> Source:256 Target:256"

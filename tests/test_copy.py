@@ -9,6 +9,7 @@ import pytest
 from sliceload import (
     CatalogLink,
     Mode,
+    RestartableCopy,
     Source,
     TableCopy,
     Target,
@@ -19,7 +20,11 @@ from sliceload import (
     verify_copy,
 )
 from sliceload.errors import BadColumns, BadFilter, BadSlices, BadTarget, CopyFailed
+from sliceload.monitoring.own_history import history_of
+from sliceload.monitoring.runs import run_status
+from sliceload.plans.configured import ConfiguredCopies
 from sliceload.plans.copy import Transfer
+from sliceload.sources.tables import SCHEMAS
 from sliceload.storage import materialize
 from tests.support import bag, failing, frame, plan_text
 
@@ -95,6 +100,83 @@ def test_a_table_is_not_copied_onto_itself(spark, workspace, target):
     assert bag(target.read()) == bag(OLD)
 
 
+@pytest.mark.parametrize(
+    "view",
+    [
+        "SELECT id, qty FROM {name} WHERE id > 0",
+        "SELECT id, 1 AS qty FROM range(100) WHERE id IN (SELECT id FROM {name})",
+        "SELECT * FROM parquet.`{folder}`",
+    ],
+)
+def test_a_source_that_depends_on_the_target_is_refused(spark, workspace, target, view):
+    query = view.format(name=target.name, folder=target.locations()[1])
+    spark.sql(f"CREATE TEMP VIEW {workspace.prefix} AS {query}")
+    source = CatalogLink(spark).open(workspace.prefix)
+    with pytest.raises(BadTarget, match="depend on it"):
+        RestartableCopy.start(source, target, 2, BY_ID, audit=workspace.audit)
+    assert bag(target.read()) == bag(OLD)
+
+
+@pytest.mark.parametrize("predicate", ["qty > 'abc'", "tag > 5", "1 / (qty - 5) > 0"])
+def test_a_configured_filter_that_raises_is_refused(spark, workspace, source, target, predicate):
+    source.rows.createTempView(workspace.prefix)
+    job = (1, workspace.prefix, "A.B", 2, None, predicate, None)
+    jobs = frame(spark, [job], SCHEMAS["copy_jobs"])
+    copies = ConfiguredCopies(CatalogLink(spark), lambda *_: target, BY_ID, ["id"], workspace.audit)
+    assert copies.run(jobs).first().status == "BAD_FILTER"
+    assert bag(target.read()) == bag(OLD)
+
+
+@pytest.mark.parametrize("split", [BY_ID, splits.by_hash()])
+def test_the_requested_slice_count_is_honoured(spark, split):
+    assert len(split(Source("S.T", spark.range(50_000)), 50_000).planned) == 50_000
+
+
+@pytest.mark.parametrize(
+    "split", [None, splits.by_prefix("code", 1), splits.by_skewed_key("account", "day")]
+)
+def test_the_files_of_a_scattered_copy_follow_its_size_not_its_input(spark, workspace, split):
+    columns = "STRING(id % 9) AS code", "id % 7 AS account", "date_from_unix_date(INT(id)) AS day"
+    rows = spark.range(2000, numPartitions=40).selectExpr(*columns)
+    target = workspace.target(rows.schema)
+    assert copy_table(Source("S.T", rows), target, 3, split, audit=workspace.audit).n_rows == 2000
+    assert len(target.read().inputFiles()) == 3
+
+
+def test_an_error_fails_only_its_slice_and_a_hand_load_completes_the_run(workspace, source, target):
+    broken = Source(source.name, failing(source.rows, "qty", "id = 3"))
+    options = {"audit": workspace.audit, "run_id": "night"}
+    with pytest.raises(CopyFailed, match="1 slices failed"):
+        copy_table(broken, target, 7, BY_ID, predicate="qty > 1", **options)
+    assert bag(target.read().select("id")) == bag(zip([1, 2, 4, 5, 5, 8]))
+    (failure,) = workspace.audit.slices().where("status = 'ERROR'").collect()
+    assert (failure.part_num, "made to fail" in failure.error_text) == (3, True)
+    assert bag(run_status(*history_of(workspace.audit))) == bag([("night", 6, 5, 1, 6, "FAILED")])
+
+    for _ in range(2):
+        load_slice(source, target, 3, **options)
+    assert run_status(*history_of(workspace.audit)).first() == ("night", 6, 6, 0, 7, "COMPLETED")
+    assert target.read().count() == 7
+
+
+def test_an_exchange_that_stopped_between_swaps_finishes_from_its_stage(
+    spark, workspace, source, target
+):
+    class StopsAfterOneSwap(Target):
+        def swap_in(self, stage, parts):
+            super().swap_in(stage, [1])
+            raise OSError("made to fail")
+
+    options = {"audit": workspace.audit, "mode": Mode.EXCHANGE, "run_id": "night"}
+    with pytest.raises(OSError, match="made to fail"):
+        copy_table(source, StopsAfterOneSwap(spark, target.name), 2, BY_ID, **options)
+    unreadable = Source(source.name, failing(source.rows, "id", "true"))
+    assert copy_table(unreadable, target, 2, BY_ID, **options).status == "COMPLETED"
+    assert bag(target.read().select("id", "qty")) == bag(row[::2] for row in SOURCE)
+    with pytest.raises(ValueError, match="already ended"):
+        copy_table(source, target, 2, BY_ID, **options)
+
+
 def test_failed_staging_leaves_the_target_intact_and_is_audited(workspace, source, target):
     broken = Source(source.name, failing(source.rows, "qty", "id = 8"))
     with pytest.raises(Exception, match="made to fail"):

@@ -9,6 +9,7 @@ from statistics import fmean, median
 import pytest
 
 from sliceload.jobs import copying, forecasting, history, params, planning, reconciling
+from sliceload.jobs.copying_sql import SLICES_BY_READABLE_DIALS
 from sliceload.jobs.history_sql import ATTEMPTS
 from sliceload.jobs.readings_sql import BILLABLE
 from sliceload.jobs.reconciling_sql import DAILY_CONTENT_MATCHES
@@ -220,3 +221,10 @@ def test_models_score_every_slice_whatever_the_history(spark, request, tables):
     risks = _scores(forecasting.slice_failure_model, spark, folder).values()
     assert all(0 < value < math.inf for value in seconds)
     assert all(0 <= value <= 1 for value in risks)
+
+
+def test_only_the_slices_with_an_unreadable_dial_fail(spark, data_dir):
+    report = copying.copy_isolate_errors(spark, data_dir)
+    assert_matches_sql(report.drop("error_text"), data_dir, SLICES_BY_READABLE_DIALS)
+    for row in report.collect():
+        assert ("unreadable dial" in (row.error_text or "")) == (row.status == "ERROR")

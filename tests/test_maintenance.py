@@ -105,6 +105,21 @@ def test_a_merge_records_its_changes_and_keeps_the_target_if_it_fails(spark, wor
     assert workspace.audit.recall("r", "changes") == {"inserted": 1, "updated": 2, "deleted": 1}
 
 
+def test_a_merge_rewrites_only_changed_partitions_and_a_second_one_none(spark, workspace):
+    old = [(1, JAN, 1), (2, FEB, 1), (2, JAN, None), (3, JAN, 3), (None, JAN, 4)]
+    source = Source("S.T", frame(spark, [(1, JAN), (2, FEB)], COLUMNS))
+    target = loaded(workspace, old)
+    before = target.locations()
+    merged = maintenance.sync_by_key(source, target, "id", ["at"], audit=workspace.audit)
+    kept = [(*row, "KEPT") for row in (old[0], old[1], old[4])]
+    assert bag(merged) == bag([*kept, (2, FEB, None, "UPDATED")])
+    after = target.locations()
+    assert {part for part in before if before[part] != after[part]} == {None, 3}
+    again = maintenance.sync_by_key(source, target, "id", ["at"], audit=workspace.audit)
+    assert bag(again) == bag([*kept, (2, FEB, None, "KEPT")])
+    assert target.locations() == after
+
+
 @pytest.fixture
 def fragmented(spark, workspace):
     rows = spark.range(120, numPartitions=6)

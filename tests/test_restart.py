@@ -3,10 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sliceload import AuditLog, CatalogLink, DeliveryLink, RestartableCopy, splits
+from sliceload import (
+    AuditLog,
+    CatalogLink,
+    DeliveryLink,
+    RestartableCopy,
+    Source,
+    load_slice,
+    splits,
+)
 from sliceload.errors import BadSource, UnknownRun
+from sliceload.monitoring.own_history import history_of
+from sliceload.monitoring.runs import restart_worklist, run_status
 from sliceload.storage import Files
-from tests.support import bag, frame
+from tests.support import bag, counting_reads, frame
 
 BY_ID = splits.by_blocks("id", 10)
 
@@ -45,6 +55,30 @@ def test_a_restart_loads_only_what_was_not_recorded(spark, workspace):
         RestartableCopy.resume(link, workspace.audit, "unknown")
 
 
+def test_a_stopped_run_is_running_until_its_last_slice_is_loaded_by_hand(spark, workspace):
+    rows = spark.range(1600).selectExpr("id div 200 AS file_no", "id % 200 AS block_no")
+    source, target, audit = Source("S.T", rows), workspace.target(rows.schema), workspace.audit
+    copy = RestartableCopy.start(source, target, 16, splits.by_values(*rows.columns), audit=audit)
+    copy.load(copy.unfinished()[:16])
+    assert run_status(*history_of(audit)).first()[1:] == (17, 16, 0, 1500, "RUNNING")
+    (missing,) = restart_worklist(*history_of(audit)).collect()
+    assert (missing.part_num, *missing[-5:]) == (16, "NOT_STARTED", 7, 100, None, None)
+
+    load_slice(source, target, 16, audit=audit, run_id=missing.run_id)
+    assert run_status(*history_of(audit)).first()[1:] == (17, 17, 0, 1600, "COMPLETED")
+    assert copy.unfinished() == []
+    assert bag(target.read().drop("part_num")) == bag(rows)
+
+
+def test_a_restartable_copy_by_hash_reads_its_source_once(spark, workspace):
+    rows, reads = counting_reads(spark.range(300))
+    source, target = Source("S.T", rows), workspace.target("id bigint")
+    copy = RestartableCopy.start(source, target, 6, splits.by_hash(), audit=workspace.audit)
+    copy.finish(slices_per_step=2)
+    assert reads.value == 300
+    assert bag(target.read().select("id")) == bag(zip(range(300)))
+
+
 def test_all_slices_show_a_changing_source_as_of_one_commit(spark, workspace):
     def commit(name, changes):
         rows = frame(spark, changes, "id bigint, balance int, is_deleted boolean")

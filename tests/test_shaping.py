@@ -1,10 +1,13 @@
 """Filtering rows and fitting them to a target."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql.types import StructType
 
 from sliceload.errors import BadColumns, BadFilter
 from sliceload.operators.shaping import (
+    Projection,
     list_partition,
     ordered_listagg,
     project_to_target,
@@ -54,6 +57,22 @@ def test_text_fills_the_whole_range_of_a_bigint(spark):
     assert bag(fitted) == bag([(-(2**63), None), (2**63 - 1, None), (None, "N")])
 
 
+def test_text_fills_the_whole_range_of_an_int_unless_its_digits_are_limited(spark):
+    numbers = ["2147483647", "-2147483648", "0" * 30 + "7", "2147483648"]
+    texts, target = frame(spark, zip(numbers), "n string"), StructType.fromDDL("n int")
+    fitted = project_to_target(texts, target).collect()
+    assert [row.n for row in fitted] == [2**31 - 1, -(2**31), 7, None]
+    assert bag(Projection(texts, target, text_digits=9).converted(texts)) == bag([(None, "N")] * 4)
+
+
+@pytest.mark.parametrize(("kind", "number"), [("decimal(6,2)", Decimal), ("double", float)])
+def test_fractions_are_rounded_and_never_cut_off(spark, kind, number):
+    numbers = map(number, ["12.75", "-0.99", "-2.5", "0.49", "127.5"])
+    values = frame(spark, zip(numbers), f"n {kind}")
+    fitted = project_to_target(values, StructType.fromDDL("n tinyint"))
+    assert bag(fitted) == bag([(13, None), (-1, None), (-3, None), (0, None), (None, "N")])
+
+
 @pytest.mark.parametrize(
     ("target", "columns"),
     [

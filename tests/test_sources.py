@@ -1,21 +1,37 @@
 """Databases and text extracts. The database is an embedded one inside the test's own JVM."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 
-from sliceload import CatalogLink, FolderLink, JdbcLink, copy_table, splits
-from sliceload.errors import BadColumns, BadSource
+from sliceload import (
+    NO_KEY,
+    CatalogLink,
+    Dialect,
+    FolderLink,
+    JdbcLink,
+    RestartableCopy,
+    copy_table,
+    load_slice,
+    splits,
+    verify_copy,
+)
+from sliceload.errors import BadColumns, BadFilter, BadSource
 from sliceload.operators.slicing import ComputedPlan
 from sliceload.plans.copy import Transfer
 from sliceload.plans.quarantine import load_extract
 from sliceload.sources.delimited import BROKEN_RECORD, read_extract, write_extract
 from tests.awkward_tables import TEXTS
-from tests.support import bag, frame, plan_text
+from tests.support import bag, frame, largest_task_share, plan_text
 
 START = datetime(2025, 6, 1, 0, 30, 0, 1)
 STORED = [(i - 100, START + timedelta(hours=i), i % 3) for i in range(192)] + [(None, None, 1)]
 
+# The database ignores trailing spaces and sorts the last two the other way round than Spark.
+WORDS = [None, "", " ", "a", "a ", "a\t", "A", "it's", "b\\", "{d}", "z", "\uffff", "😀"]
+NOTES = [(first, second) for first in WORDS for second in WORDS]
+
 
 @pytest.fixture(scope="module")
 def link(spark):
@@ -25,9 +41,17 @@ def link(spark):
     for statement in (
         "CREATE TABLE SHOP.SALES (ID BIGINT, SOLD_AT TIMESTAMP, QTY INT, NOTE VARCHAR(9))",
         f"INSERT INTO SHOP.SALES (ID, SOLD_AT, QTY) VALUES {values}, (NULL, NULL, 1)",
+        "CREATE TABLE SHOP.NOTES (A VARCHAR(9), B VARCHAR(9))",
+        """CREATE FUNCTION HASHED(T VARCHAR(99)) RETURNS INT LANGUAGE JAVA PARAMETER STYLE JAVA
+           EXTERNAL NAME 'org.apache.commons.codec.digest.MurmurHash2.hash32(java.lang.String)'""",
     ):
         connection.createStatement().execute(statement)
-    yield JdbcLink(spark, url)
+    insert = connection.prepareStatement("INSERT INTO SHOP.NOTES VALUES (?, ?)")
+    for first, second in NOTES:
+        insert.setString(1, first)
+        insert.setString(2, second)
+        insert.execute()
+    yield JdbcLink(spark, url, dialect=Dialect(text_hash="HASHED({0})"))
     connection.close()
 
 
@@ -61,11 +85,63 @@ def test_each_slice_is_its_own_query_for_just_the_wanted_rows_and_columns(worksp
     assert {row.part_num for row in transfer.target_rows(plan, [0, 3]).collect()} == {0, 3}
 
 
-@pytest.mark.parametrize("split", [splits.by_prefix("note"), splits.by_hash()])
-def test_a_database_table_is_only_split_on_numbers_and_times(workspace, link, split):
+@pytest.mark.parametrize("split", [None, splits.by_prefix("a", 2), splits.by_values("a", "b")])
+def test_a_table_of_texts_is_copied_whole_however_the_database_compares(workspace, link, split):
+    target = workspace.target("a string, b string")
+    result = copy_table(link.open("SHOP.NOTES"), target, 12, split, audit=workspace.audit)
+    assert bag(target.read().drop("part_num")) == bag(NOTES)
+    # Ranges are planned in Spark's order, so they are less even than hashes in this database.
+    assert max(outcome.n_rows for outcome in result.outcomes) < len(NOTES) / (3 if split else 6)
+
+
+def test_a_composite_key_of_numbers_and_times_is_cut_as_planned(workspace, link):
+    source, split = link.open("SHOP.SALES"), splits.by_values("qty", "sold_at")
+    result = copy_table(source, workspace.target("id bigint"), 4, split, audit=workspace.audit)
+    assert [(o.n_rows, o.planned_weight) for o in result.outcomes] == [(48, 48)] * 3 + [(49, 49)]
+
+
+def test_without_a_hash_function_only_integers_are_hashed(workspace, link):
+    plain = replace(link, dialect=Dialect())
     target = workspace.target("id bigint")
-    with pytest.raises(BadColumns):
-        copy_table(link.open("SHOP.SALES"), target, 4, split, audit=workspace.audit)
+    assert copy_table(plain.open("SHOP.SALES"), target, 4, audit=workspace.audit).n_rows == 193
+    with pytest.raises(BadColumns, match="text_hash"):
+        splits.by_hash()(plain.open("SHOP.NOTES"), 4)
+
+
+@pytest.mark.parametrize(("table", "key", "bound"), [("SALES", "qty", [1]), ("NOTES", "a", NO_KEY)])
+def test_one_key_is_fetched_over_several_sessions(workspace, link, table, key, bound):
+    source = replace(link, sessions=4).open(f"SHOP.{table}", session_column="session_no")
+    assert source.rows.where("session_no <> spark_partition_id() + 1").isEmpty()
+    assert largest_task_share(source.rows) < 0.4
+    target = workspace.target("session_no int")
+    loaded = load_slice(source, target, 1, [key], bound, bound, audit=workspace.audit)
+    assert loaded.n_rows == (65 if table == "SALES" else len(WORDS))
+    assert len(bag(target.read())) >= 3
+
+
+def test_a_filter_in_the_database_dialect_is_checked_first_and_kept_for_restarts(workspace, link):
+    source, target = link.open("SHOP.SALES"), workspace.target("id bigint")
+    for rejected in ("qty <=> 1", "1 / QTY > 0"):
+        with pytest.raises(BadFilter):
+            source.where(rejected)
+    wanted = source.where("ID IN (SELECT LOCATE('s', A) FROM SHOP.NOTES) OR ID = -100 -- early")
+    assert wanted.count() == 3
+    split = splits.by_blocks("id", 4)
+    copy = RestartableCopy.start(wanted, target, 2, split, audit=workspace.audit)
+    RestartableCopy.resume(link, workspace.audit, copy.run.run_id).finish()
+    assert bag(target.read()) == bag([(-100, 1), (0, 2), (4, 2)])
+
+
+def test_verification_catches_a_gap_between_slices(workspace, link):
+    class LeavesAGap(Dialect):
+        def range_conditions(self, plan, key):
+            sound = super().range_conditions(plan, key)
+            return {n: condition.replace(">=", ">") for n, condition in sound.items()}
+
+    source = replace(link, dialect=LeavesAGap()).open("SHOP.SALES")
+    target, split = workspace.target("id bigint"), splits.by_blocks("id", 4)
+    (trial,) = verify_copy(source, target, 4, split, audit=workspace.audit).collect()
+    assert trial[:4] == (1, 193, 190, False)
 
 
 @pytest.mark.parametrize("name", [None, "SHOP.SAELS", "SHOP.SALES WHERE 1=0"])

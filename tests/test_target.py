@@ -1,16 +1,15 @@
 """Staging, swapping and appending partitions."""
 
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
-from sliceload import Target
+from sliceload import Target, clean_up
 from sliceload.errors import BadColumns, BadTarget
-from sliceload.sinks.sharded import ShardedTable, Shards
 from sliceload.storage import Files
-from tests.support import bag, configured, frame, plan_text
+from tests.support import bag, configured, failing, frame
 
 SCHEMA = "id bigint, part_num int"
 OLD = [(1, 1), (2, 2), (3, None), (4, -1)]
@@ -81,16 +80,45 @@ def test_append_once_survives_a_stop_between_two_files(spark, workspace, target,
         assert bag(target.read()) == bag([*OLD, (10, 1), (11, 7)])
 
 
-def test_a_sharded_change_keeps_what_lies_outside_its_region(spark, workspace):
-    schema = "id bigint, version int"
-    shards = workspace.table(Shards, "keyed", f"{schema}, shard int")
-    table = ShardedTable(shards, F.expr("INT(id % 2)"), clustered_by="id")
-    table.append(frame(spark, [(i, 5) for i in range(8)], schema))
-    region = table.keep_latest(frame(spark, [(2, 9), (4, 1)], schema), ["id"], ["version"])
-    assert bag(table.read(region)) == bag([(2, 9), (4, 5)])
-    assert "GreaterThanOrEqual(id,2)" in plan_text(table.read(region))
-    assert bag(table.read()) == bag((i, 9 if i == 2 else 5) for i in range(8))
-    assert len(shards.unused_folders()) == 1
+def test_the_table_is_readable_after_a_failed_overwrite(spark, target):
+    assert bag(target.read()) == bag(OLD)
+    rows = spark.range(3).selectExpr("id", "1 AS part_num")
+    with pytest.raises(Exception, match="made to fail"):
+        target.full_refresh(failing(rows, "id", "id = 2"))
+    assert set(bag(target.read())) <= set(OLD)
+
+
+def test_a_managed_table_is_refused_and_keeps_its_rows(spark, workspace):
+    frame(spark, OLD, SCHEMA).write.saveAsTable(workspace.prefix, partitionBy="part_num")
+    with pytest.raises(BadTarget, match="managed"):
+        Target(spark, workspace.prefix)
+    assert bag(spark.table(workspace.prefix)) == bag(OLD)
+
+
+def test_cleanup_spares_live_replaced_pending_and_foreign_content(spark, workspace, target):
+    def staged(new_id):
+        return target.stage(frame(spark, [(new_id, 1)], SCHEMA))
+
+    first_load = target.locations()[1]
+    old, replaced, live, abandoned, pending = map(staged, range(10, 15))
+    for stage in (old, replaced, live):
+        target.swap_in(stage, [1])
+    target.stages.abandon(abandoned.root)
+    foreign = target.stages.folder + "of_another_process"
+    frame(spark, [(15, 1)], SCHEMA).write.parquet(foreign, partitionBy="part_num")
+    target.stages.abandon(foreign)
+    neighbour = workspace.target_holding(frame(spark, OLD, SCHEMA), "target2")
+
+    states = clean_up(Target(spark, target.name))
+    folders = [stage.folders[1] for stage in (old, replaced, live, abandoned, pending)]
+    folders += [first_load, f"{foreign}/part_num=1"]
+    expected = ["REMOVED", "KEPT", "LIVE", "REMOVED", "PENDING", "REMOVABLE", "REMOVABLE"]
+    assert [states[folder] for folder in folders] == expected
+    assert [Path(urlparse(f).path).exists() for f in folders] == [s != "REMOVED" for s in expected]
+    assert "REMOVED" not in clean_up(target).values()
+    assert clean_up(target, abandoned_after=timedelta(0))[pending.folders[1]] == "REMOVED"
+    assert bag(target.read()) == bag([(12, 1), *OLD[1:]])
+    assert bag(neighbour.read()) == bag(OLD)
 
 
 def test_rows_of_another_type_are_refused_before_they_are_written(spark, target):

@@ -51,7 +51,7 @@ def counter_names(runs: DataFrame) -> DataFrame:
         standard_names(runs)
         .where("isnotnull(source_table)")
         .selectExpr("*", "explode(array('COMPLETED', 'ERROR')) AS counter")
-        .selectExpr("*", "concat(source_table, '@', db_link, ':', counter) AS name")
+        .withColumn("name", F.expr("concat(source_table, '@', db_link, ':', counter)"))
     )
 
 

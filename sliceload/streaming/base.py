@@ -2,29 +2,25 @@
 
 Spark runs a batch again if it stops before the batch is committed. Every job therefore applies a
 batch in a way that can be repeated, even after it was half applied. No job sets a watermark, since
-an event must count however late it is. What has to be remembered for that lies in tables, of
-which a batch reads only the region that it touches.
+an event must count however late it is. What has to be remembered for that lies in layered
+tables. A batch recomputes only the keys that it holds, and writes only their rows.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sliceload.sinks.sharded import SHARD, Region, ShardedTable, Shards
+from sliceload.plans.cleanup import FolderState, clean_up
+from sliceload.sinks.layered import LAYER, LayeredTable, Layers, Merge, TouchedKeys
 from sliceload.storage import Files
 from sliceload.workspace import Workspace
 
-DEFAULT_SHARDS = 64
-_RUNS_PER_SHARD = 4_096
-_BATCHES_BETWEEN_TIDYING = 100
+_NEIGHBOURING_RUNS = 4_096
 
 
 def file_stream(
@@ -35,14 +31,9 @@ def file_stream(
     return reader.parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep rows that the block reads several times. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
+def touched_runs(batch: DataFrame) -> TouchedKeys:
+    """Run ids rise with time, so the runs that are active together lie in a few short spans."""
+    return TouchedKeys(batch, "run_id", f"run_id div {_NEIGHBOURING_RUNS}")
 
 
 class StreamJob(ABC):
@@ -80,42 +71,27 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
-class ShardedStreamJob(StreamJob):
-    """A job that merges batches into sharded tables. The shard count is fixed by its first run."""
+class LayeredStreamJob(StreamJob):
+    """A job that adds each batch to layered tables."""
 
-    def __init__(self, workspace: Workspace, n_shards: int):
+    def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.n_shards = n_shards
+        self.tables: list[LayeredTable] = []
         files, marker = Files(workspace.spark, workspace.folder), workspace.path("layout.txt")
-        layout = f"{type(self).__name__} with {n_shards} shards"
+        kind = type(self).__name__
         if not files.exists(marker):
-            files.write_text(marker, layout)
-        elif (owner := files.read_text(marker)) != layout:
-            raise ValueError(f"{workspace.folder} belongs to a {owner}, not to a {layout}")
-
-    @staticmethod
-    def _remember(log: ShardedTable, events: DataFrame, batch_id: int) -> Region:
-        """Append events to a log in which repeats do no harm, and return the region they hit."""
-        region = log.region_of(events)
-        log.append(events)
-        if (batch_id + 1) % _BATCHES_BETWEEN_TIDYING == 0:
-            log.tidy(region.shards)
-        return region
-
-    def _by_run(self, name: str, schema: str) -> ShardedTable:
-        """Run ids rise with time, so runs that are active together mostly share a shard."""
-        return self._sharded(name, schema, f"run_id div {_RUNS_PER_SHARD}", "run_id")
-
-    def _by_hour(self, name: str, schema: str) -> ShardedTable:
-        """Events come up to a week late, so a batch mostly touches two shards."""
-        return self._sharded(name, schema, "unix_date(DATE(hour_start)) div 7", "hour_start")
-
-    def _by_name(self, name: str, schema: str) -> ShardedTable:
-        """Names do not cluster, so a batch with many of them rewrites the whole table."""
-        return self._sharded(name, schema, "xxhash64(upper(name))")
-
-    def _sharded(
-        self, name: str, schema: str, locality: str, clustered_by: str | None = None
-    ) -> ShardedTable:
-        table = self.workspace.table(Shards, name, f"{schema}, {SHARD} int")
-        return ShardedTable(table, F.expr(f"INT(pmod({locality}, {self.n_shards}))"), clustered_by)
+            files.write_text(marker, kind)
+        elif (owner := files.read_text(marker)) != kind:
+            raise ValueError(f"{workspace.folder} belongs to a {owner}, not to a {kind}")
+
+    def remove_superseded(self) -> dict[str, FolderState]:
+        """``clean_up`` the layers that were merged into others. Call it when no old query runs."""
+        reports = (clean_up(each.table, keep_replaced=False) for each in self.tables)
+        return {folder: state for report in reports for folder, state in report.items()}
+
+    def _layered(
+        self, name: str, schema: str, merge: Merge = lambda rows: rows.distinct()
+    ) -> LayeredTable:
+        table = LayeredTable(self.workspace.table(Layers, name, f"{schema}, {LAYER} int"), merge)
+        self.tables.append(table)
+        return table

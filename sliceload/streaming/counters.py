@@ -2,8 +2,8 @@
 
 An event may come again at any later time, so every event id must be remembered. The ids are kept
 in a table rather than in streaming state, where they would burden the executors for ever. Copies
-of an event fall into the same region of that table. A batch therefore recounts just its own
-region, which also makes a repeated batch harmless.
+of an event have the same run and hour. A batch therefore recounts just its own runs or hours,
+which also makes a repeated batch harmless.
 """
 
 from __future__ import annotations
@@ -13,58 +13,61 @@ from pyspark.sql import functions as F
 
 from sliceload.functions.times import hour_start
 from sliceload.monitoring.runs import RUN_ORDER, counter_names, with_links
-from sliceload.streaming.base import DEFAULT_SHARDS, ShardedStreamJob, cached
+from sliceload.sinks.layered import TouchedKeys, latest
+from sliceload.streaming.base import LayeredStreamJob, touched_runs
 from sliceload.workspace import Workspace
 
-_EVENT = "event_id bigint, run_id bigint, status string"
+_EVENT = "run_id bigint, event_id bigint, status string"
 
 
-class SourceCounters(ShardedStreamJob):
+class SourceCounters(LayeredStreamJob):
     """Keeps the COMPLETED and ERROR counters of each source and link, for its newest run."""
 
-    def __init__(self, workspace: Workspace, runs: DataFrame, n_shards: int = DEFAULT_SHARDS):
-        super().__init__(workspace, n_shards)
+    def __init__(self, workspace: Workspace, runs: DataFrame):
+        super().__init__(workspace)
         self.runs = runs
-        self.events = self._by_run("counted_events", _EVENT)
-        self.counters = self._by_name(
-            "counters", "name string, started_at timestamp_ntz, run_id bigint, n_events bigint"
+        self.events = self._layered("counted_events", _EVENT)
+        self.counters = self._layered(
+            "counters",
+            "name string, started_at timestamp_ntz, run_id bigint, n_events bigint",
+            latest(["name"], [*RUN_ORDER, "n_events"]),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("isnotnull(part_num)").select("event_id", "run_id", "status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        region = self._remember(self.events, batch, batch_id)
+        self.events.add(batch, batch_id)
+        touched = touched_runs(batch)
         tallies = (
-            self.events.read(region)
-            .distinct()
+            self.events.read(touched)
             .groupBy("run_id")
             .agg(
                 F.expr("count_if(status = 'SUCCESS') AS n_loaded"),
                 F.expr("count_if(status = 'ERROR') AS n_failed"),
             )
         )
-        counted = counter_names(tallies.join(self.runs.where(region.span), "run_id")).selectExpr(
+        counted = counter_names(tallies.join(touched.pick(self.runs), "run_id")).selectExpr(
             "name", *RUN_ORDER, "IF(counter = 'ERROR', n_failed, n_loaded) AS n_events"
         )
-        with cached(counted):
-            self.counters.keep_latest(counted, ["name"], [*RUN_ORDER, "n_events"])
+        self.counters.add(counted, batch_id)
 
     def read(self) -> DataFrame:
         return self.counters.read().selectExpr("name", "STRING(n_events) AS value", "run_id")
 
 
-class LinkThroughput(ShardedStreamJob):
+class LinkThroughput(LayeredStreamJob):
     """Keeps the slices loaded and failed and the rows loaded per link and clock hour."""
 
-    def __init__(self, workspace: Workspace, runs: DataFrame, n_shards: int = DEFAULT_SHARDS):
-        super().__init__(workspace, n_shards)
+    def __init__(self, workspace: Workspace, runs: DataFrame):
+        super().__init__(workspace)
         self.runs = runs
-        self.events = self._by_hour("endings", f"{_EVENT}, n_rows bigint, hour_start timestamp_ntz")
-        self.hours = self._by_hour(
+        self.events = self._layered("endings", f"hour_start timestamp_ntz, {_EVENT}, n_rows bigint")
+        self.hours = self._layered(
             "link_hours",
             """db_link string, hour_start timestamp_ntz, n_loaded bigint, n_failed bigint,
-               n_rows bigint""",
+               n_rows bigint, batch_id int""",
+            latest(["db_link", "hour_start"], ["batch_id"]),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -73,10 +76,11 @@ class LinkThroughput(ShardedStreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        region = self._remember(self.events, batch, batch_id)
-        events = self.events.read(region)
+        self.events.add(batch, batch_id)
+        touched = TouchedKeys(batch, "hour_start", "DATE(hour_start)")
+        logged = touched.pick(self.events.table.read())
         hours = (
-            with_links(events.distinct(), self.runs, events, "left")
+            with_links(self.events.read(touched), self.runs, logged, "left")
             .groupBy("db_link", "hour_start")
             .agg(
                 F.expr("count_if(status = 'SUCCESS') AS n_loaded"),
@@ -84,7 +88,7 @@ class LinkThroughput(ShardedStreamJob):
                 F.expr("coalesce(sum(IF(status = 'SUCCESS', n_rows, 0)), 0) AS n_rows"),
             )
         )
-        self.hours.replace(hours, region)
+        self.hours.add(hours.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.hours.read()
+        return self.hours.read().drop("batch_id")

@@ -6,26 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceload.operators.merges import delete_by_key, merge_upsert
-from sliceload.sinks.sharded import Region
-from sliceload.streaming.base import DEFAULT_SHARDS, ShardedStreamJob
+from sliceload.sinks.table import PublishedTable
+from sliceload.streaming.base import LayeredStreamJob
 from sliceload.workspace import Workspace
 
 _CALL = "struct<called_at: timestamp_ntz, call_id: bigint, value: string>"
 
 
-class ParamMerge(ShardedStreamJob):
+class ParamMerge(LayeredStreamJob):
     """Applies SET and RESET calls as if in order of time, however they arrive.
 
-    Beside the store lie each name's latest SET and latest RESET. They decide the name's rows, and
-    the RESET stays on record so that an older SET cannot bring the name back.
+    The stored table is the initial rows, written once, overlaid with each name's latest SET and
+    latest RESET. The RESET stays on record so that an older SET cannot bring the name back.
     """
 
-    def __init__(self, workspace: Workspace, initial: DataFrame, n_shards: int = DEFAULT_SHARDS):
-        super().__init__(workspace, n_shards)
-        self.store = self._by_name("params", initial.schema.toNullable().toDDL())
-        self.latest = self._by_name("calls", f"name string, last_set {_CALL}, last_reset {_CALL}")
-        if not self.store.table.partitions():
-            self.store.replace(initial, Region(range(n_shards), F.lit(True)))
+    def __init__(self, workspace: Workspace, initial: DataFrame):
+        super().__init__(workspace)
+        self.initial = workspace.table(PublishedTable, "params", initial.schema.toNullable())
+        self.initial.publish_once(initial)
+        schema = f"name string, last_set {_CALL}, last_reset {_CALL}"
+        self.latest = self._layered("calls", schema, _latest_calls)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         call = "struct(called_at, call_id, value)"
@@ -36,16 +36,15 @@ class ParamMerge(ShardedStreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        region = self.latest.region_of(batch)
-        calls = self.latest.read(region).unionByName(batch).groupBy("name")
-        newest = (F.max(name).alias(name) for name in ("last_set", "last_reset"))
-        self.latest.replace(calls.agg(*newest), region)
+        self.latest.add(batch, batch_id)
 
-        latest = self.latest.read(region)
-        remaining = delete_by_key(self.store.read(region), latest.where("isnotnull(last_reset)"))
+    def read(self) -> DataFrame:
+        latest = self.latest.read()
+        remaining = delete_by_key(self.initial.read(), latest.where("isnotnull(last_reset)"))
         in_force = latest.where("last_set = greatest(last_set, last_reset)")
-        merged = merge_upsert(remaining, in_force.select("name", "last_set.value"))
-        self.store.replace(merged, region)
+        return merge_upsert(remaining, in_force.select("name", "last_set.value"))
 
-    def read(self) -> DataFrame:
-        return self.store.read()
+
+def _latest_calls(calls: DataFrame) -> DataFrame:
+    newest = (F.max(name).alias(name) for name in ("last_set", "last_reset"))
+    return calls.groupBy("name").agg(*newest)

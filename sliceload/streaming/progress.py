@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sliceload.monitoring.runs import SLICE
 from sliceload.monitoring.timings import EVENT_ORDER
-from sliceload.streaming.base import DEFAULT_SHARDS, ShardedStreamJob
+from sliceload.sinks.layered import latest
+from sliceload.streaming.base import LayeredStreamJob, touched_runs
 from sliceload.workspace import Workspace
 
 _STATES = """
@@ -15,34 +16,33 @@ _STATES = """
     n_rows bigint"""
 _PROGRESS = """
     run_id bigint, n_waiting bigint, n_loading bigint, n_loaded bigint, n_failed bigint,
-    n_rows bigint"""
+    n_rows bigint, batch_id int"""
 
 
-class RunProgress(ShardedStreamJob):
+class RunProgress(LayeredStreamJob):
     """Counts each run's waiting, loading, loaded and failed slices from its audit events.
 
     A slice is in the state of its latest event, so only that one is kept per slice, and repeated
     or late events need no special care.
     """
 
-    def __init__(self, workspace: Workspace, slices: DataFrame, n_shards: int = DEFAULT_SHARDS):
-        super().__init__(workspace, n_shards)
+    def __init__(self, workspace: Workspace, slices: DataFrame):
+        super().__init__(workspace)
         self.planned = slices.select(*SLICE)
-        self.states = self._by_run("slice_states", _STATES)
-        self.progress = self._by_run("run_progress", _PROGRESS)
+        self.states = self._layered("slice_states", _STATES, latest(SLICE, EVENT_ORDER))
+        self.progress = self._layered("run_progress", _PROGRESS, latest(["run_id"], ["batch_id"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("isnotnull(part_num)").select(*SLICE, *EVENT_ORDER, "status", "n_rows")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        region = self.states.keep_latest(batch, SLICE, EVENT_ORDER)
-        planned = self.planned.where(region.span & self.states.shard.isin(*region.shards))
+        self.states.add(batch, batch_id)
+        touched = touched_runs(batch)
         progress = (
-            self.states.read(region)
-            .join(planned, list(SLICE), "full")
+            self.states.read(touched)
+            .join(touched.pick(self.planned), list(SLICE), "full")
             .groupBy("run_id")
             .agg(
-                F.expr("count(status) AS n_heard"),
                 F.expr("count_if(isnull(status)) AS n_waiting"),
                 F.expr("count_if(status = 'STARTED') AS n_loading"),
                 F.expr("count_if(status = 'SUCCESS') AS n_loaded"),
@@ -50,7 +50,7 @@ class RunProgress(ShardedStreamJob):
                 F.expr("coalesce(sum(IF(status = 'SUCCESS', n_rows, 0)), 0) AS n_rows"),
             )
         )
-        self.progress.replace(progress.where("n_heard > 0"), region)
+        self.progress.add(progress.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.progress.read()
+        return self.progress.read().drop("batch_id")

@@ -9,58 +9,56 @@ from sliceload.functions.numbers import floor_div
 from sliceload.functions.times import MICROS_PER_SECOND, epoch_micros
 from sliceload.monitoring.runs import SLICE
 from sliceload.operators.skew import spread_join
-from sliceload.sinks.table import PublishedTable
-from sliceload.streaming.base import DEFAULT_SHARDS, ShardedStreamJob
+from sliceload.sinks.layered import latest
+from sliceload.streaming.base import LayeredStreamJob, touched_runs
 from sliceload.workspace import Workspace
 
 _MOMENT = "run_id bigint, part_num int, logged_at timestamp_ntz"
 _START = ("event_id", *SLICE, "logged_at")
 
 
-class StalledSlices(ShardedStreamJob):
+class StalledSlices(LayeredStreamJob):
     """Keeps the STARTED events that no SUCCESS or ERROR of their slice answered in time.
 
     Only event time counts. A start is overdue once any event was logged after its deadline, and
     its alert is withdrawn if an answer that was logged in time turns up later.
     """
 
-    def __init__(self, workspace: Workspace, minutes: int = 30, n_shards: int = DEFAULT_SHARDS):
-        super().__init__(workspace, n_shards)
+    def __init__(self, workspace: Workspace, minutes: int = 30):
+        super().__init__(workspace)
         self.minutes = minutes
-        self.events = self._by_run("slice_events", f"{_MOMENT}, status string")
-        self.clock = workspace.table(PublishedTable, "event_clock", "logged_at timestamp_ntz")
-        self.unanswered = workspace.table(
-            PublishedTable,
-            "unanswered_starts",
-            f"event_id bigint, {_MOMENT}, deadline timestamp_ntz, overdue boolean",
+        self.clock = self._layered("event_clock", "logged_at timestamp_ntz", _latest_time)
+        self.answers = self._layered("answers", _MOMENT)
+        self.waiting = self._layered(
+            "waiting_starts",
+            f"{_MOMENT}, event_id bigint, deadline timestamp_ntz, answered boolean",
+            latest(["run_id", "event_id"], ["answered"]),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_START, "status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        times = self.clock.read().unionByName(batch.select("logged_at"))
-        self.clock.publish(times.agg(F.max("logged_at").alias("logged_at")))
-
+        """Record the new starts that are unanswered, and the waiting ones that no longer are."""
+        self.clock.add(batch, batch_id)
         events = batch.where("isnotnull(part_num)")
-        region = self._remember(self.events, events, batch_id)
-        answers = self.events.read(region).where("status IN ('SUCCESS', 'ERROR')")
+        self.answers.add(events.where("status IN ('SUCCESS', 'ERROR')"), batch_id)
+        touched = touched_runs(events)
+        waiting = self.waiting.read(touched).where("NOT answered")
         starts = (
-            self.unanswered.read()
-            .select(*_START)
-            .unionByName(events.where("status = 'STARTED'").select(*_START))
-            .distinct()
+            waiting.selectExpr(*_START, "true AS was_waiting")
+            .union(events.where("status = 'STARTED'").selectExpr(*_START, "false"))
             .withColumn("deadline", F.expr(f"logged_at + INTERVAL {self.minutes} MINUTES"))
         )
-        waiting = self._without_answer(starts, answers)
-        overdue = F.col("deadline") < self.clock.read().scalar()
-        self.unanswered.publish(waiting.withColumn("overdue", overdue))
+        judged = self._with_answered(starts, self.answers.read(touched))
+        self.waiting.add(judged.where("answered = was_waiting"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.unanswered.read().where("overdue").select("event_id", *SLICE, "deadline")
+        overdue = ~F.col("answered") & (F.col("deadline") < self.clock.read().scalar())
+        return self.waiting.read().where(overdue).select("event_id", *SLICE, "deadline")
 
-    def _without_answer(self, starts: DataFrame, answers: DataFrame) -> DataFrame:
-        """The starts that none of the answers is in time for.
+    def _with_answered(self, starts: DataFrame, answers: DataFrame) -> DataFrame:
+        """Add ``answered``: whether any of the answers is in time for the start.
 
         Time is cut into periods as long as the deadline. A start is answered exactly if the last
         answer of its own period or the first of the next one is in time. So each start meets one
@@ -82,4 +80,9 @@ class StalledSlices(ShardedStreamJob):
             )
         )
         compared = spread_join(in_periods(starts), nearby, [*SLICE, "period"], "left")
-        return compared.where("(last_own >= logged_at OR first_next <= deadline) IS NOT TRUE")
+        in_time = F.expr("(last_own >= logged_at OR first_next <= deadline) IS TRUE")
+        return compared.withColumn("answered", in_time)
+
+
+def _latest_time(events: DataFrame) -> DataFrame:
+    return events.agg(F.max("logged_at").alias("logged_at"))

@@ -4,16 +4,21 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from sliceload import Workspace
 from sliceload.operators.slicing import RangePlan
+from sliceload.sinks import layered
 from sliceload.sources.tables import SCHEMAS
-from sliceload.streaming.base import file_stream
+from sliceload.storage import materialize
+from sliceload.streaming.base import file_stream, touched_runs
+from sliceload.streaming.changes import ChangeApply
 from sliceload.streaming.copy import ContinuousCopy
 from sliceload.streaming.counters import LinkThroughput, SourceCounters
 from sliceload.streaming.params import ParamMerge
 from sliceload.streaming.progress import RunProgress
 from sliceload.streaming.stalls import StalledSlices
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_text
 
 EVENTS = SCHEMAS["load_audit"]
 
@@ -55,10 +60,10 @@ def runs(spark):
     return frame(spark, rows, schema)
 
 
-def test_a_workspace_is_not_reopened_with_another_layout(workspace, runs):
-    SourceCounters(workspace, runs, n_shards=4)
-    with pytest.raises(ValueError, match="SourceCounters with 4 shards"):
-        SourceCounters(workspace, runs, n_shards=8)
+def test_a_workspace_is_not_reopened_by_another_job(workspace, runs):
+    SourceCounters(workspace, runs)
+    with pytest.raises(ValueError, match="belongs to a SourceCounters"):
+        LinkThroughput(workspace, runs)
 
 
 @pytest.mark.parametrize("kind", [RunProgress, SourceCounters, LinkThroughput, StalledSlices])
@@ -69,13 +74,64 @@ def test_a_batch_without_slice_events_changes_nothing(spark, workspace, runs, ki
     assert job.read().isEmpty()
 
 
-def test_the_event_log_is_tidied_now_and_then(spark, workspace, runs):
-    job = LinkThroughput(workspace, runs)
-    batch = job.prepare(frame(spark, [event(1, 1, 1, "SUCCESS", 0, 10)] * 3, EVENTS))
-    for batch_id in (98, 99):
-        job.apply(batch, batch_id)
-    assert job.events.read().count() == len(job.events.read().inputFiles()) == 1
-    assert bag(job.read()) == bag([("MAINLINE", at(0), 1, 0, 10)])
+def test_layers_are_merged_now_and_then_and_the_superseded_ones_can_be_removed(spark, workspace):
+    job = ParamMerge(workspace, frame(spark, [], SCHEMAS["param_store"]))
+    for batch_id in (0, 1, 8, 9, 16, 16, 64):
+        calls = [(batch_id, at(batch_id), "SET", name, str(batch_id)) for name in ("a", "A")]
+        job.apply(job.prepare(frame(spark, calls, SCHEMAS["param_calls"])), batch_id)
+    layers = job.latest.table
+    assert layers.partitions() == {16, 64}
+    assert bag(job.remove_superseded().values()) == {"LIVE": 2, "REMOVED": 7}
+    assert layers.unused_folders() == []
+    assert layers.read().count() == 2
+    assert bag(job.read()) == bag([("A", "64", None)])
+
+
+@pytest.mark.parametrize(
+    "kind", [RunProgress, SourceCounters, LinkThroughput, StalledSlices, ParamMerge]
+)
+def test_a_batch_writes_as_many_rows_after_ten_times_the_history(spark, kind):
+    def rows_written(n_runs):
+        feed = spark.range(n_runs, numPartitions=1).selectExpr(
+            *("id AS run_id", "id AS event_id", "id AS call_id", "1 AS part_num", "5L AS n_rows"),
+            "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-01-01') AS logged_at",
+            *("logged_at AS started_at", "logged_at AS called_at", "'SET' AS call_type"),
+            *("STRING(id) AS source_table", "'x' AS db_link", "STRING(id) AS name", "'' AS value"),
+            "IF(id % 2 = 0, 'STARTED', 'SUCCESS') AS status",
+        )
+        static = {StalledSlices: [], ParamMerge: [feed.select("name", "value")]}.get(kind, [feed])
+        job = kind(Workspace.fresh(spark, "test"), *static)
+        job.apply(job.prepare(feed), 0)
+        files = [name for each in job.tables for name in each.table.read().inputFiles()]
+        late = feed.where(f"run_id IN (0, 1, {n_runs - 1})").withColumn("status", F.lit("ERROR"))
+        job.apply(job.prepare(late.withColumn("event_id", F.col("event_id") + n_runs)), 1)
+        is_new = ~F.col("_metadata.file_name").isin([name.rpartition("/")[2] for name in files])
+        return sum(each.table.read().where(is_new).count() for each in job.tables)
+
+    assert 3 <= rows_written(1000) == rows_written(10_000) <= 9
+
+
+def test_scans_skip_what_lies_between_a_late_key_and_the_current_ones(spark, monkeypatch):
+    stored = materialize(spark.range(100_000).toDF("run_id"))
+    batch = frame(spark, zip([3, 7, 99_000]), "run_id bigint")
+    picked = touched_runs(batch).pick(stored)
+    assert "LessThanOrEqual(run_id,7)" in plan_text(picked)
+    assert bag(picked) == bag(batch)
+    monkeypatch.setattr(layered, "MAX_BROADCAST_KEYS", 0)
+    assert bag(touched_runs(batch).pick(stored)) == bag(batch)
+
+
+def test_an_older_change_neither_overwrites_nor_revives(spark, workspace):
+    initial = frame(spark, [(1, "a"), (2, "a"), (3, "a")], "id int, v string")
+    first, last = results(
+        workspace,
+        lambda: ChangeApply(workspace, initial, ["id"]),
+        "change_id bigint, commit_no bigint, change_type string, id int, v string",
+        [(1, 5, "UPDATE", 1, None), (2, 5, "DELETE", 2, None), (3, None, "DELETE", 3, None)],
+        [(7, 4, "UPDATE", 1, "old"), (8, 4, "INSERT", 2, "old"), (9, 4, "UPDATE", 4, "new")],
+    )
+    assert first == bag([(1, None, 5), (3, "a", None)])
+    assert last == bag([(1, None, 5), (3, "a", None), (4, "new", 4)])
 
 
 def test_rows_are_copied_and_audited_exactly_once(workspace):
@@ -137,7 +193,7 @@ def test_an_older_set_neither_overwrites_nor_revives(spark, workspace):
     then, now = at(1), at(5)
     first, last = results(
         workspace,
-        lambda: ParamMerge(workspace, initial, n_shards=4),
+        lambda: ParamMerge(workspace, initial),
         SCHEMAS["param_calls"],
         [(4, now, "SET", "A", "new"), (5, now, "RESET", "B", None), (6, now, "SET", "c", None)],
         [(1, then, "SET", "a", "old"), (2, now, "SET", "b", "old"), (3, then, "RESET", "c", None)],

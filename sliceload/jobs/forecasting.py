@@ -20,7 +20,7 @@ LATER = f"NOT {EARLIER}"
 
 
 def _stored(workspace: Workspace, model: models.LinearModel) -> models.LinearModel:
-    model.save(workspace.spark, workspace.path("model"))
+    model.save(workspace.path("model"))
     return models.LinearModel.load(workspace.spark, workspace.path("model"))
 
 
@@ -39,7 +39,7 @@ def slice_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _stored(workspace, models.fit_duration_model(timed.where(EARLIER)))
     errors = models.duration_errors(model, timed.where(EARLIER), timed.where(LATER))
     _report(workspace, "duration model", errors)
-    return described.where(LATER).select(*SLICE, model.seconds().alias("predicted_seconds"))
+    return model.with_seconds(described.where(LATER)).select(*SLICE, "predicted_seconds")
 
 
 def slice_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +49,4 @@ def slice_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = materialize(models.with_failures(models.described_slices(slices, runs), events))
     model = _stored(workspace, models.fit_failure_model(labelled.where(EARLIER)))
     _report(workspace, "failure model", models.ranking_quality(model, labelled.where(LATER)))
-    return labelled.where(LATER).select(*SLICE, model.risk().alias("risk"))
+    return model.with_risk(labelled.where(LATER)).select(*SLICE, "risk")

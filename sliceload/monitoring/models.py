@@ -1,8 +1,8 @@
 """Learn from past runs how long a slice takes and how likely it is to fail.
 
-Both models are linear in features that are known before a slice starts. A stored model is a small
-table of feature names and weights, which people can read and which scores rows as one plain
-expression, with no join.
+Both models are linear in features that are known before a slice starts. Every link seen in training
+is a sparse feature of its own; unseen ones are scored like an average link. A stored model is a
+table of feature names and weights that people can read.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sliceload.functions.names import STANDARD_PARTITIONS
-from sliceload.functions.sql import sql_text
 from sliceload.monitoring.runs import SLICE, standard_names
 from sliceload.monitoring.timings import successful_attempts
 from sliceload.operators.ordered import ordered, running_sum
@@ -38,9 +39,6 @@ _FEATURES = {
 _LINK = "link:"
 _INTERCEPT = "intercept"
 
-# The busiest links get a weight each. Rare and unseen ones are scored like an average link.
-_MAX_LINKS = 32
-
 # Sums over partitions differ in their last bits from run to run, so weights are kept this short.
 _WEIGHT_DECIMALS = 4
 
@@ -50,32 +48,45 @@ _MAX_SCORE = 30
 
 @dataclass(frozen=True)
 class LinearModel:
-    weights: Mapping[str, float]
+    """``weights`` has one row per ``feature``, with its ``weight``."""
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        rows = [{"feature": name, "weight": weight} for name, weight in self.weights.items()]
-        small_table(spark, rows, "feature string, weight double").coalesce(1).write.parquet(folder)
+    weights: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LinearModel:
-        return cls(dict(sorted(spark.read.parquet(folder).select("feature", "weight").collect())))
+    def of(cls, spark: SparkSession, weights: Mapping[str, float]) -> LinearModel:
+        rows = [{"feature": name, "weight": weight} for name, weight in weights.items()]
+        return cls(small_table(spark, rows, "feature string, weight double"))
 
-    def _score(self) -> Column:
-        terms = (f"{weight!r}D * {_feature_sql(name)}" for name, weight in self.weights.items())
-        return F.expr(f"greatest(least({' + '.join(terms)}, {_MAX_SCORE}), -{_MAX_SCORE})")
+    def save(self, folder: str) -> None:
+        self.weights.coalesce(1).write.parquet(folder)
 
-    def seconds(self) -> Column:
-        """The prediction of a duration model for rows of ``described_slices``."""
-        return F.exp(self._score())
-
-    def risk(self) -> Column:
-        """The prediction of a failure model for rows of ``described_slices``."""
-        return 1 / (1 + F.exp(-self._score()))
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LinearModel:
+        return cls(spark.read.parquet(folder))
+
+    def with_seconds(self, described: DataFrame) -> DataFrame:
+        """Add a duration model's ``predicted_seconds`` to rows of ``described_slices``."""
+        return self._scored(described).withColumn("predicted_seconds", F.exp("score")).drop("score")
+
+    def with_risk(self, described: DataFrame) -> DataFrame:
+        """Add a failure model's ``risk`` to rows of ``described_slices``."""
+        risk = F.expr("1 / (1 + exp(-score))")
+        return self._scored(described).withColumn("risk", risk).drop("score")
+
+    def _scored(self, described: DataFrame) -> DataFrame:
+        """The few plain features become one expression, and the links' weights are joined."""
+        of_link = F.col("feature").startswith(_LINK)
+        plain = sorted(self.weights.where(~of_link).collect())
+        terms = [f"{weight!r}D * {_feature_sql(name)}" for name, weight in plain]
+        links = self.weights.where(of_link).selectExpr(
+            f"substr(feature, {len(_LINK) + 1}) AS db_link", "weight AS score"
+        )
+        total = " + ".join([*terms, "coalesce(score, 0)"])
+        bounded = F.expr(f"greatest(least({total}, {_MAX_SCORE}), -{_MAX_SCORE})")
+        return spread_join(described, links, ["db_link"], "left").withColumn("score", bounded)
 
 
 def _feature_sql(name: str) -> str:
-    if name.startswith(_LINK):
-        return f"DOUBLE(db_link = {sql_text(name.removeprefix(_LINK))})"
     return "1D" if name == _INTERCEPT else f"DOUBLE({_FEATURES[name]})"
 
 
@@ -103,7 +114,7 @@ def fit_duration_model(history: DataFrame) -> LinearModel:
     """Least squares on the logarithm of the time, so that every feature acts as a factor."""
     n, least, most = history.selectExpr("count(*)", "min(label)", "max(label)").first()
     if least == most:
-        return LinearModel({_INTERCEPT: least or 0.0})
+        return LinearModel.of(history.sparkSession, {_INTERCEPT: least or 0.0})
     return _fit(LinearRegression(solver="normal", regParam=1 / n, standardization=False), history)
 
 
@@ -111,26 +122,35 @@ def fit_failure_model(history: DataFrame) -> LinearModel:
     """Logistic regression; just the smoothed failure rate if only one outcome was ever seen."""
     n, failures = history.selectExpr("count(*)", "count_if(label = 1)").first()
     if failures in (0, n):
-        return LinearModel({_INTERCEPT: math.log((failures + 1) / (n - failures + 1))})
+        log_odds = math.log((failures + 1) / (n - failures + 1))
+        return LinearModel.of(history.sparkSession, {_INTERCEPT: log_odds})
     return _fit(LogisticRegression(regParam=1 / n, standardization=False), history)
 
 
 def _fit(estimator: LinearRegression | LogisticRegression, history: DataFrame) -> LinearModel:
-    links = history.groupBy("db_link").count().orderBy(F.desc("count"), "db_link").limit(_MAX_LINKS)
-    names = [*_FEATURES, *(_LINK + row.db_link for row in links.collect())]
-    features = array_to_vector(F.expr(f"array({', '.join(map(_feature_sql, names))})"))
-    fitted = estimator.fit(history.select("label", features.alias("features")))
-    weights = zip([_INTERCEPT, *names], [fitted.intercept, *fitted.coefficients], strict=True)
-    return LinearModel({name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in weights})
+    plain = array_to_vector(F.expr(f"array({', '.join(map(_feature_sql, _FEATURES))})"))
+    # A prefix keeps an empty link name from being an empty feature name, which Spark refuses.
+    link = F.concat(F.lit(_LINK), "db_link")
+    steps = [
+        StringIndexer(inputCol="link", outputCol="link_no", handleInvalid="keep"),
+        OneHotEncoder(inputCol="link_no", outputCol="links"),
+        VectorAssembler(inputCols=["plain", "links"], outputCol="features"),
+        estimator,
+    ]
+    examples = history.select("label", plain.alias("plain"), link.alias("link"))
+    numbering, *_, fitted = Pipeline(stages=steps).fit(examples).stages
+    names = [_INTERCEPT, *_FEATURES, *numbering.labels]
+    weights = (round(float(w), _WEIGHT_DECIMALS) for w in (fitted.intercept, *fitted.coefficients))
+    return LinearModel.of(history.sparkSession, dict(zip(names, weights, strict=True)))
 
 
 def duration_errors(model: LinearModel, history: DataFrame, held_out: DataFrame) -> DataFrame:
     """One row: the mean absolute log error of the model, and of always guessing the past median."""
     (median,) = history.select(F.percentile_approx("label", 0.5)).first()
     label = F.col("label")
-    return held_out.agg(
+    return model.with_seconds(held_out).agg(
         F.count("*").alias("n_attempts"),
-        F.avg(F.abs(F.log(model.seconds()) - label)).alias("model_error"),
+        F.avg(F.abs(F.log("predicted_seconds") - label)).alias("model_error"),
         F.avg(F.abs(F.lit(median).cast("double") - label)).alias("baseline_error"),
     )
 
@@ -138,9 +158,9 @@ def duration_errors(model: LinearModel, history: DataFrame, held_out: DataFrame)
 def ranking_quality(model: LinearModel, held_out: DataFrame) -> DataFrame:
     """One row with ``auc``: how often a failed slice outranks another one, ties counting half."""
     levels = materialize(
-        held_out.groupBy(model.risk().alias("risk")).agg(
-            F.sum("label").alias("failed"), F.expr("sum(1 - label) AS sound")
-        )
+        model.with_risk(held_out)
+        .groupBy("risk")
+        .agg(F.sum("label").alias("failed"), F.expr("sum(1 - label) AS sound"))
     )
     return (
         ordered(levels, ["risk"])

@@ -4,6 +4,7 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from sliceload import Source, copy_table
 from sliceload.monitoring import failures, models, runs
@@ -93,11 +94,27 @@ def test_the_reports_read_the_audit_log_of_real_copies(spark, workspace):
 
 
 def test_a_stored_model_scores_like_the_original_and_reports_its_ranking(spark, workspace):
-    model = models.LinearModel({"intercept": -1.0, "link:O'K": 2.5e-1})
-    model.save(spark, workspace.folder)
-    assert models.LinearModel.load(spark, workspace.folder) == model
+    model = models.LinearModel.of(spark, {"intercept": -1.0, "link:O'K": 2.5e-1})
+    model.save(workspace.folder)
+    assert bag(models.LinearModel.load(spark, workspace.folder).weights) == bag(model.weights)
 
     rows = [("O'K", 1.0), ("O'K", 0.0), ("OTHER", 1.0), ("OTHER", 0.0), ("OTHER", 0.0)]
     slices = frame(spark, rows, "db_link string, label double")
-    assert slices.select(model.seconds()).first()[0] == pytest.approx(math.exp(-0.75))
+    assert model.with_seconds(slices).first().predicted_seconds == pytest.approx(math.exp(-0.75))
     assert models.ranking_quality(model, slices).first() == (2, 3, pytest.approx(3.5 / 6))
+
+
+def test_the_rarest_of_many_links_gets_a_weight_of_its_own(spark):
+    history = spark.range(1, 1601).selectExpr(
+        "STRING(ceil(sqrt(id))) AS db_link",
+        "IF(id = 1, 5D, 1D) AS label",
+        *("8L AS planned_blocks", "false AS use_exchange", "'' AS filter_text", "1 AS part_num"),
+        "TIMESTAMP_NTZ '2025-01-01' AS started_at",
+    )
+    model = models.fit_duration_model(history)
+    assert model.weights.where("feature LIKE 'link:%'").count() == 40
+    asked = history.withColumn("db_link", F.expr("replace(db_link, '40', 'unseen')"))
+    seconds = dict(model.with_seconds(asked).select("db_link", "predicted_seconds").collect())
+    # One slow attempt is weak evidence, so its link's weight is shrunk, but it stands out.
+    assert seconds.pop("1") > 1.3 * max(seconds.values())
+    assert seconds["unseen"] == pytest.approx(math.e, rel=0.05)

@@ -26,8 +26,8 @@ def folded(rows: DataFrame, key: str = "name") -> DataFrame:
 
 
 def key_summary(table: DataFrame, key: str = "name", value: str = "value") -> DataFrame:
-    """Per stored key: its ``n_stored`` rows, their value if there is just one, the largest number
-    among them, and whether any holds text that is not a number."""
+    """Per stored key: its ``n_stored`` rows, their value if there is just one, and whether any
+    holds text that is not a number."""
     text = quoted(value)
     number = integer_sql(f"STRING({text})")
     return (
@@ -37,7 +37,6 @@ def key_summary(table: DataFrame, key: str = "name", value: str = "value") -> Da
         .agg(
             F.expr("count(*) AS n_stored"),
             F.expr(f"IF(count(*) = 1, first({text}), NULL) AS only_value"),
-            F.expr(f"max({number}) AS largest_number"),
             F.expr(f"count({text}) > count({number}) AS holds_text"),
         )
     )

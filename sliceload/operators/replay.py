@@ -23,22 +23,26 @@ _IS_ANCHOR = "call_type IN ('SET', 'RESET')"
 _WAS_SET = "anchor.call_type <=> 'SET'"
 
 
-def _counted_up(text: str, largest: str | None = None) -> str:
+def _counted_up(text: str, stopping: bool = False) -> str:
     """SQL for a value after ``n_adds`` ADDs.
 
-    Counting stops when the name's largest number gains a digit too many to be read as a number.
+    If ``stopping``, counting ends when the value gains a digit too many to be read as a number.
     """
     number = integer_sql(text)
-    raised = f"{number} + least(n_adds, {10**COUNTER_DIGITS} - {largest or number})"
-    return f"coalesce(IF(n_adds > 0, STRING({raised}), NULL), {text})"
+    added = f"least(n_adds, {10**COUNTER_DIGITS} - {number})" if stopping else "n_adds"
+    return f"coalesce(IF(n_adds > 0, STRING({number} + {added}), NULL), {text})"
 
 
-# The value of a name whose stored rows are gone or overwritten, or that never had any.
-_VALUE_FROM_LOG = f"IF({_WAS_SET}, {_counted_up('anchor.value')}, STRING(n_adds))"
+def _value_from_log(stopping: bool = False) -> str:
+    """SQL for the value of a name whose stored rows are gone or overwritten, or never existed."""
+    return f"IF({_WAS_SET}, {_counted_up('anchor.value', stopping)}, STRING(n_adds))"
 
 
 def replay_calls(store: DataFrame, calls: DataFrame) -> DataFrame:
-    """The store after every SET, ADD and RESET, applied once each in order of time and id."""
+    """The store after every SET, ADD and RESET, applied once each in order of time and id.
+
+    What an ADD wrote is a number for the next ADD, however long it has become.
+    """
     calls = folded(calls.where("isnotnull(name)"))
     anchors = (
         calls.where(_IS_ANCHOR)
@@ -62,8 +66,8 @@ def replay_calls(store: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
     value = f"""
-        CASE WHEN {_WAS_SET} THEN {_VALUE_FROM_LOG}
-             WHEN NOT holds_text THEN {_counted_up("value", "largest_number")} ELSE value END"""
+        CASE WHEN {_WAS_SET} THEN {_value_from_log()}
+             WHEN NOT holds_text THEN {_counted_up("value")} ELSE value END"""
     surviving = (
         with_changes(store, effects)
         .where("was_reset IS NOT TRUE")
@@ -71,12 +75,15 @@ def replay_calls(store: DataFrame, calls: DataFrame) -> DataFrame:
         .select(*store.columns)
     )
     created = effects.where(f"(was_reset OR isnull(n_stored)) AND ({_WAS_SET} OR n_adds > 0)")
-    created = created.selectExpr(f"{FOLDED} AS name", f"{_VALUE_FROM_LOG} AS value")
+    created = created.selectExpr(f"{FOLDED} AS name", f"{_value_from_log()} AS value")
     return surviving.unionByName(created, allowMissingColumns=True)
 
 
 def reads_as_of(store: DataFrame, calls: DataFrame) -> DataFrame:
-    """What each GET saw at its place in the log: ``n_matches`` rows, and the value if just one."""
+    """What each GET saw at its place in the log: ``n_matches`` rows, and the value if just one.
+
+    Each ADD is taken to have read the stored text afresh, so a counter stops at 19 digits.
+    """
     relevant = calls.where("isnotnull(name) OR call_type = 'GET'")
     log = materialize(folded(relevant).select(FOLDED, *CALL_ORDER, "call_type", "value").distinct())
     anchor = f"IF({_IS_ANCHOR}, struct(called_at, call_id, call_type, value, adds), NULL)"
@@ -96,6 +103,7 @@ def reads_as_of(store: DataFrame, calls: DataFrame) -> DataFrame:
     n_matches = f"greatest(n_surviving, INT({_WAS_SET} OR n_adds > 0))"
     value = f"""
         CASE WHEN {n_matches} <> 1 THEN NULL
-             WHEN n_surviving = 1 AND isnull(anchor) THEN {_counted_up("only_value")}
-             ELSE {_VALUE_FROM_LOG} END"""
+             WHEN n_surviving = 1 AND isnull(anchor) THEN
+                 {_counted_up("only_value", stopping=True)}
+             ELSE {_value_from_log(stopping=True)} END"""
     return seen.selectExpr("call_id", f"{n_matches} AS n_matches", f"{value} AS value")

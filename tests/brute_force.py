@@ -35,8 +35,21 @@ def greedy_slices(weights, capacity):
     return [number for number, members in enumerate(slices, start=1) for _ in members]
 
 
+class _Sum(str):
+    """Text that an ADD wrote."""
+
+
 def replay(store, calls):
-    """Apply the calls one at a time. Returns the final store and what each GET saw."""
+    """Returns the final store, and what each GET sees if counters stop at 19 digits."""
+    return _replay(store, calls, _Sum)[0], _replay(store, calls, str)[1]
+
+
+def _is_number(text):
+    return isinstance(text, _Sum) or re.fullmatch(" *[+-]?[0-9]{1,18} *", text)
+
+
+def _replay(store, calls, written):
+    """Apply the calls one at a time."""
     rows = [list(row) for row in store]
     reads = []
     for call_id, _, kind, name, value in sorted(set(calls), key=lambda call: (call[1], call[0])):
@@ -53,9 +66,9 @@ def replay(store, calls):
         elif kind == "SET":
             for row in matches:
                 row[1] = value
-        elif kind == "ADD" and all(re.fullmatch(" *[+-]?[0-9]{1,18} *", row[1]) for row in filled):
+        elif kind == "ADD" and all(_is_number(row[1]) for row in filled):
             for row in filled:
-                row[1] = str(int(row[1]) + 1)
+                row[1] = written(int(row[1]) + 1)
     return rows, reads
 
 

@@ -66,13 +66,14 @@ def test_delete_removes_all_spellings(spark, store):
     assert bag(merges.delete_by_key(store, names(spark, "Dup", "none", None))) == bag(STORED[:2])
 
 
-def test_counting_stops_for_all_rows_once_one_outgrows_a_number(spark):
+def test_a_replay_counts_on_past_eighteen_digits_where_reads_see_a_stop(spark):
     stored = [("n", "9" * 17 + "8", None), ("N", "5", None), ("m", "9" * 18, None)]
     kinds = ["ADD"] * 8 + ["GET"] * 2
     log = [(i, datetime(2025, 1, 1), kind, "nm"[i % 2], None) for i, kind in enumerate(kinds)]
     tables = frame(spark, stored, SCHEMAS["param_store"]), frame(spark, log, SCHEMAS["param_calls"])
     final, reads = brute_force.replay(stored, log)
-    assert [row[1] for row in final] == [str(10**18), "7", str(10**18)]
+    assert [row[1] for row in final] == [str(10**18 + 2), "9", str(10**18 + 3)]
+    assert reads[-1] == (9, 1, str(10**18))
     assert bag(replay.replay_calls(*tables)) == bag(final)
     assert bag(replay.reads_as_of(*tables)) == bag(reads)
 

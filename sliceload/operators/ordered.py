@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sliceload.functions.sql import quoted
 from sliceload.operators.search import Cut, as_text, locate
-from sliceload.operators.skew import Skew, key_hash_sql, lane_sql, measure_skew
+from sliceload.operators.skew import Skew, key_hash_sql, lane_sql, sample_rate, skew_of_sample
 
 ZONE = "_zone"
 
@@ -153,12 +153,11 @@ def ordered(
     """
     group = F.expr(key_hash_sql(by))
     sampled = rows if sample_from is None else sample_from
-    skew = measure_skew(sampled, by)
+    key = ["_group", *order_by]
+    skew, sample = _hot_groups(sampled.withColumn("_group", group), key)
     if not skew.lanes:
         return Ordered(rows.withColumn(ZONE, F.lit(0)), tuple(by), tuple(order_by), skew)
 
-    key = ["_group", *order_by]
-    sample = _sorted_sample(sampled.withColumn("_group", group), key, skew)
     cuts = list(dict.fromkeys(sample[_SAMPLES_PER_ZONE::_SAMPLES_PER_ZONE]))
     zoned = locate(rows.withColumn("_group", group), key, cuts, ZONE, on_cut="_tied")
     tie_lanes = max(Counter(sample).values(), default=0) // _SAMPLES_PER_ZONE
@@ -172,17 +171,24 @@ def ordered(
     return Ordered(zoned.withColumns(_parsed(layout)), tuple(by), tuple(order_by), skew)
 
 
-def _sorted_sample(rows: DataFrame, key: Sequence[str], skew: Skew) -> list[Cut]:
-    """A fixed number of keys for each lane that the hot groups fill."""
-    sample = (
-        rows.where(skew.is_hot("_group"))
-        .select(*map(quoted, key))
-        .sample(min(1.0, _SAMPLES_PER_ZONE / skew.lane_rows), _SEED)
-        .orderBy(*(F.asc_nulls_last(quoted(name)) for name in key))
-        .limit(2 * _SAMPLES_PER_ZONE * sum(skew.lanes.values()))
-        .select(*as_text(key))
-    )
-    return [tuple(row) for row in sample.collect()]
+def _hot_groups(rows: DataFrame, key: Sequence[str]) -> tuple[Skew, list[Cut]]:
+    """The hot groups, and a fixed number of sorted keys per lane that they fill, from one scan."""
+    rate = sample_rate(rows.sparkSession)
+    drawn = rows.select(*map(quoted, key)).sample(rate, _SEED).persist()
+    try:
+        skew = skew_of_sample(drawn.select("_group"))
+        if not skew.lanes:
+            return skew, []
+        sample = (
+            drawn.where(skew.is_hot("_group"))
+            .sample(min(1.0, _SAMPLES_PER_ZONE / skew.lane_rows / rate), -_SEED)
+            .orderBy(*(F.asc_nulls_last(quoted(name)) for name in key))
+            .limit(2 * _SAMPLES_PER_ZONE * sum(skew.lanes.values()))
+            .select(*as_text(key))
+        )
+        return skew, [tuple(row) for row in sample.collect()]
+    finally:
+        drawn.unpersist()
 
 
 def _over(aggregate: str, partition: Sequence[str], order: Sequence[str], frame: _Frame) -> str:

@@ -114,17 +114,21 @@ def _chain(summaries: pa.Table) -> pa.Table:
 def _number_slices(
     weight: str, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack a task's zones, which arrive sorted, in constant memory."""
+    """Pack a task's zones, which arrive sorted, in constant memory and one step per slice."""
     slices = room = 0
     for batch in batches:
-        numbers = []
         needed = batch.select(["_position", "_slices", "_room", weight])
-        columns = (column.to_numpy().tolist() for column in needed.columns)
-        for position, slices_before, room_before, size in zip(*columns, strict=True):
-            if position == 1:
-                slices, room = slices_before, room_before
-            if size > room:
-                slices, room = slices + 1, capacity
-            room -= size
-            numbers.append(slices)
-        yield batch.append_column(PART_NUM, pa.array(numbers, pa.int32()))
+        position, slices_before, room_before, size = (c.to_numpy() for c in needed.columns)
+        before = np.concatenate([[0], np.cumsum(size)])
+        numbers, unit = np.empty(len(batch), np.int32), 0
+        for zone_end in [*np.flatnonzero(position == 1), len(batch)]:
+            while unit < zone_end:
+                if position[unit] == 1:
+                    slices, room = slices_before[unit], room_before[unit]
+                if size[unit] > room:
+                    slices, room = slices + 1, capacity
+                fitting = before.searchsorted(before[unit] + room, side="right") - 1
+                end = min(max(fitting, unit + 1), zone_end)
+                numbers[unit:end] = slices
+                room, unit = room - (before[end] - before[unit]), end
+        yield batch.append_column(PART_NUM, pa.array(numbers))

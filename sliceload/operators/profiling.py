@@ -15,6 +15,9 @@ from sliceload.operators.search import as_text
 # Distinct counts keep 2^14 registers: 8 kilobytes, for a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# The sketches of all input tasks are first merged in this many tasks, and only then in one.
+_MERGE_LANES = 256
+
 
 def extent_profile(rows: DataFrame, key: str, width: int, **weights: Column) -> DataFrame:
     """One row per occupied block of ``width`` key values, and one for the null key.
@@ -49,16 +52,23 @@ def approximate_cuts(rows: DataFrame, key: str, n: int, accuracy: int = 2_000) -
 def key_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, exact row and null counts and an estimate of its distinct values."""
 
-    def statistics(name: str) -> Column:
+    def in_lane(name: str) -> Column:
         column = quoted(name)
         sketch = f"hll_sketch_agg(IF(isnull({column}), NULL, xxhash64({column})), {_REGISTER_BITS})"
+        return F.expr(f"struct(count_if(isnull({column})) AS nulls, {sketch} AS sketch) {column}")
+
+    def overall(name: str) -> Column:
+        lanes = F.col(quoted(name))
         return F.struct(
-            F.expr(f"count_if(isnull({column})) AS null_rows"),
-            F.expr(f"hll_sketch_estimate({sketch}) AS distinct_values"),
+            F.coalesce(F.sum(lanes["nulls"]), F.lit(0)).alias("null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(lanes["sketch"])).alias("distinct_values"),
         ).alias(name)
 
     return (
-        rows.agg(F.count("*").alias("_n_rows"), *map(statistics, columns))
+        rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("_lane")
+        .agg(F.count("*").alias("_n_rows"), *map(in_lane, columns))
+        .agg(F.expr("coalesce(sum(_n_rows), 0) AS _n_rows"), *map(overall, columns))
         .unpivot("_n_rows", None, "column_name", "found")
         .selectExpr("column_name", "_n_rows AS n_rows", "found.*")
     )

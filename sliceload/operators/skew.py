@@ -78,13 +78,25 @@ def lane_count(spark: SparkSession) -> int:
 
 def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     """Find the keys that fill more than one lane, in one pass over the key columns."""
-    spark = rows.sparkSession
-    least = int(spark.conf.get(MIN_LANE_ROWS_SETTING, str(DEFAULT_MIN_LANE_ROWS)))
-    rate = min(1.0, _SAMPLES_PER_LANE / least)
-    lanes = lane_count(spark)
+    hashes = rows.selectExpr(f"{key_hash_sql(keys)} AS key_hash")
+    return skew_of_sample(hashes.sample(sample_rate(rows.sparkSession), _SEED))
+
+
+def sample_rate(spark: SparkSession) -> float:
+    """The share of rows that shows every key which could fill a lane."""
+    return min(1.0, _SAMPLES_PER_LANE / _min_lane_rows(spark))
+
+
+def _min_lane_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_LANE_ROWS_SETTING, str(DEFAULT_MIN_LANE_ROWS)))
+
+
+def skew_of_sample(hashes: DataFrame) -> Skew:
+    """The skew of a table, from one column with the key hashes of a ``sample_rate`` of its rows."""
+    spark = hashes.sparkSession
+    least, rate, lanes = _min_lane_rows(spark), sample_rate(spark), lane_count(spark)
     largest = (
-        rows.selectExpr(f"{key_hash_sql(keys)} AS key_hash")
-        .sample(rate, _SEED)
+        hashes.toDF("key_hash")
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"))
@@ -108,14 +120,23 @@ def spread_join(
 
     The left rows of a hot key are dealt into lanes and its right rows are repeated once per
     lane. Other keys are joined as usual. Pass ``skew`` if it is cheaper to measure on an ancestor
-    of ``left``.
+    of ``left``. Nothing is measured if ``right`` is known to be small, since then no row moves.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot repeat the rows of its right side")
+    if _is_broadcast_anyway(right):
+        skew = Skew({}, math.inf)
     left, right, lane = _deal(left, right, keys, skew or measure_skew(left, keys), "_lane")
     return left.join(right, [*keys, *lane], how).drop(*lane)
 
 
+def _is_broadcast_anyway(rows: DataFrame) -> bool:
+    """Whether the optimizer's size for the rows is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    plan = rows._jdf.queryExecution()
+    return threshold >= 0 and int(plan.optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner ``spread_join`` for keys that repeat, and may be hot, on either side."""
     left_skew, right_skew = measure_skew(left, keys), measure_skew(right, keys)

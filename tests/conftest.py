@@ -33,7 +33,8 @@ def workspace(spark):
 @pytest.fixture
 def tiny_lanes(spark):
     """Treat any group of over 20 rows as hot, so that small tables take the paths of huge ones."""
-    with configured(spark, {MIN_LANE_ROWS_SETTING: "20"}):
+    settings = {MIN_LANE_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, settings):
         yield
 
 

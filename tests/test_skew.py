@@ -6,6 +6,7 @@ from bisect import bisect_right
 import pytest
 from pyspark.sql import functions as F
 
+from sliceload.operators.buckets import running_weight
 from sliceload.operators.ordered import (
     group_max,
     group_sum,
@@ -16,7 +17,7 @@ from sliceload.operators.ordered import (
 )
 from sliceload.operators.search import locate
 from sliceload.operators.skew import grid_join, lane_count, measure_skew, spread_join
-from tests.support import bag, configured, frame, largest_task_share
+from tests.support import bag, configured, counting_reads, frame, largest_task_share
 
 pytestmark = pytest.mark.usefixtures("tiny_lanes")
 
@@ -117,3 +118,16 @@ def test_locate_finds_the_rank_among_any_number_of_cuts(spark, n_cuts):
     found = locate(rows.repartition(F.col("i")), ["n", "a b"], texts, "rank", on_cut="on_cut")
     expected = [(i, bisect_right(cuts, i), i in cuts) for i in range(len(keys))]
     assert bag(found.select("i", "rank", "on_cut")) == bag(expected)
+
+
+def test_a_running_weight_reads_its_input_three_times_at_most(spark, tiny_lanes):
+    rows, reads = counting_reads(spark.range(1, 2001))
+    assert max(row.cum for row in running_weight(rows, ["id"], "id").collect()) == 1000 * 2001
+    assert reads.value <= 3 * 2000
+
+
+def test_a_join_with_a_small_table_reads_the_large_one_once(spark):
+    left, reads = counting_reads(spark.range(2000))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert spread_join(left, spark.range(10), ["id"]).count() == 10
+    assert reads.value == 2000

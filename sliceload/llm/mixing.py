@@ -22,6 +22,8 @@ Weights = Mapping[str | None, float]
 # The distributions of all sources are broadcast if together they have at most this many steps.
 MAX_BROADCAST_STEPS = 1_000_000
 
+_BYTES_PER_TASK = 512 << 20
+
 
 def repetition_rates(
     docs: DataFrame,
@@ -85,7 +87,8 @@ def mix_sources(
         key=F.struct(_source(source_col).alias("source")),
         draw=F.xxhash64(F.lit(seed), id_of(id_col), text_of(text_col)),
     )
-    if (tables.agg(F.sum(F.size("cumulative"))).first()[0] or 0) <= MAX_BROADCAST_STEPS:
+    n_steps, n_bytes = tables.agg(F.sum(F.size("cumulative")), F.sum("expected_bytes")).first()
+    if (n_steps or 0) <= MAX_BROADCAST_STEPS:
         rows = rows.join(F.broadcast(tables), "key")
     else:
         rows = spread_join(rows, tables, ["key"])
@@ -96,7 +99,7 @@ def mix_sources(
         .withColumn("place", _uniform(F.xxhash64("draw", "copy")))
     )
     # Places are uniform, so equal ranges of them are balanced without sampling the rows first.
-    n_ranges = task_count(docs.sparkSession)
+    n_ranges = max(task_count(docs.sparkSession), math.ceil((n_bytes or 0) / _BYTES_PER_TASK))
     shuffled = copies.repartitionById(n_ranges, (F.col("place") * n_ranges).cast("int"))
     row = F.col("row").withField(quoted(copy_col), F.col("copy")) if copy_col else F.col("row")
     return shuffled.sortWithinPartitions("place").select(row.alias("row")).select("row.*")
@@ -126,7 +129,7 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
         .withColumn("k", F.expr(f"explode(sequence(fewest, ceil(rate + {reach})))"))
         .withColumn("mass", F.exp(F.sum(F.expr("IF(k > fewest, ln(rate / k), 0)")).over(so_far)))
         .withColumn("p", F.sum("mass").over(so_far) / F.sum("mass").over(source))
-        .groupBy("source", "fewest")
+        .groupBy("source", "fewest", F.expr("size * rate AS expected_bytes"))
         .agg(F.sort_array(F.collect_list("p")).alias("cumulative"))
-        .select(F.struct("source").alias("key"), "fewest", "cumulative")
+        .select(F.struct("source").alias("key"), "fewest", "cumulative", "expected_bytes")
     )

@@ -105,8 +105,8 @@ def fit_toxicity(
 
     Spark draws the sample and one task trains on it; only the model reaches the calling process.
     Null ids, null or other labels, and labels without a document are ignored. An id with both
-    labels counts as toxic, and copies of a text count once. Unless both labels have an example,
-    nothing is learned and every text scores close to 0.
+    labels counts as toxic, one with several texts gives the least, and copies of a text count once.
+    Unless both labels have an example, nothing is learned and every text scores close to 0.
     """
     texts = id_and_text(docs, id_col, text_col)
     labelled = materialize(
@@ -122,12 +122,13 @@ def fit_toxicity(
         labelled.where(F.col("label") == label).orderBy("draw").limit(training.examples_per_label)
         for label in (0, 1)
     )
-    sample = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+    sample = drawn.groupBy("draw", "label").agg(F.min("text").alias("text"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"model": [train(*_examples(batches, training), training).to_bytes()]}
 
-    in_order = sample.repartition(1).sortWithinPartitions("draw", "text")
+    in_order = sample.repartition(1).sortWithinPartitions("draw")
     if fitted := map_batches(in_order, task, "model binary").collect():
         return ToxicityModel.from_bytes(fitted[0].model)
     return train(*_examples([], training), training)

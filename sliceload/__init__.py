@@ -10,6 +10,7 @@ from sliceload.session import build_session
 from sliceload.sinks.audit import AuditLog
 from sliceload.sinks.table import PublishedTable
 from sliceload.sinks.target import Target
+from sliceload.sources.changes import ChangeLogLink
 from sliceload.sources.database_sql import Dialect
 from sliceload.sources.deliveries import DeliveryLink
 from sliceload.sources.jdbc import JdbcLink
@@ -20,6 +21,7 @@ __all__ = [
     "NO_KEY",
     "AuditLog",
     "CatalogLink",
+    "ChangeLogLink",
     "DeliveryLink",
     "Dialect",
     "FolderLink",

@@ -13,6 +13,8 @@ from sliceload.jobs.readings import (
     BILLABLE,
     BLOCK_ADDRESS,
     DIAL_DIGITS,
+    READINGS,
+    ROW_ADDRESS,
     before_and_after,
     partition_report,
     readings_link,
@@ -25,8 +27,9 @@ from sliceload.plans import splits, verify
 from sliceload.plans.configured import ConfiguredCopies
 from sliceload.plans.copy import Mode, TableCopy, copy_table, copy_tables, load_slice
 from sliceload.sinks.target import Target
+from sliceload.sources.changes import ChangeLogLink
 from sliceload.sources.links import Source
-from sliceload.sources.tables import SCHEMAS, read_table
+from sliceload.sources.tables import SCHEMAS, read_table, read_tables
 from sliceload.storage import materialize, small_table
 from sliceload.workspace import Workspace
 
@@ -84,6 +87,14 @@ def table_copy_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
     return _copied(Source(source.name, keyless), 16, splits.by_hash())
 
 
+def table_copy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the readings as their change log shows them at the start of 8 January 2026."""
+    tables = read_tables(spark, data_dir, "meter_readings", "reading_changes")
+    link = ChangeLogLink(READINGS, *tables, ROW_ADDRESS)
+    plan = storage_split(spark, data_dir)(readings_source(spark, data_dir), 16)
+    return _copied(link.open(link.name_at("2026-01-08 00:00:00")), 16, splits.as_planned(plan))
+
+
 def table_copy_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the standing copy and reload the billable readings in 16 slices of storage."""
     workspace = Workspace.fresh(spark, "copy")

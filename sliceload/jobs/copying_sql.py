@@ -129,3 +129,18 @@ FROM (SELECT part_num,
       FROM {readings_by_extent(16)})
 GROUP BY 1
 """
+
+TABLE_COPY_AS_OF = f"""
+WITH deciding AS (
+    SELECT * FROM reading_changes
+    WHERE commit_no <= (SELECT max(commit_no) FROM reading_changes
+                        WHERE committed_at <= TIMESTAMP '2026-01-08')
+    QUALIFY row_number() OVER (
+        PARTITION BY file_no, block_no, slot_no ORDER BY commit_no DESC, change_id DESC) = 1),
+readings_then AS (
+    SELECT * FROM meter_readings ANTI JOIN deciding USING (file_no, block_no, slot_no)
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (change_id, commit_no, committed_at, change_type)
+    FROM deciding WHERE change_type <> 'DELETE')
+SELECT * FROM {readings_by_extent(16, "readings_then")}
+"""

@@ -70,3 +70,8 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group error messages, with or without a code, by their wording; one row per likely cause."""
     return failures.cause_summary(failures.error_causes(read_table(spark, data_dir, "load_audit")))
+
+
+def error_report_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each free-text error report its code, inferred from its wording where it names none."""
+    return failures.likely_codes(read_table(spark, data_dir, "error_reports"))

@@ -150,3 +150,21 @@ LEFT JOIN load_audit later
  AND (later.logged_at, later.event_id) > (e.logged_at, e.event_id)
 GROUP BY 1
 """
+
+ERROR_REPORT_CODES = r"""
+WITH parsed AS (
+    SELECT DISTINCT report_id,
+           nullif(upper(regexp_extract(error_text, '(?i)DB-[0-9]{5}')), '') AS named,
+           list_sort(list_distinct(regexp_extract_all(lower(error_text), '\pL{3,}'))) AS words
+    FROM error_reports),
+used AS (SELECT report_id, named, unnest(words) AS word FROM parsed),
+votes AS (
+    SELECT word, named AS code,
+           1000 * count(*) // (2 + sum(count(*)) OVER (PARTITION BY word)) AS vote
+    FROM used WHERE named IS NOT NULL GROUP BY 1, 2 QUALIFY vote >= 100),
+inferred AS (
+    SELECT report_id, code FROM used JOIN votes USING (word) WHERE named IS NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY sum(vote) DESC, code) = 1)
+SELECT report_id, coalesce(named, code) AS error_code, code IS NOT NULL AS is_inferred
+FROM parsed LEFT JOIN inferred USING (report_id)
+"""

@@ -45,7 +45,7 @@ def key_block(key: str, width: int) -> str:
     return f"({key} // {width} - ({key} % {width} < 0)::INT)"
 
 
-def readings_by_extent(n: int) -> str:
+def readings_by_extent(n: int, readings: str = "meter_readings") -> str:
     """A subquery of the readings with the ``part_num`` of the last slice starting before them."""
     return f"""(
         WITH starts AS (
@@ -53,7 +53,7 @@ def readings_by_extent(n: int) -> str:
             FROM {numbered(READINGS_EXTENTS, "blocks", "file_no, block_id", n)} GROUP BY 1)
         SELECT *, (SELECT coalesce(max(part_num), 1) FROM starts
                    WHERE address <= [r.file_no, r.block_no]) AS part_num
-        FROM meter_readings r)"""
+        FROM {readings} r)"""
 
 
 def billable_copy(n: int) -> str:

@@ -21,10 +21,17 @@ _WILDCARD = "*"
 
 NO_TEXT = "(no text)"
 
+# A word votes for the codes of at least this share of its reports, so for ten codes at most.
+_MIN_VOTE_PER_MILLE = 100
 
-def _errors(events: DataFrame) -> DataFrame:
+
+def _with_code(messages: DataFrame) -> DataFrame:
     code = F.upper(F.regexp_substr("error_text", F.lit(_ERROR_CODE)))
-    return events.where("status = 'ERROR'").withColumn("error_code", code)
+    return messages.withColumn("error_code", code)
+
+
+def _errors(events: DataFrame) -> DataFrame:
+    return _with_code(events.where("status = 'ERROR'"))
 
 
 def error_summary(events: DataFrame, runs: DataFrame) -> DataFrame:
@@ -159,3 +166,34 @@ def cause_summary(causes: DataFrame) -> DataFrame:
         F.min("event_id").alias("example_event_id"),
     )
     return reach.join(usual_codes, "cause", "left")
+
+
+def likely_codes(reports: DataFrame) -> DataFrame:
+    """Per ``report_id``: the first ``error_code`` in its text, or else the one its words suggest.
+
+    Each word of an uncoded report votes for the codes that it was seen with, in proportion, and
+    rare words less. ``is_inferred`` marks those reports. The code is null if no word has a vote.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("error_text"), F.lit(r"\p{L}{3,}"), 0))
+    parsed = _with_code(reports).select("report_id", "error_code", words.alias("words"))
+    parsed = materialize(parsed.distinct())
+    used = parsed.select("report_id", "error_code", F.explode("words").alias("word"))
+    votes = materialize(
+        used.where("isnotnull(error_code)")
+        .groupBy("word", "error_code")
+        .agg(F.count("*").alias("n"))
+        .withColumn("vote", F.expr("1000 * n div (2 + sum(n) OVER (PARTITION BY word))"))
+        .where(F.col("vote") >= _MIN_VOTE_PER_MILLE)
+    )
+    inferred = (
+        spread_join(used.where("isnull(error_code)").drop("error_code"), votes, ["word"])
+        .groupBy("report_id", "error_code")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("report_id")
+        .agg(F.expr("min(struct(-votes, error_code)).error_code AS suggested"))
+    )
+    return parsed.join(inferred, "report_id", "left").selectExpr(
+        "report_id",
+        "coalesce(error_code, suggested) AS error_code",
+        "isnotnull(suggested) AS is_inferred",
+    )

@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sliceload.sinks.layered import latest
 from sliceload.sinks.table import PublishedTable
+from sliceload.sources.changes import CHANGE_ORDER, committed, overlaid
 from sliceload.streaming.base import LayeredStreamJob
 from sliceload.workspace import Workspace
 
-CHANGE_ORDER = ("commit_no", "change_id")
-
 
 class ChangeApply(LayeredStreamJob):
     """Applies changes as if in order of commit, however late or often they arrive.
@@ -37,15 +35,11 @@ class ChangeApply(LayeredStreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        committed = stream.where("isnotnull(commit_no)")
-        return committed.withColumn("is_deleted", F.col("change_type").eqNullSafe("DELETE"))
+        return committed(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.changes.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``commit_no`` of its last change, if it had any."""
-        loaded, changes = self.loaded.read(), self.changes.read()
-        untouched = loaded.join(changes, self.key, "left_anti").select(*loaded.columns)
-        current = changes.where("NOT is_deleted").select(*loaded.columns, "commit_no")
-        return untouched.unionByName(current, allowMissingColumns=True)
+        return overlaid(self.loaded.read(), self.changes.read(), self.key)

@@ -112,10 +112,12 @@ def _damaged_copy(dice, readings):
 
 def _changes(dice, readings):
     addresses = [row[-3:] for row in readings[:40]] + [(99, block, 0) for block in range(20)]
+    days = {-1: 1, 1: 8, 2: 8, 2**40: 9}
+    commits = [(None, None), *((number, datetime(2026, 1, day)) for number, day in days.items())]
     kinds = ["INSERT", "UPDATE", "DELETE", "delete"]
     return dice.repeating(
         [
-            (change_id, dice.choice([None, -1, 1, 2, 2**40]), None, dice.choice(kinds))
+            (change_id, *dice.choice(commits), dice.choice(kinds))
             + dice.skewed(addresses)
             + dice.choice(readings)[:-3]
             for change_id in range(200)
@@ -191,6 +193,16 @@ def _history(dice):
     return {"copy_runs": runs, "run_slices": slices, "load_audit": events}
 
 
+def _reports(dice):
+    faults = {"db-41020": "link lost", "DB-52008": "FULL área", "DB-11111": "link full", "": "odd"}
+
+    def text():
+        code, words = dice.skewed(list(faults.items()))
+        return dice.choice([None, "", code, words, f"{code}: {words}", f"{words} {code} DB-99999"])
+
+    return dice.repeating([(i, None, dice.moment(), text()) for i in range(150)])
+
+
 def _params(dice):
     counters = product(TABLES, ("MAINLINE", "FAR"), ("COMPLETED", "ERROR"))
     names = [f"{table}@{link}:{counter}" for table, link, counter in counters]
@@ -260,6 +272,7 @@ def _all_rows(dice):
             for key in keys
         ],
         "reading_changes": _changes(dice, readings),
+        "error_reports": _reports(dice),
     }
 
 

@@ -13,6 +13,8 @@ from sliceload.jobs.copying_sql import SLICES_BY_READABLE_DIALS
 from sliceload.jobs.history_sql import ATTEMPTS
 from sliceload.jobs.readings_sql import BILLABLE
 from sliceload.jobs.reconciling_sql import DAILY_CONTENT_MATCHES
+from sliceload.monitoring.failures import likely_codes
+from sliceload.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_matches_sql, bag, query
 
@@ -179,6 +181,20 @@ def test_error_causes_recover_the_codes_that_they_never_saw(spark, samples):
     assert bag((row.usual_code, row.n_errors) for row in causes.values()) == bag(codes)
 
 
+def test_inferred_codes_equal_the_codes_that_were_hidden(spark, samples):
+    folder = str(samples / "sf0.1")
+    hide = "IF(report_id % 5 = 0, regexp_replace(error_text, '(?i)DB-[0-9]{5}', ''), error_text)"
+    reports = read_table(spark, folder, "error_reports")
+    found = likely_codes(reports.selectExpr("report_id", f"{hide} AS error_text"))
+    hidden = query(
+        folder,
+        """SELECT DISTINCT report_id, upper(regexp_extract(error_text, '(?i)DB-[0-9]{5}')) AS code
+           FROM error_reports WHERE report_id % 5 = 0 AND code <> ''""",
+    )
+    right = bag(found.where("is_inferred").drop("is_inferred")) & bag(hidden)
+    assert right.total() >= 0.97 * len(hidden)
+
+
 def _scores(job, spark, folder):
     scores = {(run_id, part_num): score for run_id, part_num, score in bag(job(spark, folder))}
     later = """SELECT run_id, part_num FROM run_slices JOIN copy_runs USING (run_id)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_PROBE = "  It's 12 34 o'clock,\tİs IT ?!  -\n\nnew york ΟΔΟΣ e \u0301 漢 字 's\x0b.\x0c.\r\n"
+_SPACING_PROBE = "  It's 12 34 o'clock,\tİs IT ?!  -\n\nnew york e \u0301 漢 字 's\x0b.\x0c.\r\n"
+_PLAIN_PROBES = [*string.ascii_letters, string.ascii_letters * 3, "The", "camelCase.", "IT,", "s."]
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+
 _KNOWN_WORDS = 1_500_000
-_TEXTS_PER_CALL = 4096
+_WORDS_PER_CALL = 4096
 
 
 class TextEncoder:
     """Encodes many texts to exactly the ids that the tokenizer gives each, without special tokens.
 
-    Some tokenizers drop white space and never merge across it. A probe text tells those apart, and
-    for them each distinct word is encoded only once, which is several times faster.
+    Probes show whether the tokenizer allows two shortcuts. If it drops white space and never merges
+    across it, each distinct word is encoded only once. If all that it does to a plain ASCII word is
+    to lower its case and split off its punctuation, such words go straight to its model.
     """
 
     def __init__(self, definition: str):
@@ -24,26 +31,53 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        self.by_words = self._whole([_PROBE]).values == self._whole(_PROBE.split()).values
-        self._words, self._ids = pa.array([], pa.string()), self._whole([])
+        (spaced,), apart = self._whole([_SPACING_PROBE]), self._whole(_SPACING_PROBE.split())
+        self.by_words = spaced == [token for ids in apart for token in ids]
+        self.by_model = self._by_model(_PLAIN_PROBES) == self._whole(_PLAIN_PROBES)
+        self._words, self._ids = pa.array([], pa.string()), _as_lists([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's bounds in it."""
         if not self.by_words:
-            ids = self._whole(texts.to_pylist())
+            ids = _as_lists(self._whole(texts.to_pylist()))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.values.dictionary_encode()
+        ids = self._of_distinct(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+
+    def _of_distinct(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Only those that were not met before are encoded."""
         if len(self._words) > _KNOWN_WORDS:
             # The words met first are mostly the frequent ones.
             self._words, self._ids = (a[: _KNOWN_WORDS * 2 // 3] for a in (self._words, self._ids))
-        split, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        numbered = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        self._words = numbered.dictionary
-        calls = range(n_known, len(self._words), _TEXTS_PER_CALL)
-        new_ids = [self._whole(self._words[i : i + _TEXTS_PER_CALL].to_pylist()) for i in calls]
+        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        place = np.full(len(words), -1)
+        place[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+
+        encode = self._by_model if self.by_model else self._whole
+        calls = (new[i : i + _WORDS_PER_CALL] for i in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = [_as_lists(encode(some.to_pylist())) for some in calls]
+        self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
-        ids = self._ids.take(numbered.indices[n_known:])
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        return self._ids.take(place)
 
-    def _whole(self, texts: list[str]) -> pa.ListArray:
+    def _whole(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        return [encoding.ids for encoding in encodings]
+
+    def _by_model(self, words: list[str]) -> list[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        marks = dict(zip(("", ".", ","), self._whole(["", ".", ","]), strict=True))
+        plain = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._whole([w for w, parts in zip(words, plain, strict=True) if not parts]))
+        return [
+            [t.id for t in tokenize(parts[1].lower())] + marks[parts[2]] if parts else next(others)
+            for parts in plain
+        ]
+
+
+def _as_lists(ids: list[list[int]]) -> pa.ListArray:
+    return pa.array(ids, pa.list_(pa.uint32()))

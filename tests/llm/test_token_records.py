@@ -25,7 +25,7 @@ from tests.support import bag, query
 
 WORD_BPE = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_BPE = WORD_BPE.with_name("byte_bpe_50k.json")
-PIECES = [*"aB's1!Σİ水😀 \t\n\x0b\x1c\x85 ́\0", "'ll", "hello", "<|endoftext|>"]
+PIECES = [*"aB's1!.,Σİ水😀 \t\n\x0b\x1c\x85 ́\0", "'ll", "hello", "<|endoftext|>"]
 
 
 def whole_ids(path, texts):
@@ -41,7 +41,7 @@ def ids_of(row):
 def test_the_encoder_gives_the_ids_of_whole_texts(monkeypatch, path, by_words):
     monkeypatch.setattr(tokenizing, "_KNOWN_WORDS", 30)
     encoder, tokenizer = tokenizing.TextEncoder(path.read_text()), Tokenizer.from_file(str(path))
-    assert encoder.by_words == by_words
+    assert encoder.by_words == encoder.by_model == by_words
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=15).map("".join), min_size=1))

@@ -55,7 +55,7 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
     dice, short, long = random.Random(2), prose("short", 13), prose("item", 50)
     passages = [replaced(short, places) for n in (2, 3) for places in combinations(range(13), n)]
     passages += [replaced(long, dice.sample(range(50), n)) for n in range(25)]
-    texts = [" ".join(["y"] * (i % 3) + words + ["z"] * (i % 2)) for i, words in enumerate(passages)]
+    texts = [" ".join(["y"] * (i % 3) + each + ["z"] * (i % 2)) for i, each in enumerate(passages)]
     texts += [", ".join(long).upper(), " ".join(short[:7]), " ".join(short[7:])]
     items = [(7, " ".join(short)), (8, " ".join(long))]
     found = benchmark_overlaps(numbered(spark, texts), frame(spark, items, ITEMS)).collect()

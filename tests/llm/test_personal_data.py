@@ -54,7 +54,8 @@ def test_expansion_finds_exactly_what_whole_text_patterns_find(text):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f"é a.b@c.example, 192.0.2.1; {CARD}; +1 555 010 0199.", "é [EMAIL], [IP]; [CARD]; [PHONE]."),
+        ("é a.b@c.example, 192.0.2.1.", "é [EMAIL], [IP]."),
+        (f"{CARD}; +1 555 010 0199.", "[CARD]; [PHONE]."),
         ("at 2001:db8::ff00:42, or ::ffff:192.0.2.1", "at [IPV6], or [IPV6]"),
         ("ftp://user:pw@host/x", "ftp://[LOGIN]@host/x"),
         ("IBAN: GB82 WEST 1234 5698 7654 32 NOW", "IBAN: [IBAN] NOW"),

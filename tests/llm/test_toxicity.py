@@ -40,7 +40,8 @@ def model():
 def test_gradients_agree_with_finite_differences():
     dice = np.random.default_rng(0)
     weights = recurrent.initial_weights(dice.normal(size=6), width=3, hidden=4, seed=0)
-    inputs = recurrent.Inputs(5, dice.integers(1, 5, 12), dice.integers(0, 6, 12), np.arange(12) > 4)
+    rows, features = dice.integers(1, 5, 12), dice.integers(0, 6, 12)
+    inputs = recurrent.Inputs(5, rows, features, np.arange(12) > 4)
     windows = recurrent.Windows.covering(dice.integers(0, 5, 75), np.array([70, 0, 5]))
     bags, labels = np.array([[1, 0, 0], [0, 1, 1], [1, 0, 1]]), np.array([1, 0, 1])
 

@@ -50,7 +50,8 @@ def test_each_record_gets_its_warc_type_date_identifier_and_digests(version, pac
     assert block == HEAD + TRICKY
     assert page["warc-target-uri"] == "http://a.example/with%20space"
     assert page["warc-ip-address"] == "192.0.2.1"
-    assert [page["warc-date"], name["warc-date"]] == ["2001-02-03T04:05:06Z", "2001-02-03T04:05:00Z"]
+    assert page["warc-date"] == "2001-02-03T04:05:06Z"
+    assert name["warc-date"] == "2001-02-03T04:05:00Z"
     assert page["warc-payload-digest"] == f"sha1:{digest(TRICKY)}"
     assert page["warc-block-digest"] == f"sha1:{digest(block)}"
     assert page.get("arc-location") == ("http://moved.example/" if version == 2 else None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -31,6 +32,10 @@ from sliceload.sinks.audit import ERROR, REQUEST, AuditLog, Run, SliceOutcome
 from sliceload.sinks.target import Target, in_partitions, partition_counts
 from sliceload.sources.links import Source
 
+logger = logging.getLogger(__name__)
+
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class Mode(StrEnum):
     """How rows reach the target."""
@@ -181,32 +186,21 @@ def copy_table(
     mode = Mode(mode)
     check_slice_count(n_slices)
     run = audit.run(source.name, target.name, run_id)
-    if run.recall("counters") is not None:
-        raise RequestRejected(f"run {run.run_id} has already ended")
-    if request := run.recall(REQUEST):
-        transfer = Transfer.as_requested(source, target, request)
-        plan, mode = plan_from_record(request["plan"]), Mode(request["mode"])
-    else:
+    request = run.recall(REQUEST)
+    if request is None:
         transfer = Transfer(source, target, predicate, columns, text_digits)
         plan = (split or by_hash(*transfer.projection.source_columns))(source, n_slices)
-    sliced = transfer.sliced(plan)
-    if not request:
+    elif run.recall("counters") or request.get("restartable"):
+        raise RequestRejected(f"run {run.run_id} has already ended, or is a restartable copy")
+    else:
+        transfer = Transfer.as_requested(source, target, request)
+        plan, mode = plan_from_record(request["plan"]), Mode(request["mode"])
+    load = _Load(transfer, plan, transfer.sliced(plan), rebalance)
+    if request is None:
         run.note(REQUEST, **transfer.described(plan, mode))
 
-    def rows_of(some: DataFrame) -> DataFrame:
-        return transfer.arranged(transfer.projection.target_rows(some), plan, rebalance)
-
     with run.recording_errors():
-        failed = [] if run.recall("stage") else transfer.misfit_slices(sliced)
-        if mode is Mode.INSERT:
-            misfit = {outcome.part_num for outcome in failed}
-            if _error_of(target.full_refresh, rows_of(sliced.where(~in_partitions(misfit)))):
-                target.clear()
-                rest = [n for n in partitions_of(plan) if n not in misfit]
-                failed += _insert_apart(target, lambda ns: rows_of(transfer.sliced(plan, ns)), rest)
-        elif not failed:
-            target.replace_all(staged_once(run, target, lambda: rows_of(sliced)))
-        loaded = []
+        failed, loaded = load.insert() if mode is Mode.INSERT else load.exchange(run), []
         if mode is Mode.INSERT or not failed:
             counts = partition_counts(target.read())
             sound = {*plan.planned, *counts} - {outcome.part_num for outcome in failed}
@@ -220,31 +214,61 @@ def copy_table(
     return result
 
 
-def _error_of(write: Callable[[DataFrame], None], rows: DataFrame) -> str | None:
-    """Write the rows, and return the error's text if Spark fails. A cancellation is passed on."""
-    try:
-        write(rows)
-    except (PySparkException, Py4JJavaError) as error:
-        if "SPARK_JOB_CANCELLED" in str(error):
-            raise
-        return str(error)
-    return None
-
-
-def _insert_apart(
-    target: Target, rows_of: Callable[[list[int]], DataFrame], part_nums: list[int]
-) -> Iterator[SliceOutcome]:
-    """Insert slices that failed together in ever smaller groups, and yield those that still fail.
-
-    Halving takes a few jobs per bad slice, however many good ones there are.
-    """
-    middle = len(part_nums) // 2
-    for half in filter(None, (part_nums[:middle], part_nums[middle:])):
-        error_text = _error_of(target.append, rows_of(half))
-        if error_text and len(half) > 1:
-            yield from _insert_apart(target, rows_of, half)
-        elif error_text:
-            yield SliceOutcome(half[0], ERROR, error_text=error_text)
+@dataclass(frozen=True)
+class _Load:
+    """The two ways to write all slices. Each returns the slices that failed."""
+
+    transfer: Transfer
+    plan: SlicePlan
+    sliced: DataFrame
+    rebalance: bool | None
+
+    def exchange(self, run: Run) -> list[SliceOutcome]:
+        target = self.transfer.target
+        misfits = [] if run.recall("stage") else self.transfer.misfit_slices(self.sliced)
+        if not misfits:
+            target.replace_all(staged_once(run, target, lambda: self._rows(self.sliced)))
+        return misfits
+
+    def insert(self) -> list[SliceOutcome]:
+        misfits, refused = [], set()
+        try:
+            misfits = self.transfer.misfit_slices(self.sliced)
+            refused = {outcome.part_num for outcome in misfits}
+            fitting = self.sliced.where(~in_partitions(refused))
+            self.transfer.target.full_refresh(self._rows(fitting))
+        except _SPARK_ERRORS as error:
+            _raise_if_cancelled(error)
+            logger.warning("the slices failed together, and are loaded in smaller groups")
+            self.transfer.target.clear()
+            return [*misfits, *self._apart(sorted({*partitions_of(self.plan)} - refused))]
+        return misfits
+
+    def _apart(self, part_nums: list[int]) -> Iterator[SliceOutcome]:
+        """Load the halves of slices that failed together, and so on, down to single slices.
+
+        That takes a few jobs per bad slice, however many good ones there are. Each attempt has its
+        own stage, so a task that outlives its failed job cannot add rows to the table.
+        """
+        target, middle = self.transfer.target, len(part_nums) // 2
+        for half in filter(None, (part_nums[:middle], part_nums[middle:])):
+            try:
+                stage = target.stage(self._rows(self.transfer.sliced(self.plan, half)))
+            except _SPARK_ERRORS as error:
+                _raise_if_cancelled(error)
+                failure = SliceOutcome(half[0], ERROR, error_text=str(error))
+                yield from self._apart(half) if len(half) > 1 else [failure]
+            else:
+                target.swap_in(stage, stage.folders)
+
+    def _rows(self, sliced: DataFrame) -> DataFrame:
+        rows = self.transfer.projection.target_rows(sliced)
+        return self.transfer.arranged(rows, self.plan, self.rebalance)
+
+
+def _raise_if_cancelled(error: Exception) -> None:
+    if "SPARK_JOB_CANCELLED" in str(error):
+        raise error
 
 
 def loaded_slices(plan: SlicePlan, part_nums: Collection[int], counts: dict) -> list[SliceOutcome]:

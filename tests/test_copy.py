@@ -159,6 +159,16 @@ def test_an_error_fails_only_its_slice_and_a_hand_load_completes_the_run(workspa
     assert target.read().count() == 7
 
 
+def test_a_raising_filter_and_a_misfit_each_fail_their_own_slice(spark, workspace):
+    rows = materialize(frame(spark, [(1, "5"), (2, "x"), (3, "7")], "id bigint, n string"))
+    target = workspace.target("n int")
+    options = {"audit": workspace.audit, "predicate": "1 / (id - 1) > 0", "raise_on_failure": False}
+    result = copy_table(Source("S.T", rows), target, 3, BY_ID, **options)
+    assert bag(target.read()) == bag([(7, 3)])
+    first, second = (outcome.error_text for outcome in result.failed)
+    assert ("DIVIDE_BY_ZERO" in first, "does not fit" in second) == (True, True)
+
+
 def test_an_exchange_that_stopped_between_swaps_finishes_from_its_stage(
     spark, workspace, source, target
 ):

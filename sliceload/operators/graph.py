@@ -6,11 +6,14 @@ joined with that edge, and an edge from a node with none is used up. Chains and
 in a number of passes logarithmic in their depth, and the graph never grows.
 
 The state is one table of ``(source, target, length, origin)``. A row without a source is a *label*:
-the best distance to its target that is known so far, and the node where that path starts.
+the best distance to its target that is known so far, and the node where that path starts. A node
+that no edge touches any more is settled, and its label is not written again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +50,13 @@ def _relax(edges: DataFrame, length: str, starts: DataFrame, going_on: str) -> D
     """Label the starts with 0 and run passes until no row is ``going_on``."""
     labels = starts.selectExpr("node AS target", "0L AS length", "node AS origin")
     steps = edges.selectExpr("source", "target", f"BIGINT({length}) AS length")
-    state = materialize(steps.unionByName(labels, allowMissingColumns=True).distinct())
-    while True:
-        state = materialize(_next_pass(state))
-        if state.where(going_on).isEmpty():
-            return state
+    states = [materialize(steps.unionByName(labels, allowMissingColumns=True).distinct())]
+    while len(states) == 1 or not states[-1].where(going_on).isEmpty():
+        states.append(materialize(_next_pass(states[-1])))
+    states = [state.select("source", "target", "length", "origin") for state in states]
+    labels = reduce(DataFrame.union, states).where("isnull(source)")
+    best = labels.groupBy("source", "target").agg(F.expr("min(struct(length, origin)) AS best"))
+    return best.select("source", "target", "best.*").union(states[-1].where("isnotnull(source)"))
 
 
 def _next_pass(state: DataFrame) -> DataFrame:
@@ -87,7 +92,9 @@ def _next_pass(state: DataFrame) -> DataFrame:
         .selectExpr("target", "new.*", "n_incoming = 0 AS used_up")
         .withColumn("improved", F.isnull("source"))
     )
-    labels = state.where("isnull(source)").selectExpr(
+    ends = state.where("isnotnull(source)").selectExpr("explode(array(source, target)) AS target")
+    unsettled = state.where("isnull(source)").join(ends.distinct(), "target", "left_semi")
+    labels = unsettled.selectExpr(
         "target", "source", "length", "origin", "false AS improved", "false AS used_up"
     )
     return (

@@ -21,9 +21,10 @@ from sliceload.llm.license_templates import TEMPLATES
 from sliceload.llm.lookup import KeyIndex
 from sliceload.llm.words import Words, masked_hashes, ranges
 
-# The index goes to every task, so its size is bounded. All SPDX licences together fit.
+# The index goes to every task, so its size is bounded.
 MAX_TEMPLATE_WORDS = 2_000_000
 
+_NOTICE_GRAM = _NOTICE_WINDOW = 2
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 
@@ -33,13 +34,13 @@ class ScanSettings:
 
     An alignment may drift ``band`` words from its hits, and must cover ``min_coverage`` of the
     template. In a notice of under ``exact_below`` words one word can name another licence, so it
-    must be there word for word.
+    must be there word for word. Notices have finer fingerprints, for which three words suffice.
     """
 
-    gram: int = 2
-    window: int = 2
+    gram: int = 4
+    window: int = 4
     band: int = 16
-    min_fingerprint_share: float = 0.25
+    min_fingerprint_share: float = 0.15
     min_coverage: float = 0.6
     exact_below: int = 20
 
@@ -95,6 +96,31 @@ def banded_alignment(template: np.ndarray, text: np.ndarray, low: int, high: int
     return best
 
 
+class _Postings:
+    """The inverted index of some templates: for each fingerprint, where it occurs in which."""
+
+    def __init__(self, templates: Words, chosen: np.ndarray, gram: int, window: int):
+        if (templates.counts[chosen] < gram + window - 1).any():
+            raise ValueError("a template is too short to have a fingerprint")
+        self._shape = gram, window
+        positions, hashes = winnow(templates, gram, window)
+        order = np.argsort(hashes, kind="stable")
+        order = order[chosen[templates.text_no[positions[order]]]]
+        self._fingerprints, self.template_no = hashes[order], templates.text_no[positions[order]]
+        self._offset = positions[order] - templates.bounds[self.template_no]
+        self._lookup = KeyIndex(self._fingerprints)
+
+    def hits(self, words: Words) -> np.ndarray:
+        """A column per hit: the word at which the template would begin, the template, the text."""
+        positions, hashes = winnow(words, *self._shape)
+        hit, first = self._lookup.find(hashes)
+        n_postings = self._fingerprints.searchsorted(hashes[hit], "right") - first
+        posting, position = ranges(first, n_postings), np.repeat(positions[hit], n_postings)
+        text = words.text_no[position]
+        diagonal = position - words.bounds[text] - self._offset[posting]
+        return np.stack([diagonal, self.template_no[posting], text])
+
+
 class TemplateIndex:
     """Templates by fingerprint, and the scan of a chunk of texts against them."""
 
@@ -105,16 +131,14 @@ class TemplateIndex:
         words = Words(texts, folded=True)
         if len(words) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"the templates have over {MAX_TEMPLATE_WORDS} words; scan in parts")
-        if (words.counts < settings.gram + settings.window - 1).any():
-            raise ValueError("a template is too short to have a fingerprint")
         self._templates = [words.hashes[start:end] for start, end in pairwise(words.bounds)]
-        positions, hashes = winnow(words, settings.gram, settings.window)
-        order = np.argsort(hashes, kind="stable")
-        self._fingerprints, self._template_no = hashes[order], words.text_no[positions[order]]
-        self._offset = positions[order] - words.bounds[self._template_no]
-        self._lookup = KeyIndex(self._fingerprints)
-        share = np.where(words.counts < settings.exact_below, 1, settings.min_fingerprint_share)
-        self._hits_needed = share * np.bincount(self._template_no, minlength=len(texts))
+        is_notice = words.counts < settings.exact_below
+        self._postings = [
+            _Postings(words, is_notice, _NOTICE_GRAM, _NOTICE_WINDOW),
+            _Postings(words, ~is_notice, settings.gram, settings.window),
+        ]
+        sizes = sum(np.bincount(each.template_no, minlength=len(texts)) for each in self._postings)
+        self._hits_needed = np.where(is_notice, 1, settings.min_fingerprint_share) * sizes
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, float, int, int]]]:
         """Per text: ``(license, coverage, start, end)``. Of overlapping matches the best stays."""
@@ -127,13 +151,7 @@ class TemplateIndex:
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, np.ndarray]]:
         """A text, a template, and where in the text enough hits would have the template begin."""
-        positions, hashes = winnow(words, self._settings.gram, self._settings.window)
-        hit, first = self._lookup.find(hashes)
-        n_postings = self._fingerprints.searchsorted(hashes[hit], "right") - first
-        posting, position = ranges(first, n_postings), np.repeat(positions[hit], n_postings)
-        text = words.text_no[position]
-        diagonal = position - words.bounds[text] - self._offset[posting]
-        hits = np.stack([diagonal, self._template_no[posting], text])
+        hits = np.hstack([each.hits(words) for each in self._postings])
         diagonal, template_no, text = hits = hits[:, np.lexsort(hits)]
         steps = np.diff(hits, prepend=-1)
         starts = np.flatnonzero((steps[0] > self._settings.band) | steps[1:].any(axis=0))

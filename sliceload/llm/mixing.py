@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sliceload.functions.sql import quoted
 from sliceload.llm.batches import id_of, packed, task_count, text_of
 from sliceload.operators.skew import spread_join
-from sliceload.storage import materialize, small_table
+from sliceload.storage import materialize
 
 Weights = Mapping[str | None, float]
 
@@ -45,14 +45,8 @@ def repetition_rates(
     sizes = docs.groupBy(_source(source_col).alias("source")).agg(
         F.sum(F.octet_length(text_of(text_col)) + 1).alias("size")
     )
-    if weights is None:
-        weighted = sizes.withColumn("weight", F.pow("size", 1 / temperature))
-    else:
-        listed = [{"name": name, "given": float(weight)} for name, weight in weights.items()]
-        given = small_table(docs.sparkSession, listed, "name string, given double")
-        weighted = sizes.join(given, F.expr("source <=> name"), "left")
-        weighted = weighted.selectExpr("source", "size", "coalesce(given, 0) AS weight")
-    weighted = materialize(weighted)
+    weight = F.pow("size", 1 / temperature) if weights is None else _listed_weight(weights)
+    weighted = materialize(sizes.withColumn("weight", weight))
     total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
     rate = share * (epochs * (total_size or 0)) / F.col("size")
@@ -105,6 +99,13 @@ def mix_sources(
     return shuffled.sortWithinPartitions("place").select(row.alias("row")).select("row.*")
 
 
+def _listed_weight(weights: Weights) -> Column:
+    named = [(name, float(weight)) for name, weight in weights.items() if name is not None]
+    by_name = F.create_map(*(F.lit(value) for pair in named for value in pair))
+    found = F.coalesce(F.try_element_at(by_name.cast("map<string, double>"), "source"), F.lit(0.0))
+    return F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(found)
+
+
 def _source(column: str) -> Column:
     return F.col(quoted(column)).cast("string")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sliceload.llm.batches import Columns, map_groups
 from sliceload.llm.components import local_roots
 from sliceload.llm.words import mix
-from sliceload.operators.skew import spread_join
+from sliceload.operators.skew import Skew, lane_count, spread_join
 from sliceload.storage import materialize
 
 SKETCH_SIZE = 128
@@ -109,7 +109,7 @@ class ChosenPaths:
         """
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(run)) for run in runs))
         paths = self._split(sets.withColumn("bucket", F.explode(roots))).drop("sketch")
-        rows = materialize(_in_shared_buckets(paths).join(sets, "set_id"))
+        rows = materialize(self._in_shared_buckets(paths).join(sets, "set_id"))
         edges, tiles, depth = [], [], _LEVELS_PER_PASS
         while True:
             small = F.col("size") <= self.bucket_limit
@@ -124,7 +124,7 @@ class ChosenPaths:
             unsettled = crowded.where(F.col("n_strays") > self.bucket_limit)
             if unsettled.isEmpty():
                 break
-            rows = materialize(_in_shared_buckets(self._split(unsettled)))
+            rows = materialize(self._in_shared_buckets(self._split(unsettled)))
             depth += _LEVELS_PER_PASS
         tiled = reduce(DataFrame.union, tiles).toDF("bucket", "tile", "near", "set_id", "sketch")
         return [*edges, _brute_force(tiled, self._min_agreement)], depth
@@ -139,6 +139,20 @@ class ChosenPaths:
             rows = rows.selectExpr("set_id", "sketch", child)
         return rows
 
+    def _in_shared_buckets(self, paths: DataFrame) -> DataFrame:
+        """The rows that are not alone in their bucket, with its ``size``.
+
+        The largest buckets, a few per task, are dealt over many tasks for the join.
+        """
+        sizes = paths.groupBy("bucket").agg(F.count("*").alias("size"))
+        sizes, n_lanes = materialize(sizes.where("size > 1")), lane_count(paths.sparkSession)
+        large = sizes.where(F.col("size") > self.bucket_limit).select(F.xxhash64("bucket"), "size")
+        lanes = {
+            bucket_hash: min(math.ceil(2 * size / self.bucket_limit), n_lanes)
+            for bucket_hash, size in large.orderBy(F.desc("size")).take(n_lanes)
+        }
+        return spread_join(paths, sizes, ["bucket"], skew=Skew(lanes, self.bucket_limit / 2))
+
     def _around_pivots(self, rows: DataFrame) -> DataFrame:
         """Deal large buckets into tiles, and tell the sets ``near`` a pivot from the strays."""
 
@@ -156,12 +170,6 @@ class ChosenPaths:
         return with_bucket_totals(rows, "count_if(NOT near) AS n_strays", hub)
 
 
-def _in_shared_buckets(paths: DataFrame) -> DataFrame:
-    """The rows that are not alone in their bucket, with its ``size``."""
-    sizes = paths.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return spread_join(paths, sizes, ["bucket"])
-
-
 def _brute_force(tiles: DataFrame, min_agreement: int) -> DataFrame:
     """Compare each stray with all later sets of its tile, and span the close pairs with stars."""
 

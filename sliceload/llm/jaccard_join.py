@@ -2,11 +2,13 @@
 
 Equal texts are merged first. A chosen-path search then gathers the distinct texts into
 *neighbourhoods*, within which Jaccard similarity is computed exactly, in tiles of bounded size.
-So no link is false, and no step lists the pairs of a group as rows.
+The *core* of a large neighbourhood is so close to one set that all its texts are provably linked,
+and is only counted. So no link is false, and no step lists the pairs of a group as rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +20,7 @@ from sliceload.llm.batches import (
     Columns,
     id_and_text,
     id_of,
+    map_batches,
     map_groups,
     map_texts,
     packed,
@@ -36,8 +39,9 @@ SHINGLE_WORDS = 5
 TILE_TEXTS = 768
 TILE_SHINGLES = 600_000
 
-_MATRIX_COLUMNS = 2048
+_MATRIX_CELLS = 4_000_000
 _DIGEST = ["digest_a", "digest_b"]
+_SET = ("set_id", "first_id", "digest_a")
 
 
 def jaccard_classes(
@@ -106,11 +110,11 @@ def _classes_of_texts(texts: DataFrame, search: ChosenPaths, shingle_words: int)
     members = materialize(
         neighbourhoods.toDF("set_id", "neighbourhood").join(sets.drop("sketch"), "set_id")
     )
-    shingled = _tiled(members).join(_shingles_of(members, texts, shingle_words), _DIGEST)
-    links = materialize(_exact_links(shingled, search.threshold))
+    shingles = _shingles_of(members, texts, shingle_words)
+    links = materialize(_links(members, shingles, search.threshold))
 
     components = connected_components(links.select("set_id", "root")).toDF("set_id", "component")
-    totals = links.groupBy("set_id", "first_id", "digest_a").agg(F.sum("n_links").alias("others"))
+    totals = links.groupBy(*_SET).agg(F.sum("n_links").alias("others"))
     linked = materialize(totals.join(components, "set_id"))
     order = "struct(isnull(first_id), first_id, digest_a, set_id)"
     leaders = linked.groupBy("component").agg(F.expr(f"min({order}) AS leader"))
@@ -161,20 +165,81 @@ def _shingles_of(members: DataFrame, texts: DataFrame, shingle_words: int) -> Da
     return map_texts(hashed, shingle, schema).dropDuplicates(_DIGEST)
 
 
+def _links(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Rows of a text, some of its ``n_links``, and a ``root`` text that it is connected to."""
+    tiled = materialize(_tiled(members.withColumn("in_core", F.lit(False))).join(shingles, _DIGEST))
+    large = tiled.where("n_partners > 1")
+    if large.isEmpty():
+        return _compared_links(tiled, threshold)
+    large = materialize(_with_cores(large, threshold))
+    tiled = tiled.where("n_partners = 1").unionByName(_tiled(large))
+    core = large.where("in_core").select("neighbourhood", *_SET, "copies")
+    cores = core.groupBy("neighbourhood").agg(
+        F.sum("copies").alias("total"), F.min("set_id").alias("root")
+    )
+    counted = spread_join(core, cores, ["neighbourhood"])
+    counted = counted.selectExpr(*_SET, "total - copies AS n_links", "root")
+    return _compared_links(tiled, threshold).unionByName(counted)
+
+
 def _tiled(members: DataFrame) -> DataFrame:
-    fill = F.greatest(F.count("*") / TILE_TEXTS, F.sum("n_shingles") / TILE_SHINGLES)
-    n_tiles = F.least(F.ceil(fill), F.count("*")).alias("n_tiles")
-    sized = spread_join(members, members.groupBy("neighbourhood").agg(n_tiles), ["neighbourhood"])
-    return sized.withColumn("tile", F.pmod("digest_b", "n_tiles"))
+    """Add each text's ``tile``, which is to be compared with the first ``n_partners`` tiles.
+
+    The tiles of the core come last, and are not compared with each other.
+    """
+
+    def tiles_for(condition: str) -> Column:
+        n_texts, n_shingles = f"count_if({condition})", f"sum(IF({condition}, n_shingles, 0))"
+        fill = f"greatest({n_texts} / {TILE_TEXTS}, {n_shingles} / {TILE_SHINGLES})"
+        return F.expr(f"least(ceil({fill}), {n_texts})")
+
+    counts = members.groupBy("neighbourhood").agg(
+        tiles_for("in_core").alias("n_core"), tiles_for("NOT in_core").alias("n_other")
+    )
+    layout = {
+        "tile": F.expr("IF(in_core, n_other + pmod(digest_b, n_core), pmod(digest_b, n_other))"),
+        "n_partners": F.expr("n_other + IF(in_core, 0, n_core)"),
+    }
+    sized = spread_join(members, counts, ["neighbourhood"])
+    return sized.withColumns(layout).drop("n_core", "n_other")
+
 
+def _with_cores(tiled: DataFrame, threshold: float) -> DataFrame:
+    """Tell which texts are ``in_core``, by the centre: the shingles that most of one tile have.
 
-def _exact_links(shingled: DataFrame, threshold: float) -> DataFrame:
+    Sets x and y are linked if they share ``threshold / (1 + threshold)`` of ``|x| + |y|``. They
+    share at least what each has of the centre, less the centre's size. That inequality splits into
+    one half for x and one for y, and the core is the sets that meet their half.
+    """
+
+    def centres(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
+        sets, found = _as_sets(batch["shingles"]), []
+        for start, end in pairwise(bounds):
+            shingles, holders = np.unique(np.concatenate(sets[start:end]), return_counts=True)
+            found.append(shingles[2 * holders > end - start].tobytes())
+        return {"neighbourhood": batch["neighbourhood"].take(bounds[:-1]), "centre": found}
+
+    def mark(batch: pa.RecordBatch) -> Columns:
+        in_core = []
+        for own, centre in zip(_as_sets(batch["shingles"]), _as_sets(batch["centre"]), strict=True):
+            shared = 2 * len(np.intersect1d(own, centre, assume_unique=True)) - len(centre)
+            in_core.append(shared / (2 * len(own) - shared) >= threshold)
+        return {name: batch[name] for name in batch.schema.names} | {"in_core": in_core}
+
+    key = ["neighbourhood"]
+    first_tiles = tiled.where("tile = 0").select(*key, "shingles")
+    found = map_groups(first_tiles, key, centres, "neighbourhood long, centre binary")
+    schema = tiled.schema.toNullable().toDDL()
+    return map_batches(spread_join(tiled, found, key, "left"), partial(map, mark), schema)
+
+
+def _compared_links(tiled: DataFrame, threshold: float) -> DataFrame:
     """Per text and pair of tiles: its ``n_links`` there, and a ``root`` it is connected to."""
 
     def compare(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
         ids, tiles, copies = (batch[name].to_numpy() for name in ("set_id", "tile", "copies"))
         two_tiles = batch["low_tile"].to_numpy() != batch["high_tile"].to_numpy()
-        sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in batch["shingles"]]
+        sets = _as_sets(batch["shingles"])
         n_links, roots = np.zeros_like(ids), ids.copy()
         for start, end in pairwise(bounds):
             linked = _similarities(sets[start:end]) >= threshold
@@ -184,20 +249,25 @@ def _exact_links(shingled: DataFrame, threshold: float) -> DataFrame:
             n_links[start:end] = linked @ copies[start:end]
             roots[start:end] = ids[start + _matrix_roots(linked)]
         found = np.flatnonzero(n_links)
-        keys = {name: batch[name].take(found) for name in ("set_id", "first_id", "digest_a")}
+        keys = {name: batch[name].take(found) for name in _SET}
         return keys | {"n_links": n_links[found], "root": roots[found]}
 
-    paired = shingled.withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))")).select(
+    partners = F.expr("explode(IF(n_partners > 0, sequence(0, n_partners - 1), NULL))")
+    paired = tiled.withColumn("other", partners).select(
         "neighbourhood",
         F.least("tile", "other").alias("low_tile"),
         F.greatest("tile", "other").alias("high_tile"),
-        *("tile", "set_id", "first_id", "digest_a", "copies", "shingles"),
+        *("tile", *_SET, "copies", "shingles"),
     )
     schema = "set_id long, first_id long, digest_a long, n_links long, root long"
     keys = ["neighbourhood", "low_tile", "high_tile"]
     return map_groups(paired, keys, compare, schema, order_by=["set_id"])
 
 
+def _as_sets(shingles: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(value.as_buffer() or b"", np.uint64) for value in shingles]
+
+
 def _similarities(sets: list[np.ndarray]) -> np.ndarray:
     """The Jaccard similarity of each set with each other one, from their incidence matrix."""
     sizes = np.array([len(values) for values in sets])
@@ -206,10 +276,10 @@ def _similarities(sets: list[np.ndarray]) -> np.ndarray:
     row = np.repeat(np.arange(len(sets)), sizes)[shared[column]]
     column = (np.cumsum(shared) - 1)[column[shared[column]]]
     common = np.zeros((len(sets), len(sets)))
-    n_shared = np.count_nonzero(shared)
-    for first in range(0, n_shared, _MATRIX_COLUMNS):
-        inside = (column >= first) & (column < first + _MATRIX_COLUMNS)
-        incidence = np.zeros((len(sets), min(_MATRIX_COLUMNS, n_shared - first)), np.float32)
+    n_shared, width = np.count_nonzero(shared), _MATRIX_CELLS // len(sets)
+    for first in range(0, n_shared, width):
+        inside = (column >= first) & (column < first + width)
+        incidence = np.zeros((len(sets), min(width, n_shared - first)), np.float32)
         incidence[row[inside], column[inside] - first] = 1
         common += incidence @ incidence.T
     return common / (sizes[:, None] + sizes - common)

@@ -56,6 +56,16 @@ def test_crowds_chains_and_pairs_at_the_threshold_lose_no_link(spark, tiny_lanes
     assert bag(found) == brute_force(enumerate(texts))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(sets):
+        raise AssertionError("pairs were compared")
+
+    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 25)
+    monkeypatch.setattr(jaccard_join, "_similarities", refuse)
+    texts = [" ".join(replaced(prose(1, 150), [i % 150], f"c{i}")) for i in range(600)]
+    assert bag(jaccard_classes(numbered(spark, texts))) == bag((i, 0, 599) for i in range(600))
+
+
 def test_other_thresholds_and_shingle_sizes(spark):
     texts = [" ".join(prose(i // 4, 40)[: 40 - 9 * (i % 4)]) for i in range(40)] + ["a", "a ", "A"]
     found = jaccard_classes(numbered(spark, texts), ChosenPaths(threshold=0.5), shingle_words=2)

@@ -49,4 +49,8 @@ def clean_up(
         return FolderState.REMOVED if stages.files.remove_own(folder) else FolderState.REMOVABLE
 
     unused = {folder: settle(folder) for folder in target.unused_folders()}
+    thinned = {f.rpartition("/")[0] for f, state in unused.items() if state is FolderState.REMOVED}
+    for root in thinned - {target.location()}:
+        if not stages.files.names(root):
+            stages.files.remove_own(root)
     return dict.fromkeys(live.values(), FolderState.LIVE) | unused

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sliceload.operators.skew import spread_join
 from sliceload.sinks.target import Target, in_partitions
-from sliceload.storage import materialize
 
 LAYER = "layer"
 
@@ -51,7 +50,7 @@ class TouchedKeys:
 
     def __init__(self, batch: DataFrame, column: str, neighbourhood: str):
         self._column = column
-        self._keys = materialize(batch.select(column).distinct())
+        self._keys = batch.select(column).distinct()
         ends = (F.expr(f"STRING({end}({column}))") for end in ("min", "max"))
         figures = [*ends, F.count("*")]
         grouped = self._keys.groupBy(F.expr(neighbourhood).alias("near")).agg(*figures).drop("near")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -39,8 +40,7 @@ class StageFolders:
     def record_replaced(self, folders: Mapping[int | None, str]) -> None:
         """Append the folders that partitions are about to leave to the journal."""
         if folders:
-            journal = self.folder + _JOURNAL
-            entry = f"{journal}/{len(self.files.names(journal)):012d}.json"
+            entry = f"{self.folder}{_JOURNAL}/{time.time_ns():020d}.json"
             self.files.write_text(entry, json.dumps(list(folders.items())))
 
     def replaced(self) -> Iterator[tuple[int | None, str]]:

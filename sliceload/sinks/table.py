@@ -146,7 +146,8 @@ class StoredTable:
         partitioning = ", ".join(f"{name.lower()} {kind}" for name, kind in section("# col_name"))
         return partitioning, dict(section("# Detailed"))
 
-    def _location(self, partition: str = "") -> str:
+    def location(self, partition: str = "") -> str:
+        """The folder to which the table, or a partition of it, points now."""
         _, details = self._describe(partition)
         return details["Location"]
 
@@ -170,12 +171,12 @@ class PublishedTable(StoredTable):
 
     def publish_once(self, rows: DataFrame) -> None:
         """Publish the rows, unless anything was ever published."""
-        if self._location().rstrip("/") == self._home:
+        if self.location().rstrip("/") == self._home:
             self.publish(rows)
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier contents and of failed writes. The library never deletes them."""
-        live = self._location()
+        live = self.location()
         return [folder for folder in self.stages.all() if folder != live]
 
 

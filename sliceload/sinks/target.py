@@ -114,7 +114,7 @@ class Target(StoredTable):
         """Swap one partition in and return a stage of what it held, which undoes the swap."""
         root = self.stages.new()
         if part in self.partitions():
-            folder = self._location(self._spec(part))
+            folder = self.location(self._spec(part))
             rows = self.spark.read.schema(self.schema[:-1]).parquet(folder)
             rows = rows.withColumn(self.partition_column, F.lit(part).cast("int"))
             replaced = Stage(rows, root, {part: folder})
@@ -161,7 +161,7 @@ class Target(StoredTable):
         if staged:
             self._alter(f"ADD IF NOT EXISTS {' '.join(self._spec(part) for part, _, _ in staged)}")
         for part, folder, _ in staged:
-            partition = self._location(self._spec(part))
+            partition = self.location(self._spec(part))
             for name in self._files.names(folder):
                 self._files.move(f"{folder}/{name}", f"{partition}/{name}")
         self.spark.catalog.refreshTable(self._sql_name)

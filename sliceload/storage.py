@@ -85,8 +85,8 @@ class Files:
         return path
 
     def remove_own(self, folder: str) -> bool:
-        """Remove a folder if its parent is a ``new_name`` of this process, and tell if it did."""
-        own = folder.rpartition("/")[0] in _OWN_FOLDERS
+        """Remove a folder if it or its parent is a ``new_name`` of this process; tell if it did."""
+        own = folder in _OWN_FOLDERS or folder.rpartition("/")[0] in _OWN_FOLDERS
         return own and self._system.delete(self._path(folder), True)
 
     def make_folder(self, folder: str) -> None:

@@ -34,6 +34,8 @@ def test_job_matches_its_sql(spark, data_dir, name):
         "assign_slices",
         "reconcile_counts",
         "refresh_order",
+        "table_copy_as_of",
+        "target_sync_merge",
     ],
 )
 def test_job_copes_with_empty_tables(spark, empty_dir, name):

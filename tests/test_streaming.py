@@ -82,7 +82,7 @@ def test_layers_are_merged_now_and_then_and_the_superseded_ones_can_be_removed(s
     layers = job.latest.table
     assert layers.partitions() == {16, 64}
     assert bag(job.remove_superseded().values()) == {"LIVE": 2, "REMOVED": 7}
-    assert layers.unused_folders() == []
+    assert (layers.unused_folders(), len(layers.stages.all())) == ([], 2)
     assert layers.read().count() == 2
     assert bag(job.read()) == bag([("A", "64", None)])
 

@@ -99,14 +99,16 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write documents as token records in a new shared folder, and sum up what is read back.
+def stored_token_digests(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write documents as token records, and sum up what is read back.
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    The folder defaults to a new shared one, and the tokenizer's to the variable ``TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    folder = new_folder(spark, "tokens")
+    folder = folder or new_folder(spark, "tokens")
     write_token_records(docs, folder, tokenizer_file, END_ID)
     digest = F.crc32("token_ids").alias("ids_crc32")
     return read_token_records(spark, folder).select("doc_id", "start", "n_tokens", digest)

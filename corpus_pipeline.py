@@ -39,9 +39,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, copy_col=None)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write a token record for every row, copies too, and return their places and checksums."""
-    return stored_token_digests(docs)
+    return stored_token_digests(docs, folder)
 
 
 STAGES = [
@@ -53,9 +55,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads the Parquet files of the one before it."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each reads the Parquet files of the one before it.
+
+    The token files go to ``token_folder``, or else to a new folder under the shared one.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        options = {"folder": token_folder} if stage is encode else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options))
     return docs

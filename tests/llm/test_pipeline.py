@@ -5,6 +5,7 @@ from itertools import pairwise
 import pytest
 
 import corpus_pipeline
+from sliceload.llm.token_records import read_token_records
 from tests.llm.support import CLASHING, ODD_ROWS, no_docs, odd_docs
 from tests.llm.test_decontamination import brute_force as overlaps
 from tests.llm.test_jaccard_join import brute_force as classes
@@ -32,9 +33,9 @@ def with_empty_side_tables(docs, folder):
     return str(folder)
 
 
-def test_every_stage_takes_effect_on_the_sample(spark, samples, outputs):
+def test_every_stage_takes_effect_on_the_sample(spark, samples, tmp_path, outputs):
     folder = str(samples / "sf0.001")
-    result = corpus_pipeline.run(spark, folder)
+    result = corpus_pipeline.run(spark, folder, str(tmp_path))
     harmless, distinct, clean, mixed, records = outputs
     assert set(bag(harmless)) < set(bag(query(folder, "FROM documents")))
     kept = {row.doc_id for row in harmless}
@@ -49,6 +50,7 @@ def test_every_stage_takes_effect_on_the_sample(spark, samples, outputs):
     assert set(mixed) < set(clean)
     assert max(bag(mixed).values()) > 1
     assert bag(row.doc_id for row in records) == bag(row.doc_id for row in mixed)
+    assert read_token_records(spark, str(tmp_path)).count() == len(mixed)
     assert all(a.start + a.n_tokens == b.start for a, b in pairwise(sorted(result.collect())))
 
 

@@ -18,7 +18,7 @@ READINGS = "GRID.METER_READINGS"
 BILLABLE = "channel = 'manual' OR quantity > 0"
 
 # No dial has more digits, so a longer reading is a typing error.
-DIAL_DIGITS = 9
+DIAL_DIGITS = {"dial_text": 9}
 
 BLOCK_ADDRESS = ("file_no", "block_no")
 ROW_ADDRESS = (*BLOCK_ADDRESS, "slot_no")

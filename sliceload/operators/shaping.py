@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -69,8 +69,8 @@ class Projection:
 
     A value *misfits* if it cannot be converted to its column's type, is too long for it, or is
     null where a value is required. Nothing is cut short to fit: numbers are rounded, halves away
-    from zero. Text fills the whole range of an integer column, unless ``text_digits`` limits its
-    digits. The expressions are kept as SQL, so that all reach the JVM in one call.
+    from zero. Text fills the whole range of an integer column, unless ``text_digits`` gives that
+    column a limit. The expressions are kept as SQL, so that all reach the JVM in one call.
     """
 
     def __init__(
@@ -78,7 +78,7 @@ class Projection:
         source: DataFrame,
         target: StructType,
         columns: Sequence[str] | None = None,
-        text_digits: int | None = None,
+        text_digits: Mapping[str, int] | None = None,
     ):
         names = copied_columns(target) if columns is None else columns
         names = [name for name in names if name.lower() != PART_NUM]
@@ -89,8 +89,9 @@ class Projection:
         self._target = target
         self._values: dict[str, str] = {}
         self._misfits: dict[str, str] = {}
+        limits = {name.upper(): digits for name, digits in (text_digits or {}).items()}
         for origin, field in zip(origins, find_fields(target, names, "target"), strict=True):
-            self._add(origin, field, text_digits)
+            self._add(origin, field, limits.get(field.name.upper()))
 
         required = [f.name for f in target if not f.nullable and f.name.lower() != PART_NUM]
         if unfilled := [name for name in required if name not in self._values]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import StrEnum
@@ -56,7 +56,7 @@ class Transfer:
         target: Target,
         predicate: str | None = None,
         columns: Sequence[str] | None = None,
-        text_digits: int | None = None,
+        text_digits: Mapping[str, int] | None = None,
     ):
         self.wanted = row_filter(source.rows, predicate)
         if target.is_read_by(self.wanted):
@@ -166,7 +166,7 @@ def copy_table(
     mode: Mode | str = Mode.INSERT,
     predicate: str | None = None,
     columns: Sequence[str] | None = None,
-    text_digits: int | None = None,
+    text_digits: Mapping[str, int] | None = None,
     rebalance: bool | None = None,
     raise_on_failure: bool = True,
     run_id: str | None = None,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def load_fitting_rows(
     target: Target,
     quarantine: str,
     defect: str | None = None,
-    text_digits: int | None = None,
+    text_digits: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Append the fitting rows, which carry a ``part_num``, and return the stored quarantine.
 
@@ -45,7 +47,7 @@ def load_extract(
     target: Target,
     plan: SlicePlan,
     quarantine: str,
-    text_digits: int | None = None,
+    text_digits: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Load text files that have these columns, and return the stored quarantine.
 

@@ -62,7 +62,9 @@ def test_text_fills_the_whole_range_of_an_int_unless_its_digits_are_limited(spar
     texts, target = frame(spark, zip(numbers), "n string"), StructType.fromDDL("n int")
     fitted = project_to_target(texts, target).collect()
     assert [row.n for row in fitted] == [2**31 - 1, -(2**31), 7, None]
-    assert bag(Projection(texts, target, text_digits=9).converted(texts)) == bag([(None, "N")] * 4)
+    twice = texts.selectExpr("n AS m", "n")
+    limited = Projection(twice, StructType.fromDDL("m int, n int"), text_digits={"N": 9})
+    assert bag(limited.converted(twice).drop("misfits")) == bag((row.n, None) for row in fitted)
 
 
 @pytest.mark.parametrize(("kind", "number"), [("decimal(6,2)", Decimal), ("double", float)])

@@ -76,6 +76,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # Workers are reused, and would otherwise keep the peak of every task that they ever ran.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 

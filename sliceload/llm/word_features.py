@@ -28,20 +28,14 @@ class Vocabulary:
         A feature must beat, by a G-test, what the luckiest of so many would reach by chance. The
         commonest words are added as context. Rare words thus cannot be learned by heart.
         """
-        first, word_no = _distinct(words)
-        text, word = np.divmod(np.unique(words.text_no * len(first) + word_no), max(len(first), 1))
-        texts_with = [np.bincount(word[labels[text] == y], minlength=len(first)) for y in (0, 1)]
-        share = (texts_with[1].sum() + 1) / (len(word) + 2)
+        first, texts_with = _texts_per_word(words, labels)
+        share = (texts_with[1].sum() + 1) / (sum(texts_with).sum() + 2)
         common = first[np.argsort(-texts_with[0], kind="stable")[: size // 64]]
         found = [(words.hashes[common], np.full(len(common), np.inf), np.zeros(len(common)))]
         for is_ngram, owner, keys in _features(words, first):
-            keys, key_no = np.unique(keys, return_inverse=True)
-            clean, marked = (np.bincount(key_no, n[owner], len(keys)) + 1e-9 for n in texts_with)
-            excess = np.log(marked / (marked + clean) / share)
-            g = 2 * (marked * excess + clean * np.log(clean / (marked + clean) / (1 - share)))
-            telling = (excess > 0) & (g > 2 * np.log(len(keys) + 1))
-            ratio = np.log((marked / share + 1) / (clean / (1 - share) + 1))
-            found.append((keys[telling], g[telling], ratio[telling] / (40 if is_ngram else 4)))
+            keys, g, ratio = _telling(keys, owner, texts_with, share)
+            # A word has some tens of n-grams, whose evidence adds up.
+            found.append((keys, g, ratio / (40 if is_ngram else 4)))
         keys, g, evidence = map(np.concatenate, zip(*found, strict=True))
         best = np.argsort(-g, kind="stable")[:size]
         keys, key_no = np.unique(keys[best], return_inverse=True)
@@ -64,6 +58,18 @@ class Vocabulary:
         return row[word_no], Inputs(int(known.sum()) + 1, row[owner], feature, is_ngram)
 
 
+def _telling(
+    keys: np.ndarray, owner: np.ndarray, texts_with: list[np.ndarray], share: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys that label 1 has far more than its ``share`` of, with their G and log ratio."""
+    keys, key_no = np.unique(keys, return_inverse=True)
+    clean, marked = (np.bincount(key_no, n[owner], len(keys)) + 1e-9 for n in texts_with)
+    excess = np.log(marked / (marked + clean) / share)
+    g = 2 * (marked * excess + clean * np.log(clean / (marked + clean) / (1 - share)))
+    kept = (excess > 0) & (g > 2 * np.log(len(keys) + 1))
+    return keys[kept], g[kept], np.log((marked[kept] / share + 1) / (clean[kept] / (1 - share) + 1))
+
+
 def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """One occurrence of each distinct word, and each word's number among those."""
     hashes, word_no = np.unique(words.hashes, return_inverse=True)
@@ -72,15 +78,23 @@ def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return first, word_no
 
 
+def _texts_per_word(words: Words, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """One occurrence of each distinct word, and how many texts of label 0 and of 1 have it."""
+    first, word_no = _distinct(words)
+    text, word = np.divmod(np.unique(words.text_no * len(first) + word_no), max(len(first), 1))
+    return first, [np.bincount(word[labels[text] == y], minlength=len(first)) for y in (0, 1)]
+
+
 def _features(words: Words, chosen: np.ndarray) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
     """The keys of the chosen words, then of their n-grams, in which a space marks a word's edge."""
     yield False, np.arange(len(chosen)), words.hashes[chosen]
     lengths = words.ends[chosen] - words.starts[chosen]
-    owner = np.repeat(np.arange(len(chosen)), lengths)
+    owner = np.repeat(np.arange(len(chosen), dtype=np.int32), lengths)
     start = ranges(words.starts[chosen] - 1, lengths)
-    room = words.ends[chosen][owner] + 1 - start
+    room = np.minimum(words.ends[chosen][owner] + 1 - start, _NGRAM_BYTES[-1]).astype(np.int8)
     blocks = eight_bytes_at(np.maximum(words.data * words.in_word, np.uint8(0x20)))[start]
+    del start
     for n in _NGRAM_BYTES:
-        fits = np.flatnonzero(room >= n)
+        fits = room >= n
         owner, room, blocks = owner[fits], room[fits], blocks[fits]
         yield True, owner, blocks & BYTE_MASKS[n]

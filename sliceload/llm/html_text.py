@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sliceload.llm.batches import id_and_text, map_rows, rows_of
+from sliceload.llm.html_styles import apply_style_sheets, declared
 from sliceload.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, parse_html
 
 # A longer cell runs on in its own row and does not widen the column for all others.
@@ -27,9 +29,15 @@ _SET_APART = HEADINGS | _LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre"
 _ON_OWN_LINE = BLOCKS | CELLS | _PREFORMATTED | {"caption", "option", "tr"}
 _INDENTS = {"blockquote": "> ", "dd": "    "}
 _SPACES = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _WHOLE_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# The Roman digits 0 to 9, as positions among a decade's letters for one, five and ten.
+_ROMAN_DIGITS = ("", "0", "00", "000", "01", "1", "10", "100", "1000", "02")
+_ROMAN_DECADES = ("m", "cdm", "xlc", "ivx")
+
+# The share of a cell's spare room that goes to the left of its text.
+_LEFT_PADDING = {"center": 0.5, "right": 1.0}
+
 
 class _Style(NamedTuple):
     """What an element inherits."""
@@ -39,6 +47,15 @@ class _Style(NamedTuple):
     in_list: bool = False
 
 
+class _Cell(NamedTuple):
+    """A table cell that reaches from ``column`` to just before ``end``."""
+
+    column: int
+    end: int
+    lines: list[str]
+    left_padding: float
+
+
 class _Lines:
     """Finished lines, the line being written, and whether a blank one is due before the next."""
 
@@ -88,6 +105,7 @@ class _Lines:
 def render_html(html: str) -> tuple[str | None, str]:
     """A page's title, if it has one, and its visible text."""
     body = parse_html(html)
+    apply_style_sheets(body)
     titles = (child for child in body.children if getattr(child, "tag", "") == "title")
     title = next((" ".join("".join(found.children).split()) for found in titles), None)
     return title, "\n".join(_lines_of(body, _Style()))
@@ -97,8 +115,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     """One row per input row: ``page_id``, ``title`` and all visible ``text``.
 
     Blocks start a line, and paragraphs, headings, lists and tables are set apart by a blank one.
-    List items are marked or numbered and indented, and table cells are padded into columns. What a
-    browser hides by tag, by attribute or by inline style is left out; style sheets are not applied.
+    List items are marked, numbered or lettered and indented, and table cells are padded into
+    columns, to the left unless they ask otherwise. What a browser hides by tag, by attribute, by
+    inline style or by the page's own style sheets is left out. Linked sheets are not fetched.
 
     Null and empty pages give an empty text and a null title. Broken markup is repaired, and pages
     of any length or depth are rendered whole. Null ids and repeated rows pass through, other
@@ -122,7 +141,7 @@ def _display(element: Element, style: _Style) -> tuple[str, _Style]:
         display = "none"
     if tag in _PREFORMATTED:
         style = style._replace(preformatted=True)
-    for name, value in _DECLARATION.findall(attributes.get("style", "").lower()):
+    for name, value in _declared_for(element).items():
         if name == "display":
             inline = value.startswith(("inline", "contents"))
             display = "none" if value == "none" else "inline" if inline else "block"
@@ -133,6 +152,10 @@ def _display(element: Element, style: _Style) -> tuple[str, _Style]:
     return display, style
 
 
+def _declared_for(element: Element) -> dict[str, str]:
+    return declared(element.attributes["style"]) if "style" in element.attributes else {}
+
+
 def _lines_of(element: Element, style: _Style) -> list[str]:
     lines = _Lines()
     _render_children(element, lines, style)
@@ -145,7 +168,7 @@ def _render_children(parent: Element, lines: _Lines, inherited: _Style) -> None:
         children = [child for child in children if getattr(child, "tag", "") == "summary"][:1]
     if parent.tag in _LISTS:
         inherited = inherited._replace(in_list=True)
-    number = _number(parent, "start", 1)
+    number, step = _numbering(parent, inherited) if parent.tag == "ol" else (1, 1)
     for child in children:
         if isinstance(child, str):
             lines.write(child, inherited)
@@ -159,13 +182,36 @@ def _render_children(parent: Element, lines: _Lines, inherited: _Style) -> None:
             _render_children(child, lines, style)
         elif child.tag == "li":
             number = _number(child, "value", number)
-            _render_block(child, lines, style, f"{number}. " if parent.tag == "ol" else "- ")
-            number += 1
+            _render_block(child, lines, style, _marker(parent, number))
+            number += step
         else:
             sublist = child.tag in _LISTS and parent.tag in _LISTS
             _render_block(child, lines, style, "  " if sublist else _INDENTS.get(child.tag, ""))
 
 
+def _numbering(numbered: Element, style: _Style) -> tuple[int, int]:
+    """The number of a list's first item, and the step to the next."""
+    if "reversed" not in numbered.attributes:
+        return _number(numbered, "start", 1), 1
+    items = (child for child in numbered.children if getattr(child, "tag", "") == "li")
+    return _number(numbered, "start", sum(_display(item, style)[0] != "none" for item in items)), -1
+
+
+def _marker(parent: Element, number: int) -> str:
+    """An item's marker. Numbers that the list's ``type`` cannot write are given in digits."""
+    if parent.tag != "ol":
+        return "- "
+    kind, label = parent.attributes.get("type", "1"), ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            label = string.ascii_lowercase[letter] + label
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for letters, digit in zip(_ROMAN_DECADES, f"{number:04d}", strict=True):
+            label += "".join(letters[int(place)] for place in _ROMAN_DIGITS[int(digit)])
+    return f"{(label.upper() if kind.isupper() else label) or number}. "
+
+
 def _render_block(element: Element, lines: _Lines, style: _Style, marker: str) -> None:
     blank = element.tag in _SET_APART and not (style.in_list and element.tag in _LISTS)
     lines.separate(blank)
@@ -198,7 +244,7 @@ def _table_rows(part: Element, above: _Lines, inherited: _Style) -> Iterator[lis
 
 
 def _aligned(rows: list[list[tuple]]) -> list[str]:
-    """The lines of a table, with each cell starting at the left edge of its column."""
+    """The lines of a table, with each cell between the edges of its columns."""
     grid, taken = [], []
     needs: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for row_no, cells in enumerate(rows):
@@ -208,10 +254,11 @@ def _aligned(rows: list[list[tuple]]) -> list[str]:
             while ahead and ahead[-1][0] <= column:
                 column = max(column, ahead.pop()[1])
             end = column + max(_number(element, "colspan", 1), 1)
-            taken.append((column, end, row_no + _number(element, "rowspan", 1)))
+            taken.append((column, end, row_no + (_number(element, "rowspan", 1) or len(rows))))
             width = max(map(_width, lines), default=0)
             needs[end].append((column, min(width, MAX_COLUMN_WIDTH) + 2 if width else 0))
-            placed.append((column, lines))
+            side = _declared_for(element).get("text-align", element.attributes.get("align", ""))
+            placed.append(_Cell(column, end, lines, _LEFT_PADDING.get(side.lower(), 0.0)))
             column = end
         grid.append(placed)
     edges, edge = {0: 0}, 0
@@ -220,12 +267,13 @@ def _aligned(rows: list[list[tuple]]) -> list[str]:
     return [line for placed in grid for line in _row_lines(placed, edges)]
 
 
-def _row_lines(placed: list[tuple[int, list[str]]], edges: dict[int, int]) -> list[str]:
-    height = max(len(lines) for _, lines in placed)
+def _row_lines(placed: list[_Cell], edges: dict[int, int]) -> list[str]:
+    height = max(len(cell.lines) for cell in placed)
     pieces, used = [[] for _ in range(height)], [0] * height
-    for column, lines in placed:
+    for column, end, lines, left_padding in placed:
         for i, line in enumerate(lines):
-            padding = max(edges[column] - used[i], 2 if used[i] else 0)
+            spare = max(edges[end] - edges[column] - 2 - _width(line), 0)
+            padding = max(edges[column] + int(spare * left_padding) - used[i], 2 if used[i] else 0)
             pieces[i] += [" " * padding, line]
             used[i] += padding + _width(line)
     return ["".join(line) for line in pieces]

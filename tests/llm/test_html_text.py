@@ -66,6 +66,65 @@ def test_visible_content_beside_hidden_content_stays(page):
     assert render_html(page)[1] == "a"
 
 
+@pytest.mark.parametrize(
+    ("sheet", "shown"),
+    [
+        (".x { display: none }", "b d"),
+        ("#one, DIV > P.y { DISPLAY: NONE", "c d"),
+        ("div .x { display: none }", "b d"),
+        ("div>.x { display: none }", "b c d"),
+        ("body > div * p.x.y { display: none }", "a b d"),
+        (".X, p.z { display: none }", "a b c d"),
+        ("#one { display: block } .x { display: none }", "a b d"),
+        (".x { display: none } .y { display: block }", "b c d"),
+        ("p { display: none }", "d"),
+        ("p { display: none ! important } #one { display: block }", ""),
+        ("div { visibility: hidden } .y { visibility: visible }", "b c d"),
+        ("@import 'a;b'; @media print { p { display: none } } .y { display: none }", "a d"),
+        ("@media screen { .y { display: none } } #one { display: none }", "d"),
+        ("@media (max-width: 9px) { p { display: none } }", "a b c d"),
+        ("/* p { display: none } */ .x { content: '}'; display: none }", "b d"),
+        ("p:hover, p + p, p[x], > p, p >, , p::after { display: none }", "a b c d"),
+    ],
+)
+def test_style_sheets_hide_text_by_the_rules_of_the_cascade(sheet, shown):
+    body = """<div><p id=one class=x>a<p class=y>b<section><p class='x  y'>c</div>
+        <p style='display: block'>d</p>"""
+    assert render_html(f"{body}<style>{sheet}</style>")[1].split() == shown.split()
+
+
+@pytest.mark.parametrize("opening", ["<style media=print>", "<template><style>"])
+def test_style_sheets_that_a_screen_does_not_use_hide_nothing(opening):
+    assert render_html(f"<p>a</p>{opening}p {{ display: none }}")[1] == "a"
+
+
+@pytest.mark.parametrize("piece", ["a", "{", "}", "/*", "'", "a ", ".a", "display ", "@media{"])
+def test_long_broken_style_sheets_take_linear_time(piece):
+    assert render_html(f"<style>{piece * 100_000}{{display:none}}</style><p>a")[1] == "a"
+
+
+@pytest.mark.parametrize(
+    ("attributes", "markers"),
+    [
+        ("type=a start=26", "z. aa. ab."),
+        ("type=A start=0", "0. A. B."),
+        ("type=i start=48", "xlviii. xlix. l."),
+        ("type=I start=3998", "MMMCMXCVIII. MMMCMXCIX. 4000."),
+        ("reversed", "3. 2. 1."),
+        ("reversed start=1 type=x", "1. 0. -1."),
+    ],
+)
+def test_lists_count_in_their_own_type_and_direction(attributes, markers):
+    page = f"<ol {attributes}><li>w<li hidden>x<li>w<li>w"
+    assert render_html(page)[1].split()[::2] == markers.split()
+
+
+def test_cells_keep_to_their_side_and_may_span_all_rows():
+    page = """<table><tr><td rowspan=0>a<td>amount<td>state
+        <tr><td align=RIGHT>12<td style='text-align: center'>x"""
+    assert render_html(page)[1].split("\n") == ["a  amount  state", "       12    x"]
+
+
 def test_lists_are_marked_numbered_and_nested():
     page = "<ol start=9><li>a<br>b<li hidden>x<li>c<ul><li>d<li>e</ul><li value=20>f</ol>g"
     assert render_html(page)[1] == "9. a\n   b\n10. c\n    - d\n    - e\n20. f\n\ng"

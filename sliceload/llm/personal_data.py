@@ -25,8 +25,6 @@ from sliceload.llm.batches import id_and_text, map_rows, rows_of
 Parsed = tuple[int, int, bool] | None
 Parser = Callable[[str, int, int], Parsed]
 
-KINDS = ("email", "ip", "card", "phone", "ipv6", "login", "iban", "account", "secret")
-
 _MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 _ALPHANUMERIC_OR_COLON = frozenset(string.ascii_letters + string.digits + ":")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -41,6 +39,25 @@ _ACCOUNT = re.compile(r"(?ai)[a-z]{3,8}\.?(?: (?:number|no\.?))?[ :#=]{1,4}([a-z
 _ASSIGNED = re.compile(r"""[\w-]{1,40}+["']? ?[=:] ?["']?([^\s"',;]++)""")
 _ACCESS_KEY = re.compile(r"(?:AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36})(?![A-Za-z0-9])")
 
+# An at-sign or a dot that is spelled out in brackets, to hide an address from harvesters.
+_SPELLED_AT = ("[at]", "(at)", "{at}")
+_SPELLED_DOMAIN = re.compile(r"(?ai).at. ?[a-z0-9-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[a-z0-9-]++)++")
+
+# A street with its house number, as written in English, French, Spanish and German.
+_ENGLISH_STREETS = ("Avenue", "Boulevard", "Drive", "Lane", "Road", "Street", "Ave", "Blvd", "Rd")
+_FRENCH_STREETS = ("avenue", "boulevard", "rue")
+_SPANISH_STREETS = ("Avenida", "Calle")
+_GERMAN_STREETS = ("strasse", "straße", " Strasse", " Straße")
+_NAME, _HOUSE = r"[A-ZÀ-ÖØ-Þ][\w'-]{1,24}", r"[0-9]{1,5}[A-Za-z]?"
+_STREET_FORMS = (
+    rf"{_HOUSE}(?: {_NAME}| [0-9]{{1,3}}(?:st|nd|rd|th)){{1,3}} (?:{'|'.join(_ENGLISH_STREETS)})",
+    rf"{_HOUSE},? (?:{'|'.join(_FRENCH_STREETS)}) (?:de l'|de la |des? |du )?{_NAME}(?: {_NAME})?",
+    rf"(?:{'|'.join(_SPANISH_STREETS)}) (?:de la |del? )?{_NAME}(?: {_NAME})?,? {_HOUSE}",
+    rf"{_NAME}(?:{'|'.join(_GERMAN_STREETS)}) {_HOUSE}",
+)
+_STREET_ADDRESS = re.compile(rf"(?<![\w.-])(?:{'|'.join(_STREET_FORMS)})(?!\w)")
+_LONGEST_STREET_ADDRESS = 100
+
 _ACCOUNT_CUES = ("account", "acct", "passport", "ssn")
 _SECRET_CUES = ("api-key", "api_key", "apikey", "passwd", "password", "secret", "token")
 
@@ -121,9 +138,33 @@ def _secret(text: str, at: int, floor: int) -> Parsed:
     return value and (*value.span(1), len(value[1]) >= 8 and not value[1].rstrip(".").isalpha())
 
 
-_PARSERS: dict[str, Parser] = dict(
-    zip(KINDS, (_email, _ip, _card, _phone, _ipv6, _login, _iban, _account, _secret), strict=True)
-)
+def _spelled_email(text: str, at: int, floor: int) -> Parsed:
+    end = at - (text[at - 1 : at] == " ")
+    start = _run_start(text, end, floor, _MAILBOX_CHARACTERS)
+    domain = _SPELLED_DOMAIN.match(text, at) if start < end else None
+    return domain and (start, domain.end(), domain[0][-2:].isalpha())
+
+
+def _street(text: str, at: int, floor: int) -> Parsed:
+    around = max(at - _LONGEST_STREET_ADDRESS, floor), at + _LONGEST_STREET_ADDRESS
+    spans = (address.span() for address in _STREET_ADDRESS.finditer(text, *around))
+    return next(((start, end, True) for start, end in spans if start <= at < end), None)
+
+
+_PARSERS: dict[str, Parser] = {
+    "email": _email,
+    "ip": _ip,
+    "card": _card,
+    "phone": _phone,
+    "ipv6": _ipv6,
+    "login": _login,
+    "iban": _iban,
+    "account": _account,
+    "secret": _secret,
+    "spelled_email": _spelled_email,
+    "street": _street,
+}
+KINDS = tuple(_PARSERS)
 
 
 def anchor_automaton() -> ahocorasick.Automaton:
@@ -143,6 +184,12 @@ def anchor_automaton() -> ahocorasick.Automaton:
         "iban": in_any_case("iban"),
         "account": in_any_case(*_ACCOUNT_CUES),
         "secret": ["AKIA", "ghp_", "apiKey", *in_any_case(*_SECRET_CUES)],
+        "spelled_email": in_any_case(*_SPELLED_AT),
+        "street": [
+            *(f" {word}" for word in _ENGLISH_STREETS + _FRENCH_STREETS),
+            *_SPANISH_STREETS,
+            *_GERMAN_STREETS,
+        ],
     }
     automaton = ahocorasick.Automaton()
     for kind, keys in anchors.items():
@@ -185,7 +232,8 @@ def find_personal_data(
 
     The kinds are e-mail addresses, IP addresses of both versions, card numbers of 16 to 19 digits
     that pass the Luhn check, international phone numbers of 8 to 15 digits, logins within URLs,
-    and the IBANs, account numbers and secrets that a cue announces.
+    the IBANs, account numbers and secrets that a cue announces, e-mail addresses spelled with
+    ``[at]``, and streets with a house number in their English, French, Spanish or German form.
 
     Null texts count as empty and have no spans, and long ones are searched whole. Null ids and
     repeated rows pass through, other columns are ignored, and an empty table gives an empty

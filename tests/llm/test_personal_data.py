@@ -62,6 +62,11 @@ def test_expansion_finds_exactly_what_whole_text_patterns_find(text):
         ("Account no. 12-345678, SSN 000-12-3456", "Account no. [ACCOUNT], SSN [ACCOUNT]"),
         ('db_password=made-up-1 token = "0123abcd"', 'db_password=[SECRET] token = "[SECRET]"'),
         ("key AKIA" + "X" * 16, "key [SECRET]"),
+        ("to a.b [at] c [dot] example. Or", "to [SPELLED_EMAIL]. Or"),
+        ("a(AT)c.d(Dot)example, b{at}c.example", "[SPELLED_EMAIL], [SPELLED_EMAIL]"),
+        ("at 221B Made Up Street, or 9 West 42nd Ave.", "at [STREET], or [STREET]."),
+        ("au 12, rue de l'Exemple et Calle del Ejemplo 7.", "au [STREET] et [STREET]."),
+        ("in Beispielstraße 12a, Erfundene Strasse 3", "in [STREET], [STREET]"),
     ],
 )
 def test_each_kind_is_found_with_its_boundaries(text, expected):
@@ -74,6 +79,8 @@ def test_each_kind_is_found_with_its_boundaries(text, expected):
         "a@b, @c.d, version 1.2.3, 1.2.3.456, 4111 1111 1111 1112, +1 234",
         "at 12:30:45, std::add, http://host:80/a@, account for 2024, the secret: something",
         "IBAN GB82 WEST 1234 5698 7654 33",
+        "[at] c.example, meet (at) noon, sold (at) 2.50",
+        "Made Up Street, 3 long Road trips, 12 Big Streets, v1.2 Disk Drive, die Hauptstraße",
     ],
 )
 def test_lookalikes_are_left_alone(text):
@@ -86,6 +93,11 @@ def test_long_runs_of_anchors_take_linear_time(piece):
     assert find_spans(f"{text} a@b.c", ANCHORS) == [("email", len(text) + 1, len(text) + 6)]
 
 
+@pytest.mark.parametrize("piece", ["a[at]", "Aa Street ", "Calle", "Aastraße"])
+def test_long_runs_of_address_cues_take_linear_time(piece):
+    assert find_spans(piece * 20_000, ANCHORS) == []
+
+
 def test_the_sample_report_equals_that_of_whole_text_patterns(spark, samples):
     folder = str(samples / "sf0.01")
     found = {row.doc_id: row for row in queries.personal_data_report(spark, folder).collect()}

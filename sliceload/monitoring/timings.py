@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sliceload.functions.times import MICROS_PER_SECOND, micros_between
 from sliceload.monitoring.runs import SLICE, with_links
 from sliceload.operators.ordered import group_sum, max_before, ordered, running_sum
+from sliceload.operators.profiling import approximate_quantiles
 from sliceload.operators.skew import measure_skew, spread_join
 from sliceload.storage import materialize
 
@@ -83,14 +84,12 @@ def parallel_efficiency(events: DataFrame, slices: DataFrame) -> DataFrame:
 
 def duration_quantiles(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Per link, estimates of the median, 90th and 99th percentile of slice load times."""
-    return (
-        with_links(successful_attempts(events), runs, events)
-        .groupBy("db_link")
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy=1_000).alias("q"),
-        )
-        .selectExpr("db_link", "n_attempts", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    timed = with_links(successful_attempts(events), runs, events)
+    return approximate_quantiles(timed, "micros", list(shares.values()), ["db_link"]).selectExpr(
+        "db_link",
+        "n_rows AS n_attempts",
+        *(f"quantiles[{i}] / {MICROS_PER_SECOND} AS {name}" for i, name in enumerate(shares)),
     )
 
 

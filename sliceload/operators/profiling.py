@@ -11,6 +11,7 @@ from sliceload.functions.numbers import floor_div
 from sliceload.functions.sql import quoted
 from sliceload.operators.buckets import check_slice_count
 from sliceload.operators.search import as_text
+from sliceload.operators.skew import lane_count
 
 # Distinct counts keep 2^14 registers: 8 kilobytes, for a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -18,6 +19,9 @@ _REGISTER_BITS = 14
 # The sketches of all input tasks are first merged in this many tasks, and only then in one.
 _MERGE_LANES = 256
 
+# Quantile sketches of this size take about 100 kilobytes, for a rank error below 0.1%.
+_QUANTILE_SKETCH_SIZE = 4_096
+
 
 def extent_profile(rows: DataFrame, key: str, width: int, **weights: Column) -> DataFrame:
     """One row per occupied block of ``width`` key values, and one for the null key.
@@ -40,7 +44,8 @@ def approximate_cuts(rows: DataFrame, key: str, n: int, accuracy: int = 2_000) -
     """
     shares = ", ".join(f"{i / n}D" for i in range(1, check_slice_count(n) + 1))
     return (
-        rows.selectExpr(
+        _in_lanes(rows)
+        .selectExpr(
             f"percentile_approx({quoted(key)}, array({shares}), {accuracy}) AS ends",
             f"count({quoted(key)}) AS n_rows",
         )
@@ -49,6 +54,34 @@ def approximate_cuts(rows: DataFrame, key: str, n: int, accuracy: int = 2_000) -
     )
 
 
+def approximate_quantiles(
+    rows: DataFrame, column: str, shares: Sequence[float], by: Sequence[str]
+) -> DataFrame:
+    """Per group, the exact ``n_rows`` and the estimated ``quantiles`` of an integer column.
+
+    Each estimate is one of the group's values, and nulls do not count. Sketches are merged in two
+    levels, so the last task of even the largest group gets a bounded number of them.
+    """
+    value, keys = quoted(column), list(map(quoted, by))
+    ranks = F.array(*(F.lit(float(share)) for share in shares))
+    return (
+        rows.where(F.isnotnull(value))
+        .withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy(*keys, "_lane")
+        .agg(
+            F.count("*").alias("_n_rows"),
+            F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE).alias("_sketch"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.sum("_n_rows").alias("n_rows"),
+            F.kll_merge_agg_bigint("_sketch", _QUANTILE_SKETCH_SIZE).alias("_sketch"),
+        )
+        .withColumn("quantiles", F.kll_sketch_get_quantile_bigint("_sketch", ranks))
+        .drop("_sketch")
+    )
+
+
 def key_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, exact row and null counts and an estimate of its distinct values."""
 
@@ -81,7 +114,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], n: int) -> DataFram
     frequent value. A second pass counts only those, so unique keys are never shuffled.
     """
     texts = rows.select(*as_text(columns))
-    candidates = texts.freqItems(list(map(quoted, columns)), 1 / (2 * check_slice_count(n))).first()
+    support = 1 / (2 * check_slice_count(n))
+    candidates = _in_lanes(texts).freqItems(list(map(quoted, columns)), support).first()
     screened = (
         F.when(texts[quoted(name)].isin(values), texts[quoted(name)]).alias(name)
         for name, values in zip(columns, candidates, strict=True)
@@ -95,3 +129,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], n: int) -> DataFram
         .where(f"isnotnull(key_value) AND n_rows * {n} > all_rows")
         .drop("all_rows")
     )
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    """Let each task read many input splits, for the sketches that Spark merges in one task only.
+
+    Their number then follows the size of the cluster and not of the table. Nothing is shuffled.
+    """
+    return rows.coalesce(lane_count(rows.sparkSession))

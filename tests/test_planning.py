@@ -1,6 +1,7 @@
 """Cutting weighted units into slices."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -15,7 +16,8 @@ from sliceload.operators.balance import best_balance
 from sliceload.operators.extents import address_ranges
 from sliceload.operators.intervals import assign_ranges, overlapping_ranges
 from sliceload.operators.packing import pack_by_capacity
-from sliceload.operators.profiling import frequent_values
+from sliceload.operators.profiling import approximate_cuts, approximate_quantiles, frequent_values
+from sliceload.operators.skew import lane_count
 from sliceload.operators.slicing import RangePlan, plan_from_record, plan_to_record, range_scan
 from tests import brute_force
 from tests.support import bag, frame, plan_text
@@ -136,6 +138,24 @@ def test_frequent_values_are_found_among_many_unique_ones(spark):
     assert bag(frequent_values(rows, ["key"], 32)) == bag([("key", "-1", 2001)])
 
 
+def test_cuts_of_many_input_splits_come_from_few_sketches(spark):
+    cuts = approximate_cuts(spark.range(100_000, numPartitions=1_000), "id", 4)
+    assert [cut.cut_key for cut in cuts.collect()] == pytest.approx([25e3, 50e3, 75e3], abs=51)
+    assert re.search(rf"Coalesce\n.*\nArguments: {lane_count(spark)}\n", plan_text(cuts))
+
+
+def test_quantiles_of_a_hot_group_stay_accurate_through_both_merges(spark):
+    rows = spark.range(300_003, numPartitions=300).selectExpr(
+        "CASE WHEN id < 300000 THEN 'hot' WHEN id = 300002 THEN 'only nulls' END AS link",
+        "IF(id <= 300000, id, NULL) AS micros",
+    )
+    found = approximate_quantiles(rows, "micros", [0.5, 0.99], ["link"]).collect()
+    assert {link: (n_rows, quantiles) for link, n_rows, quantiles in found} == {
+        "hot": (300_000, pytest.approx([150_000, 297_000], abs=600)),
+        None: (1, [300_000, 300_000]),
+    }
+
+
 def test_restricting_a_plan_selects_the_rows_that_it_assigns(spark):
     values = [None, 1, 2, 3]
     rows = frame(spark, [(a, b) for a in values for b in values], "a int, b int")

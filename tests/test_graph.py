@@ -41,3 +41,10 @@ def test_nearest_seeds_take_few_passes(spark, passes, edges):
     expected = brute_force.nearest(edges, seeds)
     assert bag(found) == bag((node, *label) for node, label in expected.items())
     assert len(passes) <= 12
+
+
+def test_settled_nodes_leave_the_state_of_later_passes(spark, passes):
+    edges = CHAIN[:40] + [(-2 * i - 1, -2 * i - 2) for i in range(500)]
+    found = graph.longest_paths(frame(spark, edges, "source int, target int"))
+    assert bag(found) == bag(brute_force.depths(edges).items())
+    assert passes[-1].where("target < 0").isEmpty()

@@ -27,7 +27,7 @@ from sliceload.llm.batches import (
     text_chunks,
     text_of,
 )
-from sliceload.llm.lookup import bloom_filter, maybe_present
+from sliceload.llm.lookup import bloom_filter, maybe_present, without_keys
 from sliceload.llm.words import Words, masked_hashes
 from sliceload.operators.skew import spread_join
 from sliceload.storage import materialize
@@ -106,10 +106,13 @@ def drop_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that ``benchmark_overlaps`` finds clean, repeats too, with all their columns."""
+    """The rows that ``benchmark_overlaps`` finds clean, repeats too, with all their columns.
+
+    Clean rows stay in the task that reads them, so the corpus is not shuffled to remove a few.
+    """
     found = _overlaps(docs, benchmark, seeds, id_col, text_col)
     rows = packed(docs, key=_row_key(id_of(id_col), F.xxhash64(text_of(text_col))))
-    return rows.join(found, "key", "left_anti").select("row.*")
+    return without_keys(rows, found).select("row.*")
 
 
 def _row_key(doc_id: Column, text_hash: Column) -> Column:

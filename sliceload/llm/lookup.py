@@ -1,13 +1,18 @@
-"""Look up many 64-bit keys at once inside a task."""
+"""Look up many 64-bit keys at once inside a task, to keep rows out of a shuffle."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sliceload.llm.words import ODD_MULTIPLIER
+from sliceload.storage import materialize
+
+# Up to this many keys of a few numbers each are broadcast as they are.
+MAX_BROADCAST_KEYS = 500_000
 
 _BITS_PER_KEY = 128
 _MAX_FILTER_BITS = 1 << 28
@@ -63,3 +68,24 @@ def maybe_present(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         passed = np.flatnonzero(bloom[bits >> 3] >> (bits.astype(np.uint8) & 7) & 1)
         positions, hashes = positions[passed], hashes[passed]
     return positions
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not listed. Keys are structs of a few numbers, and never null.
+
+    This is an anti-join for wide rows of which few go. With few keys no row is shuffled. With many,
+    the rows are read twice, and only those that a Bloom filter cannot clear are shuffled.
+    """
+    keys = materialize(keys.select("key"))
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), "key", "left_anti")
+    bloom = bloom_filter(keys.select(F.xxhash64("key")))
+
+    @F.arrow_udf("boolean")
+    def maybe_listed(hashes: pa.Array) -> pa.Array:
+        flags = np.zeros(len(hashes), bool)
+        flags[maybe_present(bloom.value, hashes.to_numpy())] = True
+        return pa.array(flags)
+
+    suspect = maybe_listed(F.xxhash64("key"))
+    return rows.where(suspect).join(keys, "key", "left_anti").unionByName(rows.where(~suspect))

@@ -6,8 +6,9 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from sliceload.llm import queries
+from sliceload.llm import lookup, queries
 from sliceload.llm.decontamination import SpacedSeeds, benchmark_overlaps, drop_contaminated
 from tests.llm.support import (
     CLASHING,
@@ -20,7 +21,7 @@ from tests.llm.support import (
     replaced,
     text,
 )
-from tests.support import bag, frame, query
+from tests.support import bag, configured, frame, query
 
 ITEMS = "item_id bigint, text string"
 COMPARED = ("doc_id", "item_ids", "n_overlap_words")
@@ -71,7 +72,27 @@ def test_masks_that_could_miss_an_overlap_are_refused(masks):
         SpacedSeeds(masks)
 
 
-def test_odd_rows_and_odd_items(spark):
+@pytest.fixture(params=["broadcast", "Bloom filter"])
+def either_lookup(request, spark, monkeypatch):
+    if request.param == "Bloom filter":
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def test_clean_documents_stay_in_the_task_that_read_them(spark, either_lookup):
+    item = text("item", 20)
+    body = F.when(F.col("id") % 10 == 0, item).otherwise(text("clean", 20))
+    docs = spark.range(0, 300, numPartitions=3).select("id", body).toDF("doc_id", "text")
+    kept = drop_contaminated(docs, frame(spark, [(1, item)], ITEMS))
+    by_task = defaultdict(list)
+    for task, doc_id in kept.select(F.spark_partition_id(), "doc_id").collect():
+        by_task[task].append(doc_id)
+    splits = [[i for i in range(first, first + 100) if i % 10] for first in (0, 100, 200)]
+    assert sorted(by_task.values()) == splits
+
+
+def test_odd_rows_and_odd_items(spark, either_lookup):
     tail = " ".join(LONG_TEXT.split()[-20:])
     items = [(1, tail), (1, tail), (2, text("one", 13)), (None, text("no id", 11)), (3, None)]
     benchmark = frame(spark, [*items, (4, ""), (5, text("twice", 10))], ITEMS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sliceload.functions.sql import quoted
 from sliceload.llm.batches import id_of, packed, task_count, text_of
-from sliceload.operators.skew import spread_join
+from sliceload.operators.skew import measure_skew, spread_join
 from sliceload.storage import materialize
 
 Weights = Mapping[str | None, float]
@@ -71,8 +71,9 @@ def mix_sources(
     row's copies from 1 and replaces a column of that name; all others pass through unchanged.
 
     The null source is a source of its own. Null and empty texts weigh one byte, and long ones
-    their full length. Null ids are drawn by their text. Rows equal in id and text all get the same
-    count. An empty table, or weights that are all zero, give an empty result.
+    their full length. Null ids are drawn by their text. Rows equal in id and text are numbered and
+    each drawn on its own; if they differ in other columns, the partitioning decides which of them
+    gets which draw. An empty table, or weights that are all zero, give an empty result.
     """
     rates = repetition_rates(docs, weights, temperature, epochs, text_col, source_col)
     tables = materialize(_poisson_tables(rates))
@@ -81,6 +82,7 @@ def mix_sources(
         key=F.struct(_source(source_col).alias("source")),
         draw=F.xxhash64(F.lit(seed), id_of(id_col), text_of(text_col)),
     )
+    rows = _with_distinct_draws(rows)
     n_steps, n_bytes = tables.agg(F.sum(F.size("cumulative")), F.sum("expected_bytes")).first()
     if (n_steps or 0) <= MAX_BROADCAST_STEPS:
         rows = rows.join(F.broadcast(tables), "key")
@@ -99,6 +101,32 @@ def mix_sources(
     return shuffled.sortWithinPartitions("place").select(row.alias("row")).select("row.*")
 
 
+def _with_distinct_draws(rows: DataFrame) -> DataFrame:
+    """Give each repeat of a ``draw`` a new one.
+
+    A large group of equal rows would otherwise be kept or lost as a whole, and lie side by side in
+    one task. Repeats are numbered within their input split, and the splits' counts are carried
+    across. Of all other rows, only the draw is shuffled for this.
+    """
+    counts = rows.groupBy("draw").count()
+    repeated = materialize(counts.where("count > 1").select("draw"))
+    if repeated.isEmpty():
+        return rows
+    skew = measure_skew(rows, ["draw"])
+    single, repeats = (
+        spread_join(rows, repeated, ["draw"], how, skew) for how in ("left_anti", "left_semi")
+    )
+    in_split = Window.partitionBy("draw", "split").orderBy("key")
+    repeats = repeats.withColumn("split", F.spark_partition_id())
+    repeats = materialize(repeats.withColumn("number", F.row_number().over(in_split)))
+    earlier = F.sum("count").over(Window.partitionBy("draw").orderBy("split")) - F.col("count")
+    offsets = repeats.groupBy("draw", "split").count().withColumn("earlier", earlier)
+    redrawn = repeats.join(offsets, ["draw", "split"]).withColumn(
+        "draw", F.xxhash64(F.col("earlier") + F.col("number"), "draw")
+    )
+    return single.unionByName(redrawn.select(*single.columns))
+
+
 def _listed_weight(weights: Weights) -> Column:
     named = [(name, float(weight)) for name, weight in weights.items() if name is not None]
     by_name = F.create_map(*(F.lit(value) for pair in named for value in pair))

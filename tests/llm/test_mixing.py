@@ -51,6 +51,23 @@ def test_the_order_is_mixed_even_and_the_same_on_any_partitioning(spark, docs):
         assert mix_sources(docs.repartition(5), WEIGHTS).collect() == order
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_many_equal_rows_keep_their_share_and_are_spread(spark, tiny_lanes, broadcast_bytes):
+    docs = spark.range(6000, numPartitions=6).selectExpr(
+        "nullif(id * sign(id % 3), 0) AS doc_id", "'some text' AS text", "'web' AS source"
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        mixed = mix_sources(docs)
+        order = mixed.collect()
+        assert largest_task_share(mixed) < 0.16
+        assert mix_sources(docs.repartition(5)).collect() == order
+    assert Counter(row.doc_id is None for row in order) == pytest.approx(
+        {True: 2000, False: 4000}, rel=0.1
+    )
+    drawn_at_all = sum(row.doc_id is None and row.copy_no == 1 for row in order)
+    assert drawn_at_all == pytest.approx(2000 * (1 - math.exp(-1)), rel=0.1)
+
+
 def test_default_shares_follow_the_square_root_of_the_size(spark):
     texts = spark.sql("VALUES ('a', repeat('é', 4)), ('b', NULL) AS t(source, text)")
     assert bag(repetition_rates(texts, epochs=3.6)) == bag([("a", 9, 0.75, 3), ("b", 1, 0.25, 9)])

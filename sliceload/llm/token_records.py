@@ -11,11 +11,13 @@ file. The folder's manifest lists each file's ``path``, ``n_records``, ``n_token
 
 from __future__ import annotations
 
+import math
 import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from contextlib import ExitStack
+from itertools import chain, groupby, pairwise
 from pathlib import Path
 from typing import BinaryIO
 
@@ -116,21 +118,29 @@ def write_token_records(
 
 
 def read_token_records(
-    spark: SparkSession, folder: str, shuffle_seed: int | None = None
+    spark: SparkSession, folder: str, shuffle_seed: int | None = None, files_per_block: int = 128
 ) -> DataFrame:
     """Every record of a folder: ``doc_id``, ``start``, ``n_tokens`` and ``token_ids``.
 
     ``start`` counts the tokens of all earlier records, and ``token_ids`` is binary, four
-    little-endian bytes per id. With a seed, the records come in a random order: only the index
-    entries are shuffled, and each record is fetched at its offset. Damage raises an error.
+    little-endian bytes per id. Damage raises an error.
+
+    With a seed, the files are dealt at random into blocks of about ``files_per_block``, and the
+    records of each block come in a random order. Only index entries are shuffled. A task keeps the
+    files of its block open and fetches each record at its offset.
     """
+    if files_per_block < 1:
+        raise ValueError("files_per_block must be at least 1")
     files = read_manifest(spark, folder).select("path", "start", "n_records")
     files = files.repartition(task_count(spark))
     schema = "doc_id long, start long, n_tokens long, token_ids binary"
     if shuffle_seed is None:
         return map_rows(files, _scan, schema)
-    entries = map_rows(files, _index_entries, "path string, offset long, start long")
-    return map_rows(entries.orderBy(F.xxhash64(F.lit(shuffle_seed), "start")), _fetch, schema)
+    draw = F.xxhash64(F.lit(shuffle_seed), "start")
+    n_blocks = max(math.ceil(files.count() / files_per_block), 1)
+    files = files.withColumn("block", F.pmod(draw, F.lit(n_blocks)))
+    entries = map_rows(files, _index_entries, "block long, path string, offset long, start long")
+    return map_rows(entries.orderBy("block", draw), _fetch, schema)
 
 
 def _sequences(
@@ -172,17 +182,21 @@ def _scan(files: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _index_entries(files: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for path, start, n_records in rows_of(files):
+    for path, start, n_records, block in rows_of(files):
         with open_file(f"{path}.idx") as stream:
             entries = stream.read()
         if len(entries) != n_records * struct.calcsize(_INDEX_ENTRY):
             raise CorruptRecord(f"the index of {path} does not have {n_records} entries")
         for offset, before in struct.iter_unpack(_INDEX_ENTRY, entries):
-            yield path, offset, start + before
+            yield block, path, offset, start + before
 
 
 def _fetch(entries: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for path, offset, start in rows_of(entries):
-        with open_file(path, buffer_bytes=8192) as stream:
-            stream.seek(offset)
-            yield _record_row(stream, start)
+    for _, of_block in groupby(rows_of(entries), lambda entry: entry[0]):
+        with ExitStack() as opened:
+            streams = {}
+            for _, path, offset, start in of_block:
+                if path not in streams:
+                    streams[path] = opened.enter_context(open_file(path, buffer_bytes=8192))
+                streams[path].seek(offset)
+                yield _record_row(streams[path], start)

@@ -82,6 +82,17 @@ def test_shuffled_reads_fetch_each_record_of_many_shards_once(spark, tmp_path):
     assert first == again != other != in_order == sorted(first)
 
 
+def test_a_shuffled_read_in_blocks_is_whole_and_needs_few_files_at_once(spark, tmp_path):
+    docs, folder = numbered(spark, [text(i, 20) for i in range(400)]), str(tmp_path)
+    manifest = write_token_records(docs, folder, WORD_BPE, 2, shard_bytes=1000)
+    file_starts = sorted(row.start for row in manifest.collect())
+    shuffled = read_token_records(spark, folder, shuffle_seed=1, files_per_block=4).collect()
+    assert shuffled != sorted(shuffled) == sorted(read_token_records(spark, folder).collect())
+    files = np.searchsorted(file_starts, [row.start for row in shuffled], "right").tolist()
+    most_in_use = max(len(set(files[:i]) & set(files[i:])) for i in range(len(files)))
+    assert 1 < most_in_use < len(file_starts) / 3
+
+
 def test_odd_rows_are_all_written_in_order(spark, tmp_path):
     write_token_records(odd_docs(spark), str(tmp_path), WORD_BPE, 2)
     found = sorted(read_token_records(spark, str(tmp_path)).collect(), key=lambda row: row.start)

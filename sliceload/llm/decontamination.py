@@ -39,6 +39,9 @@ _SEEDS_PER_BATCH = 50_000
 class SpacedSeeds:
     """An *overlap* is ``window`` aligned words of which at most ``substitutions`` differ.
 
+    An item too short for that still overlaps where it stands whole and unchanged, provided that it
+    has ``min_item_words`` words. Fewer are too likely to be a common phrase.
+
     The masks must be lossless: wherever the substitutions fall, one mask fits into the window
     without touching them. Masks that could miss an overlap are refused.
     """
@@ -46,6 +49,7 @@ class SpacedSeeds:
     masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
     window: int = 13
     substitutions: int = 2
+    min_item_words: int = 8
 
     def __post_init__(self) -> None:
         if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
@@ -60,6 +64,8 @@ class SpacedSeeds:
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"the masks miss an overlap with the words {replaced} replaced")
+        if min(map(len, self.masks)) > self.min_item_words:
+            raise ValueError(f"no mask fits into an item of {self.min_item_words} words")
 
     @property
     def context(self) -> np.ndarray:
@@ -80,11 +86,11 @@ def benchmark_overlaps(
     ``n_overlap_words`` (its words inside an overlap), and the ``first_word`` and ``last_word`` of
     those, counted from 0 and null for a clean row.
 
-    Positions beyond the end of either text count as differing. So null and empty texts, and those
-    with fewer than ``window - substitutions`` words, overlap nothing. Long texts are searched
-    whole. Rows with repeated or null ids are each judged by their own text. Repeated items count
-    once, and items without an id contaminate but are not listed. Other columns are ignored. No
-    documents give no rows, and no items leave every document clean.
+    Positions beyond the end of either text count as differing. Null and empty texts, and others
+    too short for ``seeds``, overlap nothing. Long texts are searched whole. Rows with repeated or
+    null ids are each judged by their own text. Repeated items count once, and items without an id
+    contaminate but are not listed. Other columns are ignored. No documents give no rows, and no
+    items leave every document clean.
     """
     found = _overlaps(docs, benchmark, seeds, id_col, text_col)
     keys = docs.select(_row_key(id_of(id_col), F.xxhash64(text_of(text_col))).alias("key"))
@@ -190,7 +196,8 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         )
         equal = (own == other) & (own != 0)
         n_equal = sliding_window_view(equal, seeds.window, axis=1).sum(axis=2)
-        overlapping = equal & ((n_equal >= seeds.window - seeds.substitutions) @ in_window)
+        in_overlap = (n_equal >= seeds.window - seeds.substitutions) @ in_window
+        overlapping = equal & (in_overlap | _quoted_whole(equal, other != 0, seeds)[:, None])
         kept = np.flatnonzero(overlapping.any(axis=1))
         position, overlapping = batch["position"].to_numpy()[kept], overlapping[kept]
         return {
@@ -201,3 +208,9 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
     schema = "doc_id long, text_hash long, item_id long, first_word long, last_word long"
     return map_batches(hits, lambda batches: map(verify, batches), schema)
+
+
+def _quoted_whole(equal: np.ndarray, in_item: np.ndarray, seeds: SpacedSeeds) -> np.ndarray:
+    """Per hit, whether its item begins and ends within the context and no word of it differs."""
+    enclosed = ~in_item[:, 0] & ~in_item[:, -1]
+    return enclosed & (equal == in_item).all(axis=1) & (in_item.sum(axis=1) >= seeds.min_item_words)

@@ -28,10 +28,11 @@ COMPARED = ("doc_id", "item_ids", "n_overlap_words")
 
 
 def brute_force(docs, items):
-    places = defaultdict(list)
+    places, lengths = defaultdict(list), {}
     for item_id, item in items:
         for j, word in enumerate(re.findall(r"[^\W_]+", item.lower())):
             places[word].append((item_id, j))
+            lengths[item_id] = j + 1
     for doc_id, body in docs:
         equal, found, covered = defaultdict(list), set(), set()
         for i, word in enumerate(re.findall(r"[^\W_]+", body.lower())):
@@ -42,6 +43,9 @@ def brute_force(docs, items):
                 if eleventh - first < 13:
                     found.add(item_id)
                     covered.update(range(first, eleventh + 1))
+            if len(positions) == lengths[item_id] >= 8:
+                found.add(item_id)
+                covered.update(positions)
         yield doc_id, sorted(found), len(covered)
 
 
@@ -66,6 +70,23 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
     assert {row.doc_id for row in found if 7 in row.item_ids} == set(range(78))
 
 
+def test_a_short_item_overlaps_only_where_it_stands_whole_and_unchanged(spark):
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in range(6, 15)}
+    passages = [
+        [*before, *quoted, *after]
+        for words in items.values()
+        for quoted in (words, words[1:], words[:-1], replaced(words, [0]), replaced(words, [7]))
+        for before, after in (([], []), (prose("before", 20), []), (["y"], prose("after", 20)))
+    ]
+    texts, listed = list(map(" ".join, passages)), [(n, " ".join(w)) for n, w in items.items()]
+    found = benchmark_overlaps(numbered(spark, texts), frame(spark, listed, ITEMS))
+    found = found.select(*COMPARED).collect()
+    assert bag(found) == bag(brute_force(enumerate(texts), listed))
+    assert {item_id for row in found for item_id in row.item_ids} == set(range(8, 15))
+    with pytest.raises(ValueError, match="no mask fits"):
+        SpacedSeeds(min_item_words=6)
+
+
 @pytest.mark.parametrize("masks", [("1111111",), ("0111",), ("1x1",), ()])
 def test_masks_that_could_miss_an_overlap_are_refused(masks):
     with pytest.raises(ValueError, match="mask"):
@@ -95,18 +116,21 @@ def test_clean_documents_stay_in_the_task_that_read_them(spark, either_lookup):
 def test_odd_rows_and_odd_items(spark, either_lookup):
     tail = " ".join(LONG_TEXT.split()[-20:])
     items = [(1, tail), (1, tail), (2, text("one", 13)), (None, text("no id", 11)), (3, None)]
-    benchmark = frame(spark, [*items, (4, ""), (5, text("twice", 10))], ITEMS)
+    items += [(4, ""), (5, text("twice", 10)), (6, text("other", 7))]
+    benchmark = frame(spark, items, ITEMS)
     found = benchmark_overlaps(odd_docs(spark), benchmark).collect()
     assert bag(row for row in found if row.contaminated) == bag(
         [
             (6, True, 1, [1], 20, 199_980, 199_999),
             (5, True, 1, [2], 13, 0, 12),
             (None, True, 0, [], 11, 0, 10),
+            *[(4, True, 1, [5], 10, 0, 9)] * 2,
         ]
     )
     assert len(found) == len(ODD_ROWS)
-    clean = [(*row, *CLASHING) for i, row in enumerate(ODD_ROWS) if i not in (3, 6, 8)]
-    assert bag(drop_contaminated(odd_docs(spark), benchmark)) == bag(clean)
+    for some, gone in ((benchmark, (3, 4, 5, 6, 8)), (frame(spark, items[:-2], ITEMS), (3, 6, 8))):
+        clean = [(*row, *CLASHING) for i, row in enumerate(ODD_ROWS) if i not in gone]
+        assert bag(drop_contaminated(odd_docs(spark), some)) == bag(clean)
 
 
 def test_empty_tables(spark):

@@ -8,6 +8,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -26,9 +27,10 @@ _ARC_LINES = {
     )
     for version, names in _ARC_FIELDS.items()
 }
+_VERSION_BLOCK = "filedesc://"
 _END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n|\Z")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_READ_BYTES = 1 << 20
+_READ_BYTES = 1 << 16
 
 
 class MalformedArchive(ValueError):
@@ -47,61 +49,63 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 @dataclass(frozen=True)
 class ArcRecord:
-    """A record of an ARC file. Number 0 is the version block that describes the file."""
+    """A record of an ARC file, with its capture ``date`` in ISO 8601."""
 
     file_name: str
     number: int
     fields: Mapping[str, str]
+    date: str
     block: bytes
 
+    @property
+    def is_capture(self) -> bool:
+        """False for a version block, which describes the records that follow it."""
+        return not self.fields["url"].startswith(_VERSION_BLOCK)
+
     @property
     def record_id(self) -> str:
         """An identifier that every conversion of this record gives it again."""
         name = " ".join([self.file_name, str(self.number), *self.fields.values()])
         return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
-    @property
-    def date(self) -> str:
-        """The capture time in ISO 8601. Missing digits are zeros, and fractions are dropped."""
-        digits = self.fields["date"].ljust(14, "0")
-        try:
-            return datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]}").isoformat() + "Z"
-        except ValueError as error:
-            raise MalformedArchive(f"{self.file_name}, record {self.number}: {error}") from error
-
 
 def read_arc(stream: io.BufferedReader, file_name: str) -> Iterator[ArcRecord]:
-    """The records of a plain or gzipped ARC file, each cut at its declared length."""
-    stream, version = _unzipped(stream), None
+    """The records of a plain or gzipped ARC file, each cut at its declared length.
+
+    Files may have been joined end to end, so every version block sets the layout of what follows.
+    """
+    stream, version = _unzipped(stream, file_name), None
     for number, line in enumerate(_first_lines(stream)):
         where = f"{file_name}, record {number}"
         block = _read_declared(stream, line.rpartition(" ")[2], where)
-        if number > 0 and stream.readline(2) not in (b"\n", b"\r\n", b""):
+        if line.startswith(_VERSION_BLOCK):
+            version = {b"1 ": 1, b"2 ": 2}.get(block[:2])
+        elif version and stream.readline(2) not in (b"\n", b"\r\n", b""):
             raise MalformedArchive(f"{where}: the content is longer than declared")
-        if number == 0 and line.startswith("filedesc://") and block[:2] in (b"1 ", b"2 "):
-            version = int(block[:1])
         if version is None:
             raise MalformedArchive(f"{where}: not the version block of an ARC 1 or 2 file")
         if not (header := _ARC_LINES[version].fullmatch(line)):
             raise MalformedArchive(f"{where}: not a header line of version {version}")
-        yield ArcRecord(file_name, number, header.groupdict(), block)
+        date = _iso_date(header["date"], where)
+        _reach_next_record(stream)
+        yield ArcRecord(file_name, number, header.groupdict(), date, block)
 
 
 def as_warc(record: ArcRecord, original: tuple[str, str, str] | None = None) -> bytes:
     """The equivalent WARC record: a revisit if the ``original``'s id, URL and date are given.
 
-    The version block becomes ``warcinfo``, and a capture without an HTTP head a ``resource``.
+    A version block becomes ``warcinfo``, and a capture without an HTTP head a ``resource``.
     What only version 2 records is kept in ``ARC-`` fields.
     """
     head, payload = split_http(record.block)
-    kind = "warcinfo" if record.number == 0 else "response" if head else "resource"
+    kind = "warcinfo" if not record.is_capture else "response" if head else "resource"
     block = head if original else record.block
     fields = {
         "WARC-Type": "revisit" if original else kind,
         "WARC-Record-ID": record.record_id,
         "WARC-Date": record.date,
     }
-    if record.number > 0:
+    if record.is_capture:
         fields["WARC-Target-URI"] = target_uri(record)
         fields["WARC-IP-Address"] = record.fields["ip"]
         fields["WARC-Payload-Digest"] = f"sha1:{sha1_base32(payload)}"
@@ -124,7 +128,7 @@ def target_uri(record: ArcRecord) -> str:
 
 def read_warc(stream: io.BufferedReader, file_name: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, named in lower case, and the block of each record. SHA-1 digests are checked."""
-    stream = _unzipped(stream)
+    stream = _unzipped(stream, file_name)
     for number, line in enumerate(_first_lines(stream)):
         where, fields = f"{file_name}, record {number}", {}
         if not line.startswith("WARC/"):
@@ -139,9 +143,34 @@ def read_warc(stream: io.BufferedReader, file_name: str) -> Iterator[tuple[dict[
         yield fields, block
 
 
-def _unzipped(stream: io.BufferedReader) -> io.BufferedReader:
+def _iso_date(digits: str, where: str) -> str:
+    """An ARC time in ISO 8601. Missing digits are zeros, and fractions are dropped."""
+    digits = digits.ljust(14, "0")
+    try:
+        return datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]}").isoformat() + "Z"
+    except ValueError as error:
+        raise MalformedArchive(f"{where}: {error}") from error
+
+
+class _Inflating(io.RawIOBase):
+    """Inflates one step per read, so that damage far ahead does not hold back sound records."""
+
+    def __init__(self, stream: BinaryIO, file_name: str):
+        self._members, self._file_name = gzip.GzipFile(fileobj=stream, mode="rb"), file_name
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._members.readinto1(buffer)
+        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+            raise MalformedArchive(f"{self._file_name}: damaged gzip data: {error}") from error
+
+
+def _unzipped(stream: io.BufferedReader, file_name: str) -> io.BufferedReader:
     if stream.peek(2)[:2] == b"\x1f\x8b":
-        return io.BufferedReader(gzip.GzipFile(fileobj=stream, mode="rb"), _READ_BYTES)
+        return io.BufferedReader(_Inflating(stream, file_name), _READ_BYTES)
     return stream
 
 
@@ -152,6 +181,12 @@ def _first_lines(stream: BinaryIO) -> Iterator[str]:
             yield line.decode(errors="replace")
 
 
+def _reach_next_record(stream: io.BufferedReader) -> None:
+    """Read past the end of a record's gzip member, since only that tests its checksum."""
+    while (ahead := stream.peek(1)) and not ahead.lstrip(b"\r\n"):
+        stream.read(len(ahead))
+
+
 def _read_declared(stream: BinaryIO, declared: str, where: str) -> bytes:
     if not (declared.isascii() and declared.isdigit()):
         raise MalformedArchive(f"{where}: no length is declared")

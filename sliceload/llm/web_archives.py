@@ -7,7 +7,7 @@ pass lists digests, Spark decides which records are revisits, and a second pass
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sliceload.llm.archive_formats import (
     ArcRecord,
+    MalformedArchive,
     as_warc,
     read_arc,
     read_warc,
@@ -35,13 +36,16 @@ from sliceload.operators.skew import spread_join
 from sliceload.storage import materialize
 
 
-def arc_captures(files: DataFrame) -> DataFrame:
-    """One row per capture in the ARC files that the column ``path`` names, without its payload."""
+def arc_captures(files: DataFrame, salvage: bool = False) -> DataFrame:
+    """One row per capture in the ARC files that the column ``path`` names, without its payload.
+
+    A malformed file fails the job, or with ``salvage`` ends where its damage is noticed.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (path,) in rows_of(batches):
-            for record in _arc_records(path):
-                if record.number > 0:
+            for record in _ArcFile(path, salvage):
+                if record.is_capture:
                     head, payload = split_http(record.block)
                     about = record.record_id, target_uri(record), record.date, head.decode("latin1")
                     yield path, record.number, *about, len(payload), sha1_base32(payload)
@@ -57,6 +61,7 @@ def convert_arc_to_warc(
     min_revisit_bytes: int = 0,
     precedence: Column | str = "date",
     compression_level: int = 1,
+    salvage: bool = False,
 ) -> DataFrame:
     """Write a WARC file, gzipped by record, for each ARC ``path``, and return their manifest.
 
@@ -66,12 +71,15 @@ def convert_arc_to_warc(
 
     Every capture gets a record, repeated ones too, and payloads may be empty or of any length.
     Null paths and other columns are ignored, a repeated path is converted once, and no paths give
-    an empty manifest. A malformed file fails the job with its name and is never skipped.
+    an empty manifest. Identifiers follow from a record's path, position and header line.
+
+    A malformed file fails the job with its path. With ``salvage`` it is instead converted as far as
+    it could be read, and the manifest's ``damage``, otherwise null, says what stopped it.
     """
     spark = files.sparkSession
     folder = prepare_folder(spark, folder)
     rank = F.col(precedence) if isinstance(precedence, str) else precedence
-    captures = arc_captures(files).withColumn("rank", rank).drop("http_head")
+    captures = arc_captures(files, salvage).withColumn("rank", rank).drop("http_head")
     captures = materialize(captures.where(F.col("payload_bytes") >= min_revisit_bytes))
     first = "min(struct(isnull(rank), rank, path, record_no, record_id, url, date)) AS first"
     repeated = captures.groupBy("payload_digest").agg(F.expr(first), F.count("*").alias("n"))
@@ -87,15 +95,16 @@ def convert_arc_to_warc(
         for number, (source, rows) in enumerate(groupby(rows_of(batches), lambda row: row[0])):
             originals = {row[1]: row[2:] for row in rows if row[1] is not None}
             path, n_records = shard_path(folder, number, ".warc.gz"), 0
+            records = _ArcFile(source, salvage)
             with create_file(path) as stream:
-                for record in _arc_records(source):
+                for record in records:
                     converted = as_warc(record, originals.get(record.number))
                     stream.write(zlib.compress(converted, compression_level, wbits=31))
                     n_records += 1
-            yield path, source, n_records, len(originals)
+            yield path, source, n_records, len(originals), records.damage
 
     by_file = work.repartition(task_count(spark), "path").sortWithinPartitions("path")
-    schema = "path string, arc_path string, n_records long, n_revisits long"
+    schema = "path string, arc_path string, n_records long, n_revisits long, damage string"
     return commit_manifest(map_rows(by_file, task, schema), folder)
 
 
@@ -132,6 +141,21 @@ def _dealt(files: DataFrame) -> DataFrame:
     return _paths(files).repartition(task_count(files.sparkSession))
 
 
-def _arc_records(path: str) -> Iterable[ArcRecord]:
-    with open_file(path) as stream:
-        yield from read_arc(stream, path.rpartition("/")[2])
+class _ArcFile:
+    """A file's records, and afterwards the ``damage`` at which they were salvaged, if any.
+
+    Errors of the storage system always fail the task, since another attempt may read the file.
+    """
+
+    def __init__(self, path: str, salvage: bool):
+        self._path, self._salvage = path, salvage
+        self.damage: str | None = None
+
+    def __iter__(self) -> Iterator[ArcRecord]:
+        with open_file(self._path) as stream:
+            try:
+                yield from read_arc(stream, self._path)
+            except MalformedArchive as error:
+                if not self._salvage:
+                    raise
+                self.damage = str(error)

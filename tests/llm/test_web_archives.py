@@ -6,6 +6,7 @@ import hashlib
 import io
 
 import pytest
+from pyspark.errors import PythonException
 
 from sliceload.llm.archive_formats import MalformedArchive, as_warc, read_arc, read_warc
 from sliceload.llm.web_archives import convert_arc_to_warc, warc_records
@@ -76,6 +77,51 @@ def test_a_malformed_file_is_named_and_not_skipped(old, new, complaint):
         converted(data.replace(old, new))
 
 
+def test_files_of_both_versions_may_be_joined_end_to_end():
+    capture = ("http://a.example/", "20010203040506", HEAD + TRICKY)
+    records = converted(b"".join(part for n in (1, 2, 1) for part in arc_records(n, capture)))
+    assert [fields["warc-type"] for fields, _ in records] == ["warcinfo", "response"] * 3
+    assert [fields.get("arc-status") for fields, _ in records[1::2]] == [None, "301", None]
+    assert {block for _, block in records[1::2]} == {HEAD + TRICKY}
+
+
+def test_a_cut_or_a_flipped_bit_anywhere_in_a_gzipped_file_yields_no_wrong_record():
+    captures = [(f"http://{i}", "20010203040506", HEAD + TRICKY * i) for i in range(3)]
+    members = [gzip.compress(record, 0) for record in arc_records(1, *captures)]
+    data = b"".join(members)
+    sound = list(read_arc(stream(data), "a.arc"))
+    for at in range(len(data) - len(members[-1]) + 1, len(data)):
+        for damaged in (data[:at], data[:at] + bytes([data[at] ^ 1]) + data[at + 1 :]):
+            read = []
+            try:
+                read.extend(read_arc(stream(damaged), "a.arc"))
+            except MalformedArchive as error:
+                assert "a.arc" in str(error)
+                assert read in (sound[:2], sound[:3])
+            else:
+                assert read == sound
+
+
+def test_salvage_converts_what_precedes_the_damage_and_reports_it(spark, tmp_path):
+    captures = [(f"http://{i}", f"2001010100000{i}", HEAD + b"page %d" % i) for i in range(3)]
+    data = b"".join(arc_records(1, *captures))
+    for folder, content in (("cut", data[:-4]), ("whole", data)):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.arc").write_bytes(content)
+    files = frame(spark, [(str(path),) for path in tmp_path.glob("*/a.arc")], "path string")
+    with pytest.raises(PythonException, match="cut/a.arc, record 3"):
+        convert_arc_to_warc(files, str(tmp_path / "strict"))
+
+    manifest = convert_arc_to_warc(files, str(tmp_path / "salvaged"), salvage=True)
+    cut, whole = manifest.orderBy("arc_path").select("n_records", "n_revisits", "damage").collect()
+    assert cut == (3, 0, f"{tmp_path}/cut/a.arc, record 3: the file ends 3 bytes early")
+    assert whole == (4, 2, None)
+    records = warc_records(manifest).collect()
+    assert len({row.record_id for row in records}) == 7
+    stored = sorted(row.payload for row in records if row.record_type == "response")
+    assert stored == [b"page 0", b"page 1", b"page 2"]
+
+
 def test_a_changed_warc_block_is_noticed():
     (record,) = read_arc(stream(b"".join(arc_records(1))), "a.arc")
     with pytest.raises(MalformedArchive, match="digest"):

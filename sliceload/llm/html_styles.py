@@ -36,7 +36,7 @@ class _Rule(NamedTuple):
     block: str
 
     def selects(self, path: list[Names]) -> bool:
-        """Whether the rule holds for the last element of a path that starts at the body."""
+        """Whether the rule holds for the last element of a path that starts at the root."""
         depths = [len(path) - 1] if self.subject <= path[-1] else []
         for names, is_parent in self.ancestors:
             above = [d - 1 for d in depths if d] if is_parent else range(max(depths, default=0))
@@ -50,16 +50,16 @@ def declared(style: str) -> dict[str, str]:
     return {name: value for name, value, _ in found}
 
 
-def apply_style_sheets(body: Element) -> None:
+def apply_style_sheets(root: Element) -> None:
     """Put the declarations of all matching rules, weakest first, before each element's own."""
     rules = defaultdict(list)
-    blocks = (block for sheet in _sheets(body) for block in _blocks(sheet))
+    blocks = (block for sheet in _sheets(root) for block in _blocks(sheet))
     for number, (selectors, block) in enumerate(blocks):
         if _DECLARATION.search(block.lower()):
             for rule in filter(None, (_rule(one, number, block) for one in selectors.split(","))):
                 rules[min(rule.subject, default="*")].append(rule)
     if rules:
-        _cascade(body, [], rules)
+        _cascade(root, [], rules)
 
 
 def _children(element: Element) -> list[Element]:

@@ -103,12 +103,17 @@ class _Lines:
 
 
 def render_html(html: str) -> tuple[str | None, str]:
-    """A page's title, if it has one, and its visible text."""
-    body = parse_html(html)
-    apply_style_sheets(body)
+    """A page's title, if it has one, and its visible text.
+
+    A page that hides itself as a whole is shown, since that lasts only until its scripts have run.
+    """
+    root = parse_html(html)
+    apply_style_sheets(root)
+    (body,) = root.children
+    _, style = _display(body, _display(root, _Style())[1])
     titles = (child for child in body.children if getattr(child, "tag", "") == "title")
     title = next((" ".join("".join(found.children).split()) for found in titles), None)
-    return title, "\n".join(_lines_of(body, _Style()))
+    return title, "\n".join(_lines_of(body, style._replace(visible=True)))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -59,7 +59,10 @@ class Element:
 
 
 def parse_html(html: str) -> Element:
-    """The page's body. Any text is accepted: stray end tags are ignored and open ones closed."""
+    """The page's root, whose only child is its body.
+
+    Any text is accepted: stray end tags are ignored and open ones closed.
+    """
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, done = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, done):
@@ -76,7 +79,7 @@ def parse_html(html: str) -> Element:
                 tree.text(_decoded(content) if tag in ("textarea", "title") else content)
                 tree.end(tag)
     tree.text(_decoded(html[done:]))
-    return tree.open[0]
+    return tree.root
 
 
 def _decoded(text: str) -> str:
@@ -84,21 +87,32 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """A tag's attributes. Of those with one name, the first counts."""
+    pairs = reversed(_ATTRIBUTE.findall(source)) if source else ()
+    return {name.lower(): "".join(value) for name, *value in pairs}
+
+
 class _TreeBuilder:
     """The stack of ``open`` elements and their ``tags``. Head elements need no parent of their own,
     since none of them is rendered."""
 
     def __init__(self) -> None:
-        self.open, self.tags = [Element("body", {})], ["body"]
+        self.root, body = Element("html", {}), Element("body", {})
+        self.root.children.append(body)
+        self.open, self.tags = [body], ["body"]
 
     def text(self, text: str) -> None:
         if text:
             self.open[-1].children.append(text)
 
     def start(self, tag: str, source: str) -> None:
-        if tag in ("html", "head", "body"):
+        if tag in ("html", "body"):
+            implied = self.root if tag == "html" else self.open[0]
+            for name, value in _attributes(source).items():
+                implied.attributes.setdefault(name, value)
             return
-        if tag in _TABLE_PARTS and _TABLE_SCOPE.isdisjoint(self.tags):
+        if tag == "head" or (tag in _TABLE_PARTS and _TABLE_SCOPE.isdisjoint(self.tags)):
             return
         if tag in _IMPLIED_ENDS:
             while self._close(*_IMPLIED_ENDS[tag]):
@@ -109,8 +123,7 @@ class _TreeBuilder:
             self._close(HEADINGS, _SCOPE)
         if tag in CELLS and self._find({"tr"}, _TABLE_SCOPE) is None:
             self._add(Element("tr", {}))
-        pairs = reversed(_ATTRIBUTE.findall(source)) if source else ()
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs})
+        element = Element(tag, _attributes(source))
         foreign = source.endswith("/") and not {"svg", "math"}.isdisjoint([tag, *self.tags])
         self._add(element, stays_open=tag not in _VOID and not foreign)
 

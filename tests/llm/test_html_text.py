@@ -93,6 +93,22 @@ def test_style_sheets_hide_text_by_the_rules_of_the_cascade(sheet, shown):
     assert render_html(f"{body}<style>{sheet}</style>")[1].split() == shown.split()
 
 
+@pytest.mark.parametrize(
+    ("sheet", "shown"),
+    [
+        ("html p, .away b { display: none }", "b c"),
+        ("html.plain > body.home > p { display: none }", "b c"),
+        ("#late b { display: none }", "a"),
+        ("html > p, .home .plain p { display: none }", "a\n\nb c"),
+        ("body { white-space: pre }", "a\n\nb  c"),
+        ("html { visibility: hidden } body { display: none }", "a\n\nb c"),
+    ],
+)
+def test_rules_may_start_at_the_root_or_the_body_but_not_hide_them(sheet, shown):
+    body = "<body class=home><p>a</p><body class=away id=late><b>b  c"
+    assert render_html(f"<html class=plain><style>{sheet}</style>{body}")[1] == shown
+
+
 @pytest.mark.parametrize("opening", ["<style media=print>", "<template><style>"])
 def test_style_sheets_that_a_screen_does_not_use_hide_nothing(opening):
     assert render_html(f"<p>a</p>{opening}p {{ display: none }}")[1] == "a"

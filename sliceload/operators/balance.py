@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import groupby, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sliceload.functions.numbers import bucket_of
@@ -33,28 +34,47 @@ def advise_slice_count(
 
     A copy lasts as long as its heaviest slice. The buckets of every option are unions of the
     buckets for the options' common multiple, so the units are ordered and summed only once.
+    That leaves one row per group, with a weight for each piece between the options' cuts. The
+    options are compared within that row, which takes no further shuffle.
     """
-    finest = math.lcm(*options)
-    plan = "struct(n AS advised_n, INT(count(*)) AS n_slices, max(weight) AS heaviest)"
-    per_option = (
-        weighted_buckets(units, order_by, weight, finest, by)
-        .groupBy(*by, "grp")
-        .agg(F.sum(quoted(weight)).alias("weight"))
-        .withColumn("n", F.explode(F.lit(list(options))))
-        .groupBy(*by, "n", F.expr(f"grp div ({finest} div n)"))
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(*by, "n")
-        .agg(F.expr("sum(weight) AS total"), F.expr(f"{plan} AS plan"))
-    )
-    fast_enough = f"100 * plan.heaviest <= {100 + tolerance_percent} * array_max(plans).heaviest"
+    finest = check_slice_count(math.lcm(*options))
+    cuts = sorted({cut for n in options for cut in range(0, finest, finest // n)})
+    pieces = [
+        F.expr(f"sum(IF(grp >= {lo} AND grp < {hi}, {quoted(weight)}, 0)) AS _piece{lo}")
+        for lo, hi in pairwise([*cuts, finest])
+    ]
+
+    def slice_weights(n: int) -> list[Column]:
+        slices = groupby(cuts, key=lambda cut: cut * n // finest)
+        return [_added([f"_piece{cut}" for cut in members]) for _, members in slices]
+
+    def plan_if_fast_enough(n: int) -> Column:
+        heaviest, fastest = F.array_max(f"_slices{n}"), F.array_max(f"_slices{max(options)}")
+        plan = F.struct(
+            F.lit(n).alias("advised_n"),
+            F.size(F.array_remove(f"_slices{n}", 0)).alias("n_slices"),
+            heaviest.alias("heaviest"),
+        )
+        return F.when(100 * heaviest <= (100 + tolerance_percent) * fastest, plan)
+
     return (
-        per_option.groupBy(*by, "total")
-        .agg(F.sort_array(F.collect_list("plan")).alias("plans"))
-        .withColumn("advice", F.expr(f"filter(plans, plan -> {fast_enough})[0]"))
+        weighted_buckets(units, order_by, weight, finest, by)
+        .groupBy(*by)
+        .agg(*pieces)
+        .where("isnotnull(_piece0)")  # with an empty ``by``, no units would still give a row
+        .withColumn("total", slice_weights(1)[0])
+        .withColumns({f"_slices{n}": F.array(*slice_weights(n)) for n in options})
+        .withColumn("advice", F.coalesce(*map(plan_if_fast_enough, sorted(options))))
         .select(*by, "total", "advice.*")
     )
 
 
+def _added(columns: Sequence[str]) -> Column:
+    """The sum of the columns, by halves, since a long chain would be too deep for the planner."""
+    half = len(columns) // 2
+    return _added(columns[:half]) + _added(columns[half:]) if half else F.col(columns[0])
+
+
 def best_balance(
     units: DataFrame,
     order_by: Sequence[str],

@@ -24,6 +24,15 @@ def heaviest_bucket(weights, n):
     return max(buckets.values())
 
 
+def slice_advice(weights, options):
+    """The first option within a tenth of the last, its number of slices, and their heaviest."""
+    for n in sorted(options):
+        heaviest = heaviest_bucket(weights, n)
+        if 10 * heaviest <= 11 * heaviest_bucket(weights, max(options)):
+            occupied = {(100 * cum - 1) * n // (100 * sum(weights)) for cum in accumulate(weights)}
+            return n, len(occupied), heaviest
+
+
 def greedy_slices(weights, capacity):
     """The slice number of each weight."""
     slices = []

@@ -53,6 +53,21 @@ def plan_text(rows):
     return printed.getvalue()
 
 
+def shuffled_rows(rows):
+    """Run the query, and count the rows that the shuffles of its plan write."""
+
+    def written(node):
+        name = node.nodeName()
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        children = node.children()
+        return own + sum(written(children.apply(i)) for i in range(children.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def largest_task_share(rows):
     """The share of the rows that the fullest task of the last stage holds."""
     tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())

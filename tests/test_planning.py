@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from sliceload import Source, splits
 from sliceload.errors import BadSlices
 from sliceload.functions.numbers import bucket_of
-from sliceload.operators.balance import best_balance
+from sliceload.operators.balance import advise_slice_count, best_balance
 from sliceload.operators.extents import address_ranges
 from sliceload.operators.intervals import assign_ranges, overlapping_ranges
 from sliceload.operators.packing import pack_by_capacity
@@ -20,7 +20,7 @@ from sliceload.operators.profiling import approximate_cuts, approximate_quantile
 from sliceload.operators.skew import lane_count
 from sliceload.operators.slicing import RangePlan, plan_from_record, plan_to_record, range_scan
 from tests import brute_force
-from tests.support import bag, frame, plan_text
+from tests.support import bag, frame, plan_text, shuffled_rows
 
 EXTENT = "file_no int, block_id bigint, blocks bigint"
 RANGE = "part_num int, lo_file bigint, lo_block bigint, hi_file bigint, hi_block bigint"
@@ -95,6 +95,43 @@ def test_best_balance_is_optimal_in_an_array_and_by_joins(spark, tiny_lanes, max
     )
 
 
+@pytest.mark.parametrize("options", [(1, 2, 4, 8, 16, 32), (12, 3, 11, 7), (5,), (1, 1024)])
+def test_advice_equals_trying_each_slice_count_in_turn(spark, tiny_lanes, options):
+    groups, units = weighted_groups(spark)
+    assert bag(advise_slice_count(units, ["place"], "weight", ["name"], options)) == bag(
+        (name, sum(w), *brute_force.slice_advice(w, options)) for name, w in groups.items()
+    )
+
+
+def test_advice_keeps_ties_together_and_leaves_out_groups_without_weight(spark):
+    rows = [
+        *[("repeated", 1, 8)] * 3,
+        *[(None, None, 4), (None, 1, 4), (None, 2, None)],
+        *[("", 1, 100), ("", 2, 10)],
+        *[("over a tenth", 1, 100), ("over a tenth", 2, 11)],
+        *[("weightless", 1, 0), ("weightless", 2, -5), ("weightless", 3, None)],
+    ]
+    units = frame(spark, rows, "name string, place int, `a weight` bigint")
+    assert bag(advise_slice_count(units, ["place"], "a weight", ["name"])) == bag(
+        [
+            ("repeated", 24, 1, 1, 24),
+            (None, 8, 2, 2, 4),
+            ("", 110, 1, 1, 110),
+            ("over a tenth", 111, 16, 2, 100),
+        ]
+    )
+    for by in (["name"], []):
+        assert not bag(advise_slice_count(units.limit(0), ["place"], "a weight", by))
+
+
+def test_one_large_table_does_not_multiply_what_the_advice_shuffles(spark, tiny_lanes):
+    units = spark.range(5000, numPartitions=4).selectExpr(
+        "IF(id < 1000, 0, id div 20) AS name", "id AS place", "1 + id % 7 AS weight"
+    )
+    advice = advise_slice_count(units, ["place"], "weight", ["name"])
+    assert 5000 <= shuffled_rows(advice) < 5500
+
+
 @pytest.mark.parametrize("capacity", [1, 10, 100, 5000])
 def test_packing_zone_by_zone_equals_packing_in_one_pass(spark, tiny_lanes, capacity):
     groups, units = weighted_groups(spark)

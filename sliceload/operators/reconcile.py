Shuffle the rows once in double_load_check

Symptom: Looking for double loads shuffled about four times the size of the target.
Evidence: On 1.5 million rows (21 MB) it wrote and read 83 MB: 40 MB to count each content per partition, which merged only 5% of the rows, and 43 MB to bring the partitions of a content together.
Fix: One window by content gives both counts, still comparing whole contents. A sampled scan first finds contents too frequent for one task, and a further scan counts those where they are read. Nothing is broadcast.
Effect: at 1 GB of input CPU 265 -> 255 s, shuffle 0.94 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 734 -> 563 s, shuffle 5.77 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.55 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 537 -> 269 MB; with hot keys, at 1 GB of input CPU 227 -> 249 s, shuffle 0.94 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sliceload.functions.hashing import content_hash_sql
 from sliceload.functions.names import PART_NUM
 from sliceload.functions.sql import quoted
+from sliceload.operators.skew import key_hash_sql, measure_skew
 
 # Key sketches keep 2^16 hashes: half a megabyte, for a standard error of 0.4%.
 SKETCH_BITS = 16
@@ -177,19 +178,44 @@ def compare_key_sketches(source: DataFrame, target: DataFrame, by: Sequence[str]
     )
 
 
+def _collapse_hot_contents(target: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row's partition and content, and the number of ``_rows`` that it stands for.
+
+    A content too frequent for one task is counted where it is read, leaving one row per
+    partition. Finding such contents takes a sampled scan, which never decides a result.
+    """
+    names = [quoted(name) for name in dict.fromkeys([PART_NUM, *columns])]
+    rows = target.selectExpr(*names, "1L AS _rows")
+    skew = measure_skew(rows, columns)
+    if not skew.lanes:
+        return rows
+    hot = skew.is_hot(key_hash_sql(columns))
+    collapsed = rows.where(hot).groupBy(*names).agg(F.count("*").alias("_rows"))
+    return rows.where(~hot).unionByName(collapsed)
+
+
 def double_loads(target: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per partition, signs of slices that were appended twice or that overlapped.
 
     ``usual_copies`` is how often most of its contents occur in it, and ``shared_contents`` how
-    many of them also occur elsewhere. The window sees one row per partition at most.
+    many of them also occur elsewhere. The rows are shuffled once, by content. The first row of a
+    content in each partition then counts the copies there, and stands for them all.
     """
-    content = [quoted(name) for name in columns]
+    window = Window.partitionBy(*map(quoted, columns)).orderBy(PART_NUM)
+    start, here, end = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+    before_row = F.sum("_rows").over(window.rowsBetween(start, here)) - F.col("_rows")
+    through_partition = F.sum("_rows").over(window.rangeBetween(start, here))
     return (
-        target.groupBy(PART_NUM, *content)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_homes", F.count("*").over(Window.partitionBy(*content)))
+        _collapse_hot_contents(target, columns)
+        .select(
+            PART_NUM,
+            (F.row_number().over(window) == F.rank().over(window)).alias("_first"),
+            (through_partition - before_row).alias("_copies"),
+            F.sum("_rows").over(window.rowsBetween(start, end)).alias("_all_copies"),
+        )
+        .where("_first")
         .groupBy(PART_NUM, "_copies")
-        .agg(F.count("*").alias("contents"), F.expr("count_if(_homes > 1) AS shared"))
+        .agg(F.count("*").alias("contents"), F.expr("count_if(_all_copies > _copies) AS shared"))
         .groupBy(PART_NUM)
         .agg(
             F.expr("sum(_copies * contents) AS n_rows"),

@@ -11,7 +11,7 @@ from sliceload.monitoring import failures, models, runs
 from sliceload.monitoring.own_history import history_of
 from sliceload.operators import reconcile
 from sliceload.sources.tables import SCHEMAS
-from tests.support import bag, frame, plan_text
+from tests.support import bag, frame, plan_text, shuffled_rows
 
 
 def test_digests_notice_what_counts_and_simple_hashes_miss(spark):
@@ -54,6 +54,45 @@ def test_sketches_stay_small_and_close_with_many_keys(spark):
     assert found[1:] == pytest.approx((900_000, 900_000, 100_000, 100_000), abs=15_000)
 
 
+@pytest.mark.parametrize("blanks", [1, 300])
+def test_double_loads_count_null_repeated_and_hot_contents_exactly(spark, tiny_lanes, blanks):
+    partitions = {
+        1: [("a", 1), ("b", 2), ("c", None)] * 2 + [(None, None)] * blanks,
+        2: [("a", 1)] * 3 + [("A", 1)],
+        3: [("a ", 1), ("", None), (None, 0)],
+        -1: [(None, None)] * 2 * blanks,
+        None: [("a", 1), ("d", 4)] * 2 + [(None, None)],
+    }
+    rows = [(part_num, *row) for part_num, held in partitions.items() for row in held]
+    target = frame(spark, rows, "part_num int, `a.note` string, quantity int")
+    assert bag(reconcile.double_loads(target, ["a.note", "quantity"])) == bag(
+        [
+            (1, 6 + blanks, 4, 2, 2),
+            (2, 4, 2, 1, 1),
+            (3, 3, 3, 1, 0),
+            (-1, 2 * blanks, 1, 2 * blanks, 1),
+            (None, 5, 3, 2, 2),
+        ]
+    )
+    assert not bag(reconcile.double_loads(target.limit(0), ["a.note", "quantity"]))
+
+
+def test_double_loads_tell_a_hot_content_from_another_with_its_hash(spark, tiny_lanes):
+    target = frame(spark, [(1, 7, None)] * 300 + [(2, None, 7)], "part_num int, x int, y int")
+    assert len(bag(target.select(F.xxhash64("x", "y")))) == 1
+    assert bag(reconcile.double_loads(target, ["x", "y"])) == bag(
+        [(1, 300, 1, 300, 0), (2, 1, 1, 1, 0)]
+    )
+
+
+@pytest.mark.parametrize("n_hot", [0, 1000])
+def test_double_loads_shuffle_rows_once_and_a_hot_content_only_as_counts(spark, tiny_lanes, n_hot):
+    target = spark.range(4000 + n_hot, numPartitions=4).selectExpr(
+        "INT(id % 5) AS part_num", "IF(id < 4000, id, NULL) AS reading_id"
+    )
+    assert 4000 <= shuffled_rows(reconcile.double_loads(target, ["reading_id"])) < 4200
+
+
 def test_errors_are_grouped_by_wording_with_or_without_a_code(spark):
     # These messages are made up for the test.
     silence = "link * went silent after * ms"
